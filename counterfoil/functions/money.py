@@ -1,13 +1,12 @@
 """Amounts, the financing discount and the tax breakup, read out of billing's money JSON.
 
-Parsing is the largest cost of a refresh, so there are two ways to the same result. Documents in
-the compact layout that billing normally writes are validated and taken apart by one regular
-expression, at about a third of the cost of a JSON parser. All others go through Spark's parser.
-Either way a number is carried as the text it was written in, and never becomes a float.
+Parsing is the largest cost of a refresh. One regular expression therefore checks a document and
+picks out its numbers, at less than half the cost of Spark's JSON parsers. It knows the expected
+keys, in any order. A document with anything else in it is first parsed by Spark and written anew
+with those keys alone. Numbers stay the text they were written in, and never become floats.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from counterfoil.functions.json_text import read_json
 from counterfoil.model import TAXES
@@ -29,84 +28,72 @@ REVENUE = "(taxable_amount + coalesce(ncemi_amount, 0))"
 RECEIVABLE = "(coalesce(post_tax_amount, 0) + coalesce(ncemi_amount, 0))"
 TAX = f"({' + '.join(f'coalesce({tax}_amount, 0)' for tax in TAXES)})"
 
-_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:[.][0-9]++)?+(?:[eE][-+]?+[0-9]{1,4}+)?+"
-
-# Matches each string and each number, so that the numbers can be put in quotes before parsing.
-_STRING_OR_NUMBER = rf'(?s)"((?:[^"\\]++|\\.)*+)"?|(?<![-+.\w])({_NUMBER})(?=\s*+[,\]}}])'
+# The columns in the order in which `_document_pattern` captures them.
+_CAPTURED = (*MONEY_COLUMNS[:3], *(f"{tax}_{part}" for tax in TAXES for part in ("rate", "amount")))
 
 _BREAKUP = ", ".join(f"{tax}: STRUCT<rate: STRING, amount: STRING>" for tax in TAXES)
-_SHAPE = (
+_EXPECTED_KEYS = (
     "STRUCT<taxableAmount: STRING, postTaxAmount: STRING,"
     " discounts: ARRAY<STRUCT<code: STRING, amount: STRING>>,"
     f" tax: STRUCT<breakup: STRUCT<{_BREAKUP}>>>"
 )
 
+_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][-+]?[0-9]{1,4})?"
+
+# A string without any escape that could stand for a digit or a letter.
+_PLAIN_STRING = r'"(?:[^"\\\x00-\x1F]++|\\["\\bfnrt]|\\u00[01][0-9A-F])*+"'
+
+_ANY_STRING_OR_NUMBER = rf'(?s)"((?:[^"\\]++|\\.)*+)"?|(?<![-+.\w])({_NUMBER})(?=\s*[,\]}}])'
+
 
 def with_money(rows: DataFrame, source: str = "monetary_components") -> DataFrame:
     """Add `MONEY_COLUMNS`, read from the JSON in the column `source`.
 
     Numbers may be quoted. Amounts are rounded to 2 places and rates to 6. A value that is missing,
-    not a number or too large is null; malformed JSON makes all of them null.
+    not a number or too large is null; malformed JSON makes all of them null. As in JSON itself,
+    the meaning of a document that repeats a key is undefined.
     """
-    fields = _parsed_fields("_document")
-    captures = ",".join(f"${group}" for group in range(2, len(fields) + 2))
-    unusual = "startswith(_captured, ',')"
-    quoted = f"""regexp_replace({source}, r'{_STRING_OR_NUMBER}', '"$1$2"')"""
-    numbers = ", ".join(
-        rf"regexp_extract({field}, r'\A{_NUMBER}\z', 0)" for field in fields.values()
-    )
+    numbers_quoted = f"""regexp_replace({source}, r'{_ANY_STRING_OR_NUMBER}', '"$1$2"')"""
+    rewritten = f"to_json({read_json(numbers_quoted, _EXPECTED_KEYS)})"
+    numbers = f"IF(endswith(_first_try, ','), {_pick_numbers(rewritten)}, _first_try)"
     return (
-        rows.withColumn("_captured", F.regexp_replace(source, _compact_layout(), captures))
-        .selectExpr("*", f"IF({unusual}, {read_json(quoted, _SHAPE)}, NULL) AS _document")
+        rows.selectExpr("*", f"{_pick_numbers(source)} AS _first_try")
         # Spark copies a plain projection into every filter that uses it. It doesn't do that
         # with a generator, so this one-element explode keeps it at one parse per row.
-        .selectExpr(
-            "*", f"explode(array(IF({unusual}, array({numbers}), split(_captured, ',')))) AS _texts"
-        )
-        .selectExpr("*", *(_decimal(f"_texts[{at}]", name) for at, name in enumerate(fields)))
-        .drop("_captured", "_document", "_texts")
+        .selectExpr("*", f"""explode(array(split(replace({numbers}, '"'), ','))) AS _numbers""")
+        .selectExpr("*", *(_decimal(f"_numbers[{at}]", name) for at, name in enumerate(_CAPTURED)))
+        .drop("_first_try", "_numbers")
     )
 
 
-def _parsed_fields(document: str) -> dict[str, str]:
-    """Where each column stands in a parsed document, in the order of the compact layout."""
-    discounts = [f"get({document}.discounts, {at})" for at in range(LEADING_DISCOUNTS)]
-    financing = " ".join(
-        f"WHEN {discount}.code = '{FINANCING_CODE}' THEN {discount}.amount"
-        for discount in discounts
-    )
-    return {
-        "taxable_amount": f"{document}.taxableAmount",
-        "post_tax_amount": f"{document}.postTaxAmount",
-        "ncemi_amount": f"CASE {financing} END",
-        **{
-            f"{tax}_{part}": f"{document}.tax.breakup.{tax}.{part}"
-            for tax in TAXES
-            for part in ("rate", "amount")
-        },
-    }
-
-
-def _compact_layout() -> str:
-    """A pattern that captures the nine numbers of a compact document, and nothing of any other.
-
-    Its first group notes whether the document quotes its numbers.
-    """
-    kept, skipped = rf"\1({_NUMBER})\1", rf"\1{_NUMBER}\1"
+def _pick_numbers(document: str) -> str:
+    """The captures, joined by commas. The last is empty if the document didn't match."""
+    captures = ",".join(f"${group + 1}" for group in range(len(_CAPTURED) + 1))
+    pattern = rf"(?s)\A(?:{_document_pattern()}\z(?<=(.))|.*)"
+    return f"regexp_replace({document}, r'{pattern}', '{captures}')"
+
+
+def _document_pattern() -> str:
+    kept = f'(?:({_NUMBER}|"{_NUMBER}")|null|{_PLAIN_STRING})'
+    skipped = f"(?:{_PLAIN_STRING}|{_NUMBER}|null)"
 
     def discount(code: str, amount: str) -> str:
-        return rf'(?:\{{"code":"{code}","amount":(?:null|{amount})\}}(?:,(?=\{{)|(?=\])))'
-
-    other = discount(rf'(?!{FINANCING_CODE}")\w*+', skipped)
-    financing = discount(FINANCING_CODE, kept)
-    later = discount(r"\w*+", skipped)
-    breakup = ",".join(rf'"{tax}":\{{"rate":{kept},"amount":{kept}\}}' for tax in TAXES)
-    document = (
-        rf'\{{"taxableAmount":("?+)({_NUMBER})\1,"postTaxAmount":{kept},'
-        rf'"discounts":\[{other}{{0,{LEADING_DISCOUNTS - 1}}}+{financing}?+{later}*+\],'
-        rf'"tax":\{{"breakup":\{{{breakup}\}}\}}\}}'
+        return rf"(?:{_object(code=code, amount=amount)}(?:, ?(?=[{{n])|(?=\])))"
+
+    ordinary = discount(f'(?!"{FINANCING_CODE}"){skipped}', skipped)
+    leading = f"{ordinary}{{0,{LEADING_DISCOUNTS - 1}}}+(?:{ordinary}|{discount(skipped, kept)})?+"
+    return _object(
+        taxableAmount=kept,
+        postTaxAmount=kept,
+        discounts=rf"(?:\[{leading}{discount(skipped, skipped)}*+\]|null)",
+        tax=_object(breakup=_object(**{tax: _object(rate=kept, amount=kept) for tax in TAXES})),
     )
-    return rf"(?s)\A(?:{document}\z|.*)"
+
+
+def _object(**members: str) -> str:
+    """A pattern for null, or for an object with any of these members in any order."""
+    member = "|".join(f'{key}": ?{value}' for key, value in members.items())
+    return rf'(?:\{{(?:"(?:{member})(?:, ?(?=")|(?=\}})))*+\}}|null)'
 
 
 def _decimal(text: str, name: str) -> str:

@@ -13,12 +13,17 @@ from pyspark.sql import functions as F
 _BATCH_ID = "format_string('B_%s_%03d', replace(CAST(batch_date AS STRING), '-'), batch_seq)"
 
 
+def batch_id_prefix(batch_date: date) -> str:
+    """How the ids of a day's batches begin."""
+    return f"B_{batch_date:%Y%m%d}_"
+
+
 def next_numbers(audit: DataFrame, control: DataFrame, batch_date: date) -> DataFrame:
     """One row with the next `audit_id`, and the day's next `batch_seq` and `batch_id`.
 
     A number is used up once the counter or an attempt of any status has had it.
     """
-    todays_id = rf"\AB_{batch_date:%Y%m%d}_([0-9]{{3}})\z"
+    todays_id = rf"\A{batch_id_prefix(batch_date)}([0-9]{{3}})\z"
     attempted = audit.selectExpr(
         "audit_id", f"CAST(nullif(regexp_extract(batch_id, r'{todays_id}'), '') AS INT) AS used"
     )

@@ -16,7 +16,7 @@ from counterfoil.functions.amounts import (
 from counterfoil.functions.expressions import named
 from counterfoil.model import BUSINESS_KEY, DESCRIPTIONS, IS_SENT
 from counterfoil.operators.diff import CR_CHANGE, DR_CHANGE
-from counterfoil.sources.ledger import SUBMISSIONS
+from counterfoil.sources.ledger import PREVIEW
 
 _NET_CHANGE = f"({DR_CHANGE} - {CR_CHANGE})"
 
@@ -72,6 +72,7 @@ def expand(changes: DataFrame, delta_rule: str = DEFAULT_DELTA_RULE) -> DataFram
         f"{amount('cur_dr', 'old_cr', delta_dr)} AS dr",
         f"{amount('cur_cr', 'old_dr', delta_cr)} AS cr",
         "last_batch_id AS reference_batch_id",
+        "first_created_at",
     )
 
 
@@ -102,7 +103,7 @@ def figures(expanded: DataFrame, run_date: date) -> DataFrame:
 
 
 def stamp(expanded: DataFrame, header: BatchHeader) -> DataFrame:
-    """Make log rows of expanded rows: add the header, and move deltas to their posting period."""
+    """Add the header to expanded rows, and move the deltas to their posting period."""
     is_delta = F.expr("row_type = 'CORRECTION_DELTA'")
     start, end = F.col("start_date"), F.col("end_date")
     stamped = expanded.withColumns(
@@ -116,7 +117,7 @@ def stamp(expanded: DataFrame, header: BatchHeader) -> DataFrame:
             "cycle_end": F.lit(header.cycle_end),
         }
     )
-    return stamped.selectExpr(*SUBMISSIONS.columns)
+    return stamped.selectExpr(*PREVIEW.columns)
 
 
 def in_listing_order(rows: DataFrame) -> DataFrame:

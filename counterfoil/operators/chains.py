@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from counterfoil.functions.expressions import named
 from counterfoil.model import BUSINESS_KEY, NORMAL_KEY, SETS_AMOUNT
 from counterfoil.operators.joins import balanced_join
+from counterfoil.operators.partitioning import clustered_if_even
 from counterfoil.sources.files import materialize
 
 _VERSION = (*BUSINESS_KEY, "batch_id")
@@ -31,15 +32,17 @@ def _follow_adjacent_links(submissions: DataFrame) -> DataFrame:
     """Lead each version to the start of its unbroken run; `next_batch_id` may lead further."""
     per_key = f"PARTITION BY {', '.join(BUSINESS_KEY)}"
     in_order = f"({per_key} ORDER BY batch_id)"
+    stated = submissions.where(SETS_AMOUNT).selectExpr(
+        *NORMAL_KEY, "batch_id", "row_type", "reference_batch_id"
+    )
     linked = (
-        submissions.where(SETS_AMOUNT)
-        .selectExpr(*NORMAL_KEY, "batch_id", "row_type", "reference_batch_id")
+        clustered_if_even(stated, BUSINESS_KEY)
         .groupBy(*_VERSION)
-        .agg(*named(is_original="bool_or(row_type = 'ORIGINAL')", named="max(reference_batch_id)"))
+        .agg(*named(is_original="bool_or(row_type = 'ORIGINAL')", cited="max(reference_batch_id)"))
         .selectExpr(
             *_VERSION,
             "is_original",
-            "IF(is_original, NULL, named) AS parent",
+            "IF(is_original, NULL, cited) AS parent",
             f"lag(batch_id) OVER {in_order} AS previous",
             f"row_number() OVER {in_order} AS place",
         )

@@ -64,6 +64,7 @@ def collapse_state(state: DataFrame) -> DataFrame:
             cum_dr="CAST(sum(cum_dr) AS DECIMAL(18, 4))",
             cum_cr="CAST(sum(cum_cr) AS DECIMAL(18, 4))",
             last_batch_id="max(last_batch_id)",
+            first_created_at="min(created_at)",
             state_rows="count(*)",
         )
     )
@@ -83,6 +84,7 @@ def compare(snapshot: DataFrame, state: DataFrame) -> DataFrame:
         "old_dr",
         "old_cr",
         "last_batch_id",
+        "first_created_at",
         "action",
     )
 

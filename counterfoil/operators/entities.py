@@ -12,7 +12,7 @@ from counterfoil.functions.accounts import receivable_account, revenue_account
 from counterfoil.functions.expressions import look_up, named
 from counterfoil.functions.json_text import field_is_one_of
 from counterfoil.model import ENTITY_KEY, ROUTE
-from counterfoil.operators.joins import balanced_join
+from counterfoil.operators.joins import balanced_join, dimension_join
 from counterfoil.rules import DEFAULT_RULES, JournalRules
 from counterfoil.sources.billing import Billing
 
@@ -99,19 +99,18 @@ def with_routes(classified: DataFrame, pincode_routes: DataFrame) -> DataFrame:
         "IF(organization_id IS NULL, NULL, store_id) AS store_id",
         "IF(organization_id IS NULL, NULL, organization_email_id) AS organization_email_id",
     )
-    routed = balanced_join(classified, routes, _DESTINATION, "left", right_repeats=True)
+    routed = dimension_join(classified, routes, _DESTINATION)
     return routed.selectExpr(*ENTITY_KEY, "vertical", f"{IS_B2B} AS is_b2b", *ROUTE)
 
 
 def with_route_counts(classified: DataFrame, pincode_routes: DataFrame) -> DataFrame:
-    """Say of each entity, without repeating it, how many rows `with_routes` gives it (`routes`)
-    and whether any of them has an organization (`has_organization`)."""
+    """Describe each entity's routes without repeating it; `routes` counts its `with_routes` rows."""
     counts = pincode_routes.groupBy("pincode", F.expr("vertical AS route_vertical")).agg(
         *named(routes="count(*)", organizations="count(organization_id)")
     )
-    return balanced_join(classified, counts, _DESTINATION, "left").selectExpr(
-        *ENTITY_KEY,
-        "vertical",
+    return dimension_join(classified, counts, _DESTINATION).selectExpr(
+        *classified.columns,
+        "routes IS NOT NULL AS has_route",
         "coalesce(routes, 1) AS routes",
         "coalesce(organizations, 0) > 0 AS has_organization",
     )

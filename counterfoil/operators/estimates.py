@@ -33,12 +33,10 @@ def billed_entities(recognitions: DataFrame, rules: JournalRules = DEFAULT_RULES
             "xxhash64(accountable_entity_id, accountable_entity_type) AS entity",
         )
         .groupBy("city_id", "month")
-        .agg(
-            *named(
-                recognition_count="count(*)",
-                entity_estimate=f"hll_sketch_estimate(hll_sketch_agg(entity, {_SKETCH_BITS}))",
-            )
-        )
+        .agg(*named(recognition_count="count(*)", sketch=f"hll_sketch_agg(entity, {_SKETCH_BITS})"))
+        # A sketch's own estimate depends on the order of arrival; that of a union doesn't.
+        .selectExpr("*", "hll_sketch_estimate(hll_union(sketch, sketch)) AS entity_estimate")
+        .drop("sketch")
     )
 
 

@@ -104,9 +104,8 @@ def charges(
         *ACCOUNTABLE_ENTITY,
         "IF(external_reference_type = 'SETTLEMENT', external_reference_id, NULL) AS settlement_id",
     )
-    classified = sparse_left_join(
-        with_money(live), exits, _SETTLEMENT_KEY, left_keys=live, right_repeats=True
-    ).selectExpr("*", f"{_CYCLE_TYPE} AS cycle_type", "coalesce(exits, 1) AS weight")
+    settled = sparse_left_join(with_money(live), exits, _SETTLEMENT_KEY, left_keys=live)
+    classified = settled.select("*", *named(cycle_type=_CYCLE_TYPE, weight="coalesce(exits, 1)"))
     return balanced_join(classified, entities, ENTITY_KEY, left_keys=live)
 
 

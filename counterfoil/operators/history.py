@@ -65,7 +65,8 @@ def batch_detail(submissions: DataFrame, batch_id: str) -> DataFrame:
             "reference_batch_id",
             "correction_period",
         )
-        .orderBy("row_type", "code_number", "city_name", "start_date", "dr", "cr")
+        # The last term lets Spark cut a long run of equal rows into several partitions.
+        .orderBy("row_type", "code_number", "city_name", "start_date", F.spark_partition_id())
     )
 
 

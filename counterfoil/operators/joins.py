@@ -1,10 +1,8 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-No join here is forced to broadcast: Spark does that by itself when a side's size allows it.
-Adaptive execution splits skewed partitions too, but not beside an aggregation, and not once there
-are so many partitions that Spark records only their average size. So hot keys of large inputs are
-found up front and salted. The sample that finds them decides only where rows travel, never which
-rows come out.
+Adaptive execution splits skewed partitions too, but not next to an aggregation, and not once there
+are so many partitions that Spark records only their average size. So the hot keys of large inputs
+are found up front and salted.
 """
 
 from collections.abc import Sequence
@@ -12,12 +10,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Inputs with fewer bytes on disk are not searched for hot keys. It is also the size of the sample.
-SAMPLE_BYTES_SETTING = "spark.counterfoil.hotKeys.sampleBytes"
-_SAMPLE_BYTES = 16 * 1024 * 1024
+from counterfoil.operators.partitioning import (
+    hot_keys,
+    input_bytes,
+    is_small,
+    shuffle_partitions,
+    will_be_broadcast,
+)
 
-# Only the most frequent keys are salted; the others take the ordinary route.
-_MOST_HOT_KEYS = 200
+_LARGEST_DIMENSION_BYTES = 4 * 2**20
 _SALTS_PER_PARTITION = 4
 
 
@@ -40,14 +41,14 @@ def balanced_join(
         raise ValueError(f"cannot balance a join of type {how!r}")
     on = list(on)
     left_keys = left if left_keys is None else left_keys
-    is_small = _sample_share(left_keys) == 1 and (not right_repeats or _sample_share(right) == 1)
-    if is_small or _is_broadcast(right):
+    search_left = not is_small(left_keys)
+    search_right = right_repeats and how != "left_anti" and not is_small(right)
+    if not (search_left or search_right) or will_be_broadcast(right):
         return left.join(right, on, how)
 
-    right = right.dropna(subset=on)
-    hot_left = hot_keys(left_keys, on)
-    hot_right = hot_keys(right, on) - hot_left if right_repeats and how != "left_anti" else set()
-    if not hot_left and not hot_right:
+    hot_left = hot_keys(left_keys, on) if search_left else set()
+    hot_right = hot_keys(right.dropna(subset=on), on) - hot_left if search_right else set()
+    if not (hot_left or hot_right):
         return left.join(right, on, how)
 
     left = _salted(left, on, spread=hot_left, copied=hot_right)
@@ -60,77 +61,49 @@ def balanced_join(
 
 
 def sparse_left_join(
-    left: DataFrame,
-    right: DataFrame,
-    on: Sequence[str],
-    left_keys: DataFrame,
-    right_repeats: bool = False,
+    left: DataFrame, right: DataFrame, on: Sequence[str], left_keys: DataFrame
 ) -> DataFrame:
     """A balanced left join for a key that is mostly null: rows without one skip the shuffle."""
-    if _is_broadcast(right):
+    if will_be_broadcast(right):
         return left.join(right, list(on), "left")
     keyed = " AND ".join(f"{name} IS NOT NULL" for name in on)
     joined = balanced_join(
-        left.where(keyed), right, on, "left", left_keys.where(keyed), right_repeats
+        left.where(keyed), right, on, "left", left_keys.where(keyed), right_repeats=True
     )
     return joined.unionByName(left.where(f"NOT ({keyed})"), allowMissingColumns=True)
 
 
-def hot_keys(rows: DataFrame, on: Sequence[str]) -> set[tuple]:
-    """The keys that would by themselves fill half of an average shuffle partition."""
-    share = _sample_share(rows)
-    if share == 1:
-        return set()
-    sample = rows.select(F.struct(*on).alias("key")).sample(share, seed=0)
-    counts = sample.rollup("key").count().orderBy(F.desc("count")).take(_MOST_HOT_KEYS + 1)
-    sampled = max((count for _, count in counts), default=0)
-    least = max(sampled / (2 * _shuffle_partitions(rows)), 1)
-    return {tuple(key) for key, count in counts if key is not None and count > least}
+def dimension_join(rows: DataFrame, dimension: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Left-join a table that should be small: by broadcast if its files are, else balanced."""
+    if input_bytes(dimension) <= _LARGEST_DIMENSION_BYTES:
+        return rows.join(F.broadcast(dimension), list(on), "left")
+    return balanced_join(rows, dimension, on, "left", right_repeats=True)
 
 
 def _salted(
     rows: DataFrame, on: Sequence[str], spread: set[tuple], copied: set[tuple]
 ) -> DataFrame:
-    """Add `_salt`: one of many for `spread` keys, all of them for `copied` keys, else 0.
+    """Add `_salt`: one of many for `spread` keys, each in turn for `copied` keys, else 0.
 
     The salt is the input partition's number. Unlike a hash of the row it separates exact copies,
     and unlike a random number it is the same when a lost task is run again.
     """
-    salts = _SALTS_PER_PARTITION * _shuffle_partitions(rows)
+    salts = _SALTS_PER_PARTITION * shuffle_partitions(rows)
     own = F.when(_has_key(rows, on, spread), F.spark_partition_id() % salts).otherwise(0)
+    salted = rows.withColumn("_salt", own)
     if not copied:
-        return rows.withColumn("_salt", own)
-    last = F.when(_has_key(rows, on, copied), salts - 1).otherwise(own)
-    bounded = rows.withColumns({"_first": own, "_last": last})
-    return bounded.selectExpr("*", "explode(sequence(_first, _last)) AS _salt").drop(
-        "_first", "_last"
-    )
+        return salted
+    last = F.when(_has_key(rows, on, copied), salts - 1).otherwise(F.col("_salt"))
+    return salted.withColumn("_salt", F.explode(F.sequence("_salt", last)))
 
 
 def _has_key(rows: DataFrame, on: Sequence[str], keys: set[tuple]) -> Column:
     if not keys:
         return F.lit(False)
     fields = [rows.schema[name] for name in on]
-    constants = [
-        F.struct(*(F.lit(part).cast(to.dataType).alias(to.name) for part, to in zip(key, fields)))
-        for key in keys
-    ]
-    return F.struct(*on).isin(constants)
-
-
-def _sample_share(rows: DataFrame) -> float:
-    """The share of the rows that stands for a sample's worth of their input files; at most 1."""
-    sample_bytes = int(rows.sparkSession.conf.get(SAMPLE_BYTES_SETTING, str(_SAMPLE_BYTES)))
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    input_bytes = sum(inputs.apply(at).stats().sizeInBytes() for at in range(inputs.size()))
-    return min(sample_bytes / max(input_bytes, 1), 1.0)
-
-
-def _is_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within the session's broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
+    def constant(key: tuple) -> Column:
+        parts = (F.lit(part).cast(field.dataType) for part, field in zip(key, fields))
+        return F.struct(*(part.alias(name) for part, name in zip(parts, on)))
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return F.struct(*on).isin([constant(key) for key in keys])

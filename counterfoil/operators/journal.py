@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from counterfoil.functions.expressions import named
 from counterfoil.functions.periods import month_label, period_end, period_start
 from counterfoil.operators.events import IS_WITHDRAWN, financial_events
-from counterfoil.operators.joins import balanced_join
+from counterfoil.operators.joins import dimension_join
 from counterfoil.operators.postings import POSTING_SCOPE, post
 from counterfoil.operators.totals import daily_totals, regroup
 from counterfoil.rules import DEFAULT_RULES, JournalRules
@@ -103,7 +103,7 @@ def in_reading_order(journal: DataFrame) -> DataFrame:
 def with_city_name(rows: DataFrame, cities: DataFrame) -> DataFrame:
     """Add `city_name`, which is null for an unknown city."""
     names = cities.selectExpr("id AS city_id", "name AS city_name")
-    return balanced_join(rows, names, ("city_id",), "left")
+    return dimension_join(rows, names, ("city_id",))
 
 
 def _in_period(postings: DataFrame, period: str) -> DataFrame:

@@ -2,15 +2,23 @@
 
 from pyspark.sql import DataFrame
 
+from counterfoil.functions.accounts import tax_code
 from counterfoil.functions.amounts import difference, total
 from counterfoil.functions.expressions import named
 from counterfoil.functions.money import REVENUE, TAX, with_money
-from counterfoil.model import BUSINESS_KEY, ENTITY_KEY, IS_SENT, SETS_AMOUNT, TOLERANCE
+from counterfoil.functions.tax import repaired_rate
+from counterfoil.model import BUSINESS_KEY, ENTITY_KEY, IS_SENT, SETS_AMOUNT, TAXES, TOLERANCE
 from counterfoil.operators.diff import collapse_state
 from counterfoil.operators.entities import classify_entities, with_route_counts
-from counterfoil.operators.events import ACCOUNTABLE_ENTITY, IS_WITHDRAWN, charges, early_exits
+from counterfoil.operators.events import (
+    ACCOUNTABLE_ENTITY,
+    IS_WITHDRAWN,
+    charges,
+    early_exits,
+    live_recognitions,
+)
 from counterfoil.operators.joins import balanced_join
-from counterfoil.operators.state import BATCH_ORDER, versions
+from counterfoil.operators.state import latest_versions
 from counterfoil.rules import DEFAULT_RULES, JournalRules
 from counterfoil.sources.billing import Billing
 
@@ -39,6 +47,36 @@ def unposted_revenue(billing: Billing, rules: JournalRules = DEFAULT_RULES) -> D
     )
 
 
+def unrouted_revenue(billing: Billing, rules: JournalRules = DEFAULT_RULES) -> DataFrame:
+    """The destinations whose revenue can't be sent, and what the route table lacks for each."""
+    live = live_recognitions(billing.revenue_recognitions, rules).selectExpr(
+        "*", *ACCOUNTABLE_ENTITY
+    )
+    entities = with_route_counts(classify_entities(billing, rules), billing.pincode_routes)
+    stranded = entities.where("NOT has_organization").selectExpr(
+        *ENTITY_KEY,
+        "pincode",
+        "route_vertical",
+        """CASE
+            WHEN pincode IS NULL THEN 'no_pincode'
+            WHEN NOT has_route THEN 'no_route'
+            ELSE 'no_organization'
+        END AS reason""",
+    )
+    return (
+        balanced_join(with_money(live), stranded, ENTITY_KEY, left_keys=live)
+        .groupBy("pincode", "route_vertical", "reason")
+        .agg(
+            *named(
+                recognition_count="count(*)",
+                revenue_total=total(REVENUE, places=2),
+                first_billed="min(start_date)",
+                last_billed="max(start_date)",
+            )
+        )
+    )
+
+
 def double_counted_revenue(billing: Billing, rules: JournalRules = DEFAULT_RULES) -> DataFrame:
     """The recognitions that copies, routes or settlement rows bring into the journal repeatedly.
 
@@ -82,6 +120,25 @@ def unbalanced_events(events: DataFrame) -> DataFrame:
     )
 
 
+def unmapped_tax_rates(events: DataFrame) -> DataFrame:
+    """The tax that is charged at a rate without an account, per tax and rate.
+
+    `is_derived` marks a rate that billing left out and that was worked out from the amounts.
+    """
+    taxes = ", ".join(
+        f"'{tax}', {tax}_used, NOT coalesce({tax}_rate <> 0, false), {tax}_amount,"
+        f" {tax_code(tax, f'{tax}_used')}"
+        for tax in TAXES
+    )
+    return (
+        events.selectExpr("*", *(f"{repaired_rate(tax)} AS {tax}_used" for tax in TAXES))
+        .selectExpr("weight", f"stack({len(TAXES)}, {taxes}) AS (tax, rate, is_derived, amount, code)")
+        .where("code IS NULL AND amount > 0")
+        .groupBy("tax", "rate", "is_derived")
+        .agg(*named(event_count="sum(weight)", tax_total=total("amount * weight", places=2)))
+    )
+
+
 def pending_totals(snapshot: DataFrame, state: DataFrame) -> DataFrame:
     """Three rows: the snapshot's totals, the state's, and the volume still to be sent."""
     amounts = snapshot.selectExpr("dr", "cr").unionByName(
@@ -102,21 +159,19 @@ def pending_totals(snapshot: DataFrame, state: DataFrame) -> DataFrame:
 
 def state_history_drift(submissions: DataFrame, state: DataFrame) -> DataFrame:
     """The keys whose state differs from the amount that the log last gave them."""
-    logged = (
-        versions(submissions.where(SETS_AMOUNT))
-        .groupBy(*BUSINESS_KEY)
-        .agg(*named(logged=f"max(struct({', '.join(BATCH_ORDER)}, cum_dr, cum_cr, city_name))"))
-    )
+    logged = latest_versions(submissions.where(SETS_AMOUNT), "cum_dr", "cum_cr", "city_name")
     return (
-        logged.join(collapse_state(state), list(BUSINESS_KEY))
-        .where("logged.cum_dr <> cum_dr OR logged.cum_cr <> cum_cr")
+        logged.alias("logged")
+        .join(collapse_state(state).alias("state"), list(BUSINESS_KEY))
+        .where("logged.cum_dr <> state.cum_dr OR logged.cum_cr <> state.cum_cr")
         .selectExpr(
             *BUSINESS_KEY,
             "logged.city_name",
-            "CAST(logged.cum_dr AS DECIMAL(18, 2)) AS logged_dr",
-            "CAST(logged.cum_cr AS DECIMAL(18, 2)) AS logged_cr",
-            "CAST(cum_dr AS DECIMAL(18, 2)) AS state_dr",
-            "CAST(cum_cr AS DECIMAL(18, 2)) AS state_cr",
+            *(
+                f"CAST({source}.cum_{side} AS DECIMAL(18, 2)) AS {source}_{side}"
+                for source in ("logged", "state")
+                for side in ("dr", "cr")
+            ),
         )
     )
 
@@ -144,6 +199,34 @@ def sent_vs_state(submissions: DataFrame, state: DataFrame) -> DataFrame:
     )
 
 
+def audit_vs_log(audit: DataFrame, submissions: DataFrame) -> DataFrame:
+    """Each batch that is logged or recorded as committed, and whether the two accounts agree.
+
+    Of several COMMITTED records of one batch, the last one counts.
+    """
+    last_record = "max(struct(audit_id, committed_rows, total_dr, total_cr))"
+    audited = audit.where("status = 'COMMITTED'").groupBy("batch_id").agg(*named(record=last_record))
+    logged = submissions.groupBy("batch_id").agg(
+        *named(logged_rows="count(*)", sent_dr=total("dr", IS_SENT), sent_cr=total("cr", IS_SENT))
+    )
+    return audited.join(logged, "batch_id", "full").selectExpr(
+        "batch_id",
+        """CASE
+            WHEN record IS NULL THEN 'not_committed'
+            WHEN logged_rows IS NULL THEN 'not_logged'
+            WHEN NOT record.committed_rows <=> logged_rows THEN 'rows_differ'
+            WHEN record.total_dr = sent_dr AND record.total_cr = sent_cr THEN 'agrees'
+            ELSE 'totals_differ'
+        END AS finding""",
+        "CAST(record.committed_rows AS BIGINT) AS audited_rows",
+        "logged_rows",
+        "CAST(record.total_dr AS DECIMAL(28, 4)) AS audited_dr",
+        "CAST(record.total_cr AS DECIMAL(28, 4)) AS audited_cr",
+        "sent_dr",
+        "sent_cr",
+    )
+
+
 def trial_balance(submissions: DataFrame) -> DataFrame:
     """Opening balance, movements and closing balance per organization, account and month.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from counterfoil.functions.expressions import named
 from counterfoil.model import BUSINESS_KEY, CHANGES_STATE, NORMAL_KEY
+from counterfoil.operators.partitioning import clustered_if_even
 from counterfoil.sources.files import materialize, scratch_table
 
 HORIZON_DAYS = 91
@@ -35,9 +36,11 @@ def first_sendings(submissions: DataFrame) -> DataFrame:
     """
     is_original = "row_type = 'ORIGINAL'"
     size = "double(abs(coalesce(dr, 0)) + abs(coalesce(cr, 0)))"
+    rows = submissions.where(CHANGES_STATE).selectExpr(
+        *NORMAL_KEY, "submission_date", "row_type", "dr", "cr"
+    )
     days = (
-        submissions.where(CHANGES_STATE)
-        .selectExpr(*NORMAL_KEY, "submission_date", "row_type", "dr", "cr")
+        clustered_if_even(rows, BUSINESS_KEY)
         .groupBy(*BUSINESS_KEY, "submission_date")
         .agg(*named(sent=f"max(IF({is_original}, {size}, NULL))", revised=f"any(NOT {is_original})"))
     )

@@ -4,76 +4,97 @@ A *version* is what one batch says about one key. Rows are reduced to versions b
 key with very many rows shrinks before it is shuffled, and has at most one row per batch after that.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from counterfoil.functions.amounts import IMBALANCE, side_totals
 from counterfoil.functions.expressions import named
 from counterfoil.model import BUSINESS_KEY, CHANGES_STATE, DESCRIPTIONS, SETS_AMOUNT
+from counterfoil.operators.diff import collapse_state
 from counterfoil.operators.joins import balanced_join
+from counterfoil.operators.partitioning import clustered_if_even
 from counterfoil.sources.ledger import STATE
 
 # Batches are ordered by date first, since an id need not sort like its date.
 BATCH_ORDER = ("submission_date", "batch_id")
 
 
-def versions(log_rows: DataFrame) -> DataFrame:
+def versions(log_rows: DataFrame, batch: Sequence[str] = BATCH_ORDER) -> DataFrame:
     """One row per key and batch. Exact copies, which retries leave behind, count once."""
+
+    def stated(column: str) -> str:
+        return f"IF({SETS_AMOUNT}, {column}, NULL)"
+
     return (
-        log_rows.where(CHANGES_STATE)
+        clustered_if_even(_keyed(log_rows), BUSINESS_KEY)
         .distinct()
-        .transform(_summarise_versions, (*BUSINESS_KEY, *BATCH_ORDER))
+        .groupBy(*BUSINESS_KEY, *batch)
+        .agg(
+            *named(
+                **{name: f"max({stated(name)})" for name in DESCRIPTIONS},
+                cum_dr=f"CAST(coalesce(sum({stated('dr')}), 0) AS DECIMAL(18, 4))",
+                cum_cr=f"CAST(coalesce(sum({stated('cr')}), 0) AS DECIMAL(18, 4))",
+                is_reversed="bool_or(row_type = 'REVERSAL')",
+                is_original="bool_or(row_type = 'ORIGINAL')",
+            )
+        )
     )
 
 
-def rebuild(submissions: DataFrame, run_time: datetime) -> DataFrame:
-    """The state that a log implies: each key's latest version, unless that reverses it."""
-    content = ", ".join((*BATCH_ORDER, "is_reversed", "cum_dr", "cum_cr", *DESCRIPTIONS))
-    now = f"TIMESTAMP_NTZ '{run_time}'"
+def latest_versions(log_rows: DataFrame, *columns: str) -> DataFrame:
+    """Each key with the batch and the given columns of its latest version."""
     return (
-        versions(submissions)
+        versions(log_rows)
         .groupBy(*BUSINESS_KEY)
-        .agg(*named(latest=f"max(struct({content}))"))
-        .where("NOT latest.is_reversed")
-        .selectExpr(
-            *BUSINESS_KEY,
-            *(f"latest.{name}" for name in (*DESCRIPTIONS, "cum_dr", "cum_cr")),
-            "latest.batch_id AS last_batch_id",
-            f"{now} AS created_at",
-            f"{now} AS updated_at",
-        )
+        .agg(*named(latest=f"max(struct({', '.join((*BATCH_ORDER, *columns))}))"))
+        .selectExpr(*BUSINESS_KEY, "latest.*")
     )
 
 
-def merge_logged_batch(state: DataFrame, batch: DataFrame, run_time: datetime) -> DataFrame:
-    """The state after a batch from the log, which may hold a key in several rows."""
-    rows = batch.where(CHANGES_STATE).distinct()
-    return _merge(state, _summarise_versions(rows, (*BUSINESS_KEY, "batch_id")), run_time)
+def rebuild(submissions: DataFrame, run_time: datetime) -> DataFrame:
+    """The state that a log implies: each key's latest version, unless that reverses it."""
+    latest = latest_versions(submissions, "is_reversed", "cum_dr", "cum_cr", *DESCRIPTIONS)
+    return _as_state(latest.where("NOT is_reversed"), run_time)
 
 
-def merge_preview(state: DataFrame, preview: DataFrame, run_time: datetime) -> DataFrame:
-    """The state after a new batch. Its rows are versions already, so they need no aggregation."""
-    changes = preview.where(CHANGES_STATE).selectExpr(
-        *BUSINESS_KEY,
-        *DESCRIPTIONS,
-        "batch_id",
-        "coalesce(dr, 0) AS cum_dr",
-        "coalesce(cr, 0) AS cum_cr",
-        "row_type = 'REVERSAL' AS is_reversed",
-        "row_type = 'ORIGINAL' AS is_original",
+def latest_rows(log_rows: DataFrame) -> DataFrame:
+    """The distinct rows of each key's latest batch: all that `rebuild` needs of a log."""
+    rows = _keyed(log_rows).selectExpr("*", f"struct({', '.join(BATCH_ORDER)}) AS batch")
+    latest = rows.groupBy(*BUSINESS_KEY).agg(*named(latest="max(batch)"))
+    return (
+        balanced_join(rows, latest, BUSINESS_KEY)
+        # As an equality this would become a join key, and cost `latest` another shuffle.
+        .where("batch >= latest")
+        .drop("batch", "latest")
+        .distinct()
+        .withColumn("store_id", F.col("spelt_store_id"))
+        .select(log_rows.columns)
     )
-    return _merge(state, changes, run_time)
 
 
-def latest_rows(log_rows: DataFrame) -> DataFrame:
-    """The distinct rows of each key's latest batch: all that `rebuild` needs of a log."""
-    rows = log_rows.where(CHANGES_STATE).selectExpr(
-        "*", "coalesce(store_id, '') AS any_store_id", f"struct({', '.join(BATCH_ORDER)}) AS batch"
+def merge_logged_batch(state: DataFrame, batch: DataFrame, run_time: datetime) -> DataFrame:
+    """The state after a batch from the log, which need not fit the state.
+
+    Reversed keys are deleted first. Then known keys are updated, and unknown ones are inserted if
+    the batch sent them as new.
+    """
+    changes = versions(batch, batch=("batch_id",))
+    stored = collapse_state(state).select(*BUSINESS_KEY, "state_rows", "first_created_at")
+    is_known = "(state_rows IS NOT NULL AND NOT is_reversed)"
+    written = changes.join(stored, list(BUSINESS_KEY), "left").where(f"is_original OR {is_known}")
+    return _replace_keys(state, changes, _as_state(written, run_time, is_known))
+
+
+def merge_preview(state: DataFrame, preview: DataFrame, run_time: datetime) -> DataFrame:
+    """The state after the batch that was worked out against it, and has one version per key."""
+    written = preview.where(SETS_AMOUNT).selectExpr(
+        "*", "coalesce(dr, 0) AS cum_dr", "coalesce(cr, 0) AS cum_cr"
     )
-    key = (*BUSINESS_KEY[:-1], "any_store_id")
-    latest = rows.groupBy(*key).agg(*named(latest="max(batch)"))
-    return balanced_join(rows, latest, key).where("batch = latest").select(log_rows.columns).distinct()
+    rows = _as_state(written, run_time, is_known="row_type = 'RESTATEMENT'")
+    return _replace_keys(state, preview.where(CHANGES_STATE), rows)
 
 
 def balance(state: DataFrame) -> DataFrame:
@@ -117,44 +138,19 @@ def timeline(submissions: DataFrame) -> DataFrame:
     )
 
 
-def _summarise_versions(rows: DataFrame, grain: tuple[str, ...]) -> DataFrame:
-    def stated(column: str) -> str:
-        return f"IF({SETS_AMOUNT}, {column}, NULL)"
-
-    return (
-        rows.fillna("", "store_id")
-        .groupBy(*grain)
-        .agg(
-            *named(
-                **{name: f"max({stated(name)})" for name in DESCRIPTIONS},
-                cum_dr=f"CAST(coalesce(sum({stated('dr')}), 0) AS DECIMAL(18, 4))",
-                cum_cr=f"CAST(coalesce(sum({stated('cr')}), 0) AS DECIMAL(18, 4))",
-                is_reversed="bool_or(row_type = 'REVERSAL')",
-                is_original="bool_or(row_type = 'ORIGINAL')",
-            )
-        )
-    )
+def _keyed(log_rows: DataFrame) -> DataFrame:
+    """The rows that change the state, by business key. The store's spelling still tells copies."""
+    rows = log_rows.where(CHANGES_STATE).withColumnRenamed("store_id", "spelt_store_id")
+    return rows.selectExpr("*", "coalesce(spelt_store_id, '') AS store_id")
 
 
-def _merge(state: DataFrame, changes: DataFrame, run_time: datetime) -> DataFrame:
-    """Delete reversed keys, then update the keys that remain and insert those sent as new."""
+def _as_state(rows: DataFrame, run_time: datetime, is_known: str | None = None) -> DataFrame:
     now = f"TIMESTAMP_NTZ '{run_time}'"
-    is_update = "(stored_rows IS NOT NULL AND NOT is_reversed)"
-    stored = state.groupBy(*BUSINESS_KEY).agg(
-        *named(stored_rows="count(*)", first_created_at="min(created_at)")
-    )
-    written = (
-        changes.join(stored, list(BUSINESS_KEY), "left")
-        .where(f"is_original OR {is_update}")
-        .selectExpr(
-            *BUSINESS_KEY,
-            *DESCRIPTIONS,
-            "cum_dr",
-            "cum_cr",
-            "batch_id AS last_batch_id",
-            f"IF({is_update}, first_created_at, {now}) AS created_at",
-            f"{now} AS updated_at",
-        )
-    )
-    untouched = balanced_join(state, changes.select(*BUSINESS_KEY), BUSINESS_KEY, "left_anti")
-    return untouched.unionByName(written).selectExpr(*STATE.columns)
+    created_at = f"IF({is_known}, first_created_at, {now})" if is_known else now
+    stamps = named(last_batch_id="batch_id", created_at=created_at, updated_at=now)
+    return rows.select("*", *stamps).selectExpr(*STATE.columns)
+
+
+def _replace_keys(state: DataFrame, touched: DataFrame, new_rows: DataFrame) -> DataFrame:
+    untouched = balanced_join(state, touched.select(*BUSINESS_KEY), BUSINESS_KEY, "left_anti")
+    return new_rows.unionByName(untouched)

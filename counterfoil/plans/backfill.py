@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from counterfoil.functions.amounts import count_of, side_totals, total
 from counterfoil.functions.expressions import named
 from counterfoil.model import IS_SENT
+from counterfoil.operators.audit import batch_id_prefix
 from counterfoil.operators.journal import build_past_journals
 from counterfoil.plans.commit import commit_batch, resume_commit
 from counterfoil.plans.log import merged_batches
@@ -64,19 +65,20 @@ def backfill(
 def _run(store: Store, day: date, snapshot: Parts) -> None:
     """Take the steps of one run that a stopped job hasn't taken yet."""
     run_time = datetime.combine(day, time.min)
-    started = store.note("backfill_run")
-    if not started or started["run_date"] != str(day):
-        started = {"run_date": day, "earlier_batches": len(merged_batches(store))}
-        store.publish({SNAPSHOT: snapshot}, backfill_run=started)
-        preview_batch(store, run_time)
-    elif not open_batch(store) and len(merged_batches(store)) == started["earlier_batches"]:
-        preview_batch(store, run_time)
     resume_commit(store, run_time)
-    commit_batch(store, run_time)
+    if not _batches_of(store, day):
+        waiting = open_batch(store)
+        if waiting is None or not waiting.batch_id.startswith(batch_id_prefix(day)):
+            store.publish({SNAPSHOT: snapshot})
+            preview_batch(store, run_time)
+        commit_batch(store, run_time)
+    summary = _summarise(day, store.read(OUTBOX, _batches_of(store, day)), store.read(STATE))
+    written = store.write(BACKFILL_RUNS, summary, str(day))
+    store.publish({BACKFILL_RUNS: store.parts(BACKFILL_RUNS) | written})
 
-    sent = store.read(OUTBOX, merged_batches(store)[started["earlier_batches"] :])
-    report = store.write(BACKFILL_RUNS, _summarise(day, sent, store.read(STATE)), str(day))
-    store.publish({BACKFILL_RUNS: store.parts(BACKFILL_RUNS) | report}, backfill_run=None)
+
+def _batches_of(store: Store, day: date) -> list[str]:
+    return [batch for batch in merged_batches(store) if batch.startswith(batch_id_prefix(day))]
 
 
 def _summarise(day: date, sent: DataFrame, state: DataFrame) -> DataFrame:

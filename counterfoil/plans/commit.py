@@ -1,6 +1,7 @@
 """Committing the open batch, recovering a commit that didn't end, and verifying the result."""
 
 import logging
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -29,10 +30,17 @@ class Commit:
     """
 
     def __init__(self, store: Store, batch: Batch, run_time: datetime) -> None:
+        self._store = store
+        self._run_time = run_time
+        self.batch = batch
+
+    @classmethod
+    def begin(cls, store: Store, batch: Batch, run_time: datetime) -> "Commit":
         """Take the lock. A job that held it before fails at its next step."""
-        self._store, self._run_time = store, run_time
-        self.batch = batch.updated(status="IN_PROGRESS", committed_at=run_time)
-        self.batch.keep_open(store, {AUDIT: self.batch.write_audit(store)})
+        started = batch.updated(status="IN_PROGRESS", committed_at=run_time)
+        locked = replace(started, lock=uuid.uuid4().hex)
+        locked.keep_open(store, {AUDIT: locked.write_audit(store)})
+        return cls(store, locked, run_time)
 
     def run(self) -> Batch:
         """Take the remaining steps, rolling back on an error, and return the committed batch."""
@@ -58,7 +66,7 @@ class Commit:
             parts = store.write(SUBMISSIONS, missing, self.batch.batch_id)
             added = store.read_parts(SUBMISSIONS, parts).count()
         self.batch = replace(self.batch.updated(committed_rows=added), log_rows=parts)
-        self.batch.keep_open(store, {AUDIT: store.parts(AUDIT)})
+        self.batch.keep_open(store, {})
 
     def finish(self) -> None:
         """Merge the state, and publish it with the log rows, the upload and the closed record."""
@@ -102,7 +110,7 @@ def commit_batch(store: Store, run_time: datetime) -> Batch | None:
     if batch.status != "PENDING":
         remedy = "force its commit" if batch.status == "SKIPPED" else "resume it or roll it back"
         raise BatchError(f"{batch.batch_id} is {batch.status}; {remedy}")
-    return Commit(store, batch, run_time).run()
+    return Commit.begin(store, batch, run_time).run()
 
 
 def resume_commit(store: Store, run_time: datetime) -> Batch | None:
@@ -110,7 +118,7 @@ def resume_commit(store: Store, run_time: datetime) -> Batch | None:
     batch = open_batch(store)
     if batch is None or batch.status != "IN_PROGRESS":
         return None
-    return Commit(store, batch, run_time).run()
+    return Commit.begin(store, batch, run_time).run()
 
 
 def force_commit(store: Store, batch_id: str, run_time: datetime) -> Batch:
@@ -119,7 +127,7 @@ def force_commit(store: Store, batch_id: str, run_time: datetime) -> Batch:
     if batch is None or (batch.batch_id, batch.status) != (batch_id, "SKIPPED"):
         raise BatchError(f"{batch_id} is not a skipped batch whose preview is still stored")
     reason = f"forced although {batch.record['error_message']}"
-    return Commit(store, batch.updated(error_message=reason), run_time).run()
+    return Commit.begin(store, batch.updated(error_message=reason), run_time).run()
 
 
 def roll_back(store: Store, run_time: datetime, reason: str) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from counterfoil.operators import audit
 from counterfoil.operators.batch import DEFAULT_DELTA_RULE
 from counterfoil.plans.commit import commit_batch
+from counterfoil.plans.log import merged_batches
 from counterfoil.plans.preview import Batch, preview_batch
 from counterfoil.plans.refresh import refresh_snapshot
 from counterfoil.rules import DEFAULT_RULES, JournalRules
@@ -63,6 +64,7 @@ def _reasons_to_skip(store: Store, batch: Batch) -> list[str]:
     if not batch.record["is_balanced"]:
         gap = abs(batch.record["total_dr"] - batch.record["total_cr"])
         reasons.append(f"debits and credits differ by {gap}")
-    if unfinished := audit.unfinished_batch_id(store.read(AUDIT)):
+    unfinished = audit.unfinished_batch_id(store.read(AUDIT))
+    if unfinished is not None and unfinished not in merged_batches(store):
         reasons.append(f"the commit of {unfinished} never finished")
     return reasons

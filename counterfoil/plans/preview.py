@@ -35,6 +35,7 @@ class Batch:
         is_fresh: Whether the snapshot was refreshed on the batch's date.
         excluded_rows: How many snapshot rows can't be sent.
         compared_state: The state that it was worked out against.
+        lock: A token of the commit that is working on it.
         log_rows: Its rows for the log, once a commit has put them in place.
     """
 
@@ -42,6 +43,7 @@ class Batch:
     is_fresh: bool
     excluded_rows: int
     compared_state: Parts
+    lock: str | None = None
     log_rows: Parts | None = None
 
     @property

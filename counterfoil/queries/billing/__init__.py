@@ -86,6 +86,17 @@ def unposted_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.unposted_revenue(read_billing(spark, data_dir))
 
 
+def unrouted_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pincodes that lack a usable route, and how much revenue adding one would release."""
+    return reconcile.unrouted_revenue(read_billing(spark, data_dir))
+
+
+def unmapped_tax_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tax rates that are charged but have no account: the cause of rows without a code."""
+    billing = read_billing(spark, data_dir)
+    return reconcile.unmapped_tax_rates(events.revenue_events(billing, weighted=True))
+
+
 def unbalanced_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The billing records whose totals don't add up, and which therefore unbalance the journal."""
     return reconcile.unbalanced_events(events.financial_events(read_billing(spark, data_dir)))

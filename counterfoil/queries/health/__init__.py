@@ -66,6 +66,13 @@ def sent_vs_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.sent_vs_state(SUBMISSIONS.read(spark, data_dir), STATE.read(spark, data_dir))
 
 
+def audit_vs_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each batch's audit record ties to the rows and totals that the log holds for it."""
+    return reconcile.audit_vs_log(
+        AUDIT_EXTRACT.read(spark, data_dir), SUBMISSIONS.read(spark, data_dir)
+    )
+
+
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that a store should hold once but holds several times."""
     stores = (table.read(spark, data_dir) for table in (SNAPSHOT, STATE, SUBMISSIONS))

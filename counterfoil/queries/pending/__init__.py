@@ -1,8 +1,11 @@
 """What the next batch would do. These reports allocate nothing and store nothing."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from counterfoil.operators import batch, diff, reconcile
+from counterfoil.queries.trial import RUN_DATE
 from counterfoil.sources.ledger import SNAPSHOT, STATE
 
 
@@ -13,7 +16,7 @@ def snapshot_collapse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_state_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every business key with its current amounts, its last sent amounts and the action to take."""
-    return diff.compare(*_snapshot_and_state(spark, data_dir))
+    return diff.compare(*_snapshot_and_state(spark, data_dir)).drop("first_created_at")
 
 
 def next_batch_actions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,5 +60,11 @@ def preview_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch.control_totals(batch.expand(changes))
 
 
+def next_batch_figures(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The periods, size and balance that the next batch would have, without using up an id."""
+    changes = diff.changed_keys(*_snapshot_and_state(spark, data_dir))
+    return batch.figures(batch.expand(changes), run_date)
+
+
 def _snapshot_and_state(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return SNAPSHOT.read(spark, data_dir), STATE.read(spark, data_dir)

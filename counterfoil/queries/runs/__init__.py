@@ -65,7 +65,7 @@ def batch_preview(
     """Work out and store the next batch, and list its rows for approval."""
     store = trial_store(spark, data_dir)
     preview.preview_batch(store, run_time, delta_rule)
-    return in_listing_order(store.read(PREVIEW))
+    return in_listing_order(store.read(PREVIEW).selectExpr(*SUBMISSIONS.columns))
 
 
 def batch_preview_net(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,12 +19,14 @@ class Folder:
         self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path = self._files.makeQualified(given).toString()
 
+    def has(self, child: str) -> bool:
+        """Whether a file or subfolder exists."""
+        return self._files.exists(self._child(child))
+
     def names(self, child: str) -> list[str]:
         """The names within a subfolder; none if it doesn't exist."""
-        folder = self._child(child)
-        if not self._files.exists(folder):
-            return []
-        return [status.getPath().getName() for status in self._files.listStatus(folder)]
+        found = self._files.listStatus(self._child(child)) if self.has(child) else []
+        return [status.getPath().getName() for status in found]
 
     def read_text(self, child: str) -> str:
         """The content of a small file."""
@@ -49,9 +51,9 @@ class Folder:
             finally:
                 stream.close()
         self._files.rename(self._child(draft), self._child(child))
-        if not self._files.exists(self._child(f"{child}/{file_name}")):
+        if not self.has(f"{child}/{file_name}"):
             raise OSError(f"could not create {self.path}/{child}")
-        return self._files.exists(self._child(f"{child}/{token}"))
+        return self.has(f"{child}/{token}")
 
     def _child(self, child: str):
         return self._path_of(f"{self.path}/{child}")

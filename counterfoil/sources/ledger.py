@@ -96,8 +96,13 @@ CONTROL = Table(
     required=("last_batch_date", "last_batch_seq"),
 )
 
-# The batch that waits to be committed.
-PREVIEW = Table("batch_preview", SUBMISSIONS.columns, SUBMISSIONS.required)
+# The batch that waits to be committed. It notes when each known key entered the state, which spares
+# the commit a join.
+PREVIEW = Table(
+    "batch_preview",
+    {**SUBMISSIONS.columns, "first_created_at": "timestamp_ntz"},
+    SUBMISSIONS.required,
+)
 
 # The rows to upload, in one folder per batch.
 OUTBOX = Table("outbox", SUBMISSIONS.columns, SUBMISSIONS.required)
@@ -107,3 +112,5 @@ EXCLUDED = Table("excluded_rows", {**JOURNAL_COLUMNS, "missing_columns": "string
 
 # The tables that an existing installation brings along.
 INSTALLATION = (SNAPSHOT, SUBMISSIONS, STATE, AUDIT)
+
+ALL_TABLES = (*INSTALLATION, CONTROL, PREVIEW, OUTBOX, EXCLUDED)

@@ -108,9 +108,22 @@ class Store:
                 self._version, self._entries = version + 1, json.loads(manifest)
                 return
 
+    def unused_folders(self, table: Table) -> list[str]:
+        """The table's folders that the manifest no longer, or not yet, refers to.
+
+        They may be cleared away once no job is running that started before they were replaced.
+        """
+        manifest = json.dumps(self._entries)
+        folders = (f"{table.name}/{name}" for name in sorted(self._folder.names(table.name)))
+        return [self.location(folder) for folder in folders if folder not in manifest]
+
     def _newest(self) -> tuple[int, dict[str, Any]]:
-        names = self._folder.names(_VERSIONS)
-        version = max((int(name) for name in names if name.isdigit()), default=0)
+        version = self._version
+        if version == 0:
+            names = self._folder.names(_VERSIONS)
+            version = max((int(name) for name in names if name.isdigit()), default=0)
+        while self._folder.has(f"{_VERSIONS}/{version + 1}"):
+            version += 1
         if version == self._version:
             return version, self._entries
         return version, json.loads(self._folder.read_text(f"{_VERSIONS}/{version}/{_MANIFEST}"))

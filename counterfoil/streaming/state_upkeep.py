@@ -33,11 +33,13 @@ def start_state_upkeep(
 
 
 def _absorb(store: Store, arrived: DataFrame) -> dict[Table, Parts]:
-    quarters = [quarter for (quarter,) in arrived.selectExpr(_QUARTER).distinct().collect()]
-    candidates = store.read(LATEST_ROWS, quarters).unionByName(arrived)
+    candidates = arrived
+    if store.parts(LATEST_ROWS):
+        quarters = [quarter for (quarter,) in arrived.selectExpr(_QUARTER).distinct().collect()]
+        candidates = arrived.unionByName(store.read(LATEST_ROWS, quarters))
     latest = store.write_split(LATEST_ROWS, state.latest_rows(candidates), _QUARTER)
     live = state.rebuild(store.read_parts(LATEST_ROWS, latest), datetime.now())
-    untouched = {label: at for label, at in store.parts(STATE).items() if label not in quarters}
+    untouched = {label: at for label, at in store.parts(STATE).items() if label not in latest}
     return {
         LATEST_ROWS: store.parts(LATEST_ROWS) | latest,
         STATE: untouched | store.write_split(STATE, live, _QUARTER),
