@@ -30,25 +30,22 @@ SALE_CHANNELS = {
 
 _IS_UNIT = "entity_type IN ('ITEM', 'ATTACHMENT', 'PLAN')"
 _DESTINATION = ("pincode", "route_vertical")
+_ENTITY_COLUMNS = (*ENTITY_KEY, "vertical", "is_b2b", *ROUTE)
 
 
 def billable_entities(billing: Billing, rules: JournalRules = DEFAULT_RULES) -> DataFrame:
     """One row per billable entity and route that serves it."""
-    return with_routes(classify_entities(billing, rules), billing.pincode_routes)
+    routed = with_routes(classify_entities(billing, rules), billing.pincode_routes)
+    return routed.selectExpr(*_ENTITY_COLUMNS)
 
 
-def classify_units(billing: Billing, rules: JournalRules = DEFAULT_RULES) -> DataFrame:
-    """One row per billable unit, with its vertical and where it was delivered."""
-    return (
-        _hosts(billing, rules)
-        .where("host_is_billable")
-        .selectExpr(
-            "host_id AS entity_id",
-            "host_type AS entity_type",
-            "host_vertical AS vertical",
-            *_DESTINATION,
-        )
+def billable_units(billing: Billing, rules: JournalRules = DEFAULT_RULES) -> DataFrame:
+    """The units among `billable_entities`. Being their own hosts, they need one join less."""
+    hosts = _hosts(billing, rules).where("host_is_billable")
+    units = hosts.withColumnsRenamed(
+        {"host_id": "entity_id", "host_type": "entity_type", "host_vertical": "vertical"}
     )
+    return with_routes(units, billing.pincode_routes).selectExpr(*_ENTITY_COLUMNS)
 
 
 def classify_entities(billing: Billing, rules: JournalRules = DEFAULT_RULES) -> DataFrame:
@@ -87,7 +84,7 @@ def classify_entities(billing: Billing, rules: JournalRules = DEFAULT_RULES) ->
 
 
 def with_routes(classified: DataFrame, pincode_routes: DataFrame) -> DataFrame:
-    """Give each entity a row per route to its destination, or one without a centre if none.
+    """Repeat each row for every route to its destination; without one, its centre is null.
 
     A centre without an organization is unknown to the ledger, so its store and email are dropped.
     """
@@ -100,7 +97,7 @@ def with_routes(classified: DataFrame, pincode_routes: DataFrame) -> DataFrame:
         "IF(organization_id IS NULL, NULL, organization_email_id) AS organization_email_id",
     )
     routed = dimension_join(classified, routes, _DESTINATION)
-    return routed.selectExpr(*ENTITY_KEY, "vertical", f"{IS_B2B} AS is_b2b", *ROUTE)
+    return routed.drop(*_DESTINATION).selectExpr("*", f"{IS_B2B} AS is_b2b")
 
 
 def with_route_counts(classified: DataFrame, pincode_routes: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ The money JSON is parsed before the first shuffle, so only narrow rows cross the
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -11,8 +12,9 @@ from counterfoil.functions.expressions import named
 from counterfoil.functions.money import MONEY_COLUMNS, with_money
 from counterfoil.functions.periods import period_end, period_start
 from counterfoil.model import ENTITY_KEY, ROUTE
-from counterfoil.operators.entities import billable_entities
+from counterfoil.operators.entities import classify_entities, with_routes
 from counterfoil.operators.joins import balanced_join, sparse_left_join
+from counterfoil.operators.partitioning import spread_over_cores
 from counterfoil.rules import DEFAULT_RULES, JournalRules
 from counterfoil.sources.billing import Billing
 
@@ -31,7 +33,7 @@ EVENT_COLUMNS = (
 )
 
 IS_WITHDRAWN = "state IN ('CANCELLED', 'INVALIDATED')"
-ACCOUNTABLE_ENTITY = ("accountable_entity_id AS entity_id", "accountable_entity_type AS entity_type")
+ACCOUNTABLE_ENTITY = tuple(f"accountable_{name} AS {name}" for name in ENTITY_KEY)
 
 _SETTLEMENT_KEY = ("settlement_id", *ENTITY_KEY)
 
@@ -46,38 +48,63 @@ _CYCLE_TYPE = """CASE
 END"""
 
 
+@dataclass(frozen=True)
+class Lookups:
+    """What billing records are joined to.
+
+    Attributes:
+        entities: One row per billable entity.
+        routes: The centres that serve each destination.
+        exits: The settlement rows that charge for leaving early, each standing for `exits` of them.
+    """
+
+    entities: DataFrame
+    routes: DataFrame
+    exits: DataFrame
+
+    @classmethod
+    def of(
+        cls, billing: Billing, rules: JournalRules = DEFAULT_RULES, weighted: bool = False
+    ) -> "Lookups":
+        """Derive the lookups from billing.
+
+        Every matching settlement row repeats a recognition's event. If `weighted`, one row with
+        that `weight` stands for the repeats, which suits totals. Otherwise all weights are 1.
+        """
+        products = billing.settlement_products.where("settlement_category = 'MIN_TENURE_PENALTY'")
+        exits = products.selectExpr(
+            "settlement_id",
+            "product_entity_id AS entity_id",
+            "product_entity_type AS entity_type",
+            "1L AS exits",
+        )
+        if weighted:
+            exits = exits.groupBy(*_SETTLEMENT_KEY).agg(*named(exits="count(*)"))
+        return cls(classify_entities(billing, rules), billing.pincode_routes, exits)
+
+
 def financial_events(
     billing: Billing,
     rules: JournalRules = DEFAULT_RULES,
     weighted: bool = False,
     carry: Sequence[str] = (),
 ) -> DataFrame:
-    """All events of both kinds, as `EVENT_COLUMNS` and `weight`.
+    """All events of both kinds, as `EVENT_COLUMNS` and `weight` (see `Lookups.of`).
 
-    Args:
-        weighted: Let one row stand for the `weight` equal events that repeated settlement rows
-            give. Totals want this; otherwise each event is a row of weight 1.
-        carry: Further columns, of both the recognitions and the credit notes, to pass through.
+    `carry` names further columns, of both the recognitions and the credit notes, to pass through.
     """
-    entities = billable_entities(billing, rules)
-    exits = early_exits(billing.settlement_products, weighted)
-    recognised = recognition_events(billing.revenue_recognitions, entities, exits, rules, carry)
-    refunded = credit_note_events(
-        billing.billing_lines, billing.credit_notes, entities, rules, carry
-    )
-    return recognised.unionByName(refunded)
+    lookups = Lookups.of(billing, rules, weighted)
+    recognised = recognition_events(billing.revenue_recognitions, lookups, rules, carry)
+    refunds = credit_note_events(billing.billing_lines, billing.credit_notes, lookups, rules, carry)
+    return recognised.unionByName(refunds)
 
 
 def revenue_events(
     billing: Billing, rules: JournalRules = DEFAULT_RULES, weighted: bool = False
 ) -> DataFrame:
     """The events of `financial_events` that come from recognitions."""
-    return recognition_events(
-        billing.revenue_recognitions,
-        billable_entities(billing, rules),
-        early_exits(billing.settlement_products, weighted),
-        rules,
-    )
+    lookups = Lookups.of(billing, rules, weighted)
+    return recognition_events(billing.revenue_recognitions, lookups, rules)
 
 
 def live_recognitions(recognitions: DataFrame, rules: JournalRules = DEFAULT_RULES) -> DataFrame:
@@ -85,44 +112,36 @@ def live_recognitions(recognitions: DataFrame, rules: JournalRules = DEFAULT_RUL
     return recognitions.where(f"NOT {IS_WITHDRAWN} AND start_date >= DATE '{rules.cutoff}'")
 
 
-def early_exits(settlement_products: DataFrame, weighted: bool) -> DataFrame:
-    """The settlement rows that charge for leaving early, each standing for `exits` equal ones."""
-    exits = settlement_products.where("settlement_category = 'MIN_TENURE_PENALTY'").selectExpr(
-        "settlement_id", "product_entity_id AS entity_id", "product_entity_type AS entity_type"
-    )
-    if weighted:
-        return exits.groupBy(*_SETTLEMENT_KEY).agg(*named(exits="count(*)"))
-    return exits.selectExpr("*", "1L AS exits")
+def priced(records: DataFrame) -> DataFrame:
+    """Billing records with their money columns."""
+    return with_money(spread_over_cores(records))
 
 
-def charges(
-    recognitions: DataFrame, entities: DataFrame, exits: DataFrame, rules: JournalRules
-) -> DataFrame:
+def charges(recognitions: DataFrame, lookups: Lookups, rules: JournalRules) -> DataFrame:
     """Live recognitions with their money, `cycle_type` and `weight`, joined to their entities."""
     live = live_recognitions(recognitions, rules).selectExpr(
         "*",
         *ACCOUNTABLE_ENTITY,
         "IF(external_reference_type = 'SETTLEMENT', external_reference_id, NULL) AS settlement_id",
     )
-    settled = sparse_left_join(with_money(live), exits, _SETTLEMENT_KEY, left_keys=live)
+    settled = sparse_left_join(priced(live), lookups.exits, _SETTLEMENT_KEY, left_keys=live)
     classified = settled.select("*", *named(cycle_type=_CYCLE_TYPE, weight="coalesce(exits, 1)"))
-    return balanced_join(classified, entities, ENTITY_KEY, left_keys=live)
+    return balanced_join(classified, lookups.entities, ENTITY_KEY, left_keys=live)
 
 
 def recognition_events(
     recognitions: DataFrame,
-    entities: DataFrame,
-    exits: DataFrame,
+    lookups: Lookups,
     rules: JournalRules = DEFAULT_RULES,
     carry: Sequence[str] = (),
 ) -> DataFrame:
-    """One event per live recognition, route of its entity and matching row of `exits`.
+    """One event per live recognition, route of its entity and matching settlement row.
 
     A sale is booked on its start date. Rent is booked earlier if it was recognised earlier.
     """
     booked_on = f"CAST(recognised_at + INTERVAL {rules.utc_offset_minutes} MINUTES AS DATE)"
     return (
-        charges(recognitions, entities, exits, rules)
+        with_routes(charges(recognitions, lookups, rules), lookups.routes)
         .selectExpr(
             "*",
             "'RECOGNITION' AS source_kind",
@@ -142,7 +161,7 @@ def recognition_events(
 def credit_note_events(
     billing_lines: DataFrame,
     credit_notes: DataFrame,
-    entities: DataFrame,
+    lookups: Lookups,
     rules: JournalRules = DEFAULT_RULES,
     carry: Sequence[str] = (),
 ) -> DataFrame:
@@ -174,8 +193,9 @@ def credit_note_events(
             'OUTSTANDING_SETTLEMENT', IF(issue_date >= {cutoff}, id, NULL)
         ) AS (source_kind, link_id)""",
     )
+    billable = balanced_join(priced(lines), lookups.entities, ENTITY_KEY, left_keys=lines)
     refundable = (
-        balanced_join(with_money(lines), entities, ENTITY_KEY, left_keys=lines)
+        with_routes(billable, lookups.routes)
         .drop(*ENTITY_KEY, "monetary_components", "ncemi_amount")
         .distinct()
     )

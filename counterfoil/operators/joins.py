@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from counterfoil.operators.partitioning import (
+    fits_broadcast,
     hot_keys,
     input_bytes,
     is_small,
     shuffle_partitions,
-    will_be_broadcast,
 )
 
 _LARGEST_DIMENSION_BYTES = 4 * 2**20
@@ -32,6 +32,8 @@ def balanced_join(
 ) -> DataFrame:
     """Return the rows of `left.join(right, on, how)`, with hot keys spread over many tasks.
 
+    `right` is broadcast if its size allows it. Otherwise both sides are shuffled.
+
     Args:
         how: inner, left or left_anti.
         left_keys: An earlier, cheaper form of `left` in which to look for hot keys.
@@ -40,14 +42,14 @@ def balanced_join(
     if how not in ("inner", "left", "left_anti"):
         raise ValueError(f"cannot balance a join of type {how!r}")
     on = list(on)
-    left_keys = left if left_keys is None else left_keys
-    search_left = not is_small(left_keys)
-    search_right = right_repeats and how != "left_anti" and not is_small(right)
-    if not (search_left or search_right) or will_be_broadcast(right):
-        return left.join(right, on, how)
+    if fits_broadcast(right, within_inputs=not right_repeats):
+        return left.join(F.broadcast(right), on, how)
 
-    hot_left = hot_keys(left_keys, on) if search_left else set()
-    hot_right = hot_keys(right.dropna(subset=on), on) - hot_left if search_right else set()
+    left_keys = left if left_keys is None else left_keys
+    hot_left = set() if is_small(left_keys) else hot_keys(left_keys, on)
+    hot_right = set()
+    if right_repeats and how != "left_anti" and not is_small(right):
+        hot_right = hot_keys(right.dropna(subset=on), on) - hot_left
     if not (hot_left or hot_right):
         return left.join(right, on, how)
 
@@ -64,8 +66,8 @@ def sparse_left_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], left_keys: DataFrame
 ) -> DataFrame:
     """A balanced left join for a key that is mostly null: rows without one skip the shuffle."""
-    if will_be_broadcast(right):
-        return left.join(right, list(on), "left")
+    if fits_broadcast(right):
+        return left.join(F.broadcast(right), list(on), "left")
     keyed = " AND ".join(f"{name} IS NOT NULL" for name in on)
     joined = balanced_join(
         left.where(keyed), right, on, "left", left_keys.where(keyed), right_repeats=True

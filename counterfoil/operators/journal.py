@@ -68,7 +68,7 @@ def build_past_journals(
         revenue_recognitions=recognitions.where("first_run < end_run"),
         credit_notes=notes.where("first_run < end_run"),
     )
-    per_span = daily_totals(financial_events(seen, rules, weighted=True, carry=span), by=span)
+    per_span = _totals_by_scope(seen, rules, by=span)
     runs = f"slice(array({', '.join(days)}), first_run + 1, end_run - first_run)"
     run = ("run_date",)
     per_run = regroup(per_span.selectExpr("*", f"explode({runs}) AS run_date"), by=run)
@@ -77,7 +77,7 @@ def build_past_journals(
 
 def all_postings(billing: Billing, rules: JournalRules = DEFAULT_RULES) -> DataFrame:
     """The daily postings of charges, credit notes, B2B mirrors and deferrals."""
-    return post(daily_totals(financial_events(billing, rules, weighted=True)), rules)
+    return post(_totals_by_scope(billing, rules), rules)
 
 
 def roll_up(postings: DataFrame, cities: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -106,6 +106,15 @@ def with_city_name(rows: DataFrame, cities: DataFrame) -> DataFrame:
     return dimension_join(rows, names, ("city_id",))
 
 
+def _totals_by_scope(billing: Billing, rules: JournalRules, by: Sequence[str] = ()) -> DataFrame:
+    """Daily totals, shuffled now so that their many postings need not be.
+
+    However many records a scope has, it has only a few totals per day.
+    """
+    events = financial_events(billing, rules, weighted=True, carry=by)
+    return daily_totals(events, by).repartition(*POSTING_SCOPE)
+
+
 def _in_period(postings: DataFrame, period: str) -> DataFrame:
     return postings.selectExpr(
         "*",

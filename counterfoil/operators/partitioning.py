@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 SMALL_INPUT_SETTING = "spark.counterfoil.smallInputBytes"
 _SMALL_INPUT_BYTES = 16 * 2**20
 
+# An input up to this size is quickest in a single task.
+_ONE_TASK_BYTES = 2 * 2**20
+
 # The sample stands for this many bytes on disk, whatever the size of the input.
 _SAMPLE_BYTES = 2 * 2**20
 
@@ -32,9 +35,15 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= int(limit)
 
 
-def will_be_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within the session's broadcast threshold."""
+def fits_broadcast(rows: DataFrame, within_inputs: bool = False) -> bool:
+    """Whether the rows are within the session's broadcast threshold.
+
+    Spark takes a join to be as large as the product of its sides. `within_inputs` says that the
+    rows can't outnumber those they come from, so that the size of those files bounds theirs.
+    """
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if within_inputs and input_bytes(rows) <= threshold:
+        return True
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
@@ -55,6 +64,13 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> set[tuple]:
     return {tuple(key) for key, count in counts if key is not None and count >= least}
 
 
+def spread_over_cores(rows: DataFrame) -> DataFrame:
+    """Deal out an input of a few megabytes, which one or two tasks read, before costly row work."""
+    if input_bytes(rows) > _ONE_TASK_BYTES and is_small(rows):
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    return rows
+
+
 def clustered_if_even(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """Partition a large input by `on` if it has no hot key.
 

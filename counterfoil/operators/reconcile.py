@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from counterfoil.functions.accounts import tax_code
 from counterfoil.functions.amounts import difference, total
 from counterfoil.functions.expressions import named
-from counterfoil.functions.money import REVENUE, TAX, with_money
+from counterfoil.functions.money import REVENUE, TAX
 from counterfoil.functions.tax import repaired_rate
 from counterfoil.model import BUSINESS_KEY, ENTITY_KEY, IS_SENT, SETS_AMOUNT, TAXES, TOLERANCE
 from counterfoil.operators.diff import collapse_state
@@ -13,9 +13,10 @@ from counterfoil.operators.entities import classify_entities, with_route_counts
 from counterfoil.operators.events import (
     ACCOUNTABLE_ENTITY,
     IS_WITHDRAWN,
+    Lookups,
     charges,
-    early_exits,
     live_recognitions,
+    priced,
 )
 from counterfoil.operators.joins import balanced_join
 from counterfoil.operators.state import latest_versions
@@ -28,7 +29,7 @@ def unposted_revenue(billing: Billing, rules: JournalRules = DEFAULT_RULES) -> D
     recognitions = billing.revenue_recognitions.selectExpr("*", *ACCOUNTABLE_ENTITY)
     entities = with_route_counts(classify_entities(billing, rules), billing.pincode_routes)
     return (
-        balanced_join(with_money(recognitions), entities, ENTITY_KEY, "left", recognitions)
+        balanced_join(priced(recognitions), entities, ENTITY_KEY, "left", recognitions)
         .selectExpr(
             "trunc(start_date, 'month') AS month",
             f"""CASE
@@ -64,7 +65,7 @@ def unrouted_revenue(billing: Billing, rules: JournalRules = DEFAULT_RULES) -> D
         END AS reason""",
     )
     return (
-        balanced_join(with_money(live), stranded, ENTITY_KEY, left_keys=live)
+        balanced_join(priced(live), stranded, ENTITY_KEY, left_keys=live)
         .groupBy("pincode", "route_vertical", "reason")
         .agg(
             *named(
@@ -82,10 +83,9 @@ def double_counted_revenue(billing: Billing, rules: JournalRules = DEFAULT_RULES
 
     The repeats are counted and multiplied, never produced.
     """
-    entities = with_route_counts(classify_entities(billing, rules), billing.pincode_routes)
-    exits = early_exits(billing.settlement_products, weighted=True)
+    lookups = Lookups.of(billing, rules, weighted=True)
     return (
-        charges(billing.revenue_recognitions, entities, exits, rules)
+        with_route_counts(charges(billing.revenue_recognitions, lookups, rules), lookups.routes)
         .selectExpr("id AS source_id", "routes", "weight", f"{REVENUE} AS revenue")
         .groupBy("source_id")
         .agg(

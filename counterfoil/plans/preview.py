@@ -63,9 +63,10 @@ class Batch:
         return replace(self, record=self.record | values)
 
     def write_audit(self, store: Store) -> Parts:
-        """Write the audit log with this batch's record added or replaced."""
+        """Write the audit log, which has one row per attempt, with this record added or replaced."""
         others = store.read(AUDIT).where(f"audit_id <> {self.record['audit_id']}")
-        return store.write(AUDIT, others.union(AUDIT.one_row(store.spark, self.record)))
+        records = others.union(AUDIT.one_row(store.spark, self.record))
+        return store.write(AUDIT, records.coalesce(1))
 
     def keep_open(self, store: Store, tables: dict[Table, Parts]) -> None:
         """Publish this as the open batch, together with the given tables."""
@@ -85,9 +86,9 @@ def close_batch(store: Store, tables: dict[Table, Parts], **notes: Any) -> None:
 
 def allocate_batch_id(store: Store, run_time: datetime) -> str:
     """Use up the day's next batch number, and return its id."""
-    numbers = _next_numbers(store, run_time.date())
-    store.publish({CONTROL: _write_counter(store, run_time, numbers.batch_seq)})
-    return numbers.batch_id
+    batch_id = _next_numbers(store, run_time.date()).batch_id
+    store.publish({CONTROL: _write_counter(store, run_time, batch_id)})
+    return batch_id
 
 
 def last_allocation(store: Store) -> DataFrame:
@@ -106,60 +107,72 @@ def preview_batch(
     earlier = open_batch(store)
     if earlier and earlier.status == "IN_PROGRESS":
         raise BatchError(f"{earlier.batch_id} is being committed; resume it or roll it back")
-    run_date, snapshot = run_time.date(), store.read(SNAPSHOT)
-
-    def report_excluded() -> tuple[Parts, int]:
-        parts = store.write(EXCLUDED, diff.excluded_rows(snapshot))
-        return parts, store.read_parts(EXCLUDED, parts).count()
-
-    with scratch_table(diff.changed_keys(snapshot, store.read(STATE)), "changed-keys") as changes:
+    changed_keys = diff.changed_keys(store.read(SNAPSHOT), store.read(STATE))
+    with scratch_table(changed_keys, "changed-keys") as changes:
         rows = batch.expand(changes, delta_rule)
-        figures, numbers, freshness, (excluded, excluded_rows) = side_by_side(
-            store.spark,
-            lambda: batch.figures(rows, run_date).first().asDict(),
-            lambda: _next_numbers(store, run_date),
-            lambda: checks.snapshot_freshness(snapshot, run_date).first(),
-            report_excluded,
-        )
-        header = batch.BatchHeader(
-            batch_id=numbers.batch_id,
-            submission_date=run_date,
-            cycle_start=figures["cycle_start"],
-            cycle_end=figures["cycle_end"],
-            delta_start=figures.pop("delta_start"),
-            delta_end=figures.pop("delta_end"),
-        )
-        record = figures | {
-            "audit_id": numbers.audit_id,
-            "batch_id": header.batch_id,
-            "submission_date": run_date,
-            "staging_rows": freshness.total_rows,
-            "started_at": run_time,
-            "status": "PENDING",
-        }
-        opened = Batch(record, freshness.is_fresh, excluded_rows, store.parts(STATE))
-        writes = {CONTROL: lambda: _write_counter(store, run_time, numbers.batch_seq)}
+        opened, header, excluded = _assess(store, rows, run_time)
+        writes = {CONTROL: lambda: _write_counter(store, run_time, opened.batch_id)}
         if not opened.is_empty:
-            writes[PREVIEW] = lambda: store.write(PREVIEW, batch.stamp(rows, header), header.batch_id)
+            stamped = batch.stamp(rows, header)
+            writes[PREVIEW] = lambda: store.write(PREVIEW, stamped, opened.batch_id)
             writes[AUDIT] = lambda: opened.write_audit(store)
         tables = dict(zip(writes, side_by_side(store.spark, *writes.values())))
-
-    tables[EXCLUDED] = excluded
     if opened.is_empty:
-        close_batch(store, tables)
+        close_batch(store, tables | {EXCLUDED: excluded})
     else:
-        opened.keep_open(store, tables)
-    _log_preview(opened, freshness)
+        opened.keep_open(store, tables | {EXCLUDED: excluded})
     return opened
 
 
+def _assess(
+    store: Store, rows: DataFrame, run_time: datetime
+) -> tuple[Batch, batch.BatchHeader, Parts]:
+    """Number and measure a new batch, and write the report of excluded rows."""
+    run_date, snapshot = run_time.date(), store.read(SNAPSHOT)
+
+    def report_excluded() -> tuple[Parts, int]:
+        parts = store.write(EXCLUDED, diff.excluded_rows(snapshot))
+        return parts, store.read_parts(EXCLUDED, parts).count()
+
+    figures, numbers, freshness, (excluded, excluded_rows) = side_by_side(
+        store.spark,
+        lambda: batch.figures(rows, run_date).first().asDict(),
+        lambda: _next_numbers(store, run_date),
+        lambda: checks.snapshot_freshness(snapshot, run_date).first(),
+        report_excluded,
+    )
+    header = batch.BatchHeader(
+        batch_id=numbers.batch_id,
+        submission_date=run_date,
+        cycle_start=figures["cycle_start"],
+        cycle_end=figures["cycle_end"],
+        delta_start=figures.pop("delta_start"),
+        delta_end=figures.pop("delta_end"),
+    )
+    record = figures | {
+        "audit_id": numbers.audit_id,
+        "batch_id": numbers.batch_id,
+        "submission_date": run_date,
+        "staging_rows": freshness.total_rows,
+        "started_at": run_time,
+        "status": "PENDING",
+    }
+    opened = Batch(record, freshness.is_fresh, excluded_rows, store.parts(STATE))
+    _log_preview(opened, freshness)
+    return opened, header, excluded
+
+
 def _next_numbers(store: Store, run_date: date) -> Row:
     return audit.next_numbers(store.read(AUDIT), store.read(CONTROL), run_date).first()
 
 
-def _write_counter(store: Store, run_time: datetime, batch_seq: int) -> Parts:
-    values = {"last_batch_date": run_time.date(), "last_batch_seq": batch_seq}
-    return store.write(CONTROL, CONTROL.one_row(store.spark, values | {"updated_at": run_time}))
+def _write_counter(store: Store, run_time: datetime, batch_id: str) -> Parts:
+    counter = {
+        "last_batch_date": run_time.date(),
+        "last_batch_seq": int(batch_id.rpartition("_")[2]),
+        "updated_at": run_time,
+    }
+    return store.write(CONTROL, CONTROL.one_row(store.spark, counter))
 
 
 def _log_preview(opened: Batch, freshness: Row) -> None:

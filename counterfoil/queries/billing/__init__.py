@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from counterfoil.functions.accounts import tax_account, tax_code
-from counterfoil.functions.money import MONEY_COLUMNS, with_money
+from counterfoil.functions.money import MONEY_COLUMNS
 from counterfoil.functions.tax import repaired_rate
 from counterfoil.model import TAXES
 from counterfoil.operators import checks, entities, events, reconcile
@@ -23,8 +23,7 @@ def source_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def billable_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """The billable items, attachments and plans, with vertical, B2B flag and centre."""
-    billing = read_billing(spark, data_dir)
-    return entities.with_routes(entities.classify_units(billing), billing.pincode_routes)
+    return entities.billable_units(read_billing(spark, data_dir))
 
 
 def billable_services(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +48,8 @@ def entity_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def money_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The amounts, financing discount and tax breakup in each recognition's money JSON."""
-    return with_money(REVENUE_RECOGNITIONS.read(spark, data_dir)).selectExpr("id", *MONEY_COLUMNS)
+    recognitions = REVENUE_RECOGNITIONS.read(spark, data_dir)
+    return events.priced(recognitions).selectExpr("id", *MONEY_COLUMNS)
 
 
 def tax_rate_repair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +71,7 @@ def credit_note_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit notes as financial events, through invoice cycles and outstanding settlements."""
     billing = read_billing(spark, data_dir)
     refunds = events.credit_note_events(
-        billing.billing_lines, billing.credit_notes, entities.billable_entities(billing)
+        billing.billing_lines, billing.credit_notes, events.Lookups.of(billing)
     )
     return refunds.drop("weight")
 

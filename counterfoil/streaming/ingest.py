@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from counterfoil.functions.money import with_money
+from counterfoil.operators.events import priced
 from counterfoil.sources.store import Parts, Store
 from counterfoil.sources.tables import Table
 from counterfoil.streaming.runner import start_updating
@@ -52,7 +52,7 @@ def landed(store: Store) -> DataFrame:
 def screen(recognitions: DataFrame) -> DataFrame:
     """Parse the amounts and give unusable rows a `reject_reason`. Only those keep their JSON."""
     return (
-        with_money(recognitions)
+        priced(recognitions)
         .selectExpr(
             "*",
             """CASE

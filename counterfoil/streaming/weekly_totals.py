@@ -1,17 +1,13 @@
 """Weekly revenue and tax totals that follow the recognitions as they arrive."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from counterfoil.functions.expressions import named
 from counterfoil.functions.money import RECEIVABLE, REVENUE, TAX
-from counterfoil.operators.entities import billable_entities
-from counterfoil.operators.events import (
-    early_exits,
-    live_recognitions,
-    recognition_events,
-    with_week,
-)
+from counterfoil.operators.events import Lookups, live_recognitions, recognition_events, with_week
 from counterfoil.rules import DEFAULT_RULES, JournalRules
 from counterfoil.sources.billing import Billing
 from counterfoil.sources.files import materialize
@@ -43,11 +39,11 @@ def start_weekly_totals(
 
     Entities and settlements come from `billing`. The entities are resolved once, at the start.
     """
-    entities = materialize(billable_entities(billing, rules), "entities")
-    exits = early_exits(billing.settlement_products, weighted=True)
+    lookups = Lookups.of(billing, rules, weighted=True)
+    lookups = replace(lookups, entities=materialize(lookups.entities, "entities"))
 
     def add(arrived: DataFrame) -> dict[Table, Parts]:
-        events = recognition_events(arrived, entities, exits, rules)
+        events = recognition_events(arrived, lookups, rules)
         totals = add_events(store.read(WEEKLY_TOTALS), events)
         return {WEEKLY_TOTALS: store.write(WEEKLY_TOTALS, totals)}
 
