@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from counterfoil.functions.accounts import REVENUE_PREFIX
-from counterfoil.functions.amounts import difference, total
+from counterfoil.functions.amounts import difference
 from counterfoil.functions.expressions import named
 from counterfoil.operators.events import live_recognitions
 from counterfoil.rules import DEFAULT_RULES, JournalRules
@@ -18,6 +18,9 @@ _QUANTILE_ACCURACY = 10_000
 
 _FEWEST_TREND_POINTS = 3
 
+# A stored amount times this is a whole number.
+_UNITS = 10_000
+
 
 def billed_entities(recognitions: DataFrame, rules: JournalRules = DEFAULT_RULES) -> DataFrame:
     """About how many different entities were billed per city and month.
@@ -43,7 +46,7 @@ def billed_entities(recognitions: DataFrame, rules: JournalRules = DEFAULT_RULES
 def correction_quantiles(submissions: DataFrame) -> DataFrame:
     """The median, 90th and 99th percentile of correction sizes per vertical and cycle type."""
     quantiles = {"p50": "0.5", "p90": "0.9", "p99": "0.99"}
-    whole_size = f"CAST(abs({difference('dr', 'cr')}) * 10000 AS BIGINT)"
+    whole_size = f"CAST(abs({difference('dr', 'cr')}) * {_UNITS} AS BIGINT)"
     ranks = f"array({', '.join(quantiles.values())})"
     return (
         submissions.where("row_type = 'CORRECTION_DELTA'")
@@ -59,7 +62,7 @@ def correction_quantiles(submissions: DataFrame) -> DataFrame:
             "cycle_type",
             "delta_count",
             *(
-                f"CAST(sizes[{at}] * 0.0001 AS DECIMAL(18, 4)) AS {name}"
+                f"CAST(sizes[{at}] / {_UNITS}BD AS DECIMAL(18, 4)) AS {name}"
                 for at, name in enumerate(quantiles)
             ),
         )
@@ -69,20 +72,21 @@ def correction_quantiles(submissions: DataFrame) -> DataFrame:
 def revenue_trend(snapshot: DataFrame, origin: date, forecast_for: date) -> DataFrame:
     """A least-squares line through each city's and vertical's revenue per period.
 
-    `slope` is the change per week, `intercept` the level at `origin`. The sums are exact decimals
+    `slope` is the change per week, `intercept` the level at `origin`. The sums are whole numbers
     up to the last division, so the result doesn't depend on the order of the rows.
     """
     points = (
         snapshot.where(f"startswith(code_number, '{REVENUE_PREFIX}')")
         .dropna(subset=["city_id", "vertical", "start_date"])
         .groupBy("city_id", "vertical", "start_date")
-        .agg(*named(y=total(difference("cr", "dr"))))
+        .agg(*named(y=f"CAST(sum({difference('cr', 'dr')}) * {_UNITS} AS DECIMAL(30, 0))"))
         .selectExpr("*", f"CAST(datediff(start_date, DATE '{origin}') AS DECIMAL(7, 0)) AS x")
     )
     sums = points.groupBy("city_id", "vertical").agg(
         *named(n="count(*)", sx="sum(x)", sy="sum(y)", sxx="sum(x * x)", sxy="sum(x * y)")
     )
-    spread, rise, level = "(n * sxx - sx * sx)", "(n * sxy - sx * sy)", "(sy * sxx - sx * sxy)"
+    rise, level = "(n * sxy - sx * sy)", "(sy * sxx - sx * sxy)"
+    spread = f"(n * sxx - sx * sx) * {_UNITS}"
     days_ahead = (forecast_for - origin).days
     return sums.where(f"n >= {_FEWEST_TREND_POINTS}").selectExpr(
         "city_id",

@@ -18,10 +18,8 @@ HORIZON_DAYS = 91
 # All that the model sees of an entry. Each is a category known on the day the entry is first sent.
 _TRAITS = {
     "cycle": "cycle_type",
-    "line_of_business": "vertical",
     "account_class": "left(code_number, 4)",
     "size_class": "CAST(floor(log10(1 + amount)) AS STRING)",
-    "lateness": "CAST(floor(log2(greatest(datediff(first_sent, end_date) / 7, 0.5))) AS STRING)",
 }
 _HASHED_FEATURES = 4096
 

@@ -17,6 +17,9 @@ def build_session(app_name: str = "counterfoil") -> SparkSession:
         .config("spark.sql.ansi.enabled", "true")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        # Ledger rows take many times more room in memory than in Parquet. Without this, Spark
+        # would take tables of millions of rows to be small enough for a broadcast.
+        .config("spark.sql.sources.fileCompressionFactor", "4")
         .getOrCreate()
     )
 

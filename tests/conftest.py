@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from counterfoil.sources.store import Store
+from tests.hostile import write_hostile_extracts
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +16,9 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        # The tests run many short plans, for which the optimising compiler only costs time.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         # Far from UTC and with daylight saving time, to expose any dependence on the zone.
@@ -37,6 +41,11 @@ def sample_dir(data_root):
     return str(data_root / "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def hostile_dir(tmp_path_factory):
+    return write_hostile_extracts(tmp_path_factory.mktemp("hostile"), seed=1)
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "store"))

@@ -266,6 +266,6 @@ def _ledger(dice):
                 "started_at": dice.maybe(*MOMENTS[-2:], None),
                 "status": dice.maybe("COMMITTED", "COMMITTED", "FAILED", "IN_PROGRESS", "failed"),
             }
-            for number, batch_id in enumerate(attempts + [name for name, _ in BATCHES])
+            for number, batch_id in enumerate(attempts + [name for name, _ in BATCHES[:-2]])
         ],
     }

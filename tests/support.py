@@ -4,14 +4,18 @@ from collections import Counter
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from counterfoil.operators.partitioning import SMALL_INPUT_SETTING
 from counterfoil.sources.billing import BILLING_TABLES, Billing
 from counterfoil.sources.ledger import AUDIT_EXTRACT, SNAPSHOT, STATE, SUBMISSIONS
+from counterfoil.sources.store import Store
 
 EXTRACTS = (*BILLING_TABLES, SNAPSHOT, SUBMISSIONS, STATE, AUDIT_EXTRACT)
 NOW = datetime(2026, 1, 15, 6)
@@ -75,7 +79,9 @@ def arrow_table(table, rows):
 
 
 def frame(spark, table, rows):
-    return spark.createDataFrame(arrow_table(table, rows), table.schema) if rows else table.empty(spark)
+    if not rows:
+        return table.empty(spark)
+    return spark.createDataFrame(arrow_table(table, rows), table.schema)
 
 
 def billing_of(spark, **rows):
@@ -137,12 +143,28 @@ def settings(spark, values):
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
-def as_if_large(spark):
+def as_if_large(spark, more=None):
     """Make small inputs take the paths of large ones: no automatic broadcasts, hot keys salted."""
-    return settings(
-        spark,
-        {"spark.counterfoil.smallInputBytes": "0", "spark.sql.autoBroadcastJoinThreshold": "-1"},
-    )
+    large = {SMALL_INPUT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    return settings(spark, large | (more or {}))
+
+
+class Stopped(BaseException):
+    """Stands for a killed process: no error handler catches it."""
+
+
+@contextmanager
+def stopping_before(step):
+    """Stop the job in the block just before it publishes for the `step`-th time."""
+    publish, steps = Store.publish, count(1)
+
+    def publish_or_stop(store, tables, **notes):
+        if next(steps) == step:
+            raise Stopped
+        publish(store, tables, **notes)
+
+    with patch.object(Store, "publish", publish_or_stop):
+        yield
 
 
 def plan_of(rows):

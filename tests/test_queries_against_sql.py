@@ -4,7 +4,6 @@ import pytest
 
 from counterfoil.queries.catalog import QUERIES
 from counterfoil.queries.definitions import definition
-from tests.hostile import write_hostile_extracts
 from tests.support import as_if_large, assert_matches_sql, write_extracts
 
 WITHOUT_SQL = (
@@ -17,11 +16,6 @@ WITHOUT_SQL = (
 WITH_SQL = [name for name in QUERIES if name not in WITHOUT_SQL]
 
 
-@pytest.fixture(scope="module")
-def hostile_dir(tmp_path_factory):
-    return write_hostile_extracts(tmp_path_factory.mktemp("hostile"), seed=1)
-
-
 @pytest.fixture(scope="module")
 def empty_dir(tmp_path_factory):
     return write_extracts(tmp_path_factory.mktemp("empty"))
