@@ -6,6 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Searching a text for up to this many values is cheaper than parsing it.
+_FEW_VALUES = 20
+
 
 def read_json(text: str, shape: str) -> str:
     """Parse a document into the type `shape`; null if it is malformed.
@@ -20,8 +23,9 @@ def read_json(text: str, shape: str) -> str:
 def field_is_one_of(text: str, field: str, values: Sequence[str]) -> Column:
     """Whether a top-level field holds one of the values; false for a malformed document.
 
-    A document is parsed only if it contains one of the values or an escape that could spell one.
+    With few values, a document is parsed only if it contains one of them or an escape.
     """
-    might_match = F.col(text).rlike("|".join(re.escape(value) for value in (*values, "\\")))
-    parsed = F.expr(read_json(text, f"STRUCT<{field}: STRING>"))[field]
-    return F.coalesce(might_match & parsed.isin(*values), F.lit(False))
+    matches = F.expr(read_json(text, f"STRUCT<{field}: STRING>"))[field].isin(*values)
+    if len(values) <= _FEW_VALUES:
+        matches = F.col(text).rlike("|".join(map(re.escape, (*values, "\\")))) & matches
+    return F.coalesce(matches, F.lit(False))

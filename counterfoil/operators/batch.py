@@ -139,9 +139,10 @@ def control_totals(rows: DataFrame, by: str = "row_type", places: int = 4) -> Da
 def net_corrections(changes: DataFrame) -> DataFrame:
     """Each correction under both delta rules, flagged where `per_side` misstates the change."""
     (net_dr, net_cr), (sent_dr, sent_cr) = DELTA_RULES["net"], DELTA_RULES["per_side"]
+    sides = named(net_dr=net_dr, net_cr=net_cr, sent_dr=sent_dr, sent_cr=sent_cr)
     misstated = f"{difference('sent_dr', 'sent_cr')} <> {difference('net_dr', 'net_cr')}"
     return (
         changes.where("action = 'CORRECTION'")
-        .select(*BUSINESS_KEY, *named(net_dr=net_dr, net_cr=net_cr, sent_dr=sent_dr, sent_cr=sent_cr))
+        .select(*BUSINESS_KEY, *sides)
         .selectExpr("*", f"{misstated} AS misstated")
     )

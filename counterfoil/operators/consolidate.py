@@ -1,0 +1,117 @@
+"""The billing tables, put together from an order system's own, normalised tables.
+
+Such a system has a table per kind of entity and per kind of refundable charge, and keeps addresses,
+products and fulfilment centres apart. Use this where the eight extracts aren't delivered as such.
+"""
+
+from dataclasses import dataclass
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame
+
+from counterfoil.operators.joins import balanced_join, dimension_join
+from counterfoil.sources.billing import (
+    BILLING_LINES,
+    CUSTOMER_ORDERS,
+    ORDER_ENTITIES,
+    PINCODE_ROUTES,
+    Billing,
+)
+
+
+@dataclass(frozen=True)
+class OrderSystem:
+    """The normalised tables. Verticals must be spelt RENTAL, SALE and SUBSCRIPTION.
+
+    The last four are laid out like the extracts of the same name.
+
+    Attributes:
+        items: id, vertical, state, address_id, product_id, order_id.
+        attachments: As items.
+        plans: id, state, address_id.
+        services: id, state, parent_id, parent_type.
+        penalties: id, vertical, state, parent_id, parent_type.
+        addresses: id, pincode.
+        products: id, line_of_product.
+        orders: id, source, user_details.
+        centre_pincodes: pincode, vertical, dispatch_fc_id.
+        centres: id, organization_id, store_id, organization_email_id.
+        invoice_cycles: The columns of a billing line, except line_kind and credit_note_id.
+        outstanding_settlements: id, credit_note_id, city_id, the accountable entity and the money.
+    """
+
+    items: DataFrame
+    attachments: DataFrame
+    plans: DataFrame
+    services: DataFrame
+    penalties: DataFrame
+    addresses: DataFrame
+    products: DataFrame
+    orders: DataFrame
+    centre_pincodes: DataFrame
+    centres: DataFrame
+    invoice_cycles: DataFrame
+    outstanding_settlements: DataFrame
+    revenue_recognitions: DataFrame
+    credit_notes: DataFrame
+    settlement_products: DataFrame
+    cities: DataFrame
+
+
+def consolidate(system: OrderSystem) -> Billing:
+    """Bring an order system's tables into the shape that the journal reads.
+
+    Units of one order may be delivered to different addresses, so each unit is given an order of
+    its own, which carries the real order's customer and the unit's pincode.
+    """
+    units = _units(system)
+    entities = _stack(
+        units.withColumnRenamed("delivery_id", "order_id"),
+        system.services.selectExpr("*", "'VALUE_ADDED_SERVICE' AS entity_type"),
+        system.penalties.selectExpr("*", "'PENALTY' AS entity_type"),
+    )
+    orders = units.drop("id").withColumnRenamed("delivery_id", "id")
+    lines = _stack(
+        system.invoice_cycles.selectExpr("*", "'INVOICE_CYCLE' AS line_kind"),
+        system.outstanding_settlements.selectExpr("*", "'OUTSTANDING_SETTLEMENT' AS line_kind"),
+    )
+    centres = system.centres.withColumnRenamed("id", "dispatch_fc_id")
+    routes = dimension_join(system.centre_pincodes, centres, ("dispatch_fc_id",))
+    return Billing(
+        revenue_recognitions=system.revenue_recognitions,
+        billing_lines=lines.select(*BILLING_LINES.columns),
+        credit_notes=system.credit_notes,
+        settlement_products=system.settlement_products,
+        order_entities=entities.select(*ORDER_ENTITIES.columns),
+        customer_orders=orders.select(*CUSTOMER_ORDERS.columns),
+        pincode_routes=routes.select(*PINCODE_ROUTES.columns),
+        cities=system.cities,
+    )
+
+
+def _units(system: OrderSystem) -> DataFrame:
+    kinds = {"ITEM": system.items, "ATTACHMENT": system.attachments, "PLAN": system.plans}
+    stacked = _stack(
+        *(
+            rows.selectExpr(
+                "*", f"'{kind}' AS entity_type", f"id * {len(kinds)} + {number} AS delivery_id"
+            )
+            for number, (kind, rows) in enumerate(kinds.items())
+        )
+    )
+    details = {
+        "address_id": system.addresses.selectExpr("id AS address_id", "pincode"),
+        "product_id": system.products.selectExpr("id AS product_id", "line_of_product AS line"),
+        "order_id": system.orders.selectExpr(
+            "id AS order_id", "source", "user_details", "true AS has_order"
+        ),
+    }
+    units = stacked
+    for key, detail in details.items():
+        units = balanced_join(units, detail, (key,), "left", left_keys=stacked)
+    # A sale without an order can't be billed, and taking its line of product away sees to that.
+    return units.selectExpr("*", "IF(has_order, line, NULL) AS line_of_product").drop("order_id")
+
+
+def _stack(*tables: DataFrame) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)

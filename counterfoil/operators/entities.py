@@ -101,7 +101,7 @@ def with_routes(classified: DataFrame, pincode_routes: DataFrame) -> DataFrame:
 
 
 def with_route_counts(classified: DataFrame, pincode_routes: DataFrame) -> DataFrame:
-    """Describe each entity's routes without repeating it; `routes` counts its `with_routes` rows."""
+    """Describe each row's routes. `routes` is how often `with_routes` would repeat it."""
     counts = pincode_routes.groupBy("pincode", F.expr("vertical AS route_vertical")).agg(
         *named(routes="count(*)", organizations="count(organization_id)")
     )

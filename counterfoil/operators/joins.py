@@ -1,8 +1,8 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 Adaptive execution splits skewed partitions too, but not next to an aggregation, and not once there
-are so many partitions that Spark records only their average size. So the hot keys of large inputs
-are found up front and salted.
+are so many partitions that Spark records only their average size. So hot keys are found up front
+and salted.
 """
 
 from collections.abc import Sequence
@@ -14,7 +14,6 @@ from counterfoil.operators.partitioning import (
     fits_broadcast,
     hot_keys,
     input_bytes,
-    is_small,
     shuffle_partitions,
 )
 
@@ -45,10 +44,9 @@ def balanced_join(
     if fits_broadcast(right, within_inputs=not right_repeats):
         return left.join(F.broadcast(right), on, how)
 
-    left_keys = left if left_keys is None else left_keys
-    hot_left = set() if is_small(left_keys) else hot_keys(left_keys, on)
+    hot_left = hot_keys(left if left_keys is None else left_keys, on)
     hot_right = set()
-    if right_repeats and how != "left_anti" and not is_small(right):
+    if right_repeats and how != "left_anti":
         hot_right = hot_keys(right.dropna(subset=on), on) - hot_left
     if not (hot_left or hot_right):
         return left.join(right, on, how)

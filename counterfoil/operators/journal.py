@@ -55,11 +55,10 @@ def build_past_journals(
 
     span = ("first_run", "end_run")
     first_run = f"{runs_until('created_at')} AS first_run"
+    end_run = f"IF({IS_WITHDRAWN}, {runs_until('updated_at')}, {len(days)}) AS end_run"
     recognitions = (
         billing.revenue_recognitions.where("state IS NOT NULL")
-        .selectExpr(
-            "*", first_run, f"IF({IS_WITHDRAWN}, {runs_until('updated_at')}, {len(days)}) AS end_run"
-        )
+        .selectExpr("*", first_run, end_run)
         .withColumn("state", F.lit("RECOGNISED"))
     )
     notes = billing.credit_notes.selectExpr("*", first_run, f"{len(days)} AS end_run")

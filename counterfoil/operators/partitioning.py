@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# An input with no more bytes on disk than this is too small for any key to hold up a job.
+# An input counts as small up to this many bytes on disk.
 SMALL_INPUT_SETTING = "spark.counterfoil.smallInputBytes"
 _SMALL_INPUT_BYTES = 16 * 2**20
 
@@ -30,7 +30,7 @@ def input_bytes(rows: DataFrame) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether the rows are too few to be worth a search for hot keys."""
+    """Whether the rows come from so little input that fixed costs outweigh the work on them."""
     limit = rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(_SMALL_INPUT_BYTES))
     return input_bytes(rows) <= int(limit)
 

@@ -132,7 +132,7 @@ def unmapped_tax_rates(events: DataFrame) -> DataFrame:
     )
     return (
         events.selectExpr("*", *(f"{repaired_rate(tax)} AS {tax}_used" for tax in TAXES))
-        .selectExpr("weight", f"stack({len(TAXES)}, {taxes}) AS (tax, rate, is_derived, amount, code)")
+        .selectExpr("*", f"stack({len(TAXES)}, {taxes}) AS (tax, rate, is_derived, amount, code)")
         .where("code IS NULL AND amount > 0")
         .groupBy("tax", "rate", "is_derived")
         .agg(*named(event_count="sum(weight)", tax_total=total("amount * weight", places=2)))
@@ -205,7 +205,8 @@ def audit_vs_log(audit: DataFrame, submissions: DataFrame) -> DataFrame:
     Of several COMMITTED records of one batch, the last one counts.
     """
     last_record = "max(struct(audit_id, committed_rows, total_dr, total_cr))"
-    audited = audit.where("status = 'COMMITTED'").groupBy("batch_id").agg(*named(record=last_record))
+    committed = audit.where("status = 'COMMITTED'")
+    audited = committed.groupBy("batch_id").agg(*named(record=last_record))
     logged = submissions.groupBy("batch_id").agg(
         *named(logged_rows="count(*)", sent_dr=total("dr", IS_SENT), sent_cr=total("cr", IS_SENT))
     )

@@ -33,14 +33,14 @@ def first_sendings(submissions: DataFrame) -> DataFrame:
     Rows are reduced to one per key and day first, so the calendar bounds the size of the window.
     """
     is_original = "row_type = 'ORIGINAL'"
-    size = "double(abs(coalesce(dr, 0)) + abs(coalesce(cr, 0)))"
+    sent = f"IF({is_original}, double(abs(coalesce(dr, 0)) + abs(coalesce(cr, 0))), NULL)"
     rows = submissions.where(CHANGES_STATE).selectExpr(
         *NORMAL_KEY, "submission_date", "row_type", "dr", "cr"
     )
     days = (
         clustered_if_even(rows, BUSINESS_KEY)
         .groupBy(*BUSINESS_KEY, "submission_date")
-        .agg(*named(sent=f"max(IF({is_original}, {size}, NULL))", revised=f"any(NOT {is_original})"))
+        .agg(*named(sent=f"max({sent})", revised=f"any(NOT {is_original})"))
     )
     per_key = f"(PARTITION BY {', '.join(BUSINESS_KEY)})"
     age = "datediff(submission_date, first_sent)"

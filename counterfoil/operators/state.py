@@ -24,24 +24,7 @@ BATCH_ORDER = ("submission_date", "batch_id")
 
 def versions(log_rows: DataFrame, batch: Sequence[str] = BATCH_ORDER) -> DataFrame:
     """One row per key and batch. Exact copies, which retries leave behind, count once."""
-
-    def stated(column: str) -> str:
-        return f"IF({SETS_AMOUNT}, {column}, NULL)"
-
-    return (
-        clustered_if_even(_keyed(log_rows), BUSINESS_KEY)
-        .distinct()
-        .groupBy(*BUSINESS_KEY, *batch)
-        .agg(
-            *named(
-                **{name: f"max({stated(name)})" for name in DESCRIPTIONS},
-                cum_dr=f"CAST(coalesce(sum({stated('dr')}), 0) AS DECIMAL(18, 4))",
-                cum_cr=f"CAST(coalesce(sum({stated('cr')}), 0) AS DECIMAL(18, 4))",
-                is_reversed="bool_or(row_type = 'REVERSAL')",
-                is_original="bool_or(row_type = 'ORIGINAL')",
-            )
-        )
-    )
+    return _sum_versions(clustered_if_even(_keyed(log_rows), BUSINESS_KEY).distinct(), batch)
 
 
 def latest_versions(log_rows: DataFrame, *columns: str) -> DataFrame:
@@ -75,6 +58,11 @@ def latest_rows(log_rows: DataFrame) -> DataFrame:
     )
 
 
+def from_latest_rows(latest: DataFrame, run_time: datetime) -> DataFrame:
+    """What `rebuild` gives for the result of `latest_rows`, in a single aggregation."""
+    return _as_state(_sum_versions(_keyed(latest), BATCH_ORDER).where("NOT is_reversed"), run_time)
+
+
 def merge_logged_batch(state: DataFrame, batch: DataFrame, run_time: datetime) -> DataFrame:
     """The state after a batch from the log, which need not fit the state.
 
@@ -139,11 +127,29 @@ def timeline(submissions: DataFrame) -> DataFrame:
 
 
 def _keyed(log_rows: DataFrame) -> DataFrame:
-    """The rows that change the state, by business key. The store's spelling still tells copies."""
+    """The rows that change the state, with a missing store as ''.
+
+    The original spelling is kept too, since rows that differ in it are not copies of each other.
+    """
     rows = log_rows.where(CHANGES_STATE).withColumnRenamed("store_id", "spelt_store_id")
     return rows.selectExpr("*", "coalesce(spelt_store_id, '') AS store_id")
 
 
+def _sum_versions(rows: DataFrame, batch: Sequence[str]) -> DataFrame:
+    def stated(column: str) -> str:
+        return f"IF({SETS_AMOUNT}, {column}, NULL)"
+
+    return rows.groupBy(*BUSINESS_KEY, *batch).agg(
+        *named(
+            **{name: f"max({stated(name)})" for name in DESCRIPTIONS},
+            cum_dr=f"CAST(coalesce(sum({stated('dr')}), 0) AS DECIMAL(18, 4))",
+            cum_cr=f"CAST(coalesce(sum({stated('cr')}), 0) AS DECIMAL(18, 4))",
+            is_reversed="bool_or(row_type = 'REVERSAL')",
+            is_original="bool_or(row_type = 'ORIGINAL')",
+        )
+    )
+
+
 def _as_state(rows: DataFrame, run_time: datetime, is_known: str | None = None) -> DataFrame:
     now = f"TIMESTAMP_NTZ '{run_time}'"
     created_at = f"IF({is_known}, first_created_at, {now})" if is_known else now

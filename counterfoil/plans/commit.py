@@ -155,7 +155,7 @@ class Verification:
 
 
 def verify(store: Store) -> Verification:
-    """Total the committed log per account, and report the state's balance and the last five runs."""
+    """Total the log per account, and report the state's balance and the last five attempts."""
     store.reload()
     balance, runs = side_by_side(
         store.spark,

@@ -63,7 +63,7 @@ class Batch:
         return replace(self, record=self.record | values)
 
     def write_audit(self, store: Store) -> Parts:
-        """Write the audit log, which has one row per attempt, with this record added or replaced."""
+        """Write the audit log, a row per attempt, with this record added or replaced."""
         others = store.read(AUDIT).where(f"audit_id <> {self.record['audit_id']}")
         records = others.union(AUDIT.one_row(store.spark, self.record))
         return store.write(AUDIT, records.coalesce(1))

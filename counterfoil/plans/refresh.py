@@ -15,7 +15,7 @@ from counterfoil.sources.store import Store
 def refresh_snapshot(
     store: Store, billing: Billing, run_time: datetime, rules: JournalRules = DEFAULT_RULES
 ) -> None:
-    """Replace the snapshot with the journal of `billing`. Until that is whole, the old one stays."""
+    """Replace the snapshot with the journal of `billing`, once that is written in full."""
     journal = build_journal(billing, rules).selectExpr(
         "*", f"TIMESTAMP_NTZ '{run_time}' AS refreshed_at"
     )

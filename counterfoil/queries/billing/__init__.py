@@ -53,7 +53,7 @@ def money_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tax_rate_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each recognition's tax rates, missing ones worked out from the amounts, and their accounts."""
+    """Each recognition's tax rates, missing ones derived from the amounts, and their accounts."""
     return (
         money_components(spark, data_dir)
         .selectExpr("id", *(f"{repaired_rate(tax)} AS {tax}_rate" for tax in TAXES))

@@ -11,7 +11,8 @@ WITH stranded AS (
         AND h.entity_type = CASE
             WHEN e.entity_type IN ('ITEM', 'ATTACHMENT', 'PLAN') THEN e.entity_type
             WHEN e.entity_type = 'VALUE_ADDED_SERVICE' THEN e.parent_type
-            WHEN e.vertical = 'RENTAL' AND e.parent_type IN ('ITEM', 'ATTACHMENT') THEN e.parent_type
+            WHEN e.vertical = 'RENTAL' AND e.parent_type IN ('ITEM', 'ATTACHMENT')
+                THEN e.parent_type
             WHEN e.vertical = 'SUBSCRIPTION' AND e.parent_type = 'PLAN' THEN e.parent_type
         END
     LEFT JOIN customer_orders o ON o.id = h.order_id
@@ -27,7 +28,8 @@ SELECT l.pincode, l.route_vertical,
         AS revenue_total,
     min(r.start_date) AS first_billed, max(r.start_date) AS last_billed
 FROM revenue_recognitions r
-JOIN located l ON l.entity_id = r.accountable_entity_id AND l.entity_type = r.accountable_entity_type
+JOIN located l
+    ON l.entity_id = r.accountable_entity_id AND l.entity_type = r.accountable_entity_type
 LEFT JOIN money_documents m ON m.document = r.monetary_components
 LEFT JOIN (SELECT DISTINCT pincode, vertical FROM pincode_routes) p
     ON p.pincode = l.pincode AND p.vertical = l.route_vertical

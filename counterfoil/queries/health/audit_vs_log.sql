@@ -1,7 +1,8 @@
 -- The last COMMITTED record of each batch against its rows in the log.
 WITH audited AS (
     SELECT batch_id, audit_id, CAST(committed_rows AS BIGINT) AS audited_rows,
-        CAST(total_dr AS DECIMAL(28, 4)) AS audited_dr, CAST(total_cr AS DECIMAL(28, 4)) AS audited_cr
+        CAST(total_dr AS DECIMAL(28, 4)) AS audited_dr,
+        CAST(total_cr AS DECIMAL(28, 4)) AS audited_cr
     FROM batch_audit
     WHERE status = 'COMMITTED'
     QUALIFY audit_id = max(audit_id) OVER (PARTITION BY batch_id)
@@ -9,7 +10,8 @@ WITH audited AS (
     SELECT batch_id, count(*) AS logged_rows,
         CAST(coalesce(sum(dr) FILTER (is_sent), 0) AS DECIMAL(28, 4)) AS sent_dr,
         CAST(coalesce(sum(cr) FILTER (is_sent), 0) AS DECIMAL(28, 4)) AS sent_cr
-    FROM (SELECT *, row_type IN ('ORIGINAL', 'REVERSAL', 'CORRECTION_DELTA') AS is_sent FROM submissions)
+    FROM (SELECT *, row_type IN ('ORIGINAL', 'REVERSAL', 'CORRECTION_DELTA') AS is_sent
+        FROM submissions)
     GROUP BY ALL
 )
 SELECT batch_id,

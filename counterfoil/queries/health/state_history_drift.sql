@@ -15,5 +15,7 @@ FROM (
     )
 ) l
 JOIN state_per_key s
-    USING (code_number, city_id, vertical, cycle_type, start_date, end_date, organization_id, store_id)
+    USING (
+        code_number, city_id, vertical, cycle_type, start_date, end_date, organization_id, store_id
+    )
 WHERE (l.cum_dr, l.cum_cr) <> (s.cum_dr, s.cum_cr)

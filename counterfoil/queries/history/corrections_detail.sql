@@ -1,7 +1,8 @@
 -- Each delta with its earlier and its later partners.
 WITH entries AS (
     SELECT *,
-        (code_number, city_id, vertical, cycle_type, organization_id, coalesce(store_id, '')) AS entry
+        (code_number, city_id, vertical, cycle_type, organization_id, coalesce(store_id, ''))
+            AS entry
     FROM submissions
 )
 SELECT d.batch_id AS correction_batch_id, d.submission_date AS correction_date,

@@ -7,4 +7,6 @@ SELECT code_number, city_id, vertical, cycle_type, start_date, end_date, organiz
 FROM (SELECT s.* REPLACE (coalesce(s.store_id, '') AS store_id), s.store_id AS spelt
       FROM journal_snapshot s)
 ANTI JOIN delta_state
-    USING (code_number, city_id, vertical, cycle_type, start_date, end_date, organization_id, store_id)
+    USING (
+        code_number, city_id, vertical, cycle_type, start_date, end_date, organization_id, store_id
+    )

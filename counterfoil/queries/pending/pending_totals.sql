@@ -11,5 +11,6 @@ SELECT source, CAST(round(dr, 2) AS DECIMAL(28, 2)) AS total_dr,
     CAST(round(cr, 2) AS DECIMAL(28, 2)) AS total_cr
 FROM (
     SELECT source, dr, cr FROM sides
-    UNION ALL SELECT 'Difference (pending next batch)', sum(factor * dr), sum(factor * cr) FROM sides
+    UNION ALL SELECT 'Difference (pending next batch)', sum(factor * dr), sum(factor * cr)
+    FROM sides
 )

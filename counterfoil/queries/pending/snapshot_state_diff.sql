@@ -13,4 +13,6 @@ SELECT code_number, city_id, vertical, cycle_type, start_date, end_date, organiz
     END AS action
 FROM snapshot_collapse s
 FULL JOIN state_per_key t
-    USING (code_number, city_id, vertical, cycle_type, start_date, end_date, organization_id, store_id)
+    USING (
+        code_number, city_id, vertical, cycle_type, start_date, end_date, organization_id, store_id
+    )

@@ -36,7 +36,9 @@ def ledger_store_setup(
     return setup.inventory(store)
 
 
-def snapshot_refresh(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+def snapshot_refresh(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
     """Replace the stored snapshot with a freshly computed journal, and return the new one."""
     store = empty_store(spark)
     store.publish({SNAPSHOT: store.link(SNAPSHOT.path(data_dir))})

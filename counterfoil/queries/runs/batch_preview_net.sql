@@ -1,6 +1,7 @@
 -- The same batch, with the net amounts in its deltas.
 WITH header AS (
-    SELECT DISTINCT row_type, start_date, end_date, batch_id, submission_date, cycle_start, cycle_end
+    SELECT DISTINCT row_type, start_date, end_date, batch_id, submission_date, cycle_start,
+        cycle_end
     FROM batch_preview
     WHERE row_type = 'CORRECTION_DELTA'
 )

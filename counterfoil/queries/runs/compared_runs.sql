@@ -13,7 +13,8 @@ WITH series AS (
     UNION ALL BY NAME
     SELECT 'refreshed' AS trial, true AS is_current, * FROM snapshot_refresh
     UNION ALL BY NAME
-    SELECT unnest(['stored', 'refreshed']) AS trial, false AS is_current, cum_dr AS dr, cum_cr AS cr, *
+    SELECT unnest(['stored', 'refreshed']) AS trial, false AS is_current, cum_dr AS dr,
+        cum_cr AS cr, *
     FROM delta_state
 )
 SELECT DATE '2026-01-12' AS run_date, (SELECT batch_id FROM next_batch_id) AS batch_id, * FROM today

@@ -10,7 +10,8 @@ WITH sent AS (
         AND code_number IS NOT NULL AND city_id IS NOT NULL AND vertical IS NOT NULL
         AND cycle_type IS NOT NULL AND start_date IS NOT NULL AND end_date IS NOT NULL
         AND organization_id IS NOT NULL
-    GROUP BY run_date, code_number, city_id, vertical, cycle_type, start_date, end_date, organization_id,
+    GROUP BY run_date, code_number, city_id, vertical, cycle_type, start_date, end_date,
+        organization_id,
         coalesce(store_id, '')
 ), every_run AS (
     SELECT CAST(DATE '2025-01-01' + to_months(3 * unnest([0, 1, 2, 3, 4])) AS DATE) AS run_date

@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from counterfoil.session import work_folder
@@ -55,7 +56,10 @@ class Folder:
             raise OSError(f"could not create {self.path}/{child}")
         return self.has(f"{child}/{token}")
 
-    def _child(self, child: str):
+    def _remove(self) -> None:
+        self._files.delete(self._path_of(self.path), True)
+
+    def _child(self, child: str) -> JavaObject:
         return self._path_of(f"{self.path}/{child}")
 
 
@@ -74,7 +78,7 @@ def scratch_table(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
     try:
         yield _written(rows, folder.path)
     finally:
-        folder._files.delete(folder._path_of(folder.path), True)
+        folder._remove()
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:

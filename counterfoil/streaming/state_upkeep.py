@@ -3,6 +3,7 @@
 Beside the state, the store remembers the rows of each key's latest batch, reversals included. That
 is enough to recognise a copy, to add a straggler of the same batch and to ignore an older batch.
 Both tables have a folder per quarter, and a micro-batch rewrites only the quarters it touches.
+The timestamps of a state row are those of its quarter's last rewrite.
 """
 
 from datetime import datetime
@@ -38,7 +39,7 @@ def _absorb(store: Store, arrived: DataFrame) -> dict[Table, Parts]:
         quarters = [quarter for (quarter,) in arrived.selectExpr(_QUARTER).distinct().collect()]
         candidates = arrived.unionByName(store.read(LATEST_ROWS, quarters))
     latest = store.write_split(LATEST_ROWS, state.latest_rows(candidates), _QUARTER)
-    live = state.rebuild(store.read_parts(LATEST_ROWS, latest), datetime.now())
+    live = state.from_latest_rows(store.read_parts(LATEST_ROWS, latest), datetime.now())
     untouched = {label: at for label, at in store.parts(STATE).items() if label not in latest}
     return {
         LATEST_ROWS: store.parts(LATEST_ROWS) | latest,

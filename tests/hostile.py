@@ -28,7 +28,7 @@ MOMENTS = [
     ).split()
 ]
 
-# An id that doesn't sort like its date, an id on two dates, and the id that is next in the audit log.
+# An id that doesn't sort like its date, an id on two dates, and the id that is allocated next.
 BATCHES = [
     *((f"B_202503{day:02}_001", date(2025, 3, day)) for day in range(1, 12)),
     ("B_20250311_002", date(2025, 3, 11)),
@@ -61,6 +61,7 @@ def _money(dice):
         value = dice.maybe(*values, *values, *values, "", "n/a")
         return str(value) if value is not None and dice.random() < 0.3 else value
 
+    rates, taxes = (0, 0.025, 0.09, 0.18, 0.07), (0, 9, 2.5, -9, 18)
     document = {
         "taxableAmount": number(100, 6000, 999.995, -250.5, 0, 0.01),
         "postTaxAmount": number(118, 7080, -1, 100.01),
@@ -70,7 +71,7 @@ def _money(dice):
         ],
         "tax": {
             "breakup": {
-                tax: {"rate": number(0, 0.025, 0.09, 0.18, 0.07), "amount": number(0, 9, 2.5, -9, 18)}
+                tax: {"rate": number(*rates), "amount": number(*taxes)}
                 for tax in dice.sample(["cgst", "sgst", "igst"], dice.randrange(4))
             }
         },
@@ -161,11 +162,12 @@ def _billing(dice):
         '{"displayId": "CUS-CORP-0042 "}',
         '{"displayid": "CUS-CORP-0042"}',
     )
+    charged_again = [line | {"id": -1 - line["id"]} for line in lines]
     return {
         "revenue_recognitions": dice.with_copies(recognitions),
         "settlement_products": dice.with_copies(settlements),
         "order_entities": entities,
-        "billing_lines": dice.with_copies(lines) + [line | {"id": -1 - line["id"]} for line in lines],
+        "billing_lines": dice.with_copies(lines) + charged_again,
         "credit_notes": [
             {
                 "id": number,
@@ -226,12 +228,12 @@ def _ledger(dice):
 
     def log_row():
         batch_id, day = dice.choice(BATCHES)
-        kinds = ["RESTATEMENT"] * 5 + ["ORIGINAL", "REVERSAL", "CORRECTION_DELTA"] * 2 + ["original"]
+        kinds = ["RESTATEMENT"] * 5 + ["ORIGINAL", "REVERSAL", "CORRECTION_DELTA"] * 2
         return row(always) | {
             "batch_id": batch_id,
             "submission_date": day,
             "cycle_start": dice.maybe(DAYS[0]),
-            "row_type": dice.choice(kinds),
+            "row_type": dice.choice([*kinds, "original"]),
             "reference_batch_id": dice.maybe(*(name for name, _ in BATCHES)),
             "correction_period": dice.maybe(*DAYS[2:6], None, None),
         }

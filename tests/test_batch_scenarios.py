@@ -104,13 +104,14 @@ def test_a_decrease_goes_to_the_other_side_and_an_increase_stays(store):
 def test_cycle_types_verticals_taxes_and_deferral_legs_are_keys_of_their_own(store):
     cycles = ("Normal_billing_cycle", "Swap", "VAS", "MTP", "Penalty")
     sales = [f"{line} Sales - {way}" for line in ("New", "Refurb") for way in ("D2C", "Store")]
-    refund = [row | {"dr": row["cr"], "cr": row["dr"]} for row in taxed(100, cycle_type="Credit_Note")]
+    verticals = ("SUBSCRIPTION", "Sale-B2B", *sales)
+    refunded = taxed(100, cycle_type="Credit_Note")
     parked = {"cycle_type": "Deferral"}
     released = parked | {"start": MONDAY + timedelta(days=7)}
     snapshot = [
         *(row for cycle in cycles for row in taxed(10000, cycle_type=cycle)),
-        *refund,
-        *(row for name in ("SUBSCRIPTION", "Sale-B2B", *sales) for row in rent(7, 7, vertical=name)),
+        *(row | {"dr": row["cr"], "cr": row["dr"]} for row in refunded),
+        *(row for name in verticals for row in rent(7, 7, vertical=name)),
         *rent(11800, 10000, city_id=60),
         entry("3006350", cr=1800, city_id=60),
         entry("1001010", dr=3737.70, **parked),
@@ -126,7 +127,8 @@ def test_cycle_types_verticals_taxes_and_deferral_legs_are_keys_of_their_own(sto
 
 
 def test_the_rows_of_a_key_are_merged_and_a_missing_store_has_one_spelling(store):
-    sent = send(store, [entry(dr=5, store_id=None), entry(cr=5, store_id=""), entry(dr=1, city_id=None)])
+    two_sided = [entry(dr=5, store_id=None), entry(cr=5, store_id="")]
+    sent = send(store, [*two_sided, entry(dr=1, city_id=None)])
     assert bag(sent, "store_id", "dr", "cr") == {("", 5, 5): 1}
     assert_stores_agree(store)
 

@@ -17,8 +17,9 @@ def run(spark, store, capsys, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
 
     def command(name, *arguments, exits=0):
-        place = [] if name.startswith("quer") else ["--store", store.root, "--at", "2026-01-12T06:00"]
-        assert cli.main([name, *place, *arguments]) == exits
+        if name not in ("query", "queries"):
+            arguments += ("--store", store.root, "--at", "2026-01-12T06:00")
+        assert cli.main([name, *arguments]) == exits
         return capsys.readouterr().out
 
     return command
@@ -48,7 +49,8 @@ def test_a_new_installation_with_a_rejected_and_an_approved_batch(run, store, sa
     assert "no batch" in run("resume")
     assert "B_20260112_002 is COMMITTED" in run("commit")
     assert "net_dr" in run("verify")
-    assert "wrong cut-off" in run("sql", "SELECT * FROM batch_audit ANTI JOIN batch_summary USING (batch_id)")
+    never_logged = "SELECT * FROM batch_audit ANTI JOIN batch_summary USING (batch_id)"
+    assert "wrong cut-off" in run("sql", never_logged)
 
 
 def test_catching_up_and_then_running_the_whole_cycle(run, sample_dir):

@@ -4,7 +4,14 @@ from datetime import timedelta
 
 import pytest
 
-from counterfoil.plans.commit import Commit, commit_batch, force_commit, resume_commit, verify
+from counterfoil.plans.commit import (
+    Commit,
+    commit_batch,
+    force_commit,
+    resume_commit,
+    roll_back,
+    verify,
+)
 from counterfoil.plans.cycle import run_unattended
 from counterfoil.plans.log import merge_batch
 from counterfoil.plans.preview import (
@@ -14,7 +21,15 @@ from counterfoil.plans.preview import (
     open_batch,
     preview_batch,
 )
-from counterfoil.sources.ledger import AUDIT, EXCLUDED, OUTBOX, PREVIEW, SNAPSHOT, STATE, SUBMISSIONS
+from counterfoil.sources.ledger import (
+    AUDIT,
+    EXCLUDED,
+    OUTBOX,
+    PREVIEW,
+    SNAPSHOT,
+    STATE,
+    SUBMISSIONS,
+)
 from counterfoil.sources.store import ConcurrentChange, Store
 from tests.support import NOW, Stopped, bag, entry, fill, held, logged, stopping_before
 
@@ -103,6 +118,14 @@ def test_a_preview_of_another_state_fails_and_leaves_clean_stores(books):
     assert commit_batch(books, NOW).batch_id == "B_20260115_002"
 
 
+def test_a_rollback_records_an_awkward_message_as_it_is(books):
+    # A made-up error text, with everything in it that SQL could take for its own.
+    message = "it's ${spark.app.name}, :status, \\' and\n%s"
+    preview_batch(books, NOW)
+    roll_back(books, NOW, message)
+    assert books.read(AUDIT).first().error_message == message
+
+
 def test_a_second_commit_is_turned_away_and_a_resumed_one_shuts_out_the_first(books):
     batch = preview_batch(books, NOW)
     started_together = reopened(books)
@@ -155,10 +178,13 @@ def test_an_unattended_run_commits_a_sound_batch_and_then_has_nothing_to_do(book
 
 
 def test_an_unattended_run_gives_every_reason_for_skipping(books):
-    stuck = {"audit_id": 1, "batch_id": "B0001", "submission_date": NOW.date(), "status": "IN_PROGRESS"}
-    fill(books, AUDIT, [stuck])
+    stuck = {"audit_id": 1, "batch_id": "B0001", "submission_date": NOW.date()}
+    fill(books, AUDIT, [stuck | {"status": "IN_PROGRESS"}])
     fill(books, SNAPSHOT, [entry(dr=1, refreshed_at=None)])
-    reasons = ["the snapshot was not refreshed on the run date", "debits and credits differ by 14.0000"]
+    reasons = [
+        "the snapshot was not refreshed on the run date",
+        "debits and credits differ by 14.0000",
+    ]
     skipped = run_unattended(books, NOW).record["error_message"]
     assert skipped.split("; ") == [*reasons, "the commit of B0001 never finished"]
     merge_batch(books, "B0001", NOW)

@@ -1,0 +1,63 @@
+"""Normalised tables give the same journal as the extracts."""
+
+from dataclasses import replace
+
+import pytest
+
+from counterfoil.operators.consolidate import OrderSystem, consolidate
+from counterfoil.operators.entities import classify_entities
+from counterfoil.operators.journal import build_journal, in_reading_order
+from counterfoil.queries.definitions import definition
+from counterfoil.sources.billing import read_billing
+from tests.support import assert_matches_sql, bag
+
+
+@pytest.fixture
+def system(spark, sample_dir):
+    """The sample extracts, taken apart."""
+    billing = read_billing(spark, sample_dir)
+    product_id = "xxhash64(line_of_product)"
+    sold = ("vertical", "order_id", "order_id AS address_id", f"{product_id} AS product_id")
+
+    def entities(kind, *columns):
+        rows = billing.order_entities.where(f"entity_type = '{kind}'")
+        return rows.selectExpr("id", "state", *columns)
+
+    def lines(kind, *without):
+        return billing.billing_lines.where(f"line_kind = '{kind}'").drop("line_kind", *without)
+
+    products = billing.order_entities.selectExpr(f"{product_id} AS id", "line_of_product")
+    centres = billing.pincode_routes.drop("pincode", "vertical").distinct()
+    return OrderSystem(
+        items=entities("ITEM", *sold),
+        attachments=entities("ATTACHMENT", *sold),
+        plans=entities("PLAN", "order_id AS address_id"),
+        services=entities("VALUE_ADDED_SERVICE", "parent_id", "parent_type"),
+        penalties=entities("PENALTY", "vertical", "parent_id", "parent_type"),
+        addresses=billing.customer_orders.select("id", "pincode"),
+        products=products.distinct(),
+        orders=billing.customer_orders.drop("pincode"),
+        centre_pincodes=billing.pincode_routes.select("pincode", "vertical", "dispatch_fc_id"),
+        centres=centres.withColumnRenamed("dispatch_fc_id", "id"),
+        invoice_cycles=lines("INVOICE_CYCLE", "credit_note_id"),
+        outstanding_settlements=lines("OUTSTANDING_SETTLEMENT", "invoice_id", "start_date"),
+        revenue_recognitions=billing.revenue_recognitions,
+        credit_notes=billing.credit_notes,
+        settlement_products=billing.settlement_products,
+        cities=billing.cities,
+    )
+
+
+def test_putting_the_tables_together_again_gives_the_same_journal(system, sample_dir):
+    journal = in_reading_order(build_journal(consolidate(system)))
+    assert_matches_sql(journal, sample_dir, definition("journal_weekly"))
+
+
+def test_units_of_one_order_keep_their_own_addresses(spark, system):
+    items = spark.range(2).selectExpr(
+        "id", "'RENTAL' AS vertical", "'ACTIVE' AS state", "id AS address_id", "1L AS order_id"
+    )
+    addresses = spark.range(2).selectExpr("id", "concat('0', id) AS pincode")
+    entities = classify_entities(consolidate(replace(system, items=items, addresses=addresses)))
+    delivered = bag(entities.where("entity_type = 'ITEM'"), "entity_id", "pincode")
+    assert delivered == {(0, "00"): 1, (1, "01"): 1}

@@ -51,7 +51,7 @@ def test_the_estimate_of_a_large_group_ignores_order_and_repeats(spark):
         for rows in (recognitions, repeated)
     )
     assert once == twice
-    assert [once[power] for power in range(17)] == pytest.approx([2**n for n in range(17)], rel=0.05)
+    assert [once[n] for n in range(17)] == pytest.approx([2**n for n in range(17)], rel=0.05)
 
 
 def test_quantiles_are_sizes_of_nearly_the_right_rank(spark, large_dir):
@@ -77,7 +77,8 @@ def test_the_trend_is_exact_on_a_straight_line_and_needs_three_points(spark):
             for week, revenue in enumerate(revenues)
         ]
 
-    snapshot = frame(spark, SNAPSHOT, weeks(1, 10, 12, 14) + weeks(2, 0.1, 0.1, 0.1) + weeks(3, 1, 2))
+    rows = weeks(1, 10, 12, 14) + weeks(2, 0.1, 0.1, 0.1) + weeks(3, 1, 2)
+    snapshot = frame(spark, SNAPSHOT, rows)
     trends = estimates.revenue_trend(snapshot, MONDAY, MONDAY + timedelta(weeks=10))
     assert set(bag(trends, "city_id", "slope", "intercept", "forecast")) == {
         (1, 2.0, 10.0, 30.0),

@@ -58,8 +58,8 @@ def test_one_bad_row_refuses_the_whole_installation(store, tmp_path):
 def test_a_refresh_that_fails_keeps_the_old_snapshot(spark, store, sample_dir):
     fill(store, SNAPSHOT, [entry(dr=1)])
     billing = read_billing(spark, sample_dir)
-    failing = F.expr("IF(id = 1000, raise_error('unreadable'), city_id)")
-    recognitions = billing.revenue_recognitions.withColumns({"city_id": failing, "state": F.lit("OK")})
+    failing = F.expr("IF(id > 1000, raise_error('unreadable'), city_id)")
+    recognitions = billing.revenue_recognitions.withColumn("city_id", failing)
     with pytest.raises(Exception, match="unreadable"):
         refresh_snapshot(store, replace(billing, revenue_recognitions=recognitions), NOW)
     store.reload()
@@ -87,7 +87,8 @@ def test_a_delivery_is_judged_by_identity_against_the_log_as_it_was(spark, store
 
 def test_an_upload_replaces_the_earlier_one_of_its_batch_only(store):
     awkward = logged(1, "ORIGINAL", code="007", remarks='"é"\nline', store_id="")
-    fill(store, SUBMISSIONS, [awkward, logged(1, "RESTATEMENT"), logged(2, "REVERSAL", store_id=None)])
+    others = [logged(1, "RESTATEMENT"), logged(2, "REVERSAL", store_id=None)]
+    fill(store, SUBMISSIONS, [awkward, *others])
     for batch_id in ("B0001", "B0002", "B0001"):
         log.write_upload(store, batch_id)
     assert bag(store.read(OUTBOX), "code_number", "remarks", "store_id") == {
@@ -97,7 +98,8 @@ def test_an_upload_replaces_the_earlier_one_of_its_batch_only(store):
 
 
 def test_a_second_merge_of_a_batch_changes_nothing(store):
-    fill(store, SUBMISSIONS, [logged(2, "RESTATEMENT", dr=5), logged(2, "RESTATEMENT", code="lost")])
+    restated = [logged(2, "RESTATEMENT", dr=5), logged(2, "RESTATEMENT", code="lost")]
+    fill(store, SUBMISSIONS, restated)
     fill(store, STATE, [held(1), held(2)])
     for run_time in (NOW, NOW + timedelta(days=1)):
         log.merge_batch(store, "B0002", run_time)
@@ -121,7 +123,7 @@ def test_the_health_check_delivers_its_findings_and_changes_nothing(spark, store
     assert contents(store) == before
 
 
-def test_a_backfill_that_is_stopped_again_and_again_ends_with_the_same_log(spark, store, sample_dir):
+def test_a_backfill_that_is_stopped_repeatedly_ends_with_the_same_log(spark, store, sample_dir):
     billing, days = read_billing(spark, sample_dir), [date(2025, 10, 6), date(2026, 1, 12)]
     # Two steps at a time: after the preview, within the commit, after it, and in the second run.
     for _ in range(4):

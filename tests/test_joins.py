@@ -11,7 +11,8 @@ KEY = ("kind", "number")
 
 
 def keyed(spark, rows, number, name):
-    return spark.range(0, rows, 1, 32).selectExpr("'a' AS kind", f"{number} AS number", f"id AS {name}")
+    ids = spark.range(0, rows, 1, 32)
+    return ids.selectExpr("'a' AS kind", f"{number} AS number", f"id AS {name}")
 
 
 def largest_share(rows):

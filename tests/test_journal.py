@@ -80,7 +80,9 @@ def test_a_missing_rate_is_derived_to_a_whole_percent(spark):
 
 def test_a_cycle_across_a_month_end_parks_and_releases_the_later_share(spark):
     cycle = charge(
-        start_date=date(2025, 3, 28), end_date=date(2025, 4, 27), monetary_components=money(6000, 6000)
+        start_date=date(2025, 3, 28),
+        end_date=date(2025, 4, 27),
+        monetary_components=money(6000, 6000),
     )
     share, billed, released = amount("5311.48"), date(2025, 3, 28), date(2025, 4, 1)
     assert [line[:4] for line in lines(shop(spark, cycle), "start_date", period="day")] == [

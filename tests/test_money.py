@@ -68,8 +68,14 @@ def test_malformed_documents_give_only_nulls(spark):
 
 
 def test_only_the_first_financing_discount_among_the_first_four_counts(spark):
-    other, five, empty = {"code": "ncemi", "amount": 1}, {"code": "NCEMI", "amount": 5}, {"code": "NCEMI"}
-    lists = ([other] * 3 + [five], [other] * 4 + [five], [empty, five], [None, 7, five], {"0": five})
+    other, five = {"code": "ncemi", "amount": 1}, {"code": "NCEMI", "amount": 5}
+    lists = (
+        [other, other, other, five],
+        [other, other, other, other, five],
+        [{"code": "NCEMI"}, five],
+        [None, 7, five],
+        {"0": five},
+    )
     rows = parse(spark, [json.dumps({"discounts": discounts}) for discounts in lists])
     assert [row.ncemi_amount for row in rows] == [5, None, None, 5, None]
 
@@ -109,7 +115,8 @@ def damaged(dice, text):
     """Half of the texts, with one character dropped, added or replaced, or cut short."""
     at, stray = dice.randrange(len(text)), dice.choice('",:{}[]0-. \\e')
     head, tail = text[:at], text[at + 1 :]
-    return dice.choice([text] * 4 + [head, head + tail, head + stray + tail, head + stray + text[at:]])
+    faults = [head, head + tail, head + stray + tail, head + stray + text[at:]]
+    return dice.choice([text] * len(faults) + faults)
 
 
 def plainly_parsed(text):

@@ -68,7 +68,8 @@ def test_an_extract_with_other_columns_is_refused_by_name(spark, tmp_path, sampl
         if extract.stem != CITIES.name:
             (tmp_path / extract.name).symlink_to(extract)
     spark.sql("SELECT '1' AS id").write.parquet(CITIES.path(tmp_path))
-    with pytest.raises(SchemaMismatch, match="id is string, expected bigint; column name is missing"):
+    faults = "id is string, expected bigint; column name is missing"
+    with pytest.raises(SchemaMismatch, match=faults):
         read_checked_billing(spark, tmp_path)
 
 

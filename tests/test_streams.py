@@ -70,12 +70,14 @@ def test_the_state_ends_as_a_rebuild_would_leave_it(hostile_dir, store, rough_ri
 
 def test_the_feed_forwards_every_sent_row_once(spark, hostile_dir, store, rough_ride):
     rough_ride(SUBMISSIONS, lambda rows: start_outbound_feed(rows, store.root))
-    assert_matches_sql(feed_totals(spark, store.root), hostile_dir, definition("stream_outbound_feed"))
+    totals = feed_totals(spark, store.root)
+    assert_matches_sql(totals, hostile_dir, definition("stream_outbound_feed"))
 
 
 def test_a_late_row_revives_no_reversed_key_and_other_quarters_are_left_alone(store, inbox):
     def arrive(*rows):
-        inbox(SUBMISSIONS, lambda log: start_state_upkeep(log, store), arrow_table(SUBMISSIONS, rows))
+        piece = arrow_table(SUBMISSIONS, rows)
+        inbox(SUBMISSIONS, lambda log: start_state_upkeep(log, store), piece)
 
     arrive(logged(1, "ORIGINAL", dr=1), logged(1, "ORIGINAL", dr=8, start=MONDAY.replace(month=7)))
     summer = store.parts(STATE)["2025Q3"]
