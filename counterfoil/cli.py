@@ -147,10 +147,8 @@ def _status(args: Namespace) -> None:
 
 def _unused(args: Namespace) -> None:
     """List the folders that no table refers to any more."""
-    store = _store(args)
-    for table in ALL_TABLES:
-        for folder in store.unused_folders(table):
-            print(folder)
+    for folder in _store(args).unused_folders():
+        print(folder)
 
 
 def _sql(args: Namespace) -> None:

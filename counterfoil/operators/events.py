@@ -1,6 +1,6 @@
 """Financial events: recognitions and credit notes, classified, dated and tied to a centre.
 
-The money JSON is parsed before the first shuffle, so only narrow rows cross the network.
+The money JSON is parsed before the joins, so these shuffle only narrow rows.
 """
 
 from collections.abc import Sequence

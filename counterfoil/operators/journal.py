@@ -51,7 +51,9 @@ def build_past_journals(
     days = [f"DATE '{day}'" for day in sorted(set(run_dates))]
 
     def runs_until(moment: str) -> str:
-        return " + ".join(f"IF(CAST({moment} AS DATE) >= {day}, 1, 0)" for day in days)
+        """How many runs have started by that moment; 0 if it is null."""
+        tests = [f"WHEN date({moment}) >= {day} THEN {runs}" for runs, day in enumerate(days, 1)]
+        return f"CASE {' '.join(reversed(tests))} ELSE 0 END"
 
     span = ("first_run", "end_run")
     first_run = f"{runs_until('created_at')} AS first_run"

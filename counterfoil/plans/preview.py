@@ -31,7 +31,7 @@ class Batch:
     """A batch on its way from preview to commit.
 
     Attributes:
-        record: Its audit record.
+        record: Its audit record. Read back from a store, its dates and amounts are text.
         is_fresh: Whether the snapshot was refreshed on the batch's date.
         excluded_rows: How many snapshot rows can't be sent.
         compared_state: The state that it was worked out against.
@@ -101,8 +101,9 @@ def preview_batch(
 ) -> Batch:
     """Compare snapshot and state, and store the outcome as the open batch, status PENDING.
 
-    It replaces an earlier preview and renews the report of excluded rows. Log and state stay as
-    they are. A batch without rows uses up its id, but isn't kept open or recorded.
+    It replaces an earlier preview, whose audit record stays as it was, and renews the report of
+    excluded rows. Log and state are not changed. A batch without rows uses up its id, but isn't
+    kept open or recorded.
     """
     earlier = open_batch(store)
     if earlier and earlier.status == "IN_PROGRESS":

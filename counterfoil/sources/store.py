@@ -6,6 +6,7 @@ can see. Nothing is overwritten or removed, so a job may be stopped at any point
 """
 
 import json
+import re
 import uuid
 from collections.abc import Iterable, Mapping
 from typing import Any
@@ -108,14 +109,19 @@ class Store:
                 self._version, self._entries = version + 1, json.loads(manifest)
                 return
 
-    def unused_folders(self, table: Table) -> list[str]:
-        """The table's folders that the manifest no longer, or not yet, refers to.
+    def unused_folders(self) -> list[str]:
+        """The folders that were written here, but that the manifest doesn't refer to.
 
-        They may be cleared away once no job is running that started before they were replaced.
+        They may be cleared away while no job is running, since a running one may still need them.
         """
         manifest = json.dumps(self._entries)
-        folders = (f"{table.name}/{name}" for name in sorted(self._folder.names(table.name)))
-        return [self.location(folder) for folder in folders if folder not in manifest]
+        return [
+            self.location(f"{table}/{name}")
+            for table in sorted(self._folder.names("."))
+            if not table.startswith("_")
+            for name in self._folder.names(table)
+            if re.fullmatch("[0-9a-f]{32}", name) and name not in manifest
+        ]
 
     def _newest(self) -> tuple[int, dict[str, Any]]:
         version = self._version

@@ -6,6 +6,7 @@ statistics let that skip nearly all older files.
 """
 
 from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -70,6 +71,22 @@ def screen(recognitions: DataFrame) -> DataFrame:
     )
 
 
+def with_folder(store: Store, table: Table, folder: str, merge_at: int = 16) -> Parts:
+    """A table's folders and a new one, compacted so that a long stream leaves only a few.
+
+    Folders are labelled by generation. Once a generation has `merge_at` of them, they are rewritten
+    as one folder of the next.
+    """
+    parts = store.parts(table)
+    for generation in count():
+        peers = [label for label in parts if label.startswith(f"{generation}.")]
+        parts[f"{generation}.{len(peers)}"] = folder
+        if len(peers) + 1 < merge_at:
+            return parts
+        full = {str(at): parts.pop(f"{generation}.{at}") for at in range(merge_at)}
+        [folder] = store.write(table, store.read_parts(table, full)).values()
+
+
 def _land(store: Store, arrived: DataFrame) -> dict[Table, Parts]:
     new = screen(arrived).distinct()
     if store.parts(ACCEPTED) or store.parts(QUARANTINE):
@@ -79,7 +96,7 @@ def _land(store: Store, arrived: DataFrame) -> dict[Table, Parts]:
     destination = f"IF(reject_reason IS NULL, '{ACCEPTED.name}', '{QUARANTINE.name}')"
     written = store.write_split(_ARRIVALS, new, destination)
     return {
-        table: store.parts(table) | {str(len(store.parts(table))): written[table.name]}
+        table: with_folder(store, table, written[table.name])
         for table in (ACCEPTED, QUARANTINE)
         if table.name in written
     }

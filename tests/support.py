@@ -29,6 +29,7 @@ _ARROW_TYPES = {
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
     "decimal(15,4)": pa.decimal128(15, 4),
+    "decimal(18,2)": pa.decimal128(18, 2),
     "decimal(18,4)": pa.decimal128(18, 4),
     "decimal(28,4)": pa.decimal128(28, 4),
 }
@@ -118,15 +119,9 @@ def run_sql(folder, statement):
 
 
 def assert_matches_sql(result, folder, statement):
-    def comparable(rows):
-        return Counter(
-            tuple(float(f"{round(v, 7):.7g}") if isinstance(v, float) else v for v in row)
-            for row in rows
-        )
-
     columns, expected = run_sql(folder, statement)
     assert result.columns == columns
-    found, wanted = comparable(result.collect()), comparable(expected)
+    found, wanted = Counter(map(tuple, result.collect())), Counter(expected)
     assert (list(found - wanted)[:3], list(wanted - found)[:3]) == ([], [])
 
 

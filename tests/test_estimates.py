@@ -86,6 +86,22 @@ def test_the_trend_is_exact_on_a_straight_line_and_needs_three_points(spark):
     }
 
 
+def test_trends_agree_with_a_library_regression(spark, large_dir):
+    _, lines = run_sql(
+        large_dir,
+        f"""SELECT city_id, vertical, regr_slope(y, x), regr_intercept(y, x)
+        FROM (
+            SELECT city_id, vertical, (start_date - DATE '{MONDAY}') / 7 AS x,
+                sum(coalesce(cr, 0) - coalesce(dr, 0)) AS y
+            FROM journal_snapshot WHERE code_number LIKE '1001%' GROUP BY ALL
+        )
+        WHERE COLUMNS(*) IS NOT NULL GROUP BY ALL HAVING count(*) >= 3""",
+    )
+    trends = estimates.revenue_trend(SNAPSHOT.read(spark, large_dir), MONDAY, MONDAY).collect()
+    expected = {line[:2]: pytest.approx(line[2:], abs=1e-6) for line in lines}
+    assert {row[:2]: (row.slope, row.intercept) for row in trends} == expected
+
+
 def area_under_curve(rows, score):
     changed = [score(row) for row in rows if row.changed]
     unchanged = sorted(score(row) for row in rows if not row.changed)

@@ -24,7 +24,7 @@ def test_a_reader_keeps_its_version_until_it_reloads(spark, store):
     assert bag(reader.read(SNAPSHOT), "dr") == {(1,): 1}
     reader.reload()
     assert bag(reader.read(SNAPSHOT), "dr") == {(2,): 1}
-    assert bag(spark.read.parquet(*store.unused_folders(SNAPSHOT)), "dr") == {(1,): 1, (3,): 1}
+    assert bag(spark.read.parquet(*store.unused_folders()), "dr") == {(1,): 1, (3,): 1}
 
 
 def test_of_writers_that_race_for_one_entry_exactly_one_wins(spark, store):

@@ -10,11 +10,11 @@ from counterfoil.model import BUSINESS_KEY
 from counterfoil.queries.definitions import definition
 from counterfoil.sources.billing import REVENUE_RECOGNITIONS, read_billing
 from counterfoil.sources.ledger import STATE, SUBMISSIONS
-from counterfoil.streaming.ingest import QUARANTINE, landed, start_ingest
+from counterfoil.streaming.ingest import ACCEPTED, QUARANTINE, landed, start_ingest, with_folder
 from counterfoil.streaming.outbound import feed_totals, start_outbound_feed
 from counterfoil.streaming.state_upkeep import start_state_upkeep
 from counterfoil.streaming.weekly_totals import WEEKLY_TOTALS, start_weekly_totals
-from tests.support import MONDAY, arrow_table, assert_matches_sql, bag, fill, held, logged
+from tests.support import MONDAY, arrow_table, assert_matches_sql, bag, fill, frame, held, logged
 
 
 @pytest.fixture
@@ -56,6 +56,14 @@ def test_ingest_lands_every_recognition_once(spark, hostile_dir, store, rough_ri
     assert set_aside and set_aside <= bag(REVENUE_RECOGNITIONS.read(spark, hostile_dir), *raw)
 
 
+def test_the_folders_of_many_micro_batches_are_compacted(spark, store):
+    for number in range(11):
+        [folder] = store.write(ACCEPTED, frame(spark, ACCEPTED, [{"id": number}])).values()
+        store.publish({ACCEPTED: with_folder(store, ACCEPTED, folder, merge_at=3)})
+    assert len(store.parts(ACCEPTED)) == 3
+    assert bag(store.read(ACCEPTED), "id") == {(number,): 1 for number in range(11)}
+
+
 def test_weekly_totals_count_every_row_once(spark, hostile_dir, store, rough_ride):
     billing = read_billing(spark, hostile_dir)
     rough_ride(REVENUE_RECOGNITIONS, lambda rows: start_weekly_totals(rows, billing, store))
