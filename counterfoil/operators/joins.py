@@ -31,7 +31,7 @@ def balanced_join(
 ) -> DataFrame:
     """Return the rows of `left.join(right, on, how)`, with hot keys spread over many tasks.
 
-    `right` is broadcast if its size allows it. Otherwise both sides are shuffled.
+    `right` is broadcast if `fits_broadcast` allows it. Otherwise both sides are shuffled.
 
     Args:
         how: inner, left or left_anti.
@@ -41,7 +41,7 @@ def balanced_join(
     if how not in ("inner", "left", "left_anti"):
         raise ValueError(f"cannot balance a join of type {how!r}")
     on = list(on)
-    if fits_broadcast(right, within_inputs=not right_repeats):
+    if fits_broadcast(right):
         return left.join(F.broadcast(right), on, how)
 
     hot_left = hot_keys(left if left_keys is None else left_keys, on)

@@ -35,16 +35,14 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= int(limit)
 
 
-def fits_broadcast(rows: DataFrame, within_inputs: bool = False) -> bool:
-    """Whether the rows are within the session's broadcast threshold.
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether all files that the rows come from are within the session's broadcast threshold.
 
-    Spark takes a join to be as large as the product of its sides. `within_inputs` says that the
-    rows can't outnumber those they come from, so that the size of those files bounds theirs.
+    That bounds the size of any rows that don't outnumber their inputs. Spark's own estimate is
+    less useful: it shrinks when columns are pruned, and takes a join for the product of its sides.
     """
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if within_inputs and input_bytes(rows) <= threshold:
-        return True
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return input_bytes(rows) <= threshold
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

@@ -64,6 +64,11 @@ def test_a_stream_stops_when_it_has_caught_up(run, store, sample_dir, job):
     assert list(Path(store.root.removeprefix("file:")).rglob("part-*.parquet"))
 
 
+def test_every_query_is_documented():
+    guide = (Path(__file__).parent.parent / "docs/queries.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"`{name}`" not in guide] == []
+
+
 def test_queries_can_be_listed_and_saved(run, spark, sample_dir, tmp_path):
     assert [line.split()[0] for line in run("queries").splitlines()] == list(QUERIES)
     saved = str(tmp_path / "result")
