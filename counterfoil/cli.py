@@ -188,7 +188,7 @@ def _stream(args: Namespace) -> None:
 
 
 def _parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="counterfoil", description=__doc__)
+    parser = ArgumentParser(prog="counterfoil", description=__doc__, fromfile_prefix_chars="@")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(command: Callable[[Namespace], int | None], *shared: ArgumentParser) -> ArgumentParser:

@@ -1,7 +1,4 @@
-"""Financial events: recognitions and credit notes, classified, dated and tied to a centre.
-
-The money JSON is parsed before the joins, so these shuffle only narrow rows.
-"""
+"""Financial events: recognitions and credit notes, classified, dated and tied to a centre."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -14,7 +11,7 @@ from counterfoil.functions.periods import period_end, period_start
 from counterfoil.model import ENTITY_KEY, ROUTE
 from counterfoil.operators.entities import classify_entities, with_routes
 from counterfoil.operators.joins import balanced_join, sparse_left_join
-from counterfoil.operators.partitioning import spread_over_cores
+from counterfoil.operators.partitioning import fits_broadcast, spread_over_cores
 from counterfoil.rules import DEFAULT_RULES, JournalRules
 from counterfoil.sources.billing import Billing
 
@@ -117,6 +114,20 @@ def priced(records: DataFrame) -> DataFrame:
     return with_money(spread_over_cores(records))
 
 
+def priced_with_entities(
+    records: DataFrame, entities: DataFrame, keys: DataFrame | None = None
+) -> DataFrame:
+    """The records that belong to one of the entities, with their money and the entity's columns.
+
+    A broadcast join comes first, so that dropped records aren't parsed. A shuffled one comes last,
+    so that it moves numbers instead of JSON. `keys` is a cheaper form of `records` for sampling.
+    """
+    if fits_broadcast(entities):
+        return priced(balanced_join(records, entities, ENTITY_KEY))
+    keys = records if keys is None else keys
+    return balanced_join(priced(records), entities, ENTITY_KEY, left_keys=keys)
+
+
 def charges(recognitions: DataFrame, lookups: Lookups, rules: JournalRules) -> DataFrame:
     """Live recognitions with their money, `cycle_type` and `weight`, joined to their entities."""
     live = live_recognitions(recognitions, rules).selectExpr(
@@ -124,9 +135,9 @@ def charges(recognitions: DataFrame, lookups: Lookups, rules: JournalRules) -> D
         *ACCOUNTABLE_ENTITY,
         "IF(external_reference_type = 'SETTLEMENT', external_reference_id, NULL) AS settlement_id",
     )
-    settled = sparse_left_join(priced(live), lookups.exits, _SETTLEMENT_KEY, left_keys=live)
+    settled = sparse_left_join(live, lookups.exits, _SETTLEMENT_KEY)
     classified = settled.select("*", *named(cycle_type=_CYCLE_TYPE, weight="coalesce(exits, 1)"))
-    return balanced_join(classified, lookups.entities, ENTITY_KEY, left_keys=live)
+    return priced_with_entities(classified, lookups.entities, keys=live)
 
 
 def recognition_events(
@@ -193,9 +204,8 @@ def credit_note_events(
             'OUTSTANDING_SETTLEMENT', IF(issue_date >= {cutoff}, id, NULL)
         ) AS (source_kind, link_id)""",
     )
-    billable = balanced_join(priced(lines), lookups.entities, ENTITY_KEY, left_keys=lines)
     refundable = (
-        with_routes(billable, lookups.routes)
+        with_routes(priced_with_entities(lines, lookups.entities), lookups.routes)
         .drop(*ENTITY_KEY, "monetary_components", "ncemi_amount")
         .distinct()
     )

@@ -31,7 +31,7 @@ def balanced_join(
 ) -> DataFrame:
     """Return the rows of `left.join(right, on, how)`, with hot keys spread over many tasks.
 
-    `right` is broadcast if `fits_broadcast` allows it. Otherwise both sides are shuffled.
+    `right` is broadcast if `fits_broadcast` allows it; otherwise hot keys are salted.
 
     Args:
         how: inner, left or left_anti.
@@ -60,16 +60,12 @@ def balanced_join(
     return joined.drop("_salt", "_matched")
 
 
-def sparse_left_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], left_keys: DataFrame
-) -> DataFrame:
+def sparse_left_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """A balanced left join for a key that is mostly null: rows without one skip the shuffle."""
     if fits_broadcast(right):
         return left.join(F.broadcast(right), list(on), "left")
     keyed = " AND ".join(f"{name} IS NOT NULL" for name in on)
-    joined = balanced_join(
-        left.where(keyed), right, on, "left", left_keys.where(keyed), right_repeats=True
-    )
+    joined = balanced_join(left.where(keyed), right, on, "left", right_repeats=True)
     return joined.unionByName(left.where(f"NOT ({keyed})"), allowMissingColumns=True)
 
 

@@ -17,6 +17,7 @@ from counterfoil.operators.events import (
     charges,
     live_recognitions,
     priced,
+    priced_with_entities,
 )
 from counterfoil.operators.joins import balanced_join
 from counterfoil.operators.state import latest_versions
@@ -65,7 +66,7 @@ def unrouted_revenue(billing: Billing, rules: JournalRules = DEFAULT_RULES) -> D
         END AS reason""",
     )
     return (
-        balanced_join(priced(live), stranded, ENTITY_KEY, left_keys=live)
+        priced_with_entities(live, stranded)
         .groupBy("pincode", "route_vertical", "reason")
         .agg(
             *named(

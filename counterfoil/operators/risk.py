@@ -1,9 +1,11 @@
 """Which newly sent entries are likely to be corrected or reversed soon."""
 
 from datetime import date
+from functools import partial
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import ElementwiseProduct, FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,16 +17,18 @@ from counterfoil.sources.files import materialize, scratch_table
 
 HORIZON_DAYS = 91
 
-# All that the model sees of an entry. Each is a category known on the day the entry is first sent.
-_TRAITS = {
-    "cycle": "cycle_type",
+# What the model sees of an entry beside its cycle type. Both are known when it is first sent.
+_MINOR_TRAITS = {
     "account_class": "left(code_number, 4)",
     "size_class": "CAST(floor(log10(1 + amount)) AS STRING)",
 }
-_HASHED_FEATURES = 4096
+_HASHED_FEATURES = 2048
 
-# The ridge penalty, in entries: a category needs about this much evidence to move the score.
-_PRIOR_WEIGHT = 20.0
+# The ridge penalty, in entries: a cycle type needs about this much evidence to move the score.
+_PRIOR_WEIGHT = 5.0
+
+# Scaled by this, minor traits need a hundred times as much, and add no noise to a short log.
+_MINOR_SCALE = 0.1
 
 
 def first_sendings(submissions: DataFrame) -> DataFrame:
@@ -64,9 +68,9 @@ def correction_risk(submissions: DataFrame, train_before: date) -> DataFrame:
         *BUSINESS_KEY,
         "first_sent",
         "changed",
-        *named(is_training=f"first_sent < DATE '{train_before}'", **_TRAITS),
+        *named(is_training=f"first_sent < DATE '{train_before}'", **_MINOR_TRAITS),
     )
-    counted = keys.where("is_training").groupBy(*_TRAITS, "changed").count()
+    counted = keys.where("is_training").groupBy("cycle_type", *_MINOR_TRAITS, "changed").count()
     with scratch_table(counted, "risk-examples") as examples:
         scored = _score(keys, examples)
     return scored.selectExpr(*BUSINESS_KEY, "first_sent", "changed", "is_training", "risk")
@@ -79,12 +83,21 @@ def _score(keys: DataFrame, examples: DataFrame) -> DataFrame:
     if changed in (0, seen):
         # With a single outcome there is nothing to tell apart; the rule of succession applies.
         return keys.withColumn("risk", F.lit((changed + 1) / (seen + 2)))
-    hasher = FeatureHasher(
-        inputCols=list(_TRAITS), outputCol="features", numFeatures=_HASHED_FEATURES
-    )
-    regression = LogisticRegression(
-        weightCol="count", regParam=_PRIOR_WEIGHT / seen, standardization=False, tol=1e-4
+    model = _pipeline(seen).fit(examples.selectExpr("*", "double(changed) AS label"))
+    return model.transform(keys).withColumn("risk", vector_to_array("probability")[1])
+
+
+def _pipeline(entries: int) -> Pipeline:
+    hasher = partial(FeatureHasher, numFeatures=_HASHED_FEATURES)
+    scale = [_MINOR_SCALE] * _HASHED_FEATURES
+    return Pipeline(
+        stages=[
+            hasher(inputCols=["cycle_type"], outputCol="major"),
+            hasher(inputCols=list(_MINOR_TRAITS), outputCol="minor"),
+            ElementwiseProduct(scalingVec=scale, inputCol="minor", outputCol="scaled"),
+            VectorAssembler(inputCols=["major", "scaled"], outputCol="features"),
+            LogisticRegression(
+                weightCol="count", regParam=_PRIOR_WEIGHT / entries, standardization=False, tol=1e-4
+            ),
+        ]
     )
-    model = regression.fit(hasher.transform(examples.selectExpr("*", "double(changed) AS label")))
-    scored = model.transform(hasher.transform(keys))
-    return scored.withColumn("risk", vector_to_array("probability")[1])

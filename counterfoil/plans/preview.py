@@ -66,7 +66,7 @@ class Batch:
         """Write the audit log, a row per attempt, with this record added or replaced."""
         others = store.read(AUDIT).where(f"audit_id <> {self.record['audit_id']}")
         records = others.union(AUDIT.one_row(store.spark, self.record))
-        return store.write(AUDIT, records.coalesce(1))
+        return store.write(AUDIT, records.hint("rebalance"))
 
     def keep_open(self, store: Store, tables: dict[Table, Parts]) -> None:
         """Publish this as the open batch, together with the given tables."""

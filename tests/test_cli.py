@@ -38,8 +38,10 @@ def test_taking_over_an_installation_and_overruling_a_skipped_batch(run, sample_
     assert upload in run("unused")
 
 
-def test_a_new_installation_with_a_rejected_and_an_approved_batch(run, store, sample_dir):
-    run("refresh", "--data", sample_dir, "--period", "month", "--cutoff", "2025-12-01")
+def test_a_new_installation_with_a_rejected_and_an_approved_batch(run, store, sample_dir, tmp_path):
+    options = tmp_path / "options"
+    options.write_text("--period=month\n--cutoff=2025-12-01\n")
+    run("refresh", "--data", sample_dir, f"@{options}")
     store.reload()
     assert set(bag(store.read(SNAPSHOT).selectExpr("day(start_date)").dropna())) == {(1,)}
     assert "ORIGINAL" in run("preview")

@@ -64,7 +64,7 @@ def test_no_task_gets_a_whole_hot_key_even_of_exact_copies(spark):
 
 
 def test_rows_without_a_key_pass_a_sparse_join_by(left, right):
-    joined = sparse_left_join(left, right, KEY, left_keys=left)
+    joined = sparse_left_join(left, right, KEY)
     assert plan_of(joined).startswith("Union")
     assert bag(joined) == bag(left.join(right, list(KEY), "left"))
 
