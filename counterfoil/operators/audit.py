@@ -102,3 +102,8 @@ def unfinished_batch_id(audit: DataFrame) -> str | None:
     commits = audit.where("status IN ('COMMITTED', 'IN_PROGRESS')")
     newest = commits.orderBy(F.desc("audit_id")).select("batch_id", "status").first()
     return newest.batch_id if newest and newest.status == "IN_PROGRESS" else None
+
+
+def last_commit_date(audit: DataFrame) -> date | None:
+    """The date of the newest committed batch; None if there is none."""
+    return audit.where("status = 'COMMITTED'").agg(F.max("submission_date")).first()[0]

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame
 from counterfoil.functions.amounts import count_of, side_totals, total
 from counterfoil.functions.expressions import named
 from counterfoil.model import IS_SENT
-from counterfoil.operators.audit import batch_id_prefix
+from counterfoil.operators.audit import batch_id_prefix, last_commit_date
 from counterfoil.operators.journal import build_past_journals
 from counterfoil.plans.commit import commit_batch, resume_commit
 from counterfoil.plans.log import merged_batches
 from counterfoil.plans.preview import open_batch, preview_batch
 from counterfoil.rules import DEFAULT_RULES, JournalRules
 from counterfoil.sources.billing import Billing
-from counterfoil.sources.ledger import OUTBOX, SNAPSHOT, STATE
+from counterfoil.sources.ledger import AUDIT, OUTBOX, SNAPSHOT, STATE
 from counterfoil.sources.store import Parts, Store
 from counterfoil.sources.tables import Table
 
@@ -43,13 +43,14 @@ def backfill(
 
     The snapshots of all dates come from one pass over billing. The batches are then formed in
     order, each against the state that the one before has stored. A second call carries on at the
-    first date that isn't finished.
+    first date that isn't finished. Dates before a batch that is already committed are refused.
     """
     finished = [date.fromisoformat(label) for label in store.parts(BACKFILL_RUNS)]
     remaining = sorted(set(run_dates) - set(finished))
-    if remaining and finished and remaining[0] < max(finished):
-        raise ValueError(f"a run for {remaining[0]} would undo the one for {max(finished)}")
     if remaining:
+        reached = max([*finished, last_commit_date(store.read(AUDIT)) or date.min])
+        if remaining[0] < reached:
+            raise ValueError(f"a run for {remaining[0]} would undo the one of {reached}")
         journals = build_past_journals(billing, remaining, rules)
         snapshots = store.write_split(
             SNAPSHOT,

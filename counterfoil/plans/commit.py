@@ -15,7 +15,7 @@ from counterfoil.plans.log import logged_batch, merged_batches, with_new_part
 from counterfoil.plans.preview import Batch, BatchError, close_batch, open_batch
 from counterfoil.session import side_by_side
 from counterfoil.sources.ledger import AUDIT, OUTBOX, PREVIEW, STATE, SUBMISSIONS
-from counterfoil.sources.store import Store
+from counterfoil.sources.store import ConcurrentChange, Store
 
 logger = logging.getLogger(__name__)
 
@@ -54,6 +54,7 @@ class Commit:
 
         As a rule the log knows nothing of the batch, and takes the preview's files as they are.
         """
+        self._check_lock()
         if self.batch.log_rows is not None:
             return
         store, record = self._store, self.batch.record
@@ -70,6 +71,7 @@ class Commit:
 
     def finish(self) -> None:
         """Merge the state, and publish it with the log rows, the upload and the closed record."""
+        self._check_lock()
         store, batch = self._store, self.batch.updated(status="COMMITTED")
         if store.parts(STATE) != batch.compared_state:
             raise BatchError(f"the state has changed since {batch.batch_id} was previewed")
@@ -98,9 +100,16 @@ class Commit:
         try:
             yield
         except Exception as error:
+            self._check_lock()
             roll_back(self._store, self._run_time, str(error) or type(error).__name__)
             raise
 
+    def _check_lock(self) -> None:
+        self._store.reload()
+        current = open_batch(self._store)
+        if current is None or current.lock != self.batch.lock:
+            raise ConcurrentChange(f"another job has taken over {self.batch.batch_id}")
+
 
 def commit_batch(store: Store, run_time: datetime) -> Batch | None:
     """Commit exactly the stored preview and return the batch; None if no batch is open."""

@@ -63,6 +63,9 @@ def merge_batch(store: Store, batch_id: str, run_time: datetime) -> None:
     """Merge a batch that was logged but never reached the state. A second call does nothing."""
     if batch_id in merged_batches(store):
         return
+    newest = max(merged_batches(store), default=batch_id)
+    if newest > batch_id:
+        raise ValueError(f"merging {batch_id} would overwrite amounts of the later {newest}")
     merged = state.merge_logged_batch(store.read(STATE), logged_batch(store, batch_id), run_time)
     store.publish(
         {STATE: store.write(STATE, merged)}, merged_batches=[*merged_batches(store), batch_id]

@@ -17,7 +17,7 @@ def approx_billed_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_correction_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typical and extreme correction sizes, against which a new delta can be judged."""
+    """Typical and extreme correction sizes, which show whether a new delta is unusual."""
     return estimates.correction_quantiles(SUBMISSIONS.read(spark, data_dir))
 
 

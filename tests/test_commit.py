@@ -143,6 +143,15 @@ def test_a_second_commit_is_turned_away_and_a_resumed_one_shuts_out_the_first(bo
     assert seen(books) == (NEW_STATE, 4, 3, ["COMMITTED"])
 
 
+def test_a_commit_that_was_rolled_back_leaves_the_next_batch_alone(books):
+    abandoned = Commit.begin(books, preview_batch(books, NOW), NOW)
+    roll_back(books, NOW, "took too long")
+    preview_batch(books, NOW)
+    with pytest.raises(ConcurrentChange):
+        abandoned.run()
+    assert seen(books) == (OLD_STATE, 0, 0, ["FAILED", "PENDING"])
+
+
 def test_rows_that_the_log_already_holds_are_not_appended_again(books):
     fill(books, SUBMISSIONS, [logged(1, "ORIGINAL", code="new", dr=999, batch_id=BATCH)])
     preview_batch(books, NOW)

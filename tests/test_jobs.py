@@ -75,7 +75,7 @@ def test_a_second_cycle_on_the_same_billing_sends_nothing(spark, store, sample_d
     assert bag(store.read(SNAPSHOT)) == snapshot
 
 
-def test_a_delivery_is_judged_by_identity_against_the_log_as_it_was(spark, store):
+def test_a_delivery_is_matched_by_identity_against_the_log_as_it_was(spark, store):
     known = logged(1, "ORIGINAL", dr=1, store_id=None)
     fill(store, SUBMISSIONS, [known])
     resent = logged(1, "ORIGINAL", dr=2, store_id="")
@@ -104,6 +104,8 @@ def test_a_second_merge_of_a_batch_changes_nothing(store):
     for run_time in (NOW, NOW + timedelta(days=1)):
         log.merge_batch(store, "B0002", run_time)
     assert bag(store.read(STATE), "cum_dr", "updated_at") == {(5, NOW): 1}
+    with pytest.raises(ValueError, match="later B0002"):
+        log.merge_batch(store, "B0001", NOW)
 
 
 def test_a_rebuild_replaces_a_state_only_on_request(store):
@@ -138,3 +140,9 @@ def test_a_backfill_that_is_stopped_repeatedly_ends_with_the_same_log(spark, sto
     assert second.state_rows == first.state_rows + second.original_rows - second.reversal_rows
     with pytest.raises(ValueError, match="would undo"):
         backfill(store, billing, [date(2025, 1, 1)])
+
+
+def test_a_backfill_does_not_rewind_books_that_are_in_use(spark, store, sample_dir):
+    setup.link_installation(store, sample_dir)
+    with pytest.raises(ValueError, match="would undo"):
+        backfill(store, read_billing(spark, sample_dir), [date(2025, 1, 1)])

@@ -1,4 +1,10 @@
-"""Every query that SQL can state gives the rows of its SQL definition."""
+"""Every query that SQL can state gives the rows of its SQL definition.
+
+The hostile data is run with the plans that large inputs get, the other two with the usual ones.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pytest
 
@@ -13,7 +19,6 @@ WITHOUT_SQL = (
     "batch_force_commit",
     "correction_risk",
 )
-WITH_SQL = [name for name in QUERIES if name not in WITHOUT_SQL]
 
 
 @pytest.fixture(scope="module")
@@ -21,20 +26,30 @@ def empty_dir(tmp_path_factory):
     return write_extracts(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_sample_data(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), sample_dir, definition(name))
+@pytest.fixture(scope="module", params=["sample", "hostile", "empty"])
+def comparisons(request, spark):
+    """The finished comparisons of the selected queries on one data set, as futures by name.
+
+    Small queries mostly wait for planning, so several run at once; streams run one at a time.
+    """
+    folder = request.getfixturevalue(f"{request.param}_dir")
+    cases = [test.callspec.params for test in request.session.items if hasattr(test, "callspec")]
+    names = [case["name"] for case in cases if case.get("comparisons") == request.param]
 
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, folder), folder, definition(name))
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_hostile_data_with_the_plans_of_large_inputs(spark, hostile_dir, name):
-    with as_if_large(spark):
-        assert_matches_sql(QUERIES[name](spark, hostile_dir), hostile_dir, definition(name))
+    plans = as_if_large(spark) if request.param == "hostile" else nullcontext()
+    with plans, ThreadPoolExecutor(4) as batches, ThreadPoolExecutor(1) as streams:
+        return {
+            name: (streams if name.startswith("stream_") else batches).submit(compare, name)
+            for name in names
+        }
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), empty_dir, definition(name))
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITHOUT_SQL])
+def test_a_query_gives_the_rows_of_its_sql(comparisons, name):
+    comparisons[name].result()
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)
