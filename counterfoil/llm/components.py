@@ -82,4 +82,4 @@ def connected_components(edges: DataFrame, save: Save) -> DataFrame:
         followed = earlier.join(labels.toDF("label", "later"), "label", "left")
         labels = followed.select("id", F.coalesce("later", "label").alias("label"))
     smallest = labels.groupBy("label").agg(F.min("id").alias("component_id"))
-    return save(labels.join(smallest, "label").select("id", "component_id"))
+    return save(labels.join(save(smallest), "label").select("id", "component_id"))

@@ -20,6 +20,7 @@ from counterfoil.llm.frames import Save, every_part, own_part, parts_for, worksp
 from counterfoil.llm.quantizer import TOLERANCE, Quantizer
 from counterfoil.llm.ragged import Ragged, groups
 from counterfoil.llm.vectors import Vectors, chord, vectors_of
+from counterfoil.operators.joins import dimension_join
 from counterfoil.sources.files import materialize
 
 _SUBSPACES = 16
@@ -58,7 +59,7 @@ def embedding_classes(
         scopes = save(scopes.agg(F.min("id").alias("scope"), F.count("*").alias("size")))
 
         quantizer = _fit(distinct, scopes, list_vectors, sample_size)
-        scoped = distinct.join(scopes, ["label", "dimension"])
+        scoped = dimension_join(distinct, scopes, ["label", "dimension"])
         coded = scoped.select("scope", "id", "copies", "vector").mapInArrow(
             partial(_encode, quantizer=quantizer, reach=float(chord(threshold)) / 2),
             f"scope long, id long, copies long, vector {dict(rows.dtypes)['vector']}, "
@@ -135,7 +136,7 @@ def _tiles(coded: DataFrame, part_vectors: int, save: Save) -> DataFrame:
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
         return (
-            rows.join(cells, _CELL)
+            dimension_join(rows, cells, _CELL)
             .withColumn(f"{own}_part", own_part("id", f"{own}_parts"))
             .withColumn(f"{other}_part", every_part(f"{other}_parts"))
             .drop("member_parts", "visitor_parts")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from counterfoil.llm.markup import Container, Page, read_page
 from counterfoil.llm.ragged import portions
+from counterfoil.operators.joins import dimension_join
 from counterfoil.sources.files import materialize
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:\s]+)"
@@ -52,7 +53,7 @@ def extract_main_text(pages: DataFrame, min_pages: int = 3, max_paths: int = 32)
         F.make_valid_utf8(F.coalesce(F.col("html").cast("string"), F.lit(""))).alias("html"),
     )
     hosts = materialize(_host_paths(rows, min_pages, max_paths), "host-paths")
-    return rows.join(hosts, "host", "left").mapInArrow(
+    return dimension_join(rows, hosts, ["host"]).mapInArrow(
         _extract, "page_id long, url string, text string, path string, by_consensus boolean"
     )
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from counterfoil.llm.frames import texts_of, workspace
+from counterfoil.operators.joins import dimension_join
 from counterfoil.sources.files import materialize
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -78,6 +79,12 @@ def source_targets(
     return materialize(targets, "source-targets")
 
 
+def with_targets(sizes: DataFrame, targets: DataFrame) -> DataFrame:
+    """Each document beside the `key`, totals and target of its source."""
+    keyed = targets.withColumn("key", _source_key()).drop("source")
+    return dimension_join(sizes.withColumn("key", _source_key()), keyed, ["key"])
+
+
 def draw_mix(
     sizes: DataFrame,
     targets: DataFrame,
@@ -95,15 +102,14 @@ def draw_mix(
     `position` (from 0, the order within the shard).
     """
     with workspace(sizes.sparkSession, "mixing") as save:
-        targets = targets.where("target > 0").withColumn("key", _source_key()).drop("source")
-        quotas = targets.select("key", F.ceil(F.col("target") / block_words).alias("blocks"))
+        blocks = F.ceil(F.col("target") / block_words).alias("blocks")
+        quotas = targets.where("target > 0").select(_source_key(), blocks)
         n_blocks = quotas.agg(F.zeroifnull(F.sum("blocks"))).first()[0]
         n_shards = max(math.ceil(n_blocks * block_words / shard_words), 1)
         block = F.explode(F.expr("sequence(first, first + blocks - 1)")).alias("block")
         shards = save(split_quotas(quotas, n_shards, seed).select("key", block, "shard"))
 
-        documents = sizes.where("size > 0").withColumn("key", _source_key()).join(targets, "key")
-        stream = _permuted(documents, seed)
+        stream = _permuted(with_targets(sizes, targets).where("size > 0 AND target > 0"), seed)
         epochs = F.sequence(F.lit(0), F.floor(F.col("target") / F.col("source_size")).cast("int"))
         draws = (
             stream.withColumn("epoch", F.explode(epochs))

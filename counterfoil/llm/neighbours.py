@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from counterfoil.llm.frames import every_part, own_part, parts_for, workspace
 from counterfoil.llm.ragged import groups
 from counterfoil.llm.vectors import Vectors, chord, vectors_of
+from counterfoil.operators.joins import dimension_join
 from counterfoil.sources.files import materialize
 
 # Half the width of a window, in radii.
@@ -59,10 +60,10 @@ def nearest_neighbours(
         shards = rows.groupBy("dimension").agg(parts_for(F.count("*"), shard_vectors))
         blocks = queries.groupBy("dimension").agg(parts_for(F.count("*"), block_queries))
         grid = save(shards.join(blocks, "dimension").toDF("dimension", "shards", "blocks"))
-        rows = rows.join(grid, "dimension").withColumns(
+        rows = dimension_join(rows, grid, ["dimension"]).withColumns(
             {"shard": own_part("vec_id", "shards"), "is_query": F.lit(False)}
         )
-        queries = queries.join(grid, "dimension").withColumns(
+        queries = dimension_join(queries, grid, ["dimension"]).withColumns(
             {"block": own_part("vec_id", "blocks"), "is_query": F.lit(True)}
         )
         tiles = rows.withColumn("block", every_part("blocks")).unionByName(

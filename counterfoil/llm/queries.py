@@ -93,7 +93,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = mixing.document_sizes(read_table(spark, data_dir, "documents"))
     targets = mix_targets(sizes)
     taken = mixing.draw_mix(sizes, targets).groupBy("doc_id").agg(F.sum("size").alias("taken"))
-    targeted = sizes.join(targets.withColumnRenamed("source", "of"), F.expr("source <=> of"))
+    targeted = mixing.with_targets(sizes, targets)
     return targeted.join(taken, "doc_id", "left").select(
         "doc_id", "size", "source_size", "target", F.zeroifnull("taken").alias("taken"), "source"
     )
