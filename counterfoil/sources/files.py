@@ -63,12 +63,12 @@ class Folder:
         return self._path_of(f"{self.path}/{child}")
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Write rows to the shared work folder and read them back.
 
     This cuts the lineage in a way that survives lost executors, and tells Spark the real size.
     """
-    return _written(rows, work_folder(rows.sparkSession, purpose))
+    return _written(rows, work_folder(rows.sparkSession, purpose), compression)
 
 
 @contextmanager
@@ -81,6 +81,6 @@ def scratch_table(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
         folder._remove()
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+def _written(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
