@@ -44,7 +44,7 @@ def pack(
         F.struct("*").alias("row"),
     )
     # Once written, a row keeps its key even if a task is run again.
-    rows = materialize(rows, "pieces")
+    rows = materialize(rows, "pieces", compression="zstd")
     fits = F.col("length").between(1, capacity)
     n_rows, n_fitting = rows.agg(F.count("*"), F.count_if(fits)).first()
     if n_fitting < n_rows:
