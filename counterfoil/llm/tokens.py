@@ -1,6 +1,5 @@
 """Documents as pieces of token ids, by a vocabulary file of the `tokenizers` library."""
 
-import json
 import os
 from collections.abc import Iterator
 from functools import partial
@@ -10,17 +9,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from counterfoil.llm.encoders import Encoder, encoder_for
 from counterfoil.llm.frames import texts_of
 from counterfoil.llm.ragged import Ragged, portions, ranges
 
-_SHARED_BYTES = 2**24
-_WORDS_PER_CALL = 256
-_TEXTS_PER_BATCH = 256
-
-# The first UTF-8 bytes of all white space characters.
-_WHITE_SPACE_LEADS = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
+_SHARED_BYTES = 2**22
+_TEXTS_PER_BATCH = 64
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -44,92 +39,20 @@ def token_pieces(
     """
     if max_tokens < 1:
         raise ValueError("max_tokens must be positive")
-    definition = Path(vocabulary).read_text(encoding="utf-8")
+    encoder = encoder_for(Path(vocabulary).read_text(encoding="utf-8"))
     texts = texts_of(documents).withColumn("text", F.make_valid_utf8("text"))
     return texts.mapInArrow(
-        partial(_cut_pieces, definition=definition, max_tokens=max_tokens, end_id=end_id),
+        partial(_cut_pieces, encoder=encoder, max_tokens=max_tokens, end_id=end_id),
         "doc_id long, piece int, start long, length long, ids binary",
     )
 
 
-class _Encoder:
-    """Gives the tokenizer's own ids, but has it encode each distinct word of a batch only once.
-
-    A byte-level tokenizer never merges across a space that a visible character follows, so texts
-    can be cut there. With any other tokenizer, a whole text counts as one word.
-    """
-
-    def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        settings = json.loads(definition)
-        self._opens_word = np.full(256, _splits_before_spaces(settings))
-        self._opens_word[_WHITE_SPACE_LEADS] = False
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        for token in settings["added_tokens"]:
-            self._opens_word[token["content"].encode()[0]] = False
-            self._token_bytes[token["id"]] = len(token["content"].encode())
-
-    def encode(self, texts: Ragged) -> tuple[Ragged, Ragged]:
-        """The words of each text as numbers, and the token ids of each such number."""
-        data = texts.values
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
-        opens = np.zeros(len(data), bool)
-        opens[spaces] = self._opens_word[data[spaces + 1]]
-        opens[texts.offsets[:-1][texts.lengths > 0]] = True
-        starts = np.flatnonzero(opens)
-        words = Ragged(data, np.append(starts, len(data))).to_binary().dictionary_encode()
-        numbers = Ragged(words.indices.to_numpy(), np.searchsorted(starts, texts.offsets))
-        return numbers, self._encode_words(Ragged.of_bytes(words.dictionary))
-
-    def _encode_words(self, words: Ragged) -> Ragged:
-        """Encode runs of words as one text, and tell their tokens apart by byte length."""
-        data, starts = np.append(words.values, np.uint8(0)), words.offsets[:-1]
-        can_follow = (data[starts] == ord(" ")) & self._opens_word[data[starts + 1]]
-        can_follow &= words.lengths > 1
-        can_follow[::_WORDS_PER_CALL] = False
-        runs = Ragged(words.offsets[1:], np.append(np.flatnonzero(~can_follow), len(words)))
-        ids, counts, start = [], [], 0
-        for ends in runs:
-            text = data[start : ends[-1]].tobytes().decode()
-            encoded = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-            ids.append(np.array(encoded[0].ids, np.uint32))
-            token_ends = start + np.cumsum(self._token_bytes[ids[-1]])
-            bounds = np.searchsorted(token_ends, ends[:-1], side="right")
-            counts.append(np.diff(bounds, prepend=0, append=len(token_ends)))
-            start = ends[-1]
-        return Ragged.of_lengths(
-            Ragged.of_rows(ids, np.uint32).values, Ragged.of_rows(counts, np.int64).values
-        )
-
-
-def _splits_before_spaces(settings: dict) -> bool:
-    splitter = settings["pre_tokenizer"] or {}
-    return (
-        settings["normalizer"] is None
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter["add_prefix_space"]
-        and not settings["model"].get("end_of_word_suffix")
-        and not settings["model"].get("continuing_subword_prefix")
-        and not any(
-            token["lstrip"] or token["rstrip"] or " " in token["content"]
-            for token in settings["added_tokens"]
-        )
-    )
-
-
 def _cut_pieces(
-    batches: Iterator[pa.RecordBatch], definition: str, max_tokens: int, end_id: int
+    batches: Iterator[pa.RecordBatch], encoder: Encoder, max_tokens: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
     # Spark gives a task one core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    encoder = None
     for batch in portions(batches, "text", _SHARED_BYTES):
-        encoder = encoder or _Encoder(definition)
         words, tokens = encoder.encode(Ragged.of_bytes(batch["text"]))
         for first in range(0, len(batch), _TEXTS_PER_BATCH):
             rows = np.arange(first, min(first + _TEXTS_PER_BATCH, len(batch)))

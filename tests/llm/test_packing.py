@@ -57,7 +57,8 @@ def test_sequences_give_back_the_tokenizers_own_ids(spark, name):
     rng = random.Random(4)
     bits = [" ", " ", "  ", "\n", "\t", "a", "it", "'s", "é", "7", ".", "\xa0", " ", "　"]
     bits += ["<|endoftext|>", "<", "漢", "😀", "\x85", "\x1c", "\0"]
-    texts = [None, "", " ", prose(rng, 3000)]
+    texts = [None, "", " ", prose(rng, 3000), "ab" * 5000]
+    texts += [f"a{char} {char}{char}1 {char}.  {char}'s" for char in map(chr, range(0x600))]
     texts += ["".join(rng.choices(bits, k=rng.randrange(80))) for _ in range(600)]
     pieces = token_pieces(frame(spark, list(enumerate(texts))), tokenizer_file(name), 64, 0)
     packed = pack(pieces, 64)
