@@ -1,31 +1,29 @@
 """Strict reading of JSON held in text columns."""
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Searching a text for up to this many values is cheaper than parsing it.
-_FEW_VALUES = 20
+# No single quotes outside strings, and no control characters or unknown escapes inside them.
+_STRICT_QUOTING = r'\A(?:[^"\x27]++|"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrtu])*+")*+\z'
 
 
-def read_json(text: str, shape: str) -> str:
-    """Parse a document into the type `shape`; null if it is malformed.
+def is_json(text: str) -> str:
+    """Whether a text is exactly one well-formed JSON value. Keys may repeat.
 
-    A field of the wrong type is null by itself. Spark's parser stops at the end of the first
-    value, so the document is nested in another one to make trailing text an error too.
+    Spark's parsers stop at the end of the first value, so the text is nested to make what trails
+    it count. Trailing text can close an array or an object, but the same text can't do both.
     """
-    nested = f"""concat('[{{"document":', {text}, '}}]')"""
-    return f"try_variant_get(try_parse_json({nested}), '$[0].document', '{shape}')"
+    return f"""coalesce(
+        json_array_length(concat('[', {text}, ']')) = 1
+        AND size(json_object_keys(concat('{{"value":', {text}, '}}'))) = 1
+        AND {text} RLIKE r'{_STRICT_QUOTING}',
+        false
+    )"""
 
 
 def field_is_one_of(text: str, field: str, values: Sequence[str]) -> Column:
-    """Whether a top-level field holds one of the values; false for a malformed document.
-
-    With few values, a document is parsed only if it contains one of them or an escape.
-    """
-    matches = F.expr(read_json(text, f"STRUCT<{field}: STRING>"))[field].isin(*values)
-    if len(values) <= _FEW_VALUES:
-        matches = F.col(text).rlike("|".join(map(re.escape, (*values, "\\")))) & matches
-    return F.coalesce(matches, F.lit(False))
+    """Whether a top-level field holds one of the values; false for a malformed document."""
+    matches = F.get_json_object(text, f"$.{field}").isin(*values)
+    return F.when(matches, F.expr(is_json(text))).otherwise(False)

@@ -1,14 +1,15 @@
 """Amounts, the financing discount and the tax breakup, read out of billing's money JSON.
 
-Parsing is the largest cost of a refresh. One regular expression therefore checks a document and
-picks out its numbers, at less than half the cost of Spark's JSON parsers. It knows the expected
-keys, in any order. A document with anything else in it is first parsed by Spark and written anew
-with those keys alone. Numbers stay the text they were written in, and never become floats.
+Parsing is the largest cost of a refresh. Spark's JSON parsers accept some malformed text and turn
+numbers into floats, so exact results from them take several passes. One regular expression checks
+a compact document and picks out its numbers in a single pass. It knows the expected keys, in any
+order, and skips further keys with simple values. Any other document takes the several passes.
+Numbers stay the text they were written in.
 """
 
 from pyspark.sql import DataFrame
 
-from counterfoil.functions.json_text import read_json
+from counterfoil.functions.json_text import is_json
 from counterfoil.model import TAXES
 
 MONEY_COLUMNS = (
@@ -34,7 +35,6 @@ _CAPTURED = (*MONEY_COLUMNS[:3], *(f"{tax}_{part}" for tax in TAXES for part in
 _BREAKUP = ", ".join(f"{tax}: STRUCT<rate: STRING, amount: STRING>" for tax in TAXES)
 _EXPECTED_KEYS = (
     "STRUCT<taxableAmount: STRING, postTaxAmount: STRING,"
-    " discounts: ARRAY<STRUCT<code: STRING, amount: STRING>>,"
     f" tax: STRUCT<breakup: STRUCT<{_BREAKUP}>>>"
 )
 
@@ -43,6 +43,8 @@ _NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][-+]?[0-9]{1,4})?"
 # A string without any escape that could stand for a digit or a letter.
 _PLAIN_STRING = r'"(?:[^"\\\x00-\x1F]++|\\["\\bfnrt]|\\u00[01][0-9A-F])*+"'
 
+_SIMPLE = f"(?:{_PLAIN_STRING}|{_NUMBER}|null|true|false)"
+
 _ANY_STRING_OR_NUMBER = rf'(?s)"((?:[^"\\]++|\\.)*+)"?|(?<![-+.\w])({_NUMBER})(?=\s*[,\]}}])'
 
 
@@ -51,19 +53,45 @@ def with_money(rows: DataFrame, source: str = "monetary_components") -> DataFram
 
     Numbers may be quoted. Amounts are rounded to 2 places and rates to 6. A value that is missing,
     not a number or too large is null; malformed JSON makes all of them null. As in JSON itself,
-    the meaning of a document that repeats a key is undefined.
+    it is undefined which value counts if the key of one of them is repeated.
     """
     numbers_quoted = f"""regexp_replace({source}, r'{_ANY_STRING_OR_NUMBER}', '"$1$2"')"""
-    rewritten = f"to_json({read_json(numbers_quoted, _EXPECTED_KEYS)})"
-    numbers = f"IF(endswith(_first_try, ','), {_pick_numbers(rewritten)}, _first_try)"
+    is_unusual = "endswith(_first_try, ',')"
+    quoted = f"IF({is_unusual} AND {is_json(source)}, {numbers_quoted}, NULL)"
+    numbers = f"""IF({is_unusual}, {_read_numbers()}, split(replace(_first_try, '"'), ','))"""
     return (
         rows.selectExpr("*", f"{_pick_numbers(source)} AS _first_try")
+        .selectExpr("*", f"{quoted} AS _quoted")
+        .selectExpr("*", f"from_json(_quoted, '{_EXPECTED_KEYS}') AS _read")
         # Spark copies a plain projection into every filter that uses it. It doesn't do that
         # with a generator, so this one-element explode keeps it at one parse per row.
-        .selectExpr("*", f"""explode(array(split(replace({numbers}, '"'), ','))) AS _numbers""")
+        .selectExpr("*", f"explode(array({numbers})) AS _numbers")
         .selectExpr("*", *(_decimal(f"_numbers[{at}]", name) for at, name in enumerate(_CAPTURED)))
-        .drop("_first_try", "_numbers")
+        .drop("_first_try", "_quoted", "_read", "_numbers")
+    )
+
+
+def _read_numbers() -> str:
+    """The numbers of a parsed document, in the order of `_CAPTURED`.
+
+    Discounts are read by path, since one entry of a wrong type would make a parsed list null.
+    """
+
+    def discount(at: int, part: str) -> str:
+        return f"get_json_object(_quoted, '$.discounts[{at}].{part}')"
+
+    leading = (
+        f"WHEN {discount(at, 'code')} THEN {discount(at, 'amount')}"
+        for at in range(LEADING_DISCOUNTS)
+    )
+    values = (
+        "_read.taxableAmount",
+        "_read.postTaxAmount",
+        f"CASE '{FINANCING_CODE}' {' '.join(leading)} END",
+        *(f"_read.tax.breakup.{tax}.{part}" for tax in TAXES for part in ("rate", "amount")),
     )
+    numbers = (rf"regexp_extract({value}, r'\A{_NUMBER}\z', 0)" for value in values)
+    return f"array({', '.join(numbers)})"
 
 
 def _pick_numbers(document: str) -> str:
@@ -75,24 +103,24 @@ def _pick_numbers(document: str) -> str:
 
 def _document_pattern() -> str:
     kept = f'(?:({_NUMBER}|"{_NUMBER}")|null|{_PLAIN_STRING})'
-    skipped = f"(?:{_PLAIN_STRING}|{_NUMBER}|null)"
 
     def discount(code: str, amount: str) -> str:
         return rf"(?:{_object(code=code, amount=amount)}(?:, ?(?=[{{n])|(?=\])))"
 
-    ordinary = discount(f'(?!"{FINANCING_CODE}"){skipped}', skipped)
-    leading = f"{ordinary}{{0,{LEADING_DISCOUNTS - 1}}}+(?:{ordinary}|{discount(skipped, kept)})?+"
+    ordinary = discount(f'(?!"{FINANCING_CODE}"){_SIMPLE}', _SIMPLE)
+    leading = f"{ordinary}{{0,{LEADING_DISCOUNTS - 1}}}+(?:{ordinary}|{discount(_SIMPLE, kept)})?+"
     return _object(
         taxableAmount=kept,
         postTaxAmount=kept,
-        discounts=rf"(?:\[{leading}{discount(skipped, skipped)}*+\]|null)",
+        discounts=rf"(?:\[{leading}{discount(_SIMPLE, _SIMPLE)}*+\]|null)",
         tax=_object(breakup=_object(**{tax: _object(rate=kept, amount=kept) for tax in TAXES})),
     )
 
 
 def _object(**members: str) -> str:
-    """A pattern for null, or for an object with any of these members in any order."""
-    member = "|".join(f'{key}": ?{value}' for key, value in members.items())
+    """A pattern for null, or for an object with any of these members and simple others."""
+    other = rf'(?!(?:{"|".join(members)})")[^"\\\x00-\x1F]*+'
+    member = "|".join(f'{key}": ?{value}' for key, value in (members | {other: _SIMPLE}).items())
     return rf'(?:\{{(?:"(?:{member})(?:, ?(?=")|(?=\}})))*+\}}|null)'
 
 

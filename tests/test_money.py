@@ -7,6 +7,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pyarrow as pa
 
+from counterfoil.functions.json_text import field_is_one_of
 from counterfoil.functions.money import MONEY_COLUMNS, with_money
 from counterfoil.model import TAXES
 from tests.support import amount, settings
@@ -47,6 +48,9 @@ MALFORMED = (
     '{"postTaxAmount":1,2:3}',
     "{'postTaxAmount':1}",
     '[{"postTaxAmount":1}]',
+    '{"taxableAmount":100},"postTaxAmount":118',
+    '{"taxableAmount":100}}] junk',
+    '{"taxableAmount":100}] junk',
 )
 
 
@@ -67,6 +71,27 @@ def test_malformed_documents_give_only_nulls(spark):
     assert {value for row in parse(spark, MALFORMED) for value in row} == {None}
 
 
+def test_further_keys_do_not_matter_even_if_they_repeat(spark):
+    extras = ('"note":"a","note":"b"', '"n":{"taxableAmount":5,"a":1,"a":2},"n":[]', '"":true')
+    documents = [f'{{"taxableAmount":100,"postTaxAmount":118,{extra}}}' for extra in extras]
+    assert [row[:2] for row in parse(spark, documents)] == [(100, 118)] * 3
+
+
+def test_a_field_counts_only_at_the_top_of_a_well_formed_document(spark):
+    cases = {
+        '{"displayId":"CORP"}': True,
+        '{"displayId":"\\u0043ORP","n":1,"n":2}': True,
+        '{"displayId":"CORP"},"x":1': False,
+        "{'displayId':'CORP'}": False,
+        '{"user":{"displayId":"CORP"}}': False,
+        '[{"displayId":"CORP"}]': False,
+        None: False,
+    }
+    texts = spark.createDataFrame(pa.table({"text": list(cases)}))
+    found = texts.select(field_is_one_of("text", "displayId", ["CORP"])).collect()
+    assert [flag for (flag,) in found] == list(cases.values())
+
+
 def test_only_the_first_financing_discount_among_the_first_four_counts(spark):
     other, five = {"code": "ncemi", "amount": 1}, {"code": "NCEMI", "amount": 5}
     lists = (
