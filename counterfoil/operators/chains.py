@@ -1,12 +1,14 @@
 """Chains of corrections: from a restated amount back to the batch that first sent it."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 
 from counterfoil.functions.expressions import named
 from counterfoil.model import BUSINESS_KEY, NORMAL_KEY, SETS_AMOUNT
 from counterfoil.operators.joins import balanced_join
 from counterfoil.operators.partitioning import clustered_if_even
-from counterfoil.sources.files import materialize
+from counterfoil.sources.files import materialize, scratch_table
 
 _VERSION = (*BUSINESS_KEY, "batch_id")
 _TRAIL = ("root_batch_id", "depth", "is_complete", "next_batch_id")
@@ -22,10 +24,17 @@ def correction_chains(submissions: DataFrame) -> DataFrame:
     """
     trails = materialize(_follow_adjacent_links(submissions), "chains")
     tangled = trails.where("is_tangled").select(*_VERSION, *_TRAIL)
-    while not tangled.where("next_batch_id IS NOT NULL").isEmpty():
-        tangled = materialize(_jump(tangled), "chains")
     straight = trails.where("NOT is_tangled").select(*_VERSION, *_TRAIL)
-    return straight.unionByName(tangled).drop("next_batch_id")
+    return straight.unionByName(_jump_to_roots(tangled)).drop("next_batch_id")
+
+
+def _jump_to_roots(trails: DataFrame) -> DataFrame:
+    """Jump until every trail has ended. Each step's table is removed once the next is written."""
+    with ExitStack() as latest:
+        while not trails.where("next_batch_id IS NOT NULL").isEmpty():
+            with latest.pop_all():
+                trails = latest.enter_context(scratch_table(_jump(trails), "chains"))
+        return materialize(trails, "chains")
 
 
 def _follow_adjacent_links(submissions: DataFrame) -> DataFrame:

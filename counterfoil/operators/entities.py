@@ -13,6 +13,7 @@ from counterfoil.functions.expressions import look_up, named
 from counterfoil.functions.json_text import field_is_one_of
 from counterfoil.model import ENTITY_KEY, ROUTE
 from counterfoil.operators.joins import balanced_join, dimension_join
+from counterfoil.operators.partitioning import HotKeys, hot_keys, key_of
 from counterfoil.rules import DEFAULT_RULES, JournalRules
 from counterfoil.sources.billing import Billing
 
@@ -29,6 +30,14 @@ SALE_CHANNELS = {
 }
 
 _IS_UNIT = "entity_type IN ('ITEM', 'ATTACHMENT', 'PLAN')"
+_HOST = (
+    f"IF({_IS_UNIT}, id, parent_id) AS host_id",
+    f"""CASE
+        WHEN {_IS_UNIT} THEN entity_type
+        WHEN entity_type = 'VALUE_ADDED_SERVICE' THEN parent_type
+        WHEN (vertical = 'SUBSCRIPTION') = (parent_type = 'PLAN') THEN parent_type
+    END AS host_type""",
+)
 _DESTINATION = ("pincode", "route_vertical")
 _ENTITY_COLUMNS = (*ENTITY_KEY, "vertical", "is_b2b", *ROUTE)
 
@@ -61,19 +70,13 @@ def classify_entities(billing: Billing, rules: JournalRules = DEFAULT_RULES) ->
             OR entity_type = 'VALUE_ADDED_SERVICE'
             OR (entity_type = 'PENALTY' AND vertical IN ('RENTAL', 'SUBSCRIPTION'))
         )"""
-    ).selectExpr(
-        "id AS entity_id",
-        "entity_type",
-        "vertical",
-        f"IF({_IS_UNIT}, id, parent_id) AS host_id",
-        f"""CASE
-            WHEN {_IS_UNIT} THEN entity_type
-            WHEN entity_type = 'VALUE_ADDED_SERVICE' THEN parent_type
-            WHEN (vertical = 'SUBSCRIPTION') = (parent_type = 'PLAN') THEN parent_type
-        END AS host_type""",
+    ).selectExpr("id AS entity_id", "entity_type", "vertical", *_HOST)
+    hot_hosts, hot_orders = hot_keys(
+        billing.order_entities, key_of(*_HOST), key_of("order_id", where=_IS_UNIT)
     )
+    hosts = _hosts(billing, rules, hot_orders)
     return (
-        balanced_join(live, _hosts(billing, rules), ("host_id", "host_type"), "left")
+        balanced_join(live, hosts, ("host_id", "host_type"), "left", hot_hosts)
         .where("entity_type = 'PENALTY' OR host_is_billable")
         .selectExpr(
             *ENTITY_KEY,
@@ -128,7 +131,7 @@ def with_accounts(classified: DataFrame) -> DataFrame:
     )
 
 
-def _hosts(billing: Billing, rules: JournalRules) -> DataFrame:
+def _hosts(billing: Billing, rules: JournalRules, hot_orders: HotKeys | None = None) -> DataFrame:
     """Every unit in any state, since even a cancelled one still routes its penalties."""
     orders = billing.customer_orders.select(
         "pincode",
@@ -143,7 +146,7 @@ def _hosts(billing: Billing, rules: JournalRules) -> DataFrame:
         "IF(entity_type = 'PLAN', 'SUBSCRIPTION', vertical) AS route_vertical",
         f"{look_up('line_of_product', SALE_LINES)} AS sale_line",
     )
-    return balanced_join(units, orders, ("order_id",), "left").selectExpr(
+    return balanced_join(units, orders, ("order_id",), "left", hot_orders).selectExpr(
         "host_id",
         "host_type",
         *_DESTINATION,

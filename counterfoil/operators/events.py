@@ -10,9 +10,10 @@ from counterfoil.functions.money import MONEY_COLUMNS, with_money
 from counterfoil.functions.periods import period_end, period_start
 from counterfoil.model import ENTITY_KEY, ROUTE
 from counterfoil.operators.entities import classify_entities, with_routes
-from counterfoil.operators.joins import balanced_join, sparse_left_join
-from counterfoil.operators.partitioning import fits_broadcast, spread_over_cores
+from counterfoil.operators.joins import balanced_join
+from counterfoil.operators.partitioning import HotKeys, hot_keys, key_of
 from counterfoil.rules import DEFAULT_RULES, JournalRules
+from counterfoil.session import side_by_side
 from counterfoil.sources.billing import Billing
 
 EVENT_COLUMNS = (
@@ -53,11 +54,13 @@ class Lookups:
         entities: One row per billable entity.
         routes: The centres that serve each destination.
         exits: The settlement rows that charge for leaving early, each standing for `exits` of them.
+        hot_exits: The settlements and entities that have very many of those rows.
     """
 
     entities: DataFrame
     routes: DataFrame
     exits: DataFrame
+    hot_exits: HotKeys
 
     @classmethod
     def of(
@@ -77,7 +80,12 @@ class Lookups:
         )
         if weighted:
             exits = exits.groupBy(*_SETTLEMENT_KEY).agg(*named(exits="count(*)"))
-        return cls(classify_entities(billing, rules), billing.pincode_routes, exits)
+        entities, hot_exits = side_by_side(
+            exits.sparkSession,
+            lambda: classify_entities(billing, rules),
+            lambda: {} if weighted else hot_keys(exits, key_of(*_SETTLEMENT_KEY))[0],
+        )
+        return cls(entities, billing.pincode_routes, exits, hot_exits)
 
 
 def financial_events(
@@ -91,8 +99,12 @@ def financial_events(
     `carry` names further columns, of both the recognitions and the credit notes, to pass through.
     """
     lookups = Lookups.of(billing, rules, weighted)
-    recognised = recognition_events(billing.revenue_recognitions, lookups, rules, carry)
-    refunds = credit_note_events(billing.billing_lines, billing.credit_notes, lookups, rules, carry)
+    lines, notes = billing.billing_lines, billing.credit_notes
+    recognised, refunds = side_by_side(
+        lines.sparkSession,
+        lambda: recognition_events(billing.revenue_recognitions, lookups, rules, carry),
+        lambda: credit_note_events(lines, notes, lookups, rules, carry),
+    )
     return recognised.unionByName(refunds)
 
 
@@ -109,23 +121,18 @@ def live_recognitions(recognitions: DataFrame, rules: JournalRules = DEFAULT_RUL
     return recognitions.where(f"NOT {IS_WITHDRAWN} AND start_date >= DATE '{rules.cutoff}'")
 
 
-def priced(records: DataFrame) -> DataFrame:
-    """Billing records with their money columns."""
-    return with_money(spread_over_cores(records))
-
-
 def priced_with_entities(
-    records: DataFrame, entities: DataFrame, keys: DataFrame | None = None
+    records: DataFrame, entities: DataFrame, hot: HotKeys | None = None, how: str = "inner"
 ) -> DataFrame:
-    """The records that belong to one of the entities, with their money and the entity's columns.
+    """Billing records with their money and their entity's columns.
 
-    A broadcast join comes first, so that dropped records aren't parsed. A shuffled one comes last,
-    so that it moves numbers instead of JSON. `keys` is a cheaper form of `records` for sampling.
+    The JSON is parsed first, so that the join moves numbers. `hot` are the records' hot entities,
+    if they are known already.
     """
-    if fits_broadcast(entities):
-        return priced(balanced_join(records, entities, ENTITY_KEY))
-    keys = records if keys is None else keys
-    return balanced_join(priced(records), entities, ENTITY_KEY, left_keys=keys)
+    if hot is None:
+        [hot] = hot_keys(records, key_of(*ENTITY_KEY))
+    priced = with_money(records).drop("monetary_components")
+    return balanced_join(priced, entities, ENTITY_KEY, how, hot)
 
 
 def charges(recognitions: DataFrame, lookups: Lookups, rules: JournalRules) -> DataFrame:
@@ -135,9 +142,12 @@ def charges(recognitions: DataFrame, lookups: Lookups, rules: JournalRules) -> D
         *ACCOUNTABLE_ENTITY,
         "IF(external_reference_type = 'SETTLEMENT', external_reference_id, NULL) AS settlement_id",
     )
-    settled = sparse_left_join(live, lookups.exits, _SETTLEMENT_KEY)
-    classified = settled.select("*", *named(cycle_type=_CYCLE_TYPE, weight="coalesce(exits, 1)"))
-    return priced_with_entities(classified, lookups.entities, keys=live)
+    hot_entities, hot_settlements = hot_keys(live, key_of(*ENTITY_KEY), key_of(*_SETTLEMENT_KEY))
+    billed = priced_with_entities(live, lookups.entities, hot_entities)
+    settled = balanced_join(
+        billed, lookups.exits, _SETTLEMENT_KEY, "left", hot_settlements, lookups.hot_exits
+    )
+    return settled.select("*", *named(cycle_type=_CYCLE_TYPE, weight="coalesce(exits, 1)"))
 
 
 def recognition_events(
@@ -204,14 +214,19 @@ def credit_note_events(
             'OUTSTANDING_SETTLEMENT', IF(issue_date >= {cutoff}, id, NULL)
         ) AS (source_kind, link_id)""",
     )
+    link = ("source_kind", "link_id")
+    (hot_entities, hot_lines), [hot_notes] = side_by_side(
+        lines.sparkSession,
+        lambda: hot_keys(lines, key_of(*ENTITY_KEY), key_of(*link)),
+        lambda: hot_keys(notes, key_of(*link)),
+    )
     refundable = (
-        with_routes(priced_with_entities(lines, lookups.entities), lookups.routes)
-        .drop(*ENTITY_KEY, "monetary_components", "ncemi_amount")
+        with_routes(priced_with_entities(lines, lookups.entities, hot_entities), lookups.routes)
+        .drop(*ENTITY_KEY, "ncemi_amount")
         .distinct()
     )
-    link = ("source_kind", "link_id")
     return (
-        balanced_join(refundable, notes, link, left_keys=lines, right_repeats=True)
+        balanced_join(refundable, notes, link, "inner", hot_lines, hot_notes)
         .selectExpr(
             "*",
             "'Credit_Note' AS cycle_type",

@@ -13,6 +13,7 @@ from counterfoil.model import (
     TOLERANCE,
 )
 from counterfoil.operators.joins import balanced_join
+from counterfoil.operators.partitioning import hot_keys, key_of
 from counterfoil.operators.state import BATCH_ORDER
 from counterfoil.sources.ledger import JOURNAL_COLUMNS, SUBMISSIONS
 
@@ -26,6 +27,12 @@ def latest_batch_id(submissions: DataFrame) -> str | None:
     return newest.batch_id if newest else None
 
 
+def batches_in_order(submissions: DataFrame) -> list[str]:
+    """The ids of the logged batches, oldest first. Batches grow in size, not in number."""
+    batches = submissions.groupBy("batch_id").agg(*named(submission_date="max(submission_date)"))
+    return [batch_id for _, batch_id in sorted(batches.select(*BATCH_ORDER).collect())]
+
+
 def rows_of_batch(submissions: DataFrame, batch_id: str | None) -> DataFrame:
     """One batch's rows. The filter reaches the scan, which skips the files of other batches."""
     return submissions.where(F.col("batch_id") == F.lit(batch_id))
@@ -190,7 +197,15 @@ def corrections_detail(submissions: DataFrame) -> DataFrame:
     """
     entry = ("code_number", "city_id", "vertical", "cycle_type", "organization_id", "store_id")
     log = submissions.fillna("", "store_id")
-    deltas = log.where("row_type = 'CORRECTION_DELTA'").selectExpr(
+    is_delta, is_restatement = "row_type = 'CORRECTION_DELTA'", "row_type = 'RESTATEMENT'"
+    hot = hot_keys(
+        log,
+        key_of(*entry, "correction_period", "reference_batch_id", where=is_delta),
+        key_of(*entry, "start_date", "batch_id", where=SETS_AMOUNT),
+        key_of(*entry, "correction_period", "batch_id", where=is_delta),
+        key_of(*entry, "start_date", "batch_id", where=is_restatement),
+    )
+    deltas = log.where(is_delta).selectExpr(
         *entry,
         "city_name",
         "batch_id AS correction_batch_id",
@@ -202,9 +217,9 @@ def corrections_detail(submissions: DataFrame) -> DataFrame:
         "reference_batch_id AS original_batch_id",
     )
     detail = deltas
-    for role, rows, batch in (
-        ("original", SETS_AMOUNT, "original_batch_id"),
-        ("restated", "row_type = 'RESTATEMENT'", "correction_batch_id"),
+    for role, rows, batch, (hot_deltas, hot_partners) in (
+        ("original", SETS_AMOUNT, "original_batch_id", hot[:2]),
+        ("restated", is_restatement, "correction_batch_id", hot[2:]),
     ):
         partners = log.where(rows).selectExpr(
             *entry,
@@ -214,7 +229,7 @@ def corrections_detail(submissions: DataFrame) -> DataFrame:
             f"cr AS {role}_cr",
         )
         on = (*entry, "original_period", batch)
-        detail = balanced_join(detail, partners, on, "left", left_keys=deltas, right_repeats=True)
+        detail = balanced_join(detail, partners, on, "left", hot_deltas, hot_partners)
     return detail.selectExpr(
         "correction_batch_id",
         "correction_date",

@@ -7,18 +7,12 @@ and salted.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from counterfoil.operators.partitioning import (
-    fits_broadcast,
-    hot_keys,
-    input_bytes,
-    shuffle_partitions,
-)
-
-_LARGEST_DIMENSION_BYTES = 4 * 2**20
-_SALTS_PER_PARTITION = 4
+from counterfoil.operators.partitioning import HotKeys, fits_broadcast, hot_keys, key_of
 
 
 def balanced_join(
@@ -26,80 +20,72 @@ def balanced_join(
     right: DataFrame,
     on: Sequence[str],
     how: str = "inner",
-    left_keys: DataFrame | None = None,
-    right_repeats: bool = False,
+    hot_left: HotKeys | None = None,
+    hot_right: HotKeys | None = None,
 ) -> DataFrame:
     """Return the rows of `left.join(right, on, how)`, with hot keys spread over many tasks.
 
-    `right` is broadcast if `fits_broadcast` allows it; otherwise hot keys are salted.
-
     Args:
         how: inner, left or left_anti.
-        left_keys: An earlier, cheaper form of `left` in which to look for hot keys.
-        right_repeats: Whether `right` can have hot keys too. Leave it off if its keys are unique.
+        hot_left: The hot keys of `left`, if they are known already. Otherwise it is sampled.
+        hot_right: Hot keys that occur in `right`. Leave it out if its keys are unique.
     """
     if how not in ("inner", "left", "left_anti"):
         raise ValueError(f"cannot balance a join of type {how!r}")
     on = list(on)
-    if fits_broadcast(right):
-        return left.join(F.broadcast(right), on, how)
-
-    hot_left = hot_keys(left if left_keys is None else left_keys, on)
-    hot_right = set()
-    if right_repeats and how != "left_anti":
-        hot_right = hot_keys(right.dropna(subset=on), on) - hot_left
+    if hot_left is None:
+        [hot_left] = hot_keys(left, key_of(*on))
+    hot_right = {
+        key: salts
+        for key, salts in (hot_right or {}).items()
+        if how != "left_anti" and None not in key and key not in hot_left
+    }
     if not (hot_left or hot_right):
         return left.join(right, on, how)
 
-    left = _salted(left, on, spread=hot_left, copied=hot_right)
-    right = _salted(right, on, spread=hot_right, copied=hot_left)
-    joined = left.join(right.withColumn("_matched", F.lit(True)), [*on, "_salt"], how)
+    plan = _salt_table(left, on, hot_left, hot_right)
+    left = _salted(left, on, plan, spread_if="NOT _hot_right", copies=bool(hot_right))
+    right = _salted(right, on, plan, spread_if="_hot_right", copies=bool(hot_left))
+    right = right.drop("_hot_right").withColumn("_matched", F.lit(True))
+    joined = left.join(right, [*on, "_salt"], how)
     if how == "left" and hot_right:
         # These keys are known to have partners, so a copy that met none is not an unmatched row.
-        joined = joined.where(F.col("_matched").isNotNull() | ~_has_key(left, on, hot_right))
-    return joined.drop("_salt", "_matched")
-
-
-def sparse_left_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """A balanced left join for a key that is mostly null: rows without one skip the shuffle."""
-    if fits_broadcast(right):
-        return left.join(F.broadcast(right), list(on), "left")
-    keyed = " AND ".join(f"{name} IS NOT NULL" for name in on)
-    joined = balanced_join(left.where(keyed), right, on, "left", right_repeats=True)
-    return joined.unionByName(left.where(f"NOT ({keyed})"), allowMissingColumns=True)
+        joined = joined.where("_matched OR _hot_right IS NOT TRUE")
+    return joined.drop("_salt", "_hot_right", "_matched")
 
 
 def dimension_join(rows: DataFrame, dimension: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Left-join a table that should be small: by broadcast if its files are, else balanced."""
-    if input_bytes(dimension) <= _LARGEST_DIMENSION_BYTES:
+    """Left-join a table that should be small: by broadcast if it is, else balanced."""
+    if fits_broadcast(dimension):
         return rows.join(F.broadcast(dimension), list(on), "left")
-    return balanced_join(rows, dimension, on, "left", right_repeats=True)
+    [hot] = hot_keys(dimension, key_of(*on))
+    return balanced_join(rows, dimension, on, "left", hot_right=hot)
+
+
+def _salt_table(rows: DataFrame, on: list[str], hot_left: HotKeys, hot_right: HotKeys) -> DataFrame:
+    """The hot keys as a table. The number of shuffle partitions bounds its size."""
+    layout = rows.select(F.struct(*on), F.lit(0), F.lit(False)).toDF("_key", "_salts", "_hot_right")
+    schema = layout.schema.toNullable()
+    entries = [
+        {"_key": key, "_salts": salts, "_hot_right": key in hot_right}
+        for key, salts in (hot_left | hot_right).items()
+    ]
+    table = pa.Table.from_pylist(entries, to_arrow_schema(schema))
+    return F.broadcast(rows.sparkSession.createDataFrame(table, schema))
 
 
 def _salted(
-    rows: DataFrame, on: Sequence[str], spread: set[tuple], copied: set[tuple]
+    rows: DataFrame, on: list[str], plan: DataFrame, spread_if: str, copies: bool
 ) -> DataFrame:
-    """Add `_salt`: one of many for `spread` keys, each in turn for `copied` keys, else 0.
+    """Add `_salt`: one of a key's salts where it is hot, each in turn on the other side, else 0.
 
-    The salt is the input partition's number. Unlike a hash of the row it separates exact copies,
-    and unlike a random number it is the same when a lost task is run again.
+    The salt comes from the input partition's number. Unlike a hash of the row it separates exact
+    copies, and unlike a random number it is the same when a lost task is run again.
     """
-    salts = _SALTS_PER_PARTITION * shuffle_partitions(rows)
-    own = F.when(_has_key(rows, on, spread), F.spark_partition_id() % salts).otherwise(0)
-    salted = rows.withColumn("_salt", own)
-    if not copied:
-        return salted
-    last = F.when(_has_key(rows, on, copied), salts - 1).otherwise(F.col("_salt"))
-    return salted.withColumn("_salt", F.explode(F.sequence("_salt", last)))
-
-
-def _has_key(rows: DataFrame, on: Sequence[str], keys: set[tuple]) -> Column:
-    if not keys:
-        return F.lit(False)
-    fields = [rows.schema[name] for name in on]
-
-    def constant(key: tuple) -> Column:
-        parts = (F.lit(part).cast(field.dataType) for part, field in zip(key, fields))
-        return F.struct(*(part.alias(name) for part, name in zip(parts, on)))
-
-    return F.struct(*on).isin([constant(key) for key in keys])
+    own = f"IF({spread_if}, spark_partition_id() % _salts, 0)"
+    salted = rows.join(plan, F.struct(*on) == F.col("_key"), "left")
+    salted = salted.withColumn("_salt", F.expr(own))
+    if copies:
+        each = f"explode(sequence(_salt, IF(NOT ({spread_if}), _salts - 1, _salt)))"
+        salted = salted.withColumn("_salt", F.expr(each))
+    return salted.drop("_key", "_salts")

@@ -1,78 +1,78 @@
-"""What is known about an input before it is shuffled: its size on disk and its hot keys.
+"""What is known about an input before it is shuffled: its size and its hot keys.
 
 Both decide only where rows travel, never which rows come out.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# An input counts as small up to this many bytes on disk.
-SMALL_INPUT_SETTING = "spark.counterfoil.smallInputBytes"
-_SMALL_INPUT_BYTES = 16 * 2**20
+# For each hot key, over how many salts its rows should be spread.
+HotKeys = dict[tuple, int]
 
-# An input up to this size is quickest in a single task.
-_ONE_TASK_BYTES = 2 * 2**20
-
-# The sample stands for this many bytes on disk, whatever the size of the input.
-_SAMPLE_BYTES = 2 * 2**20
-
-# Only the most frequent keys are reported; each of the others has less than 0.5% of the rows.
-_MOST_HOT_KEYS = 200
+# The sample stands for this many bytes on disk per shuffle partition, which is hundreds of rows.
+_SAMPLE_BYTES_PER_PARTITION = 2**16
 _FEWEST_SIGHTINGS = 10
 
+# A key is hot from half of an average partition, and each of its salts gets a quarter of one.
+_HOT_KEYS_PER_PARTITION = 2
+_SALTS_PER_PARTITION = 4
 
-def input_bytes(rows: DataFrame) -> int:
-    """The size of the files that the rows come from. Reading it runs no job."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(inputs.apply(at).stats().sizeInBytes() for at in range(inputs.size()))
+_MOST_BROADCAST_BYTES = 4 * 2**20
+_MOST_BROADCAST_ROWS = 500_000
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the rows come from so little input that fixed costs outweigh the work on them."""
-    limit = rows.sparkSession.conf.get(SMALL_INPUT_SETTING, str(_SMALL_INPUT_BYTES))
-    return input_bytes(rows) <= int(limit)
+def key_of(*columns: str, where: str = "true") -> Column:
+    """A key for `hot_keys`, from SQL expressions, that only the rows meeting `where` have."""
+    return F.when(F.expr(where), F.struct(*map(F.expr, columns)))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether all files that the rows come from are within the session's broadcast threshold.
+def hot_keys(rows: DataFrame, *keys: Column) -> list[HotKeys]:
+    """The hot values of each `key_of` a table, all from one sample.
 
-    That bounds the size of any rows that don't outnumber their inputs. Spark's own estimate is
-    less useful: it shrinks when columns are pruned, and takes a join for the product of its sides.
+    A value is hot if it would fill half of an average shuffle partition, so a key has at most
+    twice as many as there are partitions. Their salts are in proportion to their rows.
     """
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return input_bytes(rows) <= threshold
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of partitions into which the session shuffles."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def hot_keys(rows: DataFrame, on: Sequence[str]) -> set[tuple]:
-    """The keys that, by a sample, would alone fill half of an average shuffle partition."""
-    size = input_bytes(rows)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = _input_bytes(rows)
     size_is_known = size < 2**63 - 1
-    share = min(_SAMPLE_BYTES / max(size, 1), 1.0) if size_is_known else 1.0
-    sample = rows.select(*on).sample(share, seed=0).select(F.struct(*on).alias("key"))
-    counts = sample.rollup("key").count().orderBy(F.desc("count")).take(_MOST_HOT_KEYS + 1)
-    sampled = max((count for _, count in counts), default=0)
-    least = max(sampled / (2 * shuffle_partitions(rows)), _FEWEST_SIGHTINGS)
-    return {tuple(key) for key, count in counts if key is not None and count >= least}
+    share = _SAMPLE_BYTES_PER_PARTITION * partitions / max(size, 1) if size_is_known else 1.0
+    names = [f"key{number}" for number in range(len(keys))]
+    sample = rows.select(*keys).toDF(*names).sample(min(share, 1.0), seed=0)
+
+    # Beside the hot values there is the total, and per key the count of the rows without it.
+    most = len(keys) * (_HOT_KEYS_PER_PARTITION * partitions + 1) + 1
+    counted = sample.groupingSets([[], *([name] for name in names)], *names).count()
+    counts = counted.orderBy(F.desc("count")).take(most)
+    average = max((row["count"] for row in counts), default=0) / partitions
+    least = max(average / _HOT_KEYS_PER_PARTITION, _FEWEST_SIGHTINGS)
+    return [
+        {
+            tuple(row[name]): math.ceil(_SALTS_PER_PARTITION * row["count"] / average)
+            for row in counts
+            if row[name] is not None and row["count"] >= least
+        }
+        for name in names
+    ]
 
 
-def spread_over_cores(rows: DataFrame) -> DataFrame:
-    """Deal out an input of a few megabytes, which one or two tasks read, before costly row work."""
-    if input_bytes(rows) > _ONE_TASK_BYTES and is_small(rows):
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
-    return rows
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows come from small files and are few. Copies take almost no room on disk."""
+    return _input_bytes(rows) <= _MOST_BROADCAST_BYTES and rows.count() <= _MOST_BROADCAST_ROWS
 
 
 def clustered_if_even(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Partition a large input by `on` if it has no hot key.
+    """Partition an input by `on` if it has no hot key.
 
     A series of aggregations and windows within the key then needs this one shuffle only. With a
     hot key the rows stay where they are, and each step pre-aggregates before a shuffle of its own.
     """
-    return rows if is_small(rows) or hot_keys(rows, on) else rows.repartition(*on)
+    return rows if any(hot_keys(rows, key_of(*on))) else rows.repartition(*on)
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """The size of the files that the rows come from. Reading it runs no job."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(inputs.apply(at).stats().sizeInBytes() for at in range(inputs.size()))

@@ -16,10 +16,8 @@ from counterfoil.operators.events import (
     Lookups,
     charges,
     live_recognitions,
-    priced,
     priced_with_entities,
 )
-from counterfoil.operators.joins import balanced_join
 from counterfoil.operators.state import latest_versions
 from counterfoil.rules import DEFAULT_RULES, JournalRules
 from counterfoil.sources.billing import Billing
@@ -30,7 +28,7 @@ def unposted_revenue(billing: Billing, rules: JournalRules = DEFAULT_RULES) -> D
     recognitions = billing.revenue_recognitions.selectExpr("*", *ACCOUNTABLE_ENTITY)
     entities = with_route_counts(classify_entities(billing, rules), billing.pincode_routes)
     return (
-        balanced_join(priced(recognitions), entities, ENTITY_KEY, "left", recognitions)
+        priced_with_entities(recognitions, entities, how="left")
         .selectExpr(
             "trunc(start_date, 'month') AS month",
             f"""CASE
@@ -122,10 +120,11 @@ def unbalanced_events(events: DataFrame) -> DataFrame:
 
 
 def unmapped_tax_rates(events: DataFrame) -> DataFrame:
-    """The tax that is charged at a rate without an account, per tax and rate.
+    """The tax that is charged or refunded at a rate without an account, per tax and rate.
 
     `is_derived` marks a rate that billing left out and that was worked out from the amounts.
     """
+    is_refund = "cycle_type = 'Credit_Note'"
     taxes = ", ".join(
         f"'{tax}', {tax}_used, NOT coalesce({tax}_rate <> 0, false), {tax}_amount,"
         f" {tax_code(tax, f'{tax}_used')}"
@@ -136,7 +135,13 @@ def unmapped_tax_rates(events: DataFrame) -> DataFrame:
         .selectExpr("*", f"stack({len(TAXES)}, {taxes}) AS (tax, rate, is_derived, amount, code)")
         .where("code IS NULL AND amount > 0")
         .groupBy("tax", "rate", "is_derived")
-        .agg(*named(event_count="sum(weight)", tax_total=total("amount * weight", places=2)))
+        .agg(
+            *named(
+                event_count="sum(weight)",
+                charged_total=total("amount * weight", f"NOT {is_refund}", places=2),
+                refunded_total=total("amount * weight", is_refund, places=2),
+            )
+        )
     )
 
 

@@ -58,9 +58,25 @@ def latest_rows(log_rows: DataFrame) -> DataFrame:
     )
 
 
-def from_latest_rows(latest: DataFrame, run_time: datetime) -> DataFrame:
-    """What `rebuild` gives for the result of `latest_rows`, in a single aggregation."""
-    return _as_state(_sum_versions(_keyed(latest), BATCH_ORDER).where("NOT is_reversed"), run_time)
+def split_by_keys(log_rows: DataFrame, named_in: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The log rows whose key also occurs in the log rows `named_in`, and the others."""
+    keys = _keyed(named_in).selectExpr(*BUSINESS_KEY, "true AS is_named").distinct()
+    marked = balanced_join(_keyed(log_rows), keys, BUSINESS_KEY, "left")
+    marked = marked.withColumn("store_id", F.col("spelt_store_id"))
+    return (
+        marked.where("is_named").select(log_rows.columns),
+        marked.where("is_named IS NULL").select(log_rows.columns),
+    )
+
+
+def merge_latest_rows(state: DataFrame, latest: DataFrame, run_time: datetime) -> DataFrame:
+    """A state with one row per key, after the keys in a result of `latest_rows` are rebuilt."""
+    live = _sum_versions(_keyed(latest), BATCH_ORDER).where("NOT is_reversed")
+    stored = state.selectExpr(*BUSINESS_KEY, "created_at AS first_created_at")
+    written = live.join(stored, list(BUSINESS_KEY), "left")
+    rows = _as_state(written, run_time, is_known="first_created_at IS NOT NULL")
+    keys = _keyed(latest).select(*BUSINESS_KEY).distinct()
+    return rows.unionByName(state.join(keys, list(BUSINESS_KEY), "left_anti"))
 
 
 def merge_logged_batch(state: DataFrame, batch: DataFrame, run_time: datetime) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from counterfoil.functions.accounts import tax_account, tax_code
-from counterfoil.functions.money import MONEY_COLUMNS
+from counterfoil.functions.money import MONEY_COLUMNS, with_money
 from counterfoil.functions.tax import repaired_rate
 from counterfoil.model import TAXES
 from counterfoil.operators import checks, entities, events, reconcile
@@ -49,7 +49,7 @@ def entity_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 def money_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The amounts, financing discount and tax breakup in each recognition's money JSON."""
     recognitions = REVENUE_RECOGNITIONS.read(spark, data_dir)
-    return events.priced(recognitions).selectExpr("id", *MONEY_COLUMNS)
+    return with_money(recognitions).selectExpr("id", *MONEY_COLUMNS)
 
 
 def tax_rate_repair(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,9 +92,9 @@ def unrouted_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmapped_tax_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tax rates that are charged but have no account: the cause of rows without a code."""
+    """The rates, charged or refunded, that have no account: the cause of rows without a code."""
     billing = read_billing(spark, data_dir)
-    return reconcile.unmapped_tax_rates(events.revenue_events(billing, weighted=True))
+    return reconcile.unmapped_tax_rates(events.financial_events(billing, weighted=True))
 
 
 def unbalanced_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -17,9 +18,10 @@ def build_session(app_name: str = "counterfoil") -> SparkSession:
         .config("spark.sql.ansi.enabled", "true")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        # Ledger rows take many times more room in memory than in Parquet. Without this, Spark
-        # would take tables of millions of rows to be small enough for a broadcast.
-        .config("spark.sql.sources.fileCompressionFactor", "4")
+        # A small Parquet file can hold millions of rows, so Spark may choose a broadcast only by
+        # sizes that it has measured.
+        .config("spark.sql.autoBroadcastJoinThreshold", "-1")
+        .config("spark.sql.adaptive.autoBroadcastJoinThreshold", "32m")
         .getOrCreate()
     )
 
@@ -35,11 +37,15 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     if not shared:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        shared = tempfile.mkdtemp(prefix="counterfoil-")
-        context.setCheckpointDir(shared)
+        shared = _local_work_root()
     return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+@cache
+def _local_work_root() -> str:
+    return tempfile.mkdtemp(prefix="counterfoil-")
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run Spark actions that don't depend on each other at once, and return their results.
 

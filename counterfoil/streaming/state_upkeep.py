@@ -2,8 +2,8 @@
 
 Beside the state, the store remembers the rows of each key's latest batch, reversals included. That
 is enough to recognise a copy, to add a straggler of the same batch and to ignore an older batch.
-Both tables have a folder per quarter, and a micro-batch rewrites only the quarters it touches.
-The timestamps of a state row are those of its quarter's last rewrite.
+Both tables have a folder per week. A micro-batch works out only the keys that it names, and
+rewrites only their weeks; the other rows there are copied as they are.
 """
 
 from datetime import datetime
@@ -12,8 +12,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from counterfoil.functions.periods import period_start
 from counterfoil.model import CHANGES_STATE
 from counterfoil.operators import state
+from counterfoil.session import side_by_side
+from counterfoil.sources.files import scratch_table
 from counterfoil.sources.ledger import STATE, SUBMISSIONS
 from counterfoil.sources.store import Parts, Store
 from counterfoil.sources.tables import Table
@@ -21,7 +24,7 @@ from counterfoil.streaming.runner import start_updating
 
 LATEST_ROWS = Table("latest_rows", SUBMISSIONS.columns, SUBMISSIONS.required)
 
-_QUARTER = "concat(year(start_date), 'Q', quarter(start_date))"
+_WEEK = f"CAST({period_start('start_date', 'week')} AS STRING)"
 
 
 def start_state_upkeep(
@@ -30,18 +33,24 @@ def start_state_upkeep(
     """Insert, update and delete keys of a store's state as log rows arrive."""
     if store.parts(STATE) and not store.parts(LATEST_ROWS):
         raise ValueError(f"the state in {store.root} is kept by batches; use a store of its own")
+    if any("Q" in label for label in store.parts(LATEST_ROWS)):
+        raise ValueError(f"{store.root} has folders by quarter; stream the log into a new store")
     return start_updating(submissions.where(CHANGES_STATE), store, partial(_absorb, store), every)
 
 
 def _absorb(store: Store, arrived: DataFrame) -> dict[Table, Parts]:
-    candidates = arrived
-    if store.parts(LATEST_ROWS):
-        quarters = [quarter for (quarter,) in arrived.selectExpr(_QUARTER).distinct().collect()]
-        candidates = arrived.unionByName(store.read(LATEST_ROWS, quarters))
-    latest = store.write_split(LATEST_ROWS, state.latest_rows(candidates), _QUARTER)
-    live = state.from_latest_rows(store.read_parts(LATEST_ROWS, latest), datetime.now())
-    untouched = {label: at for label, at in store.parts(STATE).items() if label not in latest}
-    return {
-        LATEST_ROWS: store.parts(LATEST_ROWS) | latest,
-        STATE: untouched | store.write_split(STATE, live, _QUARTER),
-    }
+    weeks = [week for (week,) in arrived.selectExpr(_WEEK).distinct().collect()]
+    touched, others = state.split_by_keys(store.read(LATEST_ROWS, weeks), arrived)
+
+    def rewritten(table: Table, rows: DataFrame) -> Parts:
+        kept = {week: folder for week, folder in store.parts(table).items() if week not in weeks}
+        return kept | store.write_split(table, rows.hint("rebalance", "start_date"), _WEEK)
+
+    with scratch_table(state.latest_rows(arrived.unionByName(touched)), "latest-rows") as latest:
+        live = state.merge_latest_rows(store.read(STATE, weeks), latest, datetime.now())
+        parts = side_by_side(
+            store.spark,
+            partial(rewritten, LATEST_ROWS, latest.unionByName(others)),
+            partial(rewritten, STATE, live),
+        )
+    return dict(zip((LATEST_ROWS, STATE), parts))

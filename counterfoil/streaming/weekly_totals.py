@@ -3,14 +3,23 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from counterfoil.functions.expressions import named
 from counterfoil.functions.money import RECEIVABLE, REVENUE, TAX
-from counterfoil.operators.events import Lookups, live_recognitions, recognition_events, with_week
+from counterfoil.operators.events import (
+    ACCOUNTABLE_ENTITY,
+    Lookups,
+    live_recognitions,
+    recognition_events,
+    with_week,
+)
+from counterfoil.operators.partitioning import fits_broadcast
 from counterfoil.rules import DEFAULT_RULES, JournalRules
+from counterfoil.session import side_by_side
 from counterfoil.sources.billing import Billing
-from counterfoil.sources.files import materialize
+from counterfoil.sources.files import materialize, scratch_table
 from counterfoil.sources.store import Parts, Store
 from counterfoil.sources.tables import Table
 from counterfoil.streaming.runner import start_updating
@@ -37,20 +46,37 @@ def start_weekly_totals(
 ) -> StreamingQuery:
     """Add a stream of recognitions to the table `WEEKLY_TOTALS`, however late they come.
 
-    Entities and settlements come from `billing`. The entities are resolved once, at the start.
+    Entities and settlements come from `billing`, and are resolved once, at the start.
     """
-    lookups = Lookups.of(billing, rules, weighted=True)
-    lookups = replace(lookups, entities=materialize(lookups.entities, "entities"))
+    resolved = Lookups.of(billing, rules, weighted=True)
+    entities, exits = side_by_side(
+        store.spark,
+        lambda: materialize(resolved.entities, "entities"),
+        lambda: materialize(resolved.exits, "exits"),
+    )
+    lookups = replace(resolved, entities=entities, exits=exits)
 
     def add(arrived: DataFrame) -> dict[Table, Parts]:
-        events = recognition_events(arrived, lookups, rules)
-        totals = add_events(store.read(WEEKLY_TOTALS), events)
-        return {WEEKLY_TOTALS: store.write(WEEKLY_TOTALS, totals)}
+        with scratch_table(arrived.selectExpr(*ACCOUNTABLE_ENTITY).distinct(), "billed") as billed:
+            events = recognition_events(arrived, _narrowed(lookups, billed), rules)
+            totals = add_events(store.read(WEEKLY_TOTALS), events)
+            return {WEEKLY_TOTALS: store.write(WEEKLY_TOTALS, totals)}
 
     live = live_recognitions(recognitions, rules).drop("created_at", "updated_at")
     return start_updating(live, store, add, every)
 
 
+def _narrowed(lookups: Lookups, billed: DataFrame) -> Lookups:
+    """Keep only the billed entities if they are few, so that the others are never shuffled."""
+    if not fits_broadcast(billed):
+        return lookups
+    entities, exits = (
+        rows.join(F.broadcast(billed), billed.columns, "left_semi")
+        for rows in (lookups.entities, lookups.exits)
+    )
+    return replace(lookups, entities=entities, exits=exits)
+
+
 def add_events(totals: DataFrame, events: DataFrame) -> DataFrame:
     """Weekly totals with more events counted in."""
     terms = with_week(events).selectExpr(

@@ -12,7 +12,6 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from counterfoil.operators.partitioning import SMALL_INPUT_SETTING
 from counterfoil.sources.billing import BILLING_TABLES, Billing
 from counterfoil.sources.ledger import AUDIT_EXTRACT, SNAPSHOT, STATE, SUBMISSIONS
 from counterfoil.sources.store import Store
@@ -139,9 +138,8 @@ def settings(spark, values):
 
 
 def as_if_large(spark, more=None):
-    """Make small inputs take the paths of large ones: no automatic broadcasts, hot keys salted."""
-    large = {SMALL_INPUT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    return settings(spark, large | (more or {}))
+    """Make Spark join small inputs as it would large ones, without automatic broadcasts."""
+    return settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"} | (more or {}))
 
 
 class Stopped(BaseException):

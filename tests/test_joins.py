@@ -3,11 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from counterfoil.operators.joins import balanced_join, dimension_join, sparse_left_join
-from counterfoil.operators.partitioning import clustered_if_even, hot_keys
-from tests.support import as_if_large, bag, plan_of
+from counterfoil.operators.joins import balanced_join, dimension_join
+from counterfoil.operators.partitioning import clustered_if_even, hot_keys, key_of
+from tests.support import as_if_large, bag, plan_of, settings
 
 KEY = ("kind", "number")
+BROADCAST = "BroadcastHashJoin [number"
 
 
 def keyed(spark, rows, number, name):
@@ -15,6 +16,10 @@ def keyed(spark, rows, number, name):
     return ids.selectExpr("'a' AS kind", f"{number} AS number", f"id AS {name}")
 
 
+def join_balancing_both(left, right, how):
+    return balanced_join(left, right, KEY, how, hot_right=hot_keys(right, key_of(*KEY))[0])
+
+
 def largest_share(rows):
     sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
@@ -39,19 +44,29 @@ def right(spark):
 
 
 def test_hot_keys_are_found_null_included(left):
-    assert hot_keys(left, KEY) == {("a", 1), ("a", None)}
+    found = hot_keys(left, key_of(*KEY), key_of("kind"), key_of(*KEY, where="number > 1"))
+    assert found == [{("a", 1): 11, ("a", None): 11}, {("a",): 32}, {}]
+
+
+def test_hundreds_of_hot_keys_get_salts_by_their_weight(spark):
+    rows = keyed(spark, 60_000, "IF(id % 4 = 0, -1, id DIV 4 % 300)", "id")
+    with settings(spark, {"spark.sql.shuffle.partitions": "1000"}):
+        [hot] = hot_keys(rows, key_of(*KEY))
+    assert hot == {("a", -1): 1000} | {("a", number): 10 for number in range(300)}
+    lookup = keyed(spark, 400, "id - 1", "found")
+    assert bag(balanced_join(rows, lookup, KEY, "inner", hot)) == bag(rows.join(lookup, list(KEY)))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_salting_both_sides_changes_no_row(left, right, how):
-    joined = balanced_join(left, right, KEY, how, right_repeats=True)
+    joined = join_balancing_both(left, right, how)
     assert "_salt" in plan_of(joined)
     assert bag(joined) == bag(left.join(right, list(KEY), how))
 
 
 def test_a_key_that_is_hot_on_both_sides_keeps_all_its_pairs(spark):
     left, right = (keyed(spark, 90, "IF(id % 3 = 0, 1, id)", name) for name in ("l", "r"))
-    joined = balanced_join(left, right, KEY, "left", right_repeats=True)
+    joined = join_balancing_both(left, right, "left")
     assert bag(joined) == bag(left.join(right, list(KEY), "left"))
 
 
@@ -60,18 +75,18 @@ def test_no_task_gets_a_whole_hot_key_even_of_exact_copies(spark):
     lookup = keyed(spark, 30_000, "id", "found")
     assert largest_share(copies.join(lookup, list(KEY))) > 0.4
     assert largest_share(balanced_join(copies, lookup, KEY)) < 0.2
-    assert largest_share(balanced_join(lookup, copies, KEY, "left", right_repeats=True)) < 0.2
+    assert largest_share(join_balancing_both(lookup, copies, "left")) < 0.2
 
 
-def test_rows_without_a_key_pass_a_sparse_join_by(left, right):
-    joined = sparse_left_join(left, right, KEY)
-    assert plan_of(joined).startswith("Union")
-    assert bag(joined) == bag(left.join(right, list(KEY), "left"))
+def test_millions_of_copies_in_a_tiny_file_are_not_broadcast(spark, left, tmp_path):
+    spark.range(3_000_000).selectExpr("5L AS number").write.parquet(str(tmp_path / "copies"))
+    copies = spark.read.parquet(str(tmp_path / "copies"))
+    assert BROADCAST not in plan_of(dimension_join(left, copies, ["number"]))
 
 
 def test_a_dimension_is_broadcast_only_while_it_is_small(spark, left):
-    assert "Broadcast" in plan_of(dimension_join(left, keyed(spark, 100, "id", "found"), KEY))
-    assert "Broadcast" not in plan_of(dimension_join(left, keyed(spark, 10**6, "id", "found"), KEY))
+    assert BROADCAST in plan_of(dimension_join(left, keyed(spark, 100, "id", "found"), KEY))
+    assert BROADCAST not in plan_of(dimension_join(left, keyed(spark, 10**6, "id", "found"), KEY))
 
 
 def test_rows_are_clustered_by_key_only_if_no_key_is_hot(spark, left):

@@ -1,6 +1,7 @@
 """The shape of the plans that large inputs get."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
@@ -10,7 +11,7 @@ from counterfoil.plans.log import logged_batch
 from counterfoil.plans.preview import preview_batch
 from counterfoil.queries.catalog import QUERIES
 from counterfoil.sources.ledger import SNAPSHOT, SUBMISSIONS
-from tests.support import NOW, as_if_large, entry, fill, plan_of, settings
+from tests.support import NOW, as_if_large, entry, fill, plan_of
 
 
 def scans(plan, table):
@@ -19,7 +20,7 @@ def scans(plan, table):
 
 @pytest.fixture(autouse=True)
 def unabridged_plans(spark):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+    with as_if_large(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         yield
 
 
@@ -32,13 +33,22 @@ def test_recognitions_are_read_and_parsed_once_with_filters_at_the_scan(spark, s
     assert not re.search("Python|Cartesian|NestedLoop", plan)
 
 
-def test_only_routes_and_cities_are_broadcast_for_a_large_journal(spark, sample_dir):
-    with as_if_large(spark):
-        plan = plan_of(QUERIES["journal_weekly"](spark, sample_dir))
-    assert set(re.findall(r"BroadcastHashJoin \[([a-z_]+)", plan)) == {"pincode", "city_id"}
+def test_only_routes_cities_and_hot_keys_are_broadcast_for_a_large_journal(spark, sample_dir):
+    plan = plan_of(QUERIES["journal_weekly"](spark, sample_dir))
+    built_on = re.findall(r"BroadcastHashJoin \[.*\], \[([a-z_]+)", plan)
+    assert set(built_on) == {"pincode", "city_id", "_key"}
     assert re.search(r"hashpartitioning\(entity_id#\d+L, entity_type#\d+, _salt", plan)
 
 
+@pytest.mark.parametrize("name", ["journal_weekly", "financial_events", "corrections_detail"])
+def test_no_table_is_sampled_twice(spark, sample_dir, name):
+    frames = type(spark.range(0))
+    with patch.object(frames, "sample", autospec=True, side_effect=frames.sample) as sample:
+        QUERIES[name](spark, sample_dir)
+    files = [file for call in sample.call_args_list for file in call.args[0].inputFiles()]
+    assert len(files) == len(set(files)) > 0
+
+
 def test_the_comparison_shuffles_each_side_once(spark, sample_dir):
     plan = plan_of(QUERIES["snapshot_state_diff"](spark, sample_dir))
     assert plan.count("Exchange") == 2
@@ -49,8 +59,7 @@ def test_counting_actions_reads_no_descriptions(spark, sample_dir):
 
 
 def test_a_log_without_hot_keys_is_rebuilt_with_one_shuffle(spark, sample_dir):
-    with as_if_large(spark):
-        plan = plan_of(state.rebuild(SUBMISSIONS.read(spark, sample_dir), NOW))
+    plan = plan_of(state.rebuild(SUBMISSIONS.read(spark, sample_dir), NOW))
     assert plan.count("Exchange") == 1
 
 

@@ -1,7 +1,10 @@
 """Streams end with the batch result, however their input is ordered, cut and interrupted."""
 
 import random
+from datetime import timedelta
+from functools import partial
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,6 +13,7 @@ from counterfoil.model import BUSINESS_KEY
 from counterfoil.queries.definitions import definition
 from counterfoil.sources.billing import REVENUE_RECOGNITIONS, read_billing
 from counterfoil.sources.ledger import STATE, SUBMISSIONS
+from counterfoil.streaming import weekly_totals
 from counterfoil.streaming.ingest import ACCEPTED, QUARANTINE, landed, start_ingest, with_folder
 from counterfoil.streaming.outbound import feed_totals, start_outbound_feed
 from counterfoil.streaming.state_upkeep import start_state_upkeep
@@ -82,16 +86,33 @@ def test_the_feed_forwards_every_sent_row_once(spark, hostile_dir, store, rough_
     assert_matches_sql(totals, hostile_dir, definition("stream_outbound_feed"))
 
 
-def test_a_late_row_revives_no_reversed_key_and_other_quarters_are_left_alone(store, inbox):
+def test_a_late_row_changes_only_its_own_key_and_week(store, inbox):
     def arrive(*rows):
         piece = arrow_table(SUBMISSIONS, rows)
         inbox(SUBMISSIONS, lambda log: start_state_upkeep(log, store), piece)
-
-    arrive(logged(1, "ORIGINAL", dr=1), logged(1, "ORIGINAL", dr=8, start=MONDAY.replace(month=7)))
-    summer = store.parts(STATE)["2025Q3"]
-    arrive(logged(3, "REVERSAL"))
-    arrive(logged(2, "RESTATEMENT", dr=2))
-    assert store.parts(STATE) == {"2025Q3": summer}
+        return {row.code_number: row for row in store.read(STATE).collect()}
+
+    next_week = logged(1, "ORIGINAL", code="later", start=MONDAY + timedelta(weeks=1))
+    first = arrive(logged(1, "ORIGINAL", code="a"), logged(1, "ORIGINAL", code="b"), next_week)
+    untouched = store.parts(STATE)["2025-01-13"]
+    second = arrive(logged(2, "RESTATEMENT", code="a", dr=2))
+    assert second["a"].created_at == first["a"].created_at < second["a"].updated_at
+    assert (second["a"].cum_dr, second["b"]) == (2, first["b"])
+    arrive(logged(4, "REVERSAL", code="a"), logged(4, "REVERSAL", code="b"))
+    assert list(arrive(logged(3, "RESTATEMENT", code="a", dr=3))) == ["later"]
+    assert store.parts(STATE) == {"2025-01-13": untouched}
+
+
+def test_micro_batches_read_no_billing_table_but_the_routes(spark, sample_dir, store, inbox):
+    billing = read_billing(spark, sample_dir)
+    rows = pq.read_table(REVENUE_RECOGNITIONS.path(sample_dir))
+    start = partial(start_weekly_totals, billing=billing, store=store)
+    with patch.object(weekly_totals, "add_events", wraps=weekly_totals.add_events) as added:
+        inbox(REVENUE_RECOGNITIONS, start, rows[-20:-10], rows[-10:])
+    assert added.call_count == 2
+    for call in added.call_args_list:
+        extracts = {Path(file).stem for file in call.args[1].inputFiles() if sample_dir in file}
+        assert extracts == {"pincode_routes"}
 
 
 def test_a_stream_does_not_take_over_a_state_that_batches_keep(spark, store, sample_dir):
