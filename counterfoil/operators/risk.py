@@ -3,7 +3,7 @@
 from datetime import date
 from functools import partial
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import ElementwiseProduct, FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from counterfoil.functions.expressions import named
 from counterfoil.model import BUSINESS_KEY, CHANGES_STATE, NORMAL_KEY
 from counterfoil.operators.partitioning import clustered_if_even
+from counterfoil.session import side_by_side
 from counterfoil.sources.files import materialize, scratch_table
 
 HORIZON_DAYS = 91
@@ -24,11 +25,8 @@ _MINOR_TRAITS = {
 }
 _HASHED_FEATURES = 2048
 
-# The ridge penalty, in entries: a cycle type needs about this much evidence to move the score.
-_PRIOR_WEIGHT = 5.0
-
-# Scaled by this, minor traits need a hundred times as much, and add no noise to a short log.
-_MINOR_SCALE = 0.1
+# The weights tried for the minor traits, from ignoring them to taking them like the cycle type.
+_MINOR_SCALES = (0.0, 0.1, 1.0)
 
 
 def first_sendings(submissions: DataFrame) -> DataFrame:
@@ -62,42 +60,65 @@ def correction_risk(submissions: DataFrame, train_before: date) -> DataFrame:
     """Score every sent key with a logistic regression that learns from the earlier keys only.
 
     Keys with equal traits and outcome are merged into one weighted example, so the solver's many
-    passes read a table that hardly grows with the log.
+    passes read a table that hardly grows with the log. The weight of the minor traits is chosen
+    on the last 91 days of the training period.
     """
+    periods = {
+        "is_training": f"first_sent < DATE '{train_before}'",
+        "is_early": f"first_sent < date_sub(DATE '{train_before}', {HORIZON_DAYS})",
+    }
     keys = materialize(first_sendings(submissions), "first-sendings").select(
-        *BUSINESS_KEY,
-        "first_sent",
-        "changed",
-        *named(is_training=f"first_sent < DATE '{train_before}'", **_MINOR_TRAITS),
+        *BUSINESS_KEY, "first_sent", "changed", *named(**periods, **_MINOR_TRAITS)
     )
-    counted = keys.where("is_training").groupBy("cycle_type", *_MINOR_TRAITS, "changed").count()
-    with scratch_table(counted, "risk-examples") as examples:
+    alike = keys.where("is_training").groupBy("cycle_type", *_MINOR_TRAITS, "is_early", "changed")
+    with scratch_table(alike.count(), "risk-examples") as examples:
         scored = _score(keys, examples)
     return scored.selectExpr(*BUSINESS_KEY, "first_sent", "changed", "is_training", "risk")
 
 
 def _score(keys: DataFrame, examples: DataFrame) -> DataFrame:
-    seen, changed = examples.selectExpr(
-        "coalesce(sum(count), 0)", "coalesce(sum(IF(changed, count, 0)), 0)"
-    ).first()
+    seen, changed = _outcomes(examples)
     if changed in (0, seen):
         # With a single outcome there is nothing to tell apart; the rule of succession applies.
         return keys.withColumn("risk", F.lit((changed + 1) / (seen + 2)))
-    model = _pipeline(seen).fit(examples.selectExpr("*", "double(changed) AS label"))
-    return model.transform(keys).withColumn("risk", vector_to_array("probability")[1])
+    return _with_risk(keys, _fit(examples, seen, _best_scale(examples, seen)))
+
+
+def _best_scale(examples: DataFrame, entries: int) -> float:
+    """The scale with which a model of the early examples predicts the later ones best."""
+    early, later = examples.where("is_early"), examples.where("NOT is_early")
+    seen, changed = _outcomes(early)
+    if changed in (0, seen) or seen == entries:
+        return _MINOR_SCALES[0]
+
+    def log_loss(scale: float) -> float:
+        scored = _with_risk(later, _fit(early, seen, scale))
+        return scored.selectExpr("-sum(count * ln(IF(changed, risk, 1 - risk)))").first()[0]
+
+    trials = (partial(log_loss, scale) for scale in _MINOR_SCALES)
+    return min(zip(side_by_side(examples.sparkSession, *trials), _MINOR_SCALES))[1]
 
 
-def _pipeline(entries: int) -> Pipeline:
+def _outcomes(examples: DataFrame) -> tuple[int, int]:
+    totals = ("coalesce(sum(count), 0)", "coalesce(sum(IF(changed, count, 0)), 0)")
+    return tuple(examples.selectExpr(*totals).first())
+
+
+def _with_risk(rows: DataFrame, model: PipelineModel) -> DataFrame:
+    return model.transform(rows).withColumn("risk", vector_to_array("probability")[1])
+
+
+def _fit(examples: DataFrame, entries: int, minor_scale: float) -> PipelineModel:
+    """Fit with a standard normal prior on every coefficient."""
     hasher = partial(FeatureHasher, numFeatures=_HASHED_FEATURES)
-    scale = [_MINOR_SCALE] * _HASHED_FEATURES
-    return Pipeline(
-        stages=[
-            hasher(inputCols=["cycle_type"], outputCol="major"),
-            hasher(inputCols=list(_MINOR_TRAITS), outputCol="minor"),
-            ElementwiseProduct(scalingVec=scale, inputCol="minor", outputCol="scaled"),
-            VectorAssembler(inputCols=["major", "scaled"], outputCol="features"),
-            LogisticRegression(
-                weightCol="count", regParam=_PRIOR_WEIGHT / entries, standardization=False, tol=1e-4
-            ),
-        ]
-    )
+    scale = [minor_scale] * _HASHED_FEATURES
+    stages = [
+        hasher(inputCols=["cycle_type"], outputCol="major"),
+        hasher(inputCols=list(_MINOR_TRAITS), outputCol="minor"),
+        ElementwiseProduct(scalingVec=scale, inputCol="minor", outputCol="scaled"),
+        VectorAssembler(inputCols=["major", "scaled"], outputCol="features"),
+        LogisticRegression(
+            weightCol="count", regParam=1 / entries, standardization=False, tol=1e-4
+        ),
+    ]
+    return Pipeline(stages=stages).fit(examples.selectExpr("*", "double(changed) AS label"))
