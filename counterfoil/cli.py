@@ -1,5 +1,6 @@
 """The command line: one subcommand per job, for a scheduler or for whoever approves batches."""
 
+import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -9,10 +10,11 @@ from pyspark.sql import DataFrame
 
 from counterfoil.functions.periods import PERIODS
 from counterfoil.operators import audit, batch
-from counterfoil.plans import commit, cycle, log, preview, refresh, setup
+from counterfoil.plans import commit, cycle, log, outbox, preview, refresh, setup
 from counterfoil.plans.backfill import backfill
 from counterfoil.plans.health import check_health
 from counterfoil.queries.catalog import QUERIES
+from counterfoil.queries.reports import REPORTS, UnsuitableQuery, check_parameters, run_report
 from counterfoil.rules import DEFAULT_RULES, JournalRules
 from counterfoil.session import build_session, work_folder
 from counterfoil.sources.billing import REVENUE_RECOGNITIONS, Billing, read_checked_billing
@@ -28,10 +30,22 @@ NEEDS_ATTENTION = 3
 
 _SHOWN_ROWS = 50
 
+# The parameters of queries that have an option of the same name, and how each is read.
+_QUERY_PARAMETERS = {
+    "batch_id": str,
+    "run_date": date.fromisoformat,
+    "run_time": datetime.fromisoformat,
+    "since": date.fromisoformat,
+    "until": date.fromisoformat,
+    "week": date.fromisoformat,
+    "train_before": date.fromisoformat,
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("counterfoil").setLevel(logging.INFO)
     try:
@@ -39,6 +53,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     except (preview.BatchError, log.StateNotEmpty) as refusal:
         logging.getLogger(__name__).error("%s", refusal)
         return NEEDS_ATTENTION
+    except UnsuitableQuery as mistake:
+        parser.error(str(mistake))
 
 
 def _setup(args: Namespace) -> None:
@@ -59,7 +75,7 @@ def _preview(args: Namespace) -> None:
     """Work out the next batch and keep it for approval."""
     store = _store(args)
     preview.preview_batch(store, args.at, args.delta_rule)
-    _show(batch.in_listing_order(store.read(PREVIEW)))
+    _deliver(batch.in_listing_order(store.read(PREVIEW)), args.out)
     _show(batch.control_totals(store.read(PREVIEW)))
 
 
@@ -71,7 +87,7 @@ def _commit(args: Namespace) -> None:
 
 def _verify(args: Namespace) -> None:
     """Show the log's totals per account, the state's balance and the newest audit records."""
-    _show(commit.verify(_store(args)).account_totals.orderBy("city_name", "vertical"))
+    _deliver(commit.verify(_store(args)).account_totals.orderBy("city_name", "vertical"), args.out)
 
 
 def _resume(args: Namespace) -> None:
@@ -109,12 +125,25 @@ def _cycle(args: Namespace) -> None:
 
 def _backfill(args: Namespace) -> None:
     """Refresh and commit as of past dates, one after another."""
-    _show(backfill(_store(args), _billing(args), args.dates, _rules(args)).orderBy("run_date"))
+    runs = backfill(_store(args), _billing(args), args.dates, _rules(args), args.delta_rule)
+    _show(runs.orderBy("run_date"))
 
 
 def _upload(args: Namespace) -> None:
     """Write the upload of a logged batch again."""
-    _show(batch.control_totals(log.write_upload(_store(args), args.batch_id), places=2))
+    _show(batch.control_totals(outbox.write_upload(_store(args), args.batch_id), places=2))
+
+
+def _sent(args: Namespace) -> None:
+    """Confirm that batches were uploaded, which takes them out of the outbox for good."""
+    outbox.mark_sent(_store(args), args.batch_ids, args.at)
+
+
+def _outbox(args: Namespace) -> None:
+    """Show which batches are sent and which are waiting, or the waiting rows."""
+    store = _store(args)
+    status = outbox.upload_status(store).orderBy("status", "batch_id")
+    _deliver(store.read(OUTBOX) if args.rows else status, args.out)
 
 
 def _merge(args: Namespace) -> None:
@@ -161,14 +190,24 @@ def _sql(args: Namespace) -> None:
 
 
 def _query(args: Namespace) -> None:
-    """Run a named report or trial job on a folder of extracts."""
-    _deliver(QUERIES[args.name](build_session(), args.data), args.out)
+    """Run a named report on a store, or a report or trial job on a folder of extracts."""
+    query, rules = QUERIES[args.name], _rules(args)
+    given = {name: getattr(args, name) for name in _QUERY_PARAMETERS if getattr(args, name)}
+    if rules != DEFAULT_RULES:
+        given["rules"] = rules
+    if args.data:
+        check_parameters(query, given)
+        _deliver(query(build_session(), args.data, **given), args.out)
+        return
+    if "run_date" in inspect.signature(query).parameters:
+        given.setdefault("run_date", date.today())
+    _deliver(run_report(_store(args), args.name, **given), args.out)
 
 
 def _queries(args: Namespace) -> None:
-    """List the named reports and trial jobs."""
+    """List the named reports and trial jobs. Those with a star also run on a store."""
     for name, query in QUERIES.items():
-        print(f"{name:30} {query.__doc__}")
+        print(f"{name:30} {'*' if name in REPORTS else ' '} {query.__doc__}")
 
 
 def _stream(args: Namespace) -> None:
@@ -200,23 +239,32 @@ def _parser() -> ArgumentParser:
     store, data, rules, delta, out = _shared_options()
     add(_setup, store).add_argument("--load", metavar="FOLDER", help="an exported installation")
     add(_refresh, store, data, rules)
-    add(_preview, store, delta)
+    add(_preview, store, delta, out)
     add(_commit, store)
-    add(_verify, store)
+    add(_verify, store, out)
     add(_resume, store)
     add(_rollback, store).add_argument("--reason", required=True)
     add(_auto, store, delta)
     add(_force, store).add_argument("batch_id")
     add(_cycle, store, data, rules, delta)
-    add(_backfill, store, data, rules).add_argument("dates", nargs="+", type=date.fromisoformat)
+    catch_up = add(_backfill, store, data, rules, delta)
+    catch_up.add_argument("dates", nargs="+", type=date.fromisoformat)
     add(_upload, store).add_argument("batch_id")
+    add(_sent, store).add_argument("batch_ids", nargs="+", metavar="batch_id")
+    add(_outbox, store, out).add_argument("--rows", action="store_true", help="the waiting rows")
     add(_merge, store).add_argument("batch_id")
     add(_rebuild, store).add_argument("--replace", action="store_true", help="even if it has rows")
     add(_health, store, out)
     add(_status, store)
     add(_unused, store)
     add(_sql, store, out).add_argument("statement")
-    add(_query, data, out).add_argument("name", choices=QUERIES, metavar="NAME")
+    query = add(_query, rules, out)
+    query.add_argument("name", choices=QUERIES, metavar="NAME")
+    source = query.add_mutually_exclusive_group(required=True)
+    source.add_argument("--store", metavar="FOLDER", help="the root of the live store")
+    source.add_argument("--data", metavar="FOLDER", help="a folder of extracts")
+    for name, kind in _QUERY_PARAMETERS.items():
+        query.add_argument(f"--{name.replace('_', '-')}", type=kind)
     add(_queries)
     stream = add(_stream, store, data, rules)
     stream.add_argument("job", choices=("ingest", "totals", "state", "outbound"))
@@ -271,7 +319,7 @@ def _announce(store: Store, outcome: preview.Batch | None) -> None:
 
 
 def _show(rows: DataFrame) -> None:
-    rows.show(_SHOWN_ROWS, truncate=40)
+    rows.show(_SHOWN_ROWS, truncate=False)
 
 
 def _deliver(rows: DataFrame, folder: str | None) -> None:

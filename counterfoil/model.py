@@ -33,5 +33,8 @@ IS_SENT = "row_type IN ('ORIGINAL', 'REVERSAL', 'CORRECTION_DELTA')"
 SETS_AMOUNT = "row_type IN ('ORIGINAL', 'RESTATEMENT')"
 CHANGES_STATE = "row_type IN ('ORIGINAL', 'RESTATEMENT', 'REVERSAL')"
 
+# The outside ledger refuses such a row.
+IS_NEGATIVE = "(dr < 0 OR cr < 0)"
+
 # How far debits and credits may lie apart and still count as balanced.
 TOLERANCE = Decimal("0.01")

@@ -23,7 +23,7 @@ def next_numbers(audit: DataFrame, control: DataFrame, batch_date: date) -> Data
 
     A number is used up once the counter or an attempt of any status has had it.
     """
-    todays_id = rf"\A{batch_id_prefix(batch_date)}([0-9]{{3}})\z"
+    todays_id = rf"\A{batch_id_prefix(batch_date)}([0-9]{{3,9}})\z"
     attempted = audit.selectExpr(
         "audit_id", f"CAST(nullif(regexp_extract(batch_id, r'{todays_id}'), '') AS INT) AS used"
     )

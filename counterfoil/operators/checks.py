@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from counterfoil.functions.amounts import IMBALANCE, side_totals
 from counterfoil.functions.expressions import named
-from counterfoil.model import BUSINESS_KEY, LOG_IDENTITY, NORMAL_KEY, TOLERANCE
+from counterfoil.model import (
+    BUSINESS_KEY,
+    IS_NEGATIVE,
+    IS_SENT,
+    LOG_IDENTITY,
+    NORMAL_KEY,
+    TOLERANCE,
+)
 
 
 def snapshot_freshness(snapshot: DataFrame, run_date: date) -> DataFrame:
@@ -125,6 +132,24 @@ def duplicate_keys(snapshot: DataFrame, state: DataFrame, submissions: DataFrame
     )
 
 
+def negative_amounts(snapshot: DataFrame, next_batch: DataFrame, log: DataFrame) -> DataFrame:
+    """The rows with a side below zero, and where each was found. Restatements are never sent."""
+    unbatched = named(batch_id="CAST(NULL AS STRING)", row_type="CAST(NULL AS STRING)")
+    sources = {
+        "snapshot": snapshot.select("*", *unbatched),
+        "next_batch": next_batch.where(IS_SENT),
+        "sent": log.where(IS_SENT),
+    }
+    sides = [f"CAST({side} AS DECIMAL(15, 4)) AS {side}" for side in ("dr", "cr")]
+    found = (
+        rows.where(IS_NEGATIVE).selectExpr(
+            f"'{source}' AS found_in", "batch_id", "row_type", *BUSINESS_KEY, *sides
+        )
+        for source, rows in sources.items()
+    )
+    return reduce(DataFrame.union, found)
+
+
 def route_fanout(pincode_routes: DataFrame, customer_orders: DataFrame) -> DataFrame:
     """The destinations with several routes, each of which would post the same revenue again."""
     repeated = (

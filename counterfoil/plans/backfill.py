@@ -9,13 +9,14 @@ from counterfoil.functions.amounts import count_of, side_totals, total
 from counterfoil.functions.expressions import named
 from counterfoil.model import IS_SENT
 from counterfoil.operators.audit import batch_id_prefix, last_commit_date
+from counterfoil.operators.batch import DEFAULT_DELTA_RULE
 from counterfoil.operators.journal import build_past_journals
 from counterfoil.plans.commit import commit_batch, resume_commit
 from counterfoil.plans.log import merged_batches
-from counterfoil.plans.preview import open_batch, preview_batch
+from counterfoil.plans.preview import BatchError, open_batch, preview_batch
 from counterfoil.rules import DEFAULT_RULES, JournalRules
 from counterfoil.sources.billing import Billing
-from counterfoil.sources.ledger import AUDIT, OUTBOX, SNAPSHOT, STATE
+from counterfoil.sources.ledger import AUDIT, SNAPSHOT, STATE, SUBMISSIONS
 from counterfoil.sources.store import Parts, Store
 from counterfoil.sources.tables import Table
 
@@ -37,7 +38,11 @@ BACKFILL_RUNS = Table(
 
 
 def backfill(
-    store: Store, billing: Billing, run_dates: Sequence[date], rules: JournalRules = DEFAULT_RULES
+    store: Store,
+    billing: Billing,
+    run_dates: Sequence[date],
+    rules: JournalRules = DEFAULT_RULES,
+    delta_rule: str = DEFAULT_DELTA_RULE,
 ) -> DataFrame:
     """Refresh and commit as of the start of each date, and return one row per run.
 
@@ -50,7 +55,7 @@ def backfill(
     if remaining:
         reached = max([*finished, last_commit_date(store.read(AUDIT)) or date.min])
         if remaining[0] < reached:
-            raise ValueError(f"a run for {remaining[0]} would undo the one of {reached}")
+            raise BatchError(f"a run for {remaining[0]} would undo the one of {reached}")
         journals = build_past_journals(billing, remaining, rules)
         snapshots = store.write_split(
             SNAPSHOT,
@@ -59,11 +64,11 @@ def backfill(
         )
         for day in remaining:
             snapshot = {label: folder for label, folder in snapshots.items() if label == str(day)}
-            _run(store, day, snapshot)
+            _run(store, day, snapshot, delta_rule)
     return store.read(BACKFILL_RUNS, map(str, run_dates))
 
 
-def _run(store: Store, day: date, snapshot: Parts) -> None:
+def _run(store: Store, day: date, snapshot: Parts, delta_rule: str) -> None:
     """Take the steps of one run that a stopped job hasn't taken yet."""
     run_time = datetime.combine(day, time.min)
     resume_commit(store, run_time)
@@ -71,9 +76,9 @@ def _run(store: Store, day: date, snapshot: Parts) -> None:
         waiting = open_batch(store)
         if waiting is None or not waiting.batch_id.startswith(batch_id_prefix(day)):
             store.publish({SNAPSHOT: snapshot})
-            preview_batch(store, run_time)
+            preview_batch(store, run_time, delta_rule)
         commit_batch(store, run_time)
-    summary = _summarise(day, store.read(OUTBOX, _batches_of(store, day)), store.read(STATE))
+    summary = _summarise(day, store.read(SUBMISSIONS, _batches_of(store, day)), store.read(STATE))
     written = store.write(BACKFILL_RUNS, summary, str(day))
     store.publish({BACKFILL_RUNS: store.parts(BACKFILL_RUNS) | written})
 
@@ -82,8 +87,8 @@ def _batches_of(store: Store, day: date) -> list[str]:
     return [batch for batch in merged_batches(store) if batch.startswith(batch_id_prefix(day))]
 
 
-def _summarise(day: date, sent: DataFrame, state: DataFrame) -> DataFrame:
-    rows = sent.selectExpr("row_type", "dr", "cr").unionByName(
+def _summarise(day: date, logged: DataFrame, state: DataFrame) -> DataFrame:
+    rows = logged.selectExpr("row_type", "dr", "cr").unionByName(
         state.selectExpr("cum_dr", "cum_cr"), allowMissingColumns=True
     )
     return rows.agg(

@@ -19,8 +19,6 @@ from counterfoil.sources.store import ConcurrentChange, Store
 
 logger = logging.getLogger(__name__)
 
-_LONGEST_ERROR_MESSAGE = 1000
-
 
 class Commit:
     """The steps that take the open batch into the log, the state and the outbox.
@@ -148,7 +146,7 @@ def roll_back(store: Store, run_time: datetime, reason: str) -> None:
         status="FAILED",
         committed_rows=None,
         committed_at=run_time,
-        error_message=reason[:_LONGEST_ERROR_MESSAGE],
+        error_message=reason,
     )
     close_batch(store, {AUDIT: failed.write_audit(store)})
     logger.warning("%s rolled back: %s", batch.batch_id, failed.record["error_message"])

@@ -5,6 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from counterfoil.model import IS_NEGATIVE, IS_SENT
 from counterfoil.operators import audit
 from counterfoil.operators.batch import DEFAULT_DELTA_RULE
 from counterfoil.plans.commit import commit_batch
@@ -13,7 +14,7 @@ from counterfoil.plans.preview import Batch, preview_batch
 from counterfoil.plans.refresh import refresh_snapshot
 from counterfoil.rules import DEFAULT_RULES, JournalRules
 from counterfoil.sources.billing import Billing
-from counterfoil.sources.ledger import AUDIT, OUTBOX
+from counterfoil.sources.ledger import AUDIT, OUTBOX, PREVIEW
 from counterfoil.sources.store import Store
 
 logger = logging.getLogger(__name__)
@@ -64,6 +65,8 @@ def _reasons_to_skip(store: Store, batch: Batch) -> list[str]:
     if not batch.record["is_balanced"]:
         gap = abs(batch.record["total_dr"] - batch.record["total_cr"])
         reasons.append(f"debits and credits differ by {gap}")
+    if negative := store.read(PREVIEW).where(f"{IS_SENT} AND {IS_NEGATIVE}").count():
+        reasons.append(f"negative amounts in {negative} of the rows to send")
     unfinished = audit.unfinished_batch_id(store.read(AUDIT))
     if unfinished is not None and unfinished not in merged_batches(store):
         reasons.append(f"the commit of {unfinished} never finished")

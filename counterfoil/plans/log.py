@@ -1,4 +1,4 @@
-"""Jobs on the stored submission log: delivery, uploads, and deriving the state from it.
+"""Jobs on the stored submission log: delivery, and deriving the state from it.
 
 A committed batch has a folder of its own, labelled with its id. Rows that were loaded or delivered
 in bulk lie in undivided folders. So work on one batch doesn't grow with the batches before it.
@@ -9,9 +9,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, Row
 
-from counterfoil.model import IS_SENT
 from counterfoil.operators import history, state
-from counterfoil.sources.ledger import OUTBOX, STATE, SUBMISSIONS
+from counterfoil.plans.preview import BatchError
+from counterfoil.session import side_by_side
+from counterfoil.sources.ledger import STATE, SUBMISSIONS
 from counterfoil.sources.store import UNDIVIDED, Parts, Store
 
 logger = logging.getLogger(__name__)
@@ -51,21 +52,21 @@ def append_rows(store: Store, delivery: DataFrame) -> tuple[DataFrame, int]:
     return added, count
 
 
-def write_upload(store: Store, batch_id: str) -> DataFrame:
-    """Put a logged batch's ledger-facing rows in the outbox, in place of an earlier upload."""
-    upload = store.write(OUTBOX, logged_batch(store, batch_id).where(IS_SENT), batch_id)
-    store.publish({OUTBOX: store.parts(OUTBOX) | upload})
-    logger.info("the upload of %s is in %s", batch_id, store.location(upload[batch_id]))
-    return store.read(OUTBOX, [batch_id])
-
-
 def merge_batch(store: Store, batch_id: str, run_time: datetime) -> None:
-    """Merge a batch that was logged but never reached the state. A second call does nothing."""
+    """Merge a batch that was logged but never reached the state. A second call does nothing.
+
+    An id that the log lacks is refused, and so is a batch older than one that the state holds.
+    """
     if batch_id in merged_batches(store):
         return
-    newest = max(merged_batches(store), default=batch_id)
-    if newest > batch_id:
-        raise ValueError(f"merging {batch_id} would overwrite amounts of the later {newest}")
+    logged = history.batches_in_order(store.read(SUBMISSIONS))
+    if batch_id not in logged:
+        raise BatchError(f"the log has no rows of {batch_id}")
+    if later := logged[logged.index(batch_id) + 1 :]:
+        named = store.read(STATE).select("last_batch_id").distinct().collect()
+        held = {*merged_batches(store), *(row.last_batch_id for row in named)}
+        if undone := [batch for batch in later if batch in held]:
+            raise BatchError(f"merging {batch_id} would undo the later {undone[-1]}")
     merged = state.merge_logged_batch(store.read(STATE), logged_batch(store, batch_id), run_time)
     store.publish(
         {STATE: store.write(STATE, merged)}, merged_batches=[*merged_batches(store), batch_id]
@@ -75,11 +76,17 @@ def merge_batch(store: Store, batch_id: str, run_time: datetime) -> None:
 def rebuild_state(store: Store, run_time: datetime, replace: bool = False) -> Row:
     """Derive the state from the whole log, and return its size and balance.
 
-    This is for migration and, with `replace`, for repair.
+    This is for migration and, with `replace`, for repair. All logged batches then count as merged.
     """
     if not replace and not store.read(STATE).isEmpty():
         raise StateNotEmpty("the state already holds rows; ask for them to be replaced")
-    store.publish({STATE: store.write(STATE, state.rebuild(store.read(SUBMISSIONS), run_time))})
+    log = store.read(SUBMISSIONS)
+    rebuilt, batches = side_by_side(
+        store.spark,
+        lambda: store.write(STATE, state.rebuild(log, run_time)),
+        lambda: history.batches_in_order(log),
+    )
+    store.publish({STATE: rebuilt}, merged_batches=batches)
     balance = state.balance(store.read(STATE)).first()
     logger.info("state rebuilt: %s", balance.asDict())
     return balance

@@ -19,6 +19,16 @@ from counterfoil.sources.ledger import (
 from counterfoil.sources.store import Parts, Store
 from counterfoil.sources.tables import Table
 
+# The views that finance works with, and the tables that each is made from.
+VIEWS = {
+    "batch_summary": (history.batch_summary, [SUBMISSIONS]),
+    "corrections_detail": (history.corrections_detail, [SUBMISSIONS]),
+    "reversals_history": (history.reversals_history, [SUBMISSIONS]),
+    "period_totals": (history.period_totals, [SUBMISSIONS]),
+    "pending_changes": (diff.pending_changes, [SNAPSHOT, STATE]),
+    "outbound_entries": (history.outbound_entries, [SUBMISSIONS]),
+}
+
 
 def create_stores(store: Store, run_time: datetime) -> None:
     """Create the empty tables and start the batch counter. What exists already is left alone."""
@@ -55,25 +65,23 @@ def link_installation(store: Store, folder: str) -> None:
     store.publish({table: store.link(table.path(folder)) for table in empty})
 
 
-def reconciliation_views(store: Store) -> dict[str, DataFrame]:
-    """The six views that finance works with, by name."""
-    log = store.read(SUBMISSIONS)
-    return {
-        "batch_summary": history.batch_summary(log),
-        "corrections_detail": history.corrections_detail(log),
-        "reversals_history": history.reversals_history(log),
-        "period_totals": history.period_totals(log),
-        "pending_changes": diff.pending_changes(store.read(SNAPSHOT), store.read(STATE)),
-        "outbound_entries": history.outbound_entries(log),
-    }
-
-
-def publish_views(store: Store) -> list[str]:
-    """Make the views available to `spark.sql`, as of the store's version; return their names."""
-    views = reconciliation_views(store)
-    for name, rows in views.items():
-        rows.createOrReplaceTempView(name)
-    return list(views)
+def publish_views(store: Store, prefix: str = "") -> list[str]:
+    """Make the six views available to `spark.sql`, and return their names.
+
+    They follow the store: a commit by this process shows at once, and one by another process as
+    soon as this one opens or reloads the store.
+    """
+    shown = {}
+
+    def point_at(current: Store) -> None:
+        for name, (view, tables) in VIEWS.items():
+            folders = [current.parts(table) for table in tables]
+            if shown.get(name) != folders:
+                view(*map(current.read, tables)).createOrReplaceTempView(prefix + name)
+                shown[name] = folders
+
+    store.follow(f"{prefix}views", point_at)
+    return [prefix + name for name in VIEWS]
 
 
 def inventory(store: Store) -> DataFrame:

@@ -1,15 +1,6 @@
-"""All queries by name, for the command line."""
-
-import inspect
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
+"""All ledger queries by name, for the command line."""
 
 from counterfoil.queries import billing, estimates, health, history, journal, pending, runs, streams
+from counterfoil.queries.reports import queries_of
 
-QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    name: function
-    for package in (billing, journal, pending, runs, history, health, streams, estimates)
-    for name, function in inspect.getmembers(package, inspect.isfunction)
-    if function.__module__ == package.__name__ and not name.startswith("_")
-}
+QUERIES = queries_of(billing, journal, pending, runs, history, health, streams, estimates)

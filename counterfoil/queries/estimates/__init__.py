@@ -8,6 +8,7 @@ from counterfoil.operators import estimates, risk
 from counterfoil.queries.trial import RUN_DATE
 from counterfoil.rules import DEFAULT_RULES
 from counterfoil.sources.billing import REVENUE_RECOGNITIONS
+from counterfoil.sources.books import Books, read_books
 from counterfoil.sources.ledger import SNAPSHOT, SUBMISSIONS
 
 
@@ -16,18 +17,18 @@ def approx_billed_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.billed_entities(REVENUE_RECOGNITIONS.read(spark, data_dir))
 
 
-def approx_correction_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_correction_quantiles(spark: SparkSession, books: Books) -> DataFrame:
     """Typical and extreme correction sizes, which show whether a new delta is unusual."""
-    return estimates.correction_quantiles(SUBMISSIONS.read(spark, data_dir))
+    return estimates.correction_quantiles(read_books(spark, books, SUBMISSIONS))
 
 
-def revenue_trend_forecast(spark: SparkSession, data_dir: str, week: date = RUN_DATE) -> DataFrame:
+def revenue_trend_forecast(spark: SparkSession, books: Books, week: date = RUN_DATE) -> DataFrame:
     """The revenue trend per city and vertical, and the figure it expects for a week."""
-    return estimates.revenue_trend(SNAPSHOT.read(spark, data_dir), DEFAULT_RULES.cutoff, week)
+    return estimates.revenue_trend(read_books(spark, books, SNAPSHOT), DEFAULT_RULES.cutoff, week)
 
 
 def correction_risk(
-    spark: SparkSession, data_dir: str, train_before: date = date(2025, 7, 1)
+    spark: SparkSession, books: Books, train_before: date = date(2025, 7, 1)
 ) -> DataFrame:
     """How likely each sent entry is to be corrected or reversed within 91 days."""
-    return risk.correction_risk(SUBMISSIONS.read(spark, data_dir), train_before)
+    return risk.correction_risk(read_books(spark, books, SUBMISSIONS), train_before)

@@ -4,91 +4,106 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from counterfoil.operators import audit, checks, reconcile
+from counterfoil.operators import audit, batch, checks, diff, reconcile
 from counterfoil.plans.health import check_health
 from counterfoil.queries.trial import RUN_DATE, trial_store
 from counterfoil.session import work_folder
-from counterfoil.sources.ledger import AUDIT_EXTRACT, SNAPSHOT, STATE, SUBMISSIONS
+from counterfoil.sources.books import Books, read_books
+from counterfoil.sources.ledger import AUDIT, CONTROL, SNAPSHOT, STATE, SUBMISSIONS
+from counterfoil.sources.store import Store
 
 
 def health_check_report(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, report_folder: str | None = None
+    spark: SparkSession, books: Books, run_date: date = RUN_DATE, report_folder: str | None = None
 ) -> DataFrame:
     """One verdict per check over all stores. The offending rows go to `report_folder`."""
     report_folder = report_folder or work_folder(spark, "health")
-    return check_health(trial_store(spark, data_dir), run_date, report_folder)
+    store = books if isinstance(books, Store) else trial_store(spark, books)
+    return check_health(store, run_date, report_folder)
 
 
-def snapshot_freshness(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def snapshot_freshness(spark: SparkSession, books: Books, run_date: date = RUN_DATE) -> DataFrame:
     """Whether the snapshot was refreshed on the run date."""
-    return checks.snapshot_freshness(SNAPSHOT.read(spark, data_dir), run_date)
+    return checks.snapshot_freshness(read_books(spark, books, SNAPSHOT), run_date)
 
 
-def snapshot_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_breakdown(spark: SparkSession, books: Books) -> DataFrame:
     """The snapshot's rows, totals and imbalance per cycle type and vertical."""
-    return checks.snapshot_breakdown(SNAPSHOT.read(spark, data_dir))
+    return checks.snapshot_breakdown(read_books(spark, books, SNAPSHOT))
 
 
-def snapshot_unbalanced(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_unbalanced(spark: SparkSession, books: Books) -> DataFrame:
     """The cities, periods and cycle types whose debits and credits don't agree."""
-    return checks.snapshot_unbalanced(SNAPSHOT.read(spark, data_dir))
+    return checks.snapshot_unbalanced(read_books(spark, books, SNAPSHOT))
 
 
-def snapshot_null_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_null_codes(spark: SparkSession, books: Books) -> DataFrame:
     """How many snapshot rows found no ledger account, and their amounts."""
-    return checks.snapshot_null_codes(SNAPSHOT.read(spark, data_dir))
+    return checks.snapshot_null_codes(read_books(spark, books, SNAPSHOT))
 
 
-def snapshot_latest_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_latest_rows(spark: SparkSession, books: Books) -> DataFrame:
     """The 200 newest rows of the snapshot, for a quick look."""
-    return checks.snapshot_latest_rows(SNAPSHOT.read(spark, data_dir))
+    return checks.snapshot_latest_rows(read_books(spark, books, SNAPSHOT))
 
 
-def state_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_coverage(spark: SparkSession, books: Books) -> DataFrame:
     """The state's size, reach and overall balance."""
-    return checks.state_coverage(STATE.read(spark, data_dir))
+    return checks.state_coverage(read_books(spark, books, STATE))
 
 
-def state_balance_by_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_balance_by_cycle(spark: SparkSession, books: Books) -> DataFrame:
     """Whether the state balances within each cycle type."""
-    return checks.state_balance_by_cycle(STATE.read(spark, data_dir))
+    return checks.state_balance_by_cycle(read_books(spark, books, STATE))
 
 
-def state_history_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_history_drift(spark: SparkSession, books: Books) -> DataFrame:
     """The keys whose state no longer equals their last amount in the log."""
     return reconcile.state_history_drift(
-        SUBMISSIONS.read(spark, data_dir), STATE.read(spark, data_dir)
+        read_books(spark, books, SUBMISSIONS), read_books(spark, books, STATE)
     )
 
 
-def sent_vs_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def sent_vs_state(spark: SparkSession, books: Books) -> DataFrame:
     """Where the net amount that the ledger received differs from what the state believes."""
-    return reconcile.sent_vs_state(SUBMISSIONS.read(spark, data_dir), STATE.read(spark, data_dir))
+    return reconcile.sent_vs_state(
+        read_books(spark, books, SUBMISSIONS), read_books(spark, books, STATE)
+    )
 
 
-def audit_vs_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_vs_log(spark: SparkSession, books: Books) -> DataFrame:
     """Whether each batch's audit record ties to the rows and totals that the log holds for it."""
     return reconcile.audit_vs_log(
-        AUDIT_EXTRACT.read(spark, data_dir), SUBMISSIONS.read(spark, data_dir)
+        read_books(spark, books, AUDIT), read_books(spark, books, SUBMISSIONS)
     )
 
 
-def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_keys(spark: SparkSession, books: Books) -> DataFrame:
     """The keys that a store should hold once but holds several times."""
-    stores = (table.read(spark, data_dir) for table in (SNAPSHOT, STATE, SUBMISSIONS))
+    stores = (read_books(spark, books, table) for table in (SNAPSHOT, STATE, SUBMISSIONS))
     return checks.duplicate_keys(*stores)
 
 
-def recent_batch_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def negative_amounts(spark: SparkSession, books: Books, run_date: date = RUN_DATE) -> DataFrame:
+    """The amounts that the outside ledger refuses: in the snapshot, the next batch and the log."""
+    snapshot, state, log, attempts, counter = (
+        read_books(spark, books, table) for table in (SNAPSHOT, STATE, SUBMISSIONS, AUDIT, CONTROL)
+    )
+    batch_id = audit.next_numbers(attempts, counter, run_date).select("batch_id").scalar()
+    next_batch = batch.expand(diff.changed_keys(snapshot, state)).withColumn("batch_id", batch_id)
+    return checks.negative_amounts(snapshot, next_batch, log)
+
+
+def recent_batch_runs(spark: SparkSession, books: Books) -> DataFrame:
     """The last ten batch attempts."""
-    return audit.recent_runs(AUDIT_EXTRACT.read(spark, data_dir))
+    return audit.recent_runs(read_books(spark, books, AUDIT))
 
 
-def failed_or_stuck_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def failed_or_stuck_batches(spark: SparkSession, books: Books) -> DataFrame:
     """The batch attempts that failed or never finished."""
-    return audit.failed_or_stuck(AUDIT_EXTRACT.read(spark, data_dir))
+    return audit.failed_or_stuck(read_books(spark, books, AUDIT))
 
 
-def unbalanced_committed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def unbalanced_committed_batches(spark: SparkSession, books: Books) -> DataFrame:
     """The batches that were committed although they did not balance."""
-    return audit.unbalanced_commits(AUDIT_EXTRACT.read(spark, data_dir))
+    return audit.unbalanced_commits(read_books(spark, books, AUDIT))

@@ -1,77 +1,87 @@
 """What has been sent: reports on the submission log."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from counterfoil.operators import batch, chains, history, reconcile, state
+from counterfoil.sources.books import Books, read_books
 from counterfoil.sources.ledger import SUBMISSIONS
 
 
-def outbound_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def outbound_entries(spark: SparkSession, books: Books) -> DataFrame:
     """Everything ever sent to the outside ledger, in its 14-column layout."""
-    return history.outbound_entries(SUBMISSIONS.read(spark, data_dir))
+    return history.outbound_entries(read_books(spark, books, SUBMISSIONS))
 
 
-def outbox_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def outbox_totals(spark: SparkSession, books: Books) -> DataFrame:
     """Control totals for the upload of the newest batch, per kind of row."""
-    log = SUBMISSIONS.read(spark, data_dir)
+    log = read_books(spark, books, SUBMISSIONS)
     return batch.control_totals(history.rows_of_batch(log, history.latest_batch_id(log)), places=2)
 
 
-def batch_detail(spark: SparkSession, data_dir: str, batch_id: str = "B_20260105_001") -> DataFrame:
+def batch_detail(spark: SparkSession, books: Books, batch_id: str = "B_20260105_001") -> DataFrame:
     """One batch in full, to answer an audit question."""
-    return history.batch_detail(SUBMISSIONS.read(spark, data_dir), batch_id)
+    return history.batch_detail(read_books(spark, books, SUBMISSIONS), batch_id)
 
 
-def batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_summary(spark: SparkSession, books: Books) -> DataFrame:
     """Row counts, totals and imbalance of every logged batch."""
-    return history.batch_summary(SUBMISSIONS.read(spark, data_dir))
+    return history.batch_summary(read_books(spark, books, SUBMISSIONS))
 
 
-def batch_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_breakdown(spark: SparkSession, books: Books) -> DataFrame:
     """The whole log by batch, kind of row, cycle type and vertical."""
-    return history.batch_breakdown(SUBMISSIONS.read(spark, data_dir))
+    return history.batch_breakdown(read_books(spark, books, SUBMISSIONS))
 
 
-def recent_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_batches(spark: SparkSession, books: Books) -> DataFrame:
     """The ten newest logged batches, with their row counts and the totals that were sent."""
-    return history.recent_batches(SUBMISSIONS.read(spark, data_dir))
+    return history.recent_batches(read_books(spark, books, SUBMISSIONS))
 
 
-def history_by_row_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_by_row_type(spark: SparkSession, books: Books) -> DataFrame:
     """The whole log summarised per kind of row."""
-    return history.by_row_type(SUBMISSIONS.read(spark, data_dir))
+    return history.by_row_type(read_books(spark, books, SUBMISSIONS))
 
 
-def period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def period_totals(
+    spark: SparkSession, books: Books, since: date | None = None, until: date | None = None
+) -> DataFrame:
     """Gross, correction and reversal totals per period, vertical, city and cycle type."""
-    return history.period_totals(SUBMISSIONS.read(spark, data_dir))
+    log = read_books(spark, books, SUBMISSIONS)
+    if since:
+        log = log.where(f"start_date >= DATE '{since}'")
+    if until:
+        log = log.where(f"start_date <= DATE '{until}'")
+    return history.period_totals(log)
 
 
-def reversals_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def reversals_history(spark: SparkSession, books: Books) -> DataFrame:
     """Every entry that was reversed because it left the journal."""
-    return history.reversals_history(SUBMISSIONS.read(spark, data_dir))
+    return history.reversals_history(read_books(spark, books, SUBMISSIONS))
 
 
-def corrections_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+def corrections_detail(spark: SparkSession, books: Books) -> DataFrame:
     """Each correction with the amount before and the amount after."""
-    return history.corrections_detail(SUBMISSIONS.read(spark, data_dir))
+    return history.corrections_detail(read_books(spark, books, SUBMISSIONS))
 
 
-def correction_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+def correction_chains(spark: SparkSession, books: Books) -> DataFrame:
     """Every stated amount traced through its references to the batch that first sent the key."""
-    return chains.correction_chains(SUBMISSIONS.read(spark, data_dir))
+    return chains.correction_chains(read_books(spark, books, SUBMISSIONS))
 
 
-def account_lifetime_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_lifetime_balance(spark: SparkSession, books: Books) -> DataFrame:
     """The accounts whose sent debits and credits differ over the whole history."""
-    return history.open_accounts(SUBMISSIONS.read(spark, data_dir))
+    return history.open_accounts(read_books(spark, books, SUBMISSIONS))
 
 
-def trial_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+def trial_balance(spark: SparkSession, books: Books) -> DataFrame:
     """A monthly trial balance per organization and account, from everything that was sent."""
-    return reconcile.trial_balance(SUBMISSIONS.read(spark, data_dir))
+    return reconcile.trial_balance(read_books(spark, books, SUBMISSIONS))
 
 
-def state_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_timeline(spark: SparkSession, books: Books) -> DataFrame:
     """The size and totals that the state should have had after each batch."""
-    return state.timeline(SUBMISSIONS.read(spark, data_dir))
+    return state.timeline(read_books(spark, books, SUBMISSIONS))

@@ -29,45 +29,59 @@ def journal_weekly(
 
 
 def journal_by_period(
-    spark: SparkSession, data_dir: str, periods: Sequence[str] = ("day", "month", "quarter", "year")
+    spark: SparkSession,
+    data_dir: str,
+    periods: Sequence[str] = ("day", "month", "quarter", "year"),
+    rules: JournalRules = DEFAULT_RULES,
 ) -> DataFrame:
     """The journal by day, month, quarter and year."""
-    return build_journals_by_period(read_billing(spark, data_dir), periods).drop(
+    return build_journals_by_period(read_billing(spark, data_dir), periods, rules).drop(
         "row_order", "sub_order"
     )
 
 
-def journal_plain_sides(spark: SparkSession, data_dir: str) -> DataFrame:
+def journal_plain_sides(
+    spark: SparkSession, data_dir: str, rules: JournalRules = DEFAULT_RULES
+) -> DataFrame:
     """The weekly journal with credit notes on the ordinary sides and B2B revenue left in."""
-    rules = replace(DEFAULT_RULES, flip_credit_notes=False, reverse_b2b=False)
+    rules = replace(rules, flip_credit_notes=False, reverse_b2b=False)
     return build_journal(read_billing(spark, data_dir), rules).drop("row_order", "sub_order")
 
 
-def ledger_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
+def ledger_aggregate(
+    spark: SparkSession, data_dir: str, rules: JournalRules = DEFAULT_RULES
+) -> DataFrame:
     """The events totalled per day, city, centre, vertical, cycle type and tax accounts."""
     billing = read_billing(spark, data_dir)
-    return with_city_name(_charge_totals(billing), billing.cities).selectExpr(
+    return with_city_name(_charge_totals(billing, rules), billing.cities).selectExpr(
         *LEDGER_GRAIN, f"{IS_B2B} AS is_b2b", "city_name", *LEDGER_TOTALS
     )
 
 
-def journal_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+def journal_postings(
+    spark: SparkSession, data_dir: str, rules: JournalRules = DEFAULT_RULES
+) -> DataFrame:
     """The daily receivable, revenue and tax postings, with credit notes on the opposite sides."""
     billing = read_billing(spark, data_dir)
-    rules = replace(DEFAULT_RULES, reverse_b2b=False)
-    return _named(post(_charge_totals(billing), rules), billing)
+    rules = replace(rules, reverse_b2b=False)
+    return _named(post(_charge_totals(billing, rules), rules), billing)
 
 
-def b2b_reversal_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+def b2b_reversal_postings(
+    spark: SparkSession, data_dir: str, rules: JournalRules = DEFAULT_RULES
+) -> DataFrame:
     """The mirror rows that cancel the charges to business customers."""
     billing = read_billing(spark, data_dir)
-    totals = daily_totals(revenue_events(billing, weighted=True).where(IS_B2B))
-    return _named(post(totals).where(IS_MIRROR), billing)
+    totals = daily_totals(revenue_events(billing, rules, weighted=True).where(IS_B2B))
+    return _named(post(totals, rules).where(IS_MIRROR), billing)
 
 
-def deferral_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def deferral_split(
+    spark: SparkSession, data_dir: str, rules: JournalRules = DEFAULT_RULES
+) -> DataFrame:
     """The current and the deferred share of each billing cycle that crosses a month end."""
-    return deferrals.deferred_cycles(revenue_events(read_billing(spark, data_dir))).selectExpr(
+    events = revenue_events(read_billing(spark, data_dir), rules)
+    return deferrals.deferred_cycles(events).selectExpr(
         "source_id",
         "city_id",
         "vertical",
@@ -81,21 +95,26 @@ def deferral_split(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def deferral_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+def deferral_postings(
+    spark: SparkSession, data_dir: str, rules: JournalRules = DEFAULT_RULES
+) -> DataFrame:
     """The four postings that park deferred revenue and release it in the cycle's last month."""
     billing = read_billing(spark, data_dir)
-    cycles = revenue_events(billing, weighted=True).where(deferrals.CROSSES_MONTH_END)
+    cycles = revenue_events(billing, rules, weighted=True).where(deferrals.CROSSES_MONTH_END)
     return _named(post(daily_totals(cycles).where(IS_DEFERRAL)), billing)
 
 
-def deferred_revenue_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
+def deferred_revenue_rollforward(
+    spark: SparkSession, data_dir: str, rules: JournalRules = DEFAULT_RULES
+) -> DataFrame:
     """The deferred revenue liability month by month, per city and vertical."""
-    events = revenue_events(read_billing(spark, data_dir), weighted=True)
+    events = revenue_events(read_billing(spark, data_dir), rules, weighted=True)
     return deferrals.roll_forward(deferrals.deferred_cycles(events))
 
 
-def _charge_totals(billing: Billing) -> DataFrame:
-    return daily_totals(financial_events(billing, weighted=True)).where(f"NOT {IS_DEFERRAL}")
+def _charge_totals(billing: Billing, rules: JournalRules) -> DataFrame:
+    events = financial_events(billing, rules, weighted=True)
+    return daily_totals(events).where(f"NOT {IS_DEFERRAL}")
 
 
 def _named(postings: DataFrame, billing: Billing) -> DataFrame:

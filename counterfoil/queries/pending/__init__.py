@@ -6,65 +6,66 @@ from pyspark.sql import DataFrame, SparkSession
 
 from counterfoil.operators import batch, diff, reconcile
 from counterfoil.queries.trial import RUN_DATE
+from counterfoil.sources.books import Books, read_books
 from counterfoil.sources.ledger import SNAPSHOT, STATE
 
 
-def snapshot_collapse(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_collapse(spark: SparkSession, books: Books) -> DataFrame:
     """The snapshot with one row per business key, as the comparison with the state sees it."""
-    return diff.collapse_snapshot(SNAPSHOT.read(spark, data_dir))
+    return diff.collapse_snapshot(read_books(spark, books, SNAPSHOT))
 
 
-def snapshot_state_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_state_diff(spark: SparkSession, books: Books) -> DataFrame:
     """Every business key with its current amounts, its last sent amounts and the action to take."""
-    return diff.compare(*_snapshot_and_state(spark, data_dir)).drop("first_created_at")
+    return diff.compare(*_snapshot_and_state(spark, books)).drop("first_created_at")
 
 
-def next_batch_actions(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_batch_actions(spark: SparkSession, books: Books) -> DataFrame:
     """How many keys the next batch would add, reverse, correct or leave alone."""
-    return diff.action_counts(*_snapshot_and_state(spark, data_dir))
+    return diff.action_counts(*_snapshot_and_state(spark, books))
 
 
-def pending_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def pending_changes(spark: SparkSession, books: Books) -> DataFrame:
     """Every key that the next batch will touch, with its signed change."""
-    return diff.pending_changes(*_snapshot_and_state(spark, data_dir))
+    return diff.pending_changes(*_snapshot_and_state(spark, books))
 
 
-def pending_originals(spark: SparkSession, data_dir: str) -> DataFrame:
+def pending_originals(spark: SparkSession, books: Books) -> DataFrame:
     """The snapshot rows that the state has never seen."""
-    return diff.pending_originals(*_snapshot_and_state(spark, data_dir))
+    return diff.pending_originals(*_snapshot_and_state(spark, books))
 
 
-def pending_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
+def pending_reversals(spark: SparkSession, books: Books) -> DataFrame:
     """The state rows that have left the snapshot and will be reversed."""
-    return diff.pending_reversals(*_snapshot_and_state(spark, data_dir))
+    return diff.pending_reversals(*_snapshot_and_state(spark, books))
 
 
-def pending_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+def pending_corrections(spark: SparkSession, books: Books) -> DataFrame:
     """The keys already sent whose amounts have changed since."""
-    return diff.pending_corrections(*_snapshot_and_state(spark, data_dir))
+    return diff.pending_corrections(*_snapshot_and_state(spark, books))
 
 
-def pending_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def pending_totals(spark: SparkSession, books: Books) -> DataFrame:
     """The snapshot's totals against the state's: the volume still to be sent."""
-    return reconcile.pending_totals(*_snapshot_and_state(spark, data_dir))
+    return reconcile.pending_totals(*_snapshot_and_state(spark, books))
 
 
-def correction_deltas_net(spark: SparkSession, data_dir: str) -> DataFrame:
+def correction_deltas_net(spark: SparkSession, books: Books) -> DataFrame:
     """Each pending correction as one net amount, and whether the standard rule misstates it."""
-    return batch.net_corrections(snapshot_state_diff(spark, data_dir))
+    return batch.net_corrections(snapshot_state_diff(spark, books))
 
 
-def preview_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def preview_summary(spark: SparkSession, books: Books) -> DataFrame:
     """The count and totals of the next batch per kind of row that is sent."""
-    changes = diff.changed_keys(*_snapshot_and_state(spark, data_dir))
+    changes = diff.changed_keys(*_snapshot_and_state(spark, books))
     return batch.control_totals(batch.expand(changes))
 
 
-def next_batch_figures(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def next_batch_figures(spark: SparkSession, books: Books, run_date: date = RUN_DATE) -> DataFrame:
     """The periods, size and balance that the next batch would have, without using up an id."""
-    changes = diff.changed_keys(*_snapshot_and_state(spark, data_dir))
+    changes = diff.changed_keys(*_snapshot_and_state(spark, books))
     return batch.figures(batch.expand(changes), run_date)
 
 
-def _snapshot_and_state(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return SNAPSHOT.read(spark, data_dir), STATE.read(spark, data_dir)
+def _snapshot_and_state(spark: SparkSession, books: Books) -> tuple[DataFrame, DataFrame]:
+    return read_books(spark, books, SNAPSHOT), read_books(spark, books, STATE)

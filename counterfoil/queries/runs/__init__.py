@@ -1,19 +1,24 @@
 """The jobs that change stores, each run on a trial store and read back from it."""
 
 from collections.abc import Sequence
-from datetime import date, datetime, time
+from datetime import date, datetime, time, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from counterfoil.functions.amounts import total
+from counterfoil.operators.audit import next_numbers
 from counterfoil.operators.batch import DEFAULT_DELTA_RULE, in_listing_order
 from counterfoil.operators.history import latest_batch_id
-from counterfoil.plans import commit, cycle, log, preview, refresh, setup
+from counterfoil.plans import commit, cycle, log, outbox, preview, refresh, setup
 from counterfoil.plans.backfill import backfill
+from counterfoil.queries.reports import run_report
 from counterfoil.queries.trial import RUN_DATE, RUN_TIME, empty_store, trial_store
 from counterfoil.sources.billing import read_checked_billing
 from counterfoil.sources.ledger import (
     AUDIT,
+    CONTROL,
     JOURNAL_COLUMNS,
     OUTBOX,
     PREVIEW,
@@ -25,6 +30,22 @@ from counterfoil.sources.store import Store
 
 QUARTER_DAYS = (*(date(2025, month, 1) for month in (1, 4, 7, 10)), date(2026, 1, 1))
 
+# The reports that show a commit, and what is summed as the control total of each.
+_CONTROL_AMOUNTS = {
+    "batch_summary": "total_dr",
+    "corrections_detail": "restated_dr",
+    "reversals_history": "reversal_dr",
+    "period_totals": "gross_dr",
+    "pending_changes": "delta_dr",
+    "outbound_entries": "dr",
+    "trial_balance": "closing_balance",
+    "sent_vs_state": "difference",
+    "pending_totals": "IF(startswith(source, 'Difference'), total_dr, 0)",
+    "batch_detail": "dr",
+    "snapshot_freshness": "CAST(is_fresh AS INT)",
+}
+_VIEW_PREFIX = "trial_"
+
 
 def ledger_store_setup(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
@@ -162,12 +183,59 @@ def batch_outbox(spark: SparkSession, data_dir: str, batch_id: str | None = None
     if batch_id is None:
         batch_id = latest_batch_id(store.read(SUBMISSIONS))
     if batch_id is not None:
-        log.write_upload(store, batch_id)
+        outbox.write_upload(store, batch_id)
     return store.read(OUTBOX).selectExpr(
         "batch_id", "row_type", *JOURNAL_COLUMNS, "reference_batch_id", "correction_period"
     )
 
 
+def outbox_mark_sent(
+    spark: SparkSession,
+    data_dir: str,
+    run_time: datetime = RUN_TIME,
+    batch_ids: Sequence[str] | None = None,
+) -> DataFrame:
+    """Queue the log, confirm uploads (by default of past years), retry, and list the outbox."""
+    store, logged = empty_store(spark), SUBMISSIONS.read(spark, data_dir)
+    outbox.queue_rows(store, logged)
+    if batch_ids is None:
+        batch_ids = outbox.batches_before(store, date(run_time.year, 1, 1))
+    outbox.mark_sent(store, batch_ids, run_time)
+    outbox.queue_rows(store, logged)
+    return outbox.upload_status(store)
+
+
+def live_store_reports(
+    spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """The rows and control total of eleven reports, before a commit and on the day after it."""
+    store, today = trial_store(spark, data_dir), run_time.date()
+    setup.publish_views(store, _VIEW_PREFIX)
+    batch_id = next_numbers(store.read(AUDIT), store.read(CONTROL), today).first().batch_id
+    before = _report_totals(store, "before", batch_id, today)
+    preview.preview_batch(store, run_time)
+    commit.commit_batch(store, run_time)
+    return before.union(_report_totals(store, "after", batch_id, today + timedelta(days=1)))
+
+
+def _report_totals(store: Store, stage: str, batch_id: str, run_date: date) -> DataFrame:
+    given = {"batch_detail": {"batch_id": batch_id}, "snapshot_freshness": {"run_date": run_date}}
+
+    def totals(name: str) -> DataFrame:
+        if name in setup.VIEWS:
+            rows = store.spark.table(_VIEW_PREFIX + name)
+        else:
+            rows = run_report(store, name, **given.get(name, {}))
+        return rows.selectExpr(
+            f"'{stage}' AS stage",
+            f"'{name}' AS report_name",
+            "count(*) AS row_count",
+            f"{total(_CONTROL_AMOUNTS[name])} AS control_total",
+        )
+
+    return reduce(DataFrame.union, map(totals, _CONTROL_AMOUNTS))
+
+
 def _committed(
     spark: SparkSession, data_dir: str, run_time: datetime
 ) -> tuple[Store, preview.Batch]:

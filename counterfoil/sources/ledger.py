@@ -107,10 +107,23 @@ PREVIEW = Table(
 # The rows to upload, in one folder per batch.
 OUTBOX = Table("outbox", SUBMISSIONS.columns, SUBMISSIONS.required)
 
+# The batches whose upload was confirmed, with the control totals of what left the outbox.
+UPLOADS = Table(
+    "uploads",
+    {
+        "batch_id": "string",
+        "sent_at": "timestamp_ntz",
+        "row_count": "bigint",
+        "total_dr": "decimal(28,4)",
+        "total_cr": "decimal(28,4)",
+    },
+    required=("batch_id", "sent_at"),
+)
+
 # The snapshot rows that lack part of their key and can never be sent.
 EXCLUDED = Table("excluded_rows", {**JOURNAL_COLUMNS, "missing_columns": "string"})
 
 # The tables that an existing installation brings along.
 INSTALLATION = (SNAPSHOT, SUBMISSIONS, STATE, AUDIT)
 
-ALL_TABLES = (*INSTALLATION, CONTROL, PREVIEW, OUTBOX, EXCLUDED)
+ALL_TABLES = (*INSTALLATION, CONTROL, PREVIEW, OUTBOX, UPLOADS, EXCLUDED)

@@ -8,7 +8,7 @@ can see. Nothing is overwritten or removed, so a job may be stopped at any point
 import json
 import re
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +26,9 @@ UNDIVIDED = "*"
 _VERSIONS = "_versions"
 _MANIFEST = "manifest.json"
 
+# For each name that follows a store: the store's root, and what to call when it has moved on.
+_followers: dict[str, tuple[str, Callable[["Store"], None]]] = {}
+
 
 class ConcurrentChange(RuntimeError):
     """Another job changed the same table or note first."""
@@ -44,7 +47,15 @@ class Store:
 
     def reload(self) -> None:
         """Catch up with what other jobs have published."""
-        self._version, self._entries = self._newest()
+        self._advance(*self._newest())
+
+    def follow(self, name: str, follower: Callable[["Store"], None]) -> None:
+        """Call `follower` now, and whenever this process publishes to or reloads this folder.
+
+        It takes the place of an earlier follower of that name, on whichever store.
+        """
+        _followers[name] = (self.root, follower)
+        follower(self)
 
     def parts(self, table: Table) -> Parts:
         """The folders that make up a table."""
@@ -106,7 +117,7 @@ class Store:
                 raise ConcurrentChange(f"another job changed {', '.join(clashes)} in {self.root}")
             manifest = json.dumps(entries | changes, indent=1, default=str)
             if self._folder.claim(f"{_VERSIONS}/{version + 1}", _MANIFEST, manifest):
-                self._version, self._entries = version + 1, json.loads(manifest)
+                self._advance(version + 1, json.loads(manifest))
                 return
 
     def unused_folders(self) -> list[str]:
@@ -123,6 +134,12 @@ class Store:
             if re.fullmatch("[0-9a-f]{32}", name) and name not in manifest
         ]
 
+    def _advance(self, version: int, entries: dict[str, Any]) -> None:
+        self._version, self._entries = version, entries
+        for root, follower in list(_followers.values()):
+            if root == self.root:
+                follower(self)
+
     def _newest(self) -> tuple[int, dict[str, Any]]:
         version = self._version
         if version == 0:

@@ -36,6 +36,11 @@ def test_taking_over_an_installation_and_overruling_a_skipped_batch(run, sample_
     assert list(Path(upload).glob("*.parquet"))
     assert "ORIGINAL" in run("upload", "B_20260112_002")
     assert upload in run("unused")
+    assert "QUEUED" in run("outbox")
+    run("sent", "B_20260112_002")
+    assert "SENT" in run("outbox") and "ORIGINAL" not in run("outbox", "--rows")
+    run("upload", "B_20260112_002", exits=cli.NEEDS_ATTENTION)
+    run("merge", "B_20241028_001", exits=cli.NEEDS_ATTENTION)
 
 
 def test_a_new_installation_with_a_rejected_and_an_approved_batch(run, store, sample_dir, tmp_path):
@@ -46,17 +51,25 @@ def test_a_new_installation_with_a_rejected_and_an_approved_batch(run, store, sa
     assert set(bag(store.read(SNAPSHOT).selectExpr("day(start_date)").dropna())) == {(1,)}
     assert "ORIGINAL" in run("preview")
     run("rollback", "--reason", "wrong cut-off")
-    run("preview", "--delta-rule", "net")
+    run("preview", "--delta-rule", "net", "--out", str(tmp_path / "preview"))
     assert "B_20260112_002 is PENDING" in run("status")
     assert "no batch" in run("resume")
     assert "B_20260112_002 is COMMITTED" in run("commit")
     assert "net_dr" in run("verify")
+    live = ("--store", store.root)
+    run("query", "batch_detail", *live, "--batch-id=B_20260112_002", f"--out={tmp_path}/detail")
+    saved = (store.spark.read.parquet(f"{tmp_path}/{name}") for name in ("preview", "detail"))
+    previewed, committed = (bag(rows, "code_number", "dr", "cr") for rows in saved)
+    assert previewed and previewed == committed
+    assert "true" in run("query", "snapshot_freshness", *live, "--run-date=2026-01-12")
+    with pytest.raises(SystemExit):
+        run("query", "trial_balance", *live, "--period=year")
     never_logged = "SELECT * FROM batch_audit ANTI JOIN batch_summary USING (batch_id)"
     assert "wrong cut-off" in run("sql", never_logged)
 
 
 def test_catching_up_and_then_running_the_whole_cycle(run, sample_dir):
-    assert "2025-01-01" in run("backfill", "--data", sample_dir, "2025-01-01")
+    assert "2025-01-01" in run("backfill", "--data", sample_dir, "--delta-rule=net", "2025-01-01")
     assert "B_20260112_001" in run("cycle", "--data", sample_dir)
 
 
@@ -66,6 +79,11 @@ def test_a_stream_stops_when_it_has_caught_up(run, store, sample_dir, job):
     assert list(Path(store.root.removeprefix("file:")).rglob("part-*.parquet"))
 
 
+def test_a_journal_query_takes_the_journal_rules(run, sample_dir):
+    shown = run("query", "journal_weekly", "--data", sample_dir, "--period=year")
+    assert "2025-01-01|2025-12-31" in shown
+
+
 def test_every_query_is_documented():
     guide = (Path(__file__).parent.parent / "docs/queries.md").read_text(encoding="utf-8")
     assert [name for name in QUERIES if f"`{name}`" not in guide] == []

@@ -13,7 +13,7 @@ from counterfoil.plans.commit import (
     verify,
 )
 from counterfoil.plans.cycle import run_unattended
-from counterfoil.plans.log import merge_batch
+from counterfoil.plans.log import merge_batch, rebuild_state
 from counterfoil.plans.preview import (
     BatchError,
     allocate_batch_id,
@@ -120,7 +120,7 @@ def test_a_preview_of_another_state_fails_and_leaves_clean_stores(books):
 
 def test_a_rollback_records_an_awkward_message_as_it_is(books):
     # A made-up error text, with everything in it that SQL could take for its own.
-    message = "it's ${spark.app.name}, :status, \\' and\n%s"
+    message = "it's ${spark.app.name}, :status, \\' and\n%s" * 100
     preview_batch(books, NOW)
     roll_back(books, NOW, message)
     assert books.read(AUDIT).first().error_message == message
@@ -177,6 +177,13 @@ def test_batch_numbers_rise_within_a_day_and_restart_on_the_next(store):
     assert ids == ["B_20260115_999", "B_20260115_1000", "B_20260116_001"]
 
 
+def test_numbers_of_up_to_nine_digits_count_as_used(store):
+    attempt = {"audit_id": 1, "submission_date": NOW.date()}
+    numbers = ("999", "1000", "1234567890")
+    fill(store, AUDIT, [attempt | {"batch_id": f"B_20260115_{number}"} for number in numbers])
+    assert allocate_batch_id(store, NOW) == "B_20260115_1001"
+
+
 def test_an_unattended_run_commits_a_sound_batch_and_then_has_nothing_to_do(books):
     assert run_unattended(books, NOW).status == "COMMITTED"
     idle = run_unattended(books, NOW)
@@ -186,17 +193,24 @@ def test_an_unattended_run_commits_a_sound_batch_and_then_has_nothing_to_do(book
         force_commit(books, idle.batch_id, NOW)
 
 
-def test_an_unattended_run_gives_every_reason_for_skipping(books):
+@pytest.mark.parametrize(
+    "repair",
+    [lambda store: merge_batch(store, "B0001", NOW), lambda store: rebuild_state(store, NOW, True)],
+    ids=["merge", "rebuild"],
+)
+def test_an_unattended_run_gives_every_reason_for_skipping(books, repair):
+    fill(books, SUBMISSIONS, [logged(1, "ORIGINAL", code=code, dr=dr) for code, dr, _ in OLD_STATE])
     stuck = {"audit_id": 1, "batch_id": "B0001", "submission_date": NOW.date()}
     fill(books, AUDIT, [stuck | {"status": "IN_PROGRESS"}])
-    fill(books, SNAPSHOT, [entry(dr=1, refreshed_at=None)])
+    fill(books, SNAPSHOT, [entry(dr=-1, refreshed_at=None)])
     reasons = [
         "the snapshot was not refreshed on the run date",
-        "debits and credits differ by 14.0000",
+        "debits and credits differ by 16.0000",
+        "negative amounts in 1 of the rows to send",
     ]
     skipped = run_unattended(books, NOW).record["error_message"]
     assert skipped.split("; ") == [*reasons, "the commit of B0001 never finished"]
-    merge_batch(books, "B0001", NOW)
+    repair(books)
     assert run_unattended(books, NOW).record["error_message"].split("; ") == reasons
 
 

@@ -6,10 +6,11 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from counterfoil.plans import log, setup
+from counterfoil.plans import log, outbox, setup
 from counterfoil.plans.backfill import backfill
 from counterfoil.plans.cycle import refresh_and_submit
 from counterfoil.plans.health import check_health
+from counterfoil.plans.preview import BatchError
 from counterfoil.plans.refresh import refresh_snapshot
 from counterfoil.queries.definitions import definition
 from counterfoil.sources.billing import read_billing
@@ -90,7 +91,7 @@ def test_an_upload_replaces_the_earlier_one_of_its_batch_only(store):
     others = [logged(1, "RESTATEMENT"), logged(2, "REVERSAL", store_id=None)]
     fill(store, SUBMISSIONS, [awkward, *others])
     for batch_id in ("B0001", "B0002", "B0001"):
-        log.write_upload(store, batch_id)
+        outbox.write_upload(store, batch_id)
     assert bag(store.read(OUTBOX), "code_number", "remarks", "store_id") == {
         ("007", '"é"\nline', ""): 1,
         ("3004010", None, None): 1,
@@ -99,15 +100,38 @@ def test_an_upload_replaces_the_earlier_one_of_its_batch_only(store):
 
 def test_a_second_merge_of_a_batch_changes_nothing(store):
     restated = [logged(2, "RESTATEMENT", dr=5), logged(2, "RESTATEMENT", code="lost")]
-    fill(store, SUBMISSIONS, restated)
+    fill(store, SUBMISSIONS, [logged(1, "ORIGINAL", dr=3), *restated])
     fill(store, STATE, [held(1), held(2)])
     for run_time in (NOW, NOW + timedelta(days=1)):
         log.merge_batch(store, "B0002", run_time)
     assert bag(store.read(STATE), "cum_dr", "updated_at") == {(5, NOW): 1}
-    with pytest.raises(ValueError, match="later B0002"):
+    with pytest.raises(BatchError, match="later B0002"):
         log.merge_batch(store, "B0001", NOW)
 
 
+@pytest.mark.parametrize(
+    "batch_id, reason", [("B_20241028_001", "would undo"), ("B_20260150_001", "no rows")]
+)
+def test_a_loaded_installation_refuses_an_old_or_unknown_batch(store, sample_dir, batch_id, reason):
+    setup.load_installation(store, sample_dir)
+    before = contents(store)
+    with pytest.raises(BatchError, match=reason):
+        log.merge_batch(store, batch_id, NOW)
+    assert contents(store) == before
+    log.merge_batch(store, "B_20260105_001", NOW)
+    assert log.merged_batches(store) == ["B_20260105_001"]
+
+
+def test_batches_are_merged_in_the_order_of_their_dates_not_their_ids(store):
+    first, second = logged(1, "ORIGINAL", batch_id="Z"), logged(2, "ORIGINAL", dr=2, batch_id="A")
+    fill(store, SUBMISSIONS, [first, second])
+    fill(store, STATE, [held(1, last_batch_id="Z")])
+    log.merge_batch(store, "A", NOW)
+    assert bag(store.read(STATE), "cum_dr") == {(2,): 1}
+    with pytest.raises(BatchError, match="later A"):
+        log.merge_batch(store, "Z", NOW)
+
+
 def test_a_rebuild_replaces_a_state_only_on_request(store):
     fill(store, SUBMISSIONS, [logged(1, "ORIGINAL", dr=5)] * 2)
     fill(store, STATE, [held(1)])
@@ -138,11 +162,11 @@ def test_a_backfill_that_is_stopped_repeatedly_ends_with_the_same_log(spark, sto
     assert bag(store.read(AUDIT), "status") == {("COMMITTED",): 2}
     assert first.state_rows == first.original_rows > 0
     assert second.state_rows == first.state_rows + second.original_rows - second.reversal_rows
-    with pytest.raises(ValueError, match="would undo"):
+    with pytest.raises(BatchError, match="would undo"):
         backfill(store, billing, [date(2025, 1, 1)])
 
 
 def test_a_backfill_does_not_rewind_books_that_are_in_use(spark, store, sample_dir):
     setup.link_installation(store, sample_dir)
-    with pytest.raises(ValueError, match="would undo"):
+    with pytest.raises(BatchError, match="would undo"):
         backfill(store, read_billing(spark, sample_dir), [date(2025, 1, 1)])

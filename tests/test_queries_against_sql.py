@@ -12,13 +12,15 @@ from counterfoil.queries.catalog import QUERIES
 from counterfoil.queries.definitions import definition
 from tests.support import as_if_large, assert_matches_sql, write_extracts
 
-WITHOUT_SQL = (
-    "approx_billed_entities",
-    "approx_correction_quantiles",
-    "batch_auto_run",
-    "batch_force_commit",
-    "correction_risk",
-)
+# The queries that SQL can't state, and how many rows each gives on empty tables.
+WITHOUT_SQL = {
+    "approx_billed_entities": 0,
+    "approx_correction_quantiles": 0,
+    "batch_auto_run": 1,
+    "batch_force_commit": 1,
+    "correction_risk": 0,
+    "live_store_reports": 22,
+}
 
 
 @pytest.fixture(scope="module")
@@ -55,4 +57,4 @@ def test_a_query_gives_the_rows_of_its_sql(comparisons, name):
 @pytest.mark.parametrize("name", WITHOUT_SQL)
 def test_the_other_queries_cope_with_hostile_and_empty_tables(spark, hostile_dir, empty_dir, name):
     assert QUERIES[name](spark, hostile_dir).collect()
-    assert len(QUERIES[name](spark, empty_dir).collect()) == name.startswith("batch_")
+    assert len(QUERIES[name](spark, empty_dir).collect()) == WITHOUT_SQL[name]
