@@ -37,10 +37,13 @@ _RARE = 8
 # A shorter document weighs this many tokens, which bounds the members of a group.
 _LEAST_LOAD = 256
 
+# The queries of one visit to a group hold about this many groups' worth of tokens.
+_GROUPS_PER_BATCH = 4
+
 _SLAB_TOKENS = 4096
 _UNION, _QUERY, _MEMBER = range(3)
 _TEXT = ["doc_id", "variant"]
-_VISIT = ["family", "part", "query_family", "query_part"]
+_VISIT = ["family", "part", "batch"]
 
 
 @dataclass(frozen=True)
@@ -84,18 +87,7 @@ def jaccard_classes(
     similarity = _Similarity(shingle_words, Fraction(threshold).limit_denominator(10**6))
     texts = texts_of(documents, variant())
     with workspace(documents.sparkSession, "jaccard") as save:
-        sketches = texts.mapInArrow(
-            partial(_sketch, similarity=similarity),
-            "doc_id long, variant int, n_shingles long, digest binary, probe array<long>",
-        )
-        sketches = save(sketches)
-        chosen = F.max(F.struct("n_shingles", "digest", "variant")).alias("set")
-        members = sketches.groupBy("doc_id").agg(chosen).select("doc_id", "set.*")
-        sets = members.where("n_shingles > 0").groupBy("digest", "n_shingles")
-        sets = sets.agg(F.min(F.struct(*_TEXT)).alias("first"), F.count("*").alias("copies"))
-        sets = save(sets.select("first.*", "digest", "n_shingles", "copies"))
-
-        linkable = save(_linkable(sets, sketches, similarity))
+        members, sets, linkable = _distinct_sets(texts, similarity, save)
         wanted = texts.join(linkable, _TEXT).dropDuplicates(_TEXT)
         tokenize = partial(_tokenize, similarity=similarity)
         tokens = wanted.mapInArrow(tokenize, "doc_id long, copies long, tokens array<long>")
@@ -127,6 +119,24 @@ def without_near_copies(
     return kept.withColumn("place", F.row_number().over(longest)).where("place = 1").select("row.*")
 
 
+def _distinct_sets(
+    texts: DataFrame, similarity: _Similarity, save: Save
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The digest of each document's set, each set's first document, and the sets that may link."""
+    with workspace(texts.sparkSession, "sketches") as save_sketches:
+        sketches = texts.mapInArrow(
+            partial(_sketch, similarity=similarity),
+            "doc_id long, variant int, n_shingles long, digest binary, probe array<long>",
+        )
+        sketches = save_sketches(sketches)
+        chosen = F.max(F.struct("n_shingles", "digest", "variant")).alias("set")
+        members = save(sketches.groupBy("doc_id").agg(chosen).select("doc_id", "set.*"))
+        sets = members.where("n_shingles > 0").groupBy("digest", "n_shingles")
+        sets = sets.agg(F.min(F.struct(*_TEXT)).alias("first"), F.count("*").alias("copies"))
+        sets = save(sets.select("first.*", "digest", "n_shingles", "copies"))
+        return members, sets, save(_linkable(sets, sketches, similarity))
+
+
 def _linkable(sets: DataFrame, sketches: DataFrame, similarity: _Similarity) -> DataFrame:
     """Rule out the sets with more tokens of their own than a linked set can lack.
 
@@ -145,40 +155,47 @@ def _linkable(sets: DataFrame, sketches: DataFrame, similarity: _Similarity) ->
 def _link_summaries(
     sets: DataFrame, similarity: _Similarity, group_tokens: int, save: Save
 ) -> DataFrame:
-    """Group the sets, and let each group be visited by the groups that may hold a partner.
+    """Bring each group's token union and members together with the queries that may link there."""
+    rows = save(_visits(sets, similarity, group_tokens, save)).join(sets, "doc_id")
+    union = F.sort_array(F.array_distinct(F.flatten(F.collect_list("tokens")))).alias("tokens")
+    unions = rows.where(F.col("role") == _MEMBER).groupBy(*_VISIT).agg(union)
+    rows = rows.unionByName(unions.withColumn("role", F.lit(_UNION)), allowMissingColumns=True)
+    ordered = rows.repartition(*_VISIT).sortWithinPartitions(*_VISIT, "role")
+    return ordered.mapInArrow(partial(_visit_groups, similarity=similarity), LINK_SUMMARY)
+
+
+def _visits(sets: DataFrame, similarity: _Similarity, group_tokens: int, save: Save) -> DataFrame:
+    """Make each set a member of one group, and a query to the others that may hold a partner.
 
     A set's *family* is its most widely shared prefix token, which nearly all copies of one text
-    agree on. A family is split into as many groups as its size needs.
+    agree on. A family is split into groups, and its queries into batches, as their sizes need. Of
+    two sets, the one in the less popular family travels, or else the one in the earlier group.
     """
     prefixes = save(_prefix_tokens(sets, similarity, save))
     sharing = save(prefixes.groupBy("token").count().where("count > 1"))
     shared = prefixes.join(sharing, "token").groupBy("doc_id", "load")
-    family = F.max_by("token", F.struct("count", "token")).alias("family")
-    placed = save(shared.agg(family, F.collect_list("token").alias("prefix")))
-    families = placed.groupBy("family").agg(parts_for(F.sum("load"), group_tokens).alias("parts"))
-    families = save(families)
-
-    members = sets.join(placed.join(families, "family"), "doc_id").select(
-        "family", own_part("doc_id", "parts").alias("part"), "doc_id", "copies", "tokens"
+    home = F.max(F.struct("count", "token")).alias("home")
+    placed = save(shared.agg(home, F.collect_list("token").alias("prefix")))
+    placed = placed.withColumn("token", F.explode("prefix"))
+
+    matrix = save(placed.select("token", F.col("home").alias("host")).distinct())
+    routes = placed.join(matrix, "token").where("home <= host")
+    routes = routes.selectExpr("doc_id", "load", "host.token AS family", "home = host AS at_home")
+    routes = save(routes.distinct())
+    families = routes.groupBy("family").agg(
+        parts_for(F.sum(F.when(F.col("at_home"), F.col("load"))), group_tokens).alias("parts"),
+        parts_for(F.sum("load"), _GROUPS_PER_BATCH * group_tokens).alias("batches"),
     )
-    members = save(members)
-    union = F.sort_array(F.array_distinct(F.flatten(F.collect_list("tokens"))))
-    unions = members.groupBy("family", "part").agg(union.alias("tokens"))
-
-    visits = save(_visits(placed, families))
-    abroad = visits.where("(family, part) != (query_family AS family, query_part AS part)")
-    queries = members.withColumnsRenamed({"family": "query_family", "part": "query_part"})
-    rows = (
-        visits.join(queries, _VISIT[2:])
-        .withColumn("role", F.lit(_QUERY))
-        .unionByName(abroad.join(members, _VISIT[:2]).withColumn("role", F.lit(_MEMBER)))
-        .unionByName(
-            visits.join(unions, _VISIT[:2]).withColumn("role", F.lit(_UNION)),
-            allowMissingColumns=True,
-        )
+    is_member = F.expr("at_home AND part = own_part")
+    batches = F.when(is_member, F.expr("sequence(0L, batches - 1)"))
+    return (
+        routes.join(save(families), "family")
+        .withColumn("own_part", own_part("doc_id", "parts"))
+        .withColumn("part", every_part("parts"))
+        .where("NOT at_home OR own_part <= part")
+        .withColumn("batch", F.explode(batches.otherwise(F.array(own_part("doc_id", "batches")))))
+        .select("doc_id", *_VISIT, F.when(is_member, _MEMBER).otherwise(_QUERY).alias("role"))
     )
-    ordered = rows.repartition(*_VISIT).sortWithinPartitions(*_VISIT, "role")
-    return ordered.mapInArrow(partial(_visit_groups, similarity=similarity), LINK_SUMMARY)
 
 
 def _prefix_tokens(sets: DataFrame, similarity: _Similarity, save: Save) -> DataFrame:
@@ -197,21 +214,6 @@ def _prefix_tokens(sets: DataFrame, similarity: _Similarity, save: Save) -> Data
     return prefixes.select("doc_id", "load", F.explode_outer("prefix").alias("token"))
 
 
-def _visits(placed: DataFrame, families: DataFrame) -> DataFrame:
-    """Each unordered pair of groups, equal ones too, whose families share a prefix token."""
-    matrix = placed.select(F.explode("prefix").alias("token"), "family").distinct()
-    pairs = matrix.join(matrix.toDF("token", "query_family"), "token")
-    pairs = pairs.where("query_family <= family").select("family", "query_family").distinct()
-    return (
-        pairs.join(families, "family")
-        .join(families.toDF("query_family", "query_parts"), "query_family")
-        .withColumn("part", every_part("parts"))
-        .withColumn("query_part", every_part("query_parts"))
-        .where("query_family < family OR query_part <= part")
-        .select(*_VISIT)
-    )
-
-
 def _sketch(batches: Iterator[pa.RecordBatch], similarity: _Similarity) -> Iterator[pa.RecordBatch]:
     """Replace each text by its set's size and digest, and its tokens in the probed hash range."""
     probed_share = min((1 - similarity.threshold) * Fraction(3, 2), 1)
@@ -240,16 +242,16 @@ def _visit_groups(
 ) -> Iterator[pa.RecordBatch]:
     """Bound each query against a group's union, and open the group for those that qualify.
 
-    A visit's rows are the union, the queries and the members; a group that visits itself has
-    no separate members. A group that no set was hashed into has no union.
+    A visit's rows are the union, the queries and the members. With the first batch, the members
+    are queries too. A group that no set was hashed into has no union.
     """
     for visit in groups(batches, *_VISIT):
         if visit["role"][0].as_py() != _UNION:
             continue
         union, visit = visit["tokens"][0].values.to_numpy(), visit.slice(1)
-        sets, is_query = Ragged.of_lists(visit["tokens"]), visit["role"].to_numpy() == _QUERY
-        at_home, sizes = is_query.all(), sets.lengths
-        members = np.flatnonzero(at_home | ~is_query)
+        sets, is_member = Ragged.of_lists(visit["tokens"]), visit["role"].to_numpy() == _MEMBER
+        is_query = ~is_member | (visit["batch"].to_numpy() == 0)
+        members, sizes = np.flatnonzero(is_member), sets.lengths
         columns = sets.with_values(find(union, sets.values))
         columns = columns.where(columns.values >= 0)
 
