@@ -10,7 +10,12 @@ from counterfoil.sources.files import scratch_table
 
 Save = Callable[[DataFrame], DataFrame]
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WORKSPACE_SETTINGS = {
+    # Saved rows outlive any executor, so the shuffle files behind them can go at once.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A small file of lists or copies can be huge in memory. Only checked sizes are broadcast.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 
 def texts_of(documents: DataFrame, *more: Column | str) -> DataFrame:
@@ -44,10 +49,11 @@ def every_part(parts: str) -> Column:
 def workspace(spark: SparkSession, purpose: str) -> Iterator[Save]:
     """Give a function that saves rows in the shared work folder for the length of a block.
 
-    Saved rows outlive any executor, so the shuffle files behind them are released at once. What
-    is needed after the block has to be written with `materialize`.
+    What is needed after the block has to be written with `materialize`. Two session settings are
+    changed within the block, so operators that run at the same time need a session each.
     """
     with ExitStack() as stack:
-        stack.callback(spark.conf.set, _SHUFFLE_CLEANUP, spark.conf.get(_SHUFFLE_CLEANUP))
-        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        for name, value in _WORKSPACE_SETTINGS.items():
+            stack.callback(spark.conf.set, name, spark.conf.get(name))
+            spark.conf.set(name, value)
         yield lambda rows: stack.enter_context(scratch_table(rows, purpose))
