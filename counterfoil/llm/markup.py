@@ -3,9 +3,22 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
+from typing import NamedTuple
+
+# A comment, an element whose content isn't markup, a tag, or a declaration. Each may be cut off.
+_MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z)
+    | <(script|style|title|textarea|iframe|noscript)(?=[\s>])(?![^>]*/>).*?(?:</\1\s*>|\Z)
+    | <(/?)([a-z][^\s/>]*)((?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')?)*)>?
+    | <[!?/][^>]*>?""",
+    re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_TELLING_ATTRIBUTE = re.compile(r"\b(?:class|id|role|itemprop|hidden|style)\b", re.IGNORECASE)
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 # HTML elements, by what they mean for the text of a page.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -19,10 +32,7 @@ _BLOCKS = {
     *"address blockquote caption dd details dl dt fieldset figcaption figure form header".split(),
     *"hgroup li ol p pre summary tbody tfoot th thead tr ul".split(),
 }
-_UNSEEN = {
-    *"audio button canvas iframe label noscript object script select style svg".split(),
-    *"template textarea title video".split(),
-}
+_UNSEEN = set("audio button canvas label object select svg template video".split())
 _PARAGRAPH_BARRIERS = _BLOCKS | _UNSEEN
 
 # Tags that end the nearest open element of the first kinds, unless one of the second is nearer.
@@ -56,6 +66,7 @@ _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _NUMBERED = re.compile(r"[^\s_-]*\d[^\s_-]*")
 
 _PATH_STEPS = 12
+_REMEMBERED_TAGS = 10_000
 
 
 @dataclass(eq=False)
@@ -71,8 +82,7 @@ class Container:
         return ">".join(self.steps)
 
 
-@dataclass(frozen=True)
-class Block:
+class Block(NamedTuple):
     """A paragraph, heading or other run of text between two breaks."""
 
     container: Container
@@ -91,15 +101,34 @@ class Page:
 
 def read_page(html: str) -> Page:
     """Read any HTML, however broken. White space within a block becomes single spaces."""
-    reader = _Reader()
-    reader.feed(html)
-    reader.close()
+    reader, position = _Reader(), 0
+    for markup in _MARKUP.finditer(html):
+        if markup.start() > position:
+            reader.add_text(html[position : markup.start()])
+        position = markup.end()
+        _, closes, tag, attributes = markup.groups()
+        if tag and not closes:
+            reader.start(tag.lower(), attributes)
+        if closes or (tag and attributes.endswith("/") and tag not in ("a", "A")):
+            reader.end(tag.lower())
+    reader.add_text(html[position:])
     reader.end_block()
     return reader.page
 
 
-@dataclass(frozen=True)
-class _Open:
+class _Role(NamedTuple):
+    """What a start tag says about its element."""
+
+    step: str
+    is_article: bool
+    is_main: bool
+    is_furniture: bool
+    is_unseen: bool
+    is_header: bool
+    is_own_header: bool
+
+
+class _Open(NamedTuple):
     """An open element, with what it passes on to those within it."""
 
     tag: str
@@ -109,71 +138,111 @@ class _Open:
     in_form: bool = False
     in_header: bool = False
     in_article: bool = False
+    in_heading: bool = False
+
+
+# The pages of a crawl use the same few tags over and over.
+_roles: dict[tuple[str, str], _Role] = {}
+
+
+def _remembered_role(tag: str, attributes: str) -> _Role:
+    key = (tag, attributes if attributes and _TELLING_ATTRIBUTE.search(attributes) else "")
+    if key not in _roles:
+        if len(_roles) >= _REMEMBERED_TAGS:
+            _roles.clear()
+        _roles[key] = _role(*key)
+    return _roles[key]
+
+
+def _role(tag: str, attributes: str) -> _Role:
+    attrs = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+    classes = _DESCRIPTIVE_CLASS.sub("", attrs.get("class", ""))
+    # The id of a heading is an anchor made from its wording.
+    own_id = "" if tag in _HEADINGS else attrs.get("id", "")
+    names = " ".join([classes, own_id, attrs.get("role", ""), attrs.get("itemprop", "")])
+    words = {word.lower() for word in _NAME_WORD.findall(names)}
+    is_article = tag in ("article", "main") or not words.isdisjoint(_ARTICLE_WORDS)
+    is_layout = "layout" in words or {"content", "sidebar", "wrap"} <= words
+
+    general = sorted(set(_NUMBERED.sub("0", classes.lower()).split()))
+    anchor = f"#{_NUMBERED.sub('0', own_id.lower())}" if own_id and not general else ""
+    return _Role(
+        step=".".join([tag, *general]) + anchor,
+        is_article=is_article,
+        is_main=tag == "main" or attrs.get("role") == "main",
+        is_furniture=(
+            tag in _FURNITURE
+            or not (is_layout or words.isdisjoint(_FURNITURE_WORDS))
+            or not (is_article or words.isdisjoint(_WEAK_FURNITURE_WORDS))
+        ),
+        is_unseen=(
+            tag in _UNSEEN
+            or "hidden" in attrs
+            or attrs.get("aria-hidden") == "true"
+            or _HIDDEN_STYLE.search(attrs.get("style", "")) is not None
+        ),
+        is_header=tag == "header" or "header" in words,
+        is_own_header=not words.isdisjoint(_OWN_HEADER_WORDS),
+    )
+
 
+class _Reader:
+    """Follows the tags of a page, and gathers the text between them into blocks."""
 
-class _Reader(HTMLParser):
     def __init__(self) -> None:
-        super().__init__()
         self.page = Page()
         self._open = [_Open("body", self.page.containers[0])]
-        self._depths: Counter[str] = Counter()
+        self._depths: defaultdict[str, int] = defaultdict(int)
         self._texts: list[str] = []
         self._link_chars = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in ("html", "head", "body"):
-            return
+    def start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS or tag in ("br", "hr"):
             self.end_block()
-        if tag in _VOID:
+        if tag in _VOID or tag in ("html", "head", "body"):
             return
-        if tag in _BLOCKS:
+        if tag in _BLOCKS and self._depths["p"]:
             self._close_nearest({"p"}, _PARAGRAPH_BARRIERS)
         if tag in _IMPLIED_ENDS:
             self._close_nearest(*_IMPLIED_ENDS[tag])
-        self._open.append(self._element(tag, {name: value or "" for name, value in attrs}))
+        self._open.append(self._element(tag, _remembered_role(tag, attributes)))
         self._depths[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def end(self, tag: str) -> None:
         if tag in _BLOCKS:
             self.end_block()
         depth = self._depths[tag]
-        if depth and tag not in _BLOCKS and tag not in _UNSEEN:
+        if tag in _PARAGRAPH_BARRIERS or self._open[-1].tag == tag:
+            while depth and self._depths[tag] == depth:
+                self._pop()
+        elif depth:
             self._close_nearest({tag}, _CONTAINERS)
-            return
-        while depth and self._depths[tag] == depth:
-            self._pop()
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, text: str) -> None:
         within = self._open[-1]
         if within.unseen or within.furniture or within.in_form:
             return
-        if not within.in_header or (within.in_article and self._in_heading()):
-            self._texts.append(data)
-            self._link_chars += len(data.strip()) if self._depths["a"] else 0
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Skip `<![...>` as browsers do. The base class fails on keywords it doesn't know."""
-        return self.parse_bogus_comment(i, report)
+        if not within.in_header or (within.in_article and within.in_heading):
+            if "&" in text:
+                text = unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
+            self._texts.append(text)
+            self._link_chars += len(text.strip()) if self._depths["a"] else 0
 
     def end_block(self) -> None:
         if not self._texts:
             return
         if text := " ".join("".join(self._texts).split()):
-            container, links = self._open[-1].container, min(self._link_chars, len(text))
-            self.page.blocks.append(Block(container, text, links, self._in_heading()))
+            within, links = self._open[-1], min(self._link_chars, len(text))
+            self.page.blocks.append(Block(within.container, text, links, within.in_heading))
         self._texts, self._link_chars = [], 0
 
-    def _in_heading(self) -> bool:
-        return any(self._depths.get(tag) for tag in _HEADINGS)
-
     def _pop(self) -> None:
         if self._open[-1].tag in _BLOCKS:
             self.end_block()
         self._depths[self._open.pop().tag] -= 1
 
     def _close_nearest(self, tags: set[str], barriers: set[str]) -> None:
-        if not any(self._depths.get(tag) for tag in tags):
+        if not any(map(self._depths.get, tags)):
             return
         for depth in range(len(self._open) - 1, 0, -1):
             if self._open[depth].tag in tags:
@@ -183,44 +252,24 @@ class _Reader(HTMLParser):
             if self._open[depth].tag in barriers:
                 return
 
-    def _element(self, tag: str, attrs: dict[str, str]) -> _Open:
+    def _element(self, tag: str, role: _Role) -> _Open:
         outer = self._open[-1]
-        classes = _DESCRIPTIVE_CLASS.sub("", attrs.get("class", ""))
-        names = " ".join([classes, *(attrs.get(name, "") for name in ("role", "itemprop"))])
-        # The id of a heading is an anchor made from its wording.
-        names += "" if tag in _HEADINGS else f" {attrs.get('id', '')}"
-        words = {word.lower() for word in _NAME_WORD.findall(names)}
-        is_article = tag in ("article", "main") or not words.isdisjoint(_ARTICLE_WORDS)
-        is_layout = "layout" in words or {"content", "sidebar", "wrap"} <= words
-        is_furniture = (
-            tag in _FURNITURE
-            or not (is_layout or words.isdisjoint(_FURNITURE_WORDS))
-            or not (is_article or words.isdisjoint(_WEAK_FURNITURE_WORDS))
-        )
-        is_unseen = (
-            tag in _UNSEEN
-            or "hidden" in attrs
-            or attrs.get("aria-hidden") == "true"
-            or _HIDDEN_STYLE.search(attrs.get("style", "")) is not None
-        )
         container = outer.container
         if tag in _CONTAINERS:
-            general = sorted(set(_NUMBERED.sub("0", classes.lower()).split()))
-            own_id = _NUMBERED.sub("0", attrs.get("id", "").lower())
-            step = ".".join([tag, *general]) + (f"#{own_id}" if own_id and not general else "")
-            container = Container(container, (*container.steps, step)[-_PATH_STEPS:], is_article)
+            steps = (*container.steps, role.step)[-_PATH_STEPS:]
+            container = Container(container, steps, role.is_article)
             self.page.containers.append(container)
 
         # Some sites wrap a whole page in a form, or in a layout that is named for its sidebar.
-        is_main = tag == "main" or attrs.get("role") == "main"
-        is_header = tag == "header" or "header" in words
-        is_page_header = outer.in_header or (is_header and words.isdisjoint(_OWN_HEADER_WORDS))
+        in_page_header = outer.in_header or (role.is_header and not role.is_own_header)
+        holds_article = role.is_article and tag in _CONTAINERS
         return _Open(
             tag,
             container,
-            unseen=outer.unseen or is_unseen,
-            furniture=not is_main and (outer.furniture or is_furniture),
-            in_form=tag == "form" or (outer.in_form and not (is_article and tag in _CONTAINERS)),
-            in_header=not is_main and (outer.in_header or is_header),
-            in_article=outer.in_article or (is_article and not is_page_header),
+            unseen=outer.unseen or role.is_unseen,
+            furniture=not role.is_main and (outer.furniture or role.is_furniture),
+            in_form=tag == "form" or (outer.in_form and not holds_article),
+            in_header=not role.is_main and (outer.in_header or role.is_header),
+            in_article=outer.in_article or (role.is_article and not in_page_header),
+            in_heading=outer.in_heading or tag in _HEADINGS,
         )

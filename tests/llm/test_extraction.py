@@ -34,6 +34,7 @@ def test_single_pages(spark):
         None: "",
         "": "",
         "just text": "just text",
+        "<P title='a>b'>1 < 2<svg/> &#" + "9" * 5000 + "<!-- cut off": "1 < 2 \ufffd",
         "<nav>only a menu</nav>": "",
         "<form><div class='content'>Wrapped</div><p>Search</p></form>": "Wrapped",
         "<div>" * 5000 + "deep": "deep",
