@@ -60,7 +60,7 @@ def remove_repeats(
 
     others = (documents[f"`{name}`"] for name in documents.columns if name != "text")
     texts = texts_of(documents, variant(), F.struct(*others).alias("row"))
-    marked = texts.join(spans, _TEXT, "left").select(
+    marked = texts.join(spans.hint("merge"), _TEXT, "left").select(
         "doc_id", "row", data, F.sort_array(F.coalesce("spans", F.array())).alias("spans")
     )
     marked = marked.withColumn("n_bytes", F.length("data").cast("long"))
@@ -100,48 +100,58 @@ def _repeated_spans(pieces: DataFrame, window: int, crowd: int, save: Save) -> D
     """
     found = []
     for level in count():
-        anchor_bytes = window if level else (window + 1) // 2
-        sketch = partial(_sketch, window=window, anchor_bytes=anchor_bytes, seed=level)
-        digested = pieces.withColumn("digest", F.unhex(F.sha2("data", 256)))
-        sketches = digested.mapInArrow(
-            sketch,
-            f"{_PIECE_TYPES}, digest binary, size int, "
-            "cuts array<struct<anchor: long, start: int, size: int>>, "
-            "tandems array<struct<start: int, end: int>>",
-        )
-        sketches = save(sketches)
-        copied, originals = _copies_and_originals(sketches, save)
-        segments = save(_shared_segments(pieces, originals, crowd, save))
+        settled, wanted = _plan_level(pieces, window, level, crowd, save)
+        segments = save(_segments(pieces, wanted))
         routed = segments.where("NOT crowded").repartition("anchor").sortWithinPartitions("anchor")
         matched = routed.mapInArrow(
             partial(_match_segments, window=window), "doc_id long, variant int, start int, end int"
         )
-        found += [copied, sketches.select(*_TEXT, F.inline("tandems")), matched]
+        found += [settled, matched]
         pieces = segments.where("crowded").select(*_PIECE, "data")
         if pieces.isEmpty():
             return reduce(DataFrame.unionByName, found)
 
 
-def _copies_and_originals(sketches: DataFrame, save: Save) -> tuple[DataFrame, DataFrame]:
-    """The spans of the pieces that have an exact copy, and the sketches less the further copies."""
-    repeated = sketches.groupBy("digest").agg(
-        F.count("*").alias("copies"), F.min(F.struct(*_PIECE)).alias("first")
-    )
-    repeated = save(repeated.where("copies > 1"))
-    copied = sketches.join(repeated, "digest", "left_semi")
-    originals = sketches.join(repeated, "digest", "left").where(
-        F.col("first").isNull() | (F.col("first") == F.struct(*_PIECE))
+def _plan_level(
+    pieces: DataFrame, window: int, level: int, crowd: int, save: Save
+) -> tuple[DataFrame, DataFrame]:
+    """The spans that consist of exact copies, and the `cuts` of the segments left to compare.
+
+    Those are the segments whose anchor occurs again, since no other can hold a repeat. Of equal
+    pieces, only the first takes part.
+    """
+    anchor_bytes = window if level else (window + 1) // 2
+    sketches = pieces.withColumn("digest", F.unhex(F.sha2("data", 256))).mapInArrow(
+        partial(_sketch, window=window, anchor_bytes=anchor_bytes, seed=level),
+        f"{_PIECE_TYPES}, digest binary, size int, "
+        "cuts array<struct<anchor: long, start: int, size: int>>, "
+        "tandems array<struct<start: int, end: int>>",
     )
-    return copied.selectExpr(*_TEXT, "offset AS start", "offset + size AS end"), originals
+    with workspace(pieces.sparkSession, "anchors") as save_anchors:
+        with workspace(pieces.sparkSession, "sketches") as save_sketches:
+            sketches = save_sketches(sketches)
+            equal = sketches.groupBy("digest").agg(
+                F.count("*").alias("copies"), F.min(F.struct(*_PIECE)).alias("first")
+            )
+            is_first = F.col("first").isNull() | (F.col("first") == F.struct(*_PIECE))
+            whole = F.expr("array(struct(offset AS start, offset + size AS end))")
+            copied = save_sketches(equal.where("copies > 1"))
+            marked = sketches.join(copied, "digest", "left").select(
+                *_PIECE,
+                F.when(F.col("copies") > 1, whole).otherwise(F.col("tandems")).alias("settled"),
+                F.when(is_first, F.col("cuts")).alias("cuts"),
+            )
+            marked = save_anchors(marked)
+        cuts = marked.select(*_PIECE, F.inline("cuts"))
+        shared = save_anchors(cuts.groupBy("anchor").count().where("count > 1"))
+        cut = F.struct("start", "size", "anchor", (F.col("count") > crowd).alias("crowded"))
+        wanted = cuts.join(shared, "anchor").groupBy(*_PIECE)
+        wanted = wanted.agg(F.sort_array(F.collect_set(cut)).alias("cuts"))
+        return save(marked.select(*_TEXT, F.inline("settled"))), save(wanted)
 
 
-def _shared_segments(pieces: DataFrame, sketches: DataFrame, crowd: int, save: Save) -> DataFrame:
-    """The segments whose anchor occurs again. No other segment can hold a repeat."""
-    cuts = sketches.select(*_PIECE, F.inline("cuts"))
-    shared = save(cuts.groupBy("anchor").count().where("count > 1"))
-    cut = F.struct("start", "size", "anchor", (F.col("count") > crowd).alias("crowded"))
-    wanted = cuts.join(shared, "anchor").groupBy(*_PIECE)
-    wanted = save(wanted.agg(F.sort_array(F.collect_set(cut)).alias("cuts")))
+def _segments(pieces: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One row with its bytes for each of the pieces' wanted `cuts`."""
     segments = F.transform(
         "cuts",
         lambda cut: F.struct(
