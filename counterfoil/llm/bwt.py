@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from counterfoil.llm.ragged import Ragged, changes
+from counterfoil.llm.ragged import Ragged, changes, run_lengths
 
 _SYMBOL_BITS = 9
 _SYMBOLS_PER_KEY = 7
@@ -53,33 +53,34 @@ def merge(shards: Sequence[Transform], depth: int) -> tuple[np.ndarray, np.ndarr
 
     moved = np.argsort(first_symbol, kind="stable")
     starts = np.flatnonzero(changes(first_symbol[moved]) | (first_symbol[moved] == 0))
-    sizes = np.diff(starts, append=size)
+    sizes = run_lengths(starts, size)
     block, block_end = np.empty(size, np.int32), np.empty(size, np.int32)
     common = np.full(size, depth, np.int32)
     block_end[starts], common[starts] = starts + sizes, 0
     block[moved] = moved_to = np.repeat(starts.astype(np.int32), sizes)
 
     for agreed in range(1, depth):
-        before = symbols[moved]
-        dealt = np.argsort(before, kind="stable")[len(before) - np.count_nonzero(before) :]
+        before = symbols.take(moved)
+        dealt = before.argsort(kind="stable")[len(before) - np.count_nonzero(before) :]
         if not len(dealt):
             break
-        rows = longer[moved[dealt]]
-        old_block = block[rows]
-        parts = np.flatnonzero(changes(old_block) | changes(moved_to[dealt]))
-        sizes, old_block = np.diff(parts, append=len(rows)), old_block[parts]
+        moved = longer.take(moved).take(dealt)
+        old_block = block.take(moved)
+        parts = (changes(old_block) | changes(moved_to.take(dealt))).nonzero()[0]
+        sizes, old_block = run_lengths(parts, len(moved)), old_block.take(parts)
 
         # The rows that stay have the smallest successors, so the parts line up at the block's end.
-        leaders = np.flatnonzero(changes(old_block))
-        shift = block_end[old_block[leaders]] - np.append(parts[leaders[1:]], len(rows))
-        starts = parts + np.repeat(shift, np.diff(leaders, append=len(parts)))
-        block_end[old_block[leaders]] = starts[leaders]
+        leaders = changes(old_block).nonzero()[0]
+        split, first_moved = old_block.take(leaders), parts.take(leaders)
+        rest_end = block_end.take(split) - run_lengths(first_moved, len(moved))
+        starts = parts + (rest_end - first_moved).repeat(run_lengths(leaders, len(parts)))
+        block_end[split] = rest_end
         block_end[starts] = starts + sizes
 
         parted = starts != old_block
-        common[starts[parted]] = agreed
-        moved = rows[np.repeat(parted, sizes)]
-        block[moved] = moved_to = np.repeat(starts[parted].astype(np.int32), sizes[parted])
+        moved, starts, sizes = moved[parted.repeat(sizes)], starts[parted], sizes[parted]
+        common[starts] = agreed
+        block[moved] = moved_to = starts.astype(np.int32).repeat(sizes)
 
     interleave = np.sort(block.astype(np.int64) << 32 | np.arange(size)) & (2**32 - 1)
     return interleave, common

@@ -122,6 +122,14 @@ def changes(values: np.ndarray) -> np.ndarray:
     return first
 
 
+def run_lengths(starts: np.ndarray, end: int) -> np.ndarray:
+    """The lengths of consecutive runs, from where each starts and where the last one ends."""
+    lengths = np.empty_like(starts)
+    lengths[:-1], lengths[-1:] = starts[1:], end
+    lengths -= starts
+    return lengths
+
+
 def true_runs(flags: Ragged) -> tuple[Ragged, np.ndarray]:
     """Where each row's runs of true values start and end, as places in `flags.values`."""
     filled = flags.lengths > 0
