@@ -24,8 +24,8 @@ from counterfoil.sources.files import materialize
 
 # Half the width of a window, in radii.
 _REACH = 1.5
-_FIRST_RADIUS = 0.125
-_QUERIES_PER_STEP = 64
+_FIRST_RADIUS = 0.25
+_QUERIES_PER_STEP = 32
 _TILE = ["dimension", "shard", "block"]
 
 
