@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from counterfoil.llm import mixing, queries
+from counterfoil.operators import joins
 from tests.llm.support import frame, prose
 
 SCHEMA = "doc_id long, text string, source string"
@@ -92,6 +93,15 @@ def test_the_tree_deals_exact_quotas_with_hypergeometric_spread(spark):
     assert spread == pytest.approx(math.sqrt(300 * 1 / 3 * 2 / 3), rel=0.15)
 
 
+def test_targets_that_are_too_many_to_broadcast_are_joined_with_salts(spark, monkeypatch):
+    sizes = mixing.document_sizes(frame(spark, odd_corpus(), SCHEMA))
+    targets = mixing.source_targets(sizes, mixing.weigh_in_turn(sizes, [1]))
+    expected = sorted(mixing.with_targets(sizes, targets).select("doc_id", "target").collect())
+    monkeypatch.setattr(joins, "fits_broadcast", lambda rows: False)
+    salted = mixing.with_targets(sizes, targets).select("doc_id", "target")
+    assert sorted(salted.collect()) == expected
+
+
 def test_an_empty_table(spark):
     sizes = mixing.document_sizes(frame(spark, [], SCHEMA))
     targets = mixing.source_targets(sizes, sizes.withColumn("weight", F.lit(1.0)))

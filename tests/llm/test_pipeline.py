@@ -21,6 +21,7 @@ def write_corpus(folder, documents, labels):
 def test_every_stage_takes_effect(spark, data_root, tmp_path):
     rng = random.Random(11)
     clean, original, passage = prose(rng, 100), prose(rng, 300), prose(rng, 60)
+    first, second = prose(rng, 80), prose(rng, 80)
     # These texts, the insults too, are made up for the test.
     planted = {
         -1: clean,
@@ -28,8 +29,8 @@ def test_every_stage_takes_effect(spark, data_root, tmp_path):
         -3: edited(rng, original, 2),
         -4: original,
         -5: original,
-        -6: f"first[{passage}]tail",
-        -7: f"second({passage})end",
+        -6: f"{first}[{passage}]",
+        -7: f"{second}({passage})",
         -8: None,
     }
     documents = read_table(spark, data_root / "sf0.01", "documents")
@@ -40,7 +41,7 @@ def test_every_stage_takes_effect(spark, data_root, tmp_path):
     tokenizer, found = Tokenizer.from_file(str(tokenizer_file(VOCABULARY))), defaultdict(list)
     for row in corpus_pipeline.run(spark, folder).where("doc_id < 0").collect():
         found[row.doc_id].append(tokenizer.decode(np.frombuffer(row.ids, "<u4")[:-1].tolist()))
-    kept = {-1: clean, -5: original, -6: "first[]tail", -7: "second()end"}
+    kept = {-1: clean, -5: original, -6: f"{first}[]", -7: f"{second}()"}
     assert found == {id_: [text, text] for id_, text in kept.items()}
 
 
