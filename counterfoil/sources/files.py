@@ -1,14 +1,17 @@
 """Small files and scratch tables on whichever file system the cluster uses."""
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from counterfoil.session import work_folder
 
+_owner: ContextVar[ExitStack | None] = ContextVar("owner", default=None)
+
 
 class Folder:
     """A folder reached through the session's Hadoop configuration."""
@@ -63,12 +66,28 @@ class Folder:
         return self._path_of(f"{self.path}/{child}")
 
 
+class TableOwner(ExitStack):
+    """Takes over the tables that a step materializes, and removes them when it is closed."""
+
+    def call(self, step: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+        """Run a step in this thread. Its result can be read until the owner is closed."""
+        token = _owner.set(self)
+        try:
+            return step(*arguments)
+        finally:
+            _owner.reset(token)
+
+
 def materialize(rows: DataFrame, purpose: str, compression: str | None = None) -> DataFrame:
     """Write rows to the shared work folder and read them back.
 
-    This cuts the lineage in a way that survives lost executors, and tells Spark the real size.
+    This cuts the lineage in a way that survives lost executors, and tells Spark the real size. The
+    new folder stays, unless a `TableOwner` runs the step that writes it.
     """
-    return _written(rows, work_folder(rows.sparkSession, purpose), compression)
+    path = work_folder(rows.sparkSession, purpose)
+    if owner := _owner.get():
+        owner.callback(Folder(rows.sparkSession, path)._remove)
+    return _written(rows, path, compression)
 
 
 @contextmanager

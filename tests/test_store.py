@@ -9,7 +9,7 @@ import pytest
 
 from counterfoil.session import side_by_side, work_folder
 from counterfoil.sources.billing import CITIES, read_checked_billing
-from counterfoil.sources.files import Folder, scratch_table
+from counterfoil.sources.files import Folder, TableOwner, materialize, scratch_table
 from counterfoil.sources.ledger import SNAPSHOT, STATE
 from counterfoil.sources.store import ConcurrentChange, Store
 from counterfoil.sources.tables import SchemaMismatch
@@ -73,6 +73,14 @@ def test_an_extract_with_other_columns_is_refused_by_name(spark, tmp_path, sampl
         read_checked_billing(spark, tmp_path)
 
 
+def test_an_owner_removes_only_the_tables_of_its_steps(spark):
+    with TableOwner() as owner:
+        owned = owner.call(materialize, spark.range(3), "numbers")
+        kept = materialize(owned, "copy")
+        folder = Path(urlparse(owned.inputFiles()[0]).path).parent
+    assert not folder.exists() and kept.count() == 3
+
+
 def test_a_scratch_table_lasts_for_its_block(spark):
     with scratch_table(spark.range(3), "numbers") as numbers:
         folder = Path(urlparse(numbers.inputFiles()[0]).path).parent
