@@ -18,6 +18,8 @@ def build_session(app_name: str = "counterfoil") -> SparkSession:
         .config("spark.sql.ansi.enabled", "true")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        # Beyond 2,000 partitions Spark would record only average block sizes, which hides skew.
+        .config("spark.shuffle.accurateBlockSkewedFactor", "5")
         # A small Parquet file can hold millions of rows, so Spark may choose a broadcast only by
         # sizes that it has measured.
         .config("spark.sql.autoBroadcastJoinThreshold", "-1")
