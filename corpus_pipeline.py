@@ -1,11 +1,14 @@
 """From raw documents to packed training sequences."""
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from counterfoil.llm import stages
-from counterfoil.llm.frames import workspace
+from counterfoil.llm.packing import sequences
 from counterfoil.llm.settings import read_table
-from counterfoil.sources.files import materialize
+from counterfoil.session import build_session
+from counterfoil.sources.files import TableOwner, materialize
 
 STAGES = [
     ("toxicity", stages.drop_toxic),
@@ -20,11 +23,26 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages in turn to the `documents` of a corpus folder.
 
     Each stage's result is written as Parquet to the shared work folder and read back for the next.
-    Only the last one is kept.
+    The stage's working tables and its predecessor's result are removed then, or if it fails. So
+    the folder never holds more than two results, and only the last one is kept.
     """
-    docs = read_table(spark, sf_dir, "documents")
-    *preparing, (_, packing) = STAGES
-    with workspace(spark, "corpus-stage") as save:
-        for _, stage in preparing:
-            docs = save(stage(spark, docs, sf_dir))
-        return materialize(packing(spark, docs, sf_dir), "training-sequences")
+    docs, owner = read_table(spark, sf_dir, "documents"), TableOwner()
+    for name, stage in STAGES:
+        with owner as spent:
+            rows = spent.call(stage, spark, docs, sf_dir)
+            owner = TableOwner()
+            docs = owner.call(materialize, rows, name)
+    return docs
+
+
+def main() -> None:
+    """Run the stages, and write one row per training sequence."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="the folder of the documents and labels")
+    parser.add_argument("--out", required=True, help="a new folder for the sequences")
+    options = parser.parse_args()
+    sequences(run(build_session("corpus-pipeline"), options.data)).write.parquet(options.out)
+
+
+if __name__ == "__main__":
+    main()
