@@ -1,24 +1,34 @@
 """The whole pipeline, on sample documents with planted cases."""
 
 import random
+import uuid
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from counterfoil.llm.settings import VOCABULARY, read_table
 from counterfoil.llm.tokens import tokenizer_file
+from counterfoil.sources import files
 from tests.llm.support import edited, prose
 
 
+@pytest.fixture
+def work_root(tmp_path, monkeypatch):
+    root = tmp_path / "work"
+    monkeypatch.setattr(files, "work_folder", lambda spark, purpose: str(root / uuid.uuid4().hex))
+    return root
+
+
 def write_corpus(folder, documents, labels):
     documents.write.parquet(str(folder / "documents.parquet"))
     labels.write.parquet(str(folder / "labels.parquet"))
     return str(folder)
 
 
-def test_every_stage_takes_effect(spark, data_root, tmp_path):
+def test_every_stage_takes_effect(spark, data_root, tmp_path, work_root):
     rng = random.Random(11)
     clean, original, passage = prose(rng, 100), prose(rng, 300), prose(rng, 60)
     first, second = prose(rng, 80), prose(rng, 80)
@@ -43,6 +53,20 @@ def test_every_stage_takes_effect(spark, data_root, tmp_path):
         found[row.doc_id].append(tokenizer.decode(np.frombuffer(row.ids, "<u4")[:-1].tolist()))
     kept = {-1: clean, -5: original, -6: f"{first}[]", -7: f"{second}()"}
     assert found == {id_: [text, text] for id_, text in kept.items()}
+    assert len(list(work_root.iterdir())) == 1
+
+
+def test_a_failed_run_leaves_no_table(spark, sample_dir, work_root, monkeypatch):
+    def copy(spark, docs, data_dir):
+        return files.materialize(docs, "copy")
+
+    def fail(spark, docs, data_dir):
+        raise ValueError(copy(spark, docs, data_dir).count())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", copy), ("fail", fail)])
+    with pytest.raises(ValueError):
+        corpus_pipeline.run(spark, sample_dir)
+    assert not list(work_root.iterdir())
 
 
 def test_an_empty_corpus(spark, sample_dir, tmp_path):
