@@ -7,7 +7,7 @@ so a group is opened only for the documents that could reach the threshold (Li,
 """
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -29,6 +29,7 @@ from counterfoil.llm.frames import (
 )
 from counterfoil.llm.hashing import ASCII_LOWER, ngram_hashes, translated, word_hashes
 from counterfoil.llm.ragged import Ragged, find, groups, portions
+from counterfoil.operators.joins import dimension_join
 from counterfoil.sources.files import materialize
 
 # Tokens of at most this many documents all count as equally rare.
@@ -68,7 +69,11 @@ class _Similarity:
 
 
 def jaccard_classes(
-    documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8, group_tokens: int = 2**17
+    documents: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    group_tokens: int = 2**17,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link all documents whose shingle sets have a Jaccard similarity of `threshold` or more.
 
@@ -81,6 +86,8 @@ def jaccard_classes(
 
     Args:
         group_tokens: About how many tokens the members of a group hold. It changes no result.
+        count_links: Whether to return `n_links`. Counting compares all pairs of different texts in
+            a class of near copies. Without it, such a class costs in proportion to its size.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be positive, and threshold above 0 and at most 1")
@@ -91,7 +98,13 @@ def jaccard_classes(
         wanted = texts.join(linkable, _TEXT).dropDuplicates(_TEXT)
         tokenize = partial(_tokenize, similarity=similarity)
         tokens = wanted.mapInArrow(tokenize, "doc_id long, copies long, tokens array<long>")
-        summaries = _link_summaries(save(tokens), similarity, group_tokens, save)
+        tokens = save(tokens)
+        routes = _routes(tokens, similarity, save)
+        compare = partial(_link_summaries, tokens, similarity, group_tokens, save)
+        if count_links:
+            summaries = compare(routes)
+        else:
+            summaries = _uncounted_summaries(routes, compare, group_tokens, save)
         classes = linked_classes(summaries, save).withColumnRenamed("id", "doc_id")
 
         by_set = sets.join(classes, "doc_id", "left").selectExpr(
@@ -105,14 +118,14 @@ def jaccard_classes(
             "coalesce(n_links, 0) AS n_links",
             "coalesce(component_id, doc_id) AS component_id",
         )
-        return materialize(result, "jaccard-classes")
+        return materialize(result if count_links else result.drop("n_links"), "jaccard-classes")
 
 
 def without_near_copies(
     documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8
 ) -> DataFrame:
     """Keep one row of each class of `jaccard_classes`: the smallest id, with its longest text."""
-    classes = jaccard_classes(documents, shingle_words, threshold)
+    classes = jaccard_classes(documents, shingle_words, threshold, count_links=False)
     rows = documents.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
     kept = rows.join(classes.where("doc_id = component_id"), "doc_id", "left_semi")
     longest = Window.partitionBy("doc_id").orderBy(F.octet_length("row.text").desc(), "row.text")
@@ -152,24 +165,12 @@ def _linkable(sets: DataFrame, sketches: DataFrame, similarity: _Similarity) ->
     return possible.select("doc_id", "variant", "copies")
 
 
-def _link_summaries(
-    sets: DataFrame, similarity: _Similarity, group_tokens: int, save: Save
-) -> DataFrame:
-    """Bring each group's token union and members together with the queries that may link there."""
-    rows = save(_visits(sets, similarity, group_tokens, save)).join(sets, "doc_id")
-    union = F.sort_array(F.array_distinct(F.flatten(F.collect_list("tokens")))).alias("tokens")
-    unions = rows.where(F.col("role") == _MEMBER).groupBy(*_VISIT).agg(union)
-    rows = rows.unionByName(unions.withColumn("role", F.lit(_UNION)), allowMissingColumns=True)
-    ordered = rows.repartition(*_VISIT).sortWithinPartitions(*_VISIT, "role")
-    return ordered.mapInArrow(partial(_visit_groups, similarity=similarity), LINK_SUMMARY)
-
-
-def _visits(sets: DataFrame, similarity: _Similarity, group_tokens: int, save: Save) -> DataFrame:
-    """Make each set a member of one group, and a query to the others that may hold a partner.
+def _routes(sets: DataFrame, similarity: _Similarity, save: Save) -> DataFrame:
+    """One row per set and family that may hold a partner of it.
 
     A set's *family* is its most widely shared prefix token, which nearly all copies of one text
-    agree on. A family is split into groups, and its queries into batches, as their sizes need. Of
-    two sets, the one in the less popular family travels, or else the one in the earlier group.
+    agree on. There it is `at_home`: a member. Where it `asks`, it is compared with all members. Of
+    two sets in different families, the one in the less popular family asks.
     """
     prefixes = save(_prefix_tokens(sets, similarity, save))
     sharing = save(prefixes.groupBy("token").count().where("count > 1"))
@@ -181,18 +182,82 @@ def _visits(sets: DataFrame, similarity: _Similarity, group_tokens: int, save: S
     matrix = save(placed.select("token", F.col("home").alias("host")).distinct())
     routes = placed.join(matrix, "token").where("home <= host")
     routes = routes.selectExpr("doc_id", "load", "host.token AS family", "home = host AS at_home")
-    routes = save(routes.distinct())
-    families = routes.groupBy("family").agg(
-        parts_for(F.sum(F.when(F.col("at_home"), F.col("load"))), group_tokens).alias("parts"),
-        parts_for(F.sum("load"), _GROUPS_PER_BATCH * group_tokens).alias("batches"),
+    return save(routes.distinct()).withColumn("asks", F.lit(True))
+
+
+def _uncounted_summaries(
+    routes: DataFrame, compare: Callable[[DataFrame], DataFrame], group_tokens: int, save: Save
+) -> DataFrame:
+    """Summaries that give the same classes as `compare(routes)`, but not their numbers of links.
+
+    A crowded family is first dealt into slices of one group, twice over, which connects a dense
+    class at linear cost. Then all its pairs are compared but those within its largest class.
+    """
+    slices = parts_for(F.sum("load"), group_tokens).alias("slices")
+    families = routes.where("at_home").groupBy("family").agg(slices)
+    crowded = save(families.where(F.col("slices") > _GROUPS_PER_BATCH))
+    if crowded.isEmpty():
+        return compare(routes)
+
+    routes = dimension_join(routes, crowded, ["family"])
+    dealt = routes.withColumn("deal", F.expr("explode(IF(slices IS NULL, array(0), array(0, 1)))"))
+    own_slice = F.xxhash64("family", "deal", F.pmod(F.xxhash64("doc_id", "deal"), "slices"))
+    known = linked_classes(compare(dealt.withColumn("family", own_slice)), save)
+    known = save(known.withColumnRenamed("component_id", "root"))
+    rest = _routes_between_classes(routes.where("slices IS NOT NULL"), known, save)
+    return compare(rest).unionByName(known)
+
+
+def _routes_between_classes(routes: DataFrame, known: DataFrame, save: Save) -> DataFrame:
+    """Spare each family the pairs within its largest `known` class, and keep all the others.
+
+    The members in that class move to a family of their own, where only visitors from outside the
+    class ask. They meet the members that stay behind by visiting the old family.
+    """
+    rooted = routes.join(known.selectExpr("id AS doc_id", "root"), "doc_id", "left")
+    rooted = save(rooted.withColumn("root", F.coalesce("root", "doc_id")))
+    loads = rooted.groupBy("family", "root").agg(F.sum("load").alias("load"))
+    largest = loads.groupBy("family").agg(F.max(F.struct("load", "root"))["root"].alias("largest"))
+    rooted = dimension_join(rooted, save(largest), ["family"])
+
+    at_home, inside = F.col("at_home"), F.col("root") == F.col("largest")
+    moved = rooted.where(at_home == inside)
+    moved = moved.withColumns({"family": F.xxhash64("family"), "asks": ~inside})
+    return rooted.withColumn("at_home", at_home & ~inside).unionByName(moved)
+
+
+def _link_summaries(
+    sets: DataFrame, similarity: _Similarity, group_tokens: int, save: Save, routes: DataFrame
+) -> DataFrame:
+    """Bring each group's token union and members together with the queries that may link there."""
+    rows = save(_visits(routes, group_tokens, save)).join(sets, "doc_id")
+    union = F.sort_array(F.array_distinct(F.flatten(F.collect_list("tokens")))).alias("tokens")
+    unions = rows.where(F.col("role") == _MEMBER).groupBy(*_VISIT).agg(union)
+    rows = rows.unionByName(unions.withColumn("role", F.lit(_UNION)), allowMissingColumns=True)
+    ordered = rows.repartition(*_VISIT).sortWithinPartitions(*_VISIT, "role")
+    return ordered.mapInArrow(partial(_visit_groups, similarity=similarity), LINK_SUMMARY)
+
+
+def _visits(routes: DataFrame, group_tokens: int, save: Save) -> DataFrame:
+    """Make each set a member of one group, and a query to the others that may hold a partner.
+
+    A family is split into groups, and its queries into batches, as their sizes need. Of two
+    members, the one in the earlier group travels. A family without members or queries is skipped.
+    """
+    loads = (F.sum(F.when(F.col(flag), F.col("load"))).alias(flag) for flag in ("at_home", "asks"))
+    families = routes.groupBy("family").agg(*loads).dropna()
+    families = families.select(
+        "family",
+        parts_for(F.col("at_home"), group_tokens).alias("parts"),
+        parts_for(F.col("asks"), _GROUPS_PER_BATCH * group_tokens).alias("batches"),
     )
+    visited = F.expr("sequence(IF(at_home, own_part, 0), IF(asks, parts - 1, own_part))")
     is_member = F.expr("at_home AND part = own_part")
     batches = F.when(is_member, F.expr("sequence(0L, batches - 1)"))
     return (
         routes.join(save(families), "family")
         .withColumn("own_part", own_part("doc_id", "parts"))
-        .withColumn("part", every_part("parts"))
-        .where("NOT at_home OR own_part <= part")
+        .withColumn("part", F.explode(visited))
         .withColumn("batch", F.explode(batches.otherwise(F.array(own_part("doc_id", "batches")))))
         .select("doc_id", *_VISIT, F.when(is_member, _MEMBER).otherwise(_QUERY).alias("role"))
     )

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from counterfoil.llm import queries
+from counterfoil.llm import jaccard, queries
 from counterfoil.llm.components import connected_components
 from counterfoil.llm.frames import workspace
 from counterfoil.llm.jaccard import jaccard_classes, without_near_copies
@@ -57,6 +57,32 @@ def test_classes_match_brute_force(spark, width, percent, group_tokens):
     assert sorted(map(tuple, found.collect())) == by_brute_force(rows, width, percent)
 
 
+@pytest.mark.parametrize("width, percent, group_tokens", [(4, 85, 600), (2, 30, 900)])
+def test_classes_without_link_counts_match_brute_force(spark, width, percent, group_tokens):
+    rows = odd_corpus()
+    documents = frame(spark, rows)
+    found = jaccard_classes(documents, width, percent / 100, group_tokens, count_links=False)
+    expected = [(id_, size, root) for id_, size, _, root in by_brute_force(rows, width, percent)]
+    assert sorted(map(tuple, found.collect())) == expected
+
+
+def test_a_dense_class_is_found_with_a_few_visits_per_document(spark, monkeypatch):
+    plan_visits, counts = jaccard._visits, []
+
+    def counted_visits(*arguments):
+        visits = plan_visits(*arguments)
+        counts.append(visits.count())
+        return visits
+
+    monkeypatch.setattr(jaccard, "_visits", counted_visits)
+    rng = random.Random(5)
+    original = prose(rng, 200)
+    rows = [(id_, edited(rng, original, 1)) for id_ in range(2000)]
+    found = jaccard_classes(frame(spark, rows), group_tokens=2**12, count_links=False)
+    assert {row.component_id for row in found.collect()} == {0}
+    assert sum(counts) < 5 * len(rows)
+
+
 def test_one_row_of_each_class_stays(spark):
     text = prose(random.Random(0), 100)
     rows = [(7, text), (3, f"{text} more"), (3, f"{text} more"), (3, "short"), (8, None), (9, None)]
@@ -66,8 +92,9 @@ def test_one_row_of_each_class_stays(spark):
     assert sorted(row[:2] for row in kept.collect()) == [(3, f"{text} more"), (8, None), (9, None)]
 
 
-def test_an_empty_table(spark):
-    assert jaccard_classes(frame(spark, [])).collect() == []
+@pytest.mark.parametrize("count_links", [True, False])
+def test_an_empty_table(spark, count_links):
+    assert jaccard_classes(frame(spark, []), count_links=count_links).collect() == []
 
 
 def test_a_long_path_and_a_star_are_contracted(spark):
