@@ -1,8 +1,8 @@
 """The main text of web pages, by a consensus of each host's pages on where it stands.
 
 Every page scores its containers and votes for the generalised tag-and-class path of the best. Spark
-counts the votes per host, and the pages are read again with their host's winning paths. So a page
-whose article is shorter than what surrounds it is still cut where its siblings are.
+counts the votes per host, and each page is read again with those of its paths that its host agrees
+on. So a page whose article is shorter than what surrounds it is still cut where its siblings are.
 """
 
 import zlib
@@ -10,12 +10,13 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from counterfoil.llm.frames import workspace
 from counterfoil.llm.markup import Container, Page, read_page
 from counterfoil.llm.ragged import portions
-from counterfoil.operators.joins import dimension_join
+from counterfoil.operators.joins import balanced_join, dimension_join
 from counterfoil.sources.files import materialize
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?(?://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#:\s]+)"
@@ -30,8 +31,15 @@ _PEER_SHARE = 0.2
 # A container within the article is a menu if more than this share of its text is links.
 _MOST_LINKED = 0.6
 
+# `variant` tells apart different pages under one id.
+_PAGE_KEY = ("page_id", "variant")
+_BALLOT = (
+    "page_id long, variant long, host string, path string, place long, vote boolean, "
+    "wording long, page long"
+)
 
-def extract_main_text(pages: DataFrame, min_pages: int = 3, max_paths: int = 32) -> DataFrame:
+
+def extract_main_text(pages: DataFrame, min_pages: int = 3) -> DataFrame:
     """Extract the article of every page, given `page_id`, `url` and `html`.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and comments are left out;
@@ -44,7 +52,6 @@ def extract_main_text(pages: DataFrame, min_pages: int = 3, max_paths: int = 32)
 
     Args:
         min_pages: How many pages of a host must agree on a path.
-        max_paths: The most winning paths, and the most paths of fixed wording, of one host.
     """
     rows = pages.where(F.col("page_id").isNotNull()).select(
         F.col("page_id").cast("long"),
@@ -52,42 +59,51 @@ def extract_main_text(pages: DataFrame, min_pages: int = 3, max_paths: int = 32)
         F.nullif(F.regexp_extract(F.lower("url"), _HOST, 1), F.lit("")).alias("host"),
         F.make_valid_utf8(F.coalesce(F.col("html").cast("string"), F.lit(""))).alias("html"),
     )
-    hosts = materialize(_host_paths(rows, min_pages, max_paths), "host-paths")
-    return dimension_join(rows, hosts, ["host"]).mapInArrow(
+    rows = rows.withColumn("variant", F.xxhash64("host", "html"))
+    with workspace(pages.sparkSession, "extraction") as save:
+        ballots = save(rows.where("host IS NOT NULL").drop("url").mapInArrow(_vote, _BALLOT))
+        agreed = save(_agreed_paths(ballots, min_pages))
+        paths = materialize(_page_paths(ballots, agreed), "page-paths")
+    return balanced_join(rows, paths, _PAGE_KEY, "left").mapInArrow(
         _extract, "page_id long, url string, text string, path string, by_consensus boolean"
     )
 
 
-def _host_paths(pages: DataFrame, min_pages: int, max_paths: int) -> DataFrame:
-    """For each host its `winners`, most votes first, and the `fixed` paths of its template.
+def _agreed_paths(ballots: DataFrame, min_pages: int) -> DataFrame:
+    """One row for each host and path that wins there, or `is_fixed` as a part of its template.
 
     A path wins if most pages that have it vote for it. It is fixed if its wording is the same on
     pages whose articles differ.
     """
-    ballots = pages.where("host IS NOT NULL").select("host", "html")
-    ballots = ballots.mapInArrow(
-        _vote, "host string, path string, vote boolean, wording long, page long"
-    )
-    tally = ballots.groupBy("host", "path").agg(
+    tally = ballots.where("wording > 0").groupBy("host", "path")
+    tally = tally.agg(
         F.count("*").alias("pages"),
         F.count_if("vote").alias("votes"),
         F.expr("min(wording) = max(wording) AND min(page) < max(page) AS is_fixed"),
     )
     wins = (F.col("votes") >= min_pages) & (2 * F.col("votes") > F.col("pages"))
-    agreed = tally.where(F.when(F.col("is_fixed"), F.col("pages") >= min_pages).otherwise(wins))
-    order = Window.partitionBy("host", "is_fixed").orderBy(F.desc("votes"), F.desc("pages"), "path")
-    ranked = agreed.withColumn("place", F.row_number().over(order))
-    winner = F.when(~F.col("is_fixed"), F.struct("place", "path"))
-    return (
-        ranked.where(F.col("place") <= max_paths)
-        .groupBy("host")
-        .agg(
-            F.sort_array(F.collect_list(winner))["path"].alias("winners"),
-            F.collect_list(F.when(F.col("is_fixed"), F.col("path"))).alias("fixed"),
-        )
+    return tally.where(F.when(F.col("is_fixed"), F.col("pages") >= min_pages).otherwise(wins))
+
+
+def _page_paths(ballots: DataFrame, agreed: DataFrame) -> DataFrame:
+    """For each page the places, among its own paths, of its `winner` and of the `fixed` ones.
+
+    Of several winning paths on a page, the one with the most votes is taken.
+    """
+    own = ballots.select(*_PAGE_KEY, "host", "path", "place")
+    own = dimension_join(own, agreed, ["host", "path"]).where("is_fixed IS NOT NULL")
+    standing = F.struct(-F.col("votes"), -F.col("pages"), "path", "place")
+    return own.groupBy(*_PAGE_KEY).agg(
+        F.min(F.when(~F.col("is_fixed"), standing))["place"].alias("winner"),
+        F.collect_set(F.when(F.col("is_fixed"), F.col("place"))).alias("fixed"),
     )
 
 
+def _paths(page: Page) -> list[str]:
+    """The distinct paths of a page, in page order."""
+    return list(dict.fromkeys(container.path for container in page.containers))
+
+
 def _scores(page: Page) -> dict[Container, float]:
     """Score each container by the unlinked text in it, counting deeper text less."""
     mass = dict.fromkeys(page.containers, 0.0)
@@ -107,7 +123,10 @@ def _best(page: Page, scores: dict[Container, float]) -> Container:
 
 
 def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per page and path with text: its vote, and checksums of its and the page's text."""
+    """One row per page and path: its place, its vote, and checksums of its and the page's text.
+
+    A path without text has a `wording` of 0.
+    """
     for batch in portions(batches, "html"):
         ballots = []
         for row in batch.to_pylist():
@@ -120,36 +139,38 @@ def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 wording[container.parent] += wording[container]
                 by_path[container.path] += wording[container]
             best = _best(page, _scores(page)).path
+            voter = (row["page_id"], row["variant"], row["host"])
             ballots += [
-                (row["host"], path, path == best, own, by_path["body"])
-                for path, own in by_path.items()
-                if own
+                (*voter, path, place, path == best, by_path[path], by_path["body"])
+                for place, path in enumerate(_paths(page))
             ]
         if ballots:
-            names = ["host", "path", "vote", "wording", "page"]
+            names = [*_PAGE_KEY, "host", "path", "place", "vote", "wording", "page"]
             yield pa.record_batch([pa.array(column) for column in zip(*ballots)], names)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in portions(batches, "html"):
-        rows = batch.select(["html", "winners", "fixed"]).to_pylist()
-        found = [_article(row["html"], row["winners"] or (), row["fixed"] or ()) for row in rows]
+        rows = batch.select(["html", "winner", "fixed"]).to_pylist()
+        found = [_article(row["html"], row["winner"], row["fixed"] or ()) for row in rows]
         columns = [batch["page_id"], batch["url"], *(pa.array(column) for column in zip(*found))]
         yield pa.record_batch(columns, ["page_id", "url", "text", "path", "by_consensus"])
 
 
-def _article(html: str, winners: Sequence[str], fixed: Sequence[str]) -> tuple[str, str, bool]:
+def _article(html: str, winner: int | None, fixed: Sequence[int]) -> tuple[str, str, bool]:
     """A page's main text, the path it is taken from, and whether the host chose that path."""
     page = read_page(html)
+    paths = _paths(page)
+    fixed_paths = {paths[place] for place in fixed}
     by_path, template = defaultdict(list), set()
     for container in page.containers:
         by_path[container.path].append(container)
-        if container.path in fixed or container.parent in template:
+        if container.path in fixed_paths or container.parent in template:
             template.add(container)
     page.blocks = [block for block in page.blocks if block.container not in template]
 
     scores = _scores(page)
-    agreed = next((path for path in winners if path in by_path), None)
+    agreed = None if winner is None else paths[winner]
     path = agreed or _best(page, scores).path
     least = _PEER_SHARE * max(scores[container] for container in by_path[path])
     inside = {box for box in by_path[path] if scores[box] >= least or box.named_article}

@@ -69,6 +69,42 @@ def test_the_host_outvotes_a_page_and_reveals_its_template(spark):
     assert found[6].path == "body>div.q>div.item-0.k"
 
 
+def test_every_layout_of_a_host_has_its_consensus(spark):
+    rng = random.Random(12)
+    articles = [prose(rng, n_words) for _ in range(40) for n_words in (200, 200, 200, 3)]
+    pages = [
+        f"<div class='{'k' * (id_ // 4 + 1)}'>{article}</div><div class='m'>{prose(rng, 30)}</div>"
+        for id_, article in enumerate(articles)
+    ]
+    rows = [(id_, "https://one.example/", page) for id_, page in enumerate(pages)]
+    found = extract_main_text(frame(spark, rows, SCHEMA)).collect()
+    assert sum(row.text == articles[row.page_id] for row in found) == len(articles)
+    assert [row.by_consensus for row in found] == [True] * len(articles)
+
+
+def test_every_fixed_block_of_a_host_is_left_out(spark):
+    rng = random.Random(13)
+    articles = [prose(rng, 200) for _ in range(4)]
+    fixed = "".join(f"<div class='{'z' * n}'>Standing line {n}</div>" for n in range(1, 41))
+    rows = [
+        (id_, "https://one.example/", f"<article><p>{article}</p>{fixed}</article>")
+        for id_, article in enumerate(articles)
+    ]
+    found = extract_main_text(frame(spark, rows, SCHEMA)).orderBy("page_id").collect()
+    assert found[0].text.count("Standing line") == 0
+    assert [row.text for row in found] == articles
+
+
+def test_pages_under_one_id_keep_their_own_paths(spark):
+    rng = random.Random(14)
+    articles = [prose(rng, 200) for _ in range(4)] + ["A short note.", ""]
+    pages = [f"<div class='k'>{article}</div>" for article in articles]
+    pages[4:] = [f"<div class='m'>{prose(rng, 30)}</div>{page}" for page in pages[4:]]
+    rows = [(1, "https://one.example/", page) for page in pages * 20]
+    found = extract_main_text(frame(spark, rows, SCHEMA)).collect()
+    assert sorted(row.text for row in found) == sorted(articles * 20)
+
+
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.sampled_from(re.findall(r"<[^>]*>|\w+", FURNISHED) + [*"<>![&#;", "<![x"])))
 def test_any_markup_can_be_read(parts):
