@@ -3,7 +3,8 @@
 Abuse is a few words in an otherwise ordinary text, so over all words the nearest examples would be
 those on the same subject. The vocabulary is therefore the *cues*: words that the labelled examples
 show to go with toxicity. A text is its TF-IDF vector over the cues, plus one dimension of its own
-that stands for its length, so a stray cue in a long text is near to nothing.
+that stands for its length, so a stray cue counts for little. A long text is also voted on in
+overlapping windows and takes its highest vote, so no amount of other text hides an abusive passage.
 """
 
 from collections.abc import Iterator
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from counterfoil.llm.block_max import BlockMaxIndex, SparseRows
 from counterfoil.llm.frames import Save, texts_of, workspace
 from counterfoil.llm.hashing import ngram_hashes, span_hashes, word_spans
-from counterfoil.llm.ragged import Ragged, find, portions
+from counterfoil.llm.ragged import Ragged, changes, find, portions, ranges
 from counterfoil.llm.training import Calibration, labelled_sample
 from counterfoil.sources.files import materialize
 
@@ -39,8 +40,11 @@ _WORD_MASS = 0.5
 # The weight of an imaginary harmless neighbour, which a few distant votes can't outweigh.
 _PRIOR_WEIGHT = 1.0
 
+# Windows overlap by half, so any passage of half this length lies wholly within one.
+_WINDOW_WORDS = 1024
+
 _QUERIES_PER_STEP = 1024
-_COUNTS = "n_words long, terms array<int>, counts array<long>"
+_COUNTS = "n_words long, terms array<int>, places array<long>"
 _EVIDENCE = "array<struct<doc_id: long, label: int, cosine: double>>"
 
 
@@ -59,7 +63,8 @@ def score_toxicity(
     labels every score is 0.5. Repeated rows give repeated results.
 
     Returns `doc_id`, `score` (the calibrated chance of label 1) and `evidence`: the `doc_id`,
-    `label` and `cosine` of the examples that voted, nearest first, ties to the smaller id.
+    `label` and `cosine` of the examples that voted, nearest first, ties to the smaller id. Both
+    come from the whole text, unless one of its windows of 1,024 words has a higher vote.
 
     Args:
         labelled: The documents that `labels` refers to, if they aren't among `documents`.
@@ -118,6 +123,18 @@ class _Voters:
         return _Voters(BlockMaxIndex(_unit_vectors(examples, idf)), ids, labels, idf, neighbours)
 
     def vote(self, texts: pa.Table) -> tuple[np.ndarray, pa.Array]:
+        """The highest vote among each text's passages, and the evidence for it."""
+        if not len(texts):
+            return self._vote_on(texts)
+        passages, owners = _passages(texts)
+        steps = range(0, len(passages), _QUERIES_PER_STEP)
+        found = [self._vote_on(passages.slice(first, _QUERIES_PER_STEP)) for first in steps]
+        votes, evidence = zip(*found)
+        votes = np.concatenate(votes)
+        highest = np.lexsort((-votes, owners))[changes(owners)]
+        return votes[highest], pa.concat_arrays(evidence).take(highest)
+
+    def _vote_on(self, texts: pa.Table) -> tuple[np.ndarray, pa.Array]:
         """The toxic share of each text's neighbours, weighted by nearness, and the evidence."""
         rows, cosines = self.index.search(_unit_vectors(texts, self.idf), self.neighbours)
         near = Ragged.of_lengths(cosines[rows >= 0], (rows >= 0).sum(axis=1))
@@ -129,9 +146,24 @@ class _Voters:
         return toxic.sums() / (near.sums() + _PRIOR_WEIGHT), evidence
 
 
+def _passages(texts: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """Each whole text, followed by windows that cover it if it is long, and the row of each."""
+    terms, places = (Ragged.of_lists(texts[name].combine_chunks()) for name in ("terms", "places"))
+    n_words, stride = texts["n_words"].to_numpy(), _WINDOW_WORDS // 2
+    n_windows = np.where(n_words > _WINDOW_WORDS, (n_words - 1) // stride, 0)
+    owners, window = np.repeat(np.arange(len(texts)), n_windows + 1), ranges(-1, n_windows + 1)
+    sizes = np.where(window < 0, n_words[owners], _WINDOW_WORDS)
+
+    before = np.cumsum(n_words) - n_words
+    starts = before[owners] + np.clip(window * stride, 0, n_words[owners] - sizes)
+    first, end = np.searchsorted(before[places.owners] + places.values, [starts, starts + sizes])
+    within = Ragged.of_lengths(terms.values[ranges(first, end - first)], end - first)
+    return pa.table({"n_words": sizes, "terms": within.to_lists()}), owners
+
+
 def _unit_vectors(texts: pa.Table, idf: np.ndarray) -> SparseRows:
-    terms, counts = (Ragged.of_lists(texts[name].combine_chunks()) for name in ("terms", "counts"))
-    weights = (1 + np.log(counts.values)) * idf[terms.values]
+    terms, counts = Ragged.of_lists(texts["terms"].combine_chunks()).counted()
+    weights = (1 + np.log(counts)) * idf[terms.values]
     terms, weights = terms.where(weights > 0), weights[weights > 0]
     own = _WORD_MASS * texts["n_words"].to_numpy()
     norms = np.sqrt(terms.with_values(weights * weights).sums() + own)
@@ -188,7 +220,8 @@ def _vocabularies(examples: DataFrame, max_cues: int, save: Save) -> list[np.nda
 
 
 def _inverse_frequencies(counted: DataFrame, n_cues: int) -> np.ndarray:
-    found = counted.select(F.explode("terms").alias("term")).groupBy("term").count().toArrow()
+    terms = counted.select(F.explode(F.array_distinct("terms")).alias("term"))
+    found = terms.groupBy("term").count().toArrow()
     frequencies = np.zeros(n_cues)
     frequencies[found["term"].to_numpy()] = found["count"].to_numpy()
     return 1 + np.log((1 + counted.count()) / (1 + frequencies))
@@ -214,20 +247,22 @@ def _list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _count_cues(batches: Iterator[pa.RecordBatch], cues: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Replace each text by its number of words, and its cues with their counts."""
+    """Replace each text by its number of words, and its cues in order with their places."""
     may_be_cue = np.zeros(2**20, bool)
     may_be_cue[cues % len(may_be_cue)] = True
     for batch in portions(batches, "text"):
         words = _words(batch["text"])
         hashes = words.values.view(np.int64)
-        likely = words.with_values(hashes).where(may_be_cue[hashes & (len(may_be_cue) - 1)])
-        terms = likely.with_values(find(cues, likely.values).astype(np.int32))
-        terms, counts = terms.where(terms.values >= 0).counted()
+        likely = may_be_cue[hashes & (len(may_be_cue) - 1)]
+        places = words.with_values(np.arange(len(hashes))).where(likely)
+        terms = find(cues, hashes[places.values]).astype(np.int32)
+        places, terms = places.where(terms >= 0), terms[terms >= 0]
+        places = places.with_values(places.values - words.offsets[places.owners])
         yield (
             batch.drop_columns("text")
             .append_column("n_words", pa.array(words.lengths))
-            .append_column("terms", terms.to_lists())
-            .append_column("counts", terms.with_values(counts).to_lists())
+            .append_column("terms", places.with_values(terms).to_lists())
+            .append_column("places", places.to_lists())
         )
 
 

@@ -88,6 +88,22 @@ def test_toxic_texts_go_and_their_neighbours_are_the_evidence(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [0, 2]
 
 
+def test_no_length_of_text_hides_a_toxic_passage(spark):
+    rng = random.Random(12)
+    # The insults are made up for the test.
+    abuse = "gronk blerg snarf"
+    rows = [(id_, f"{prose(rng, 80, 300)} {abuse * (id_ % 5 == 0)}") for id_ in range(300)]
+    labels = frame(spark, [(id_, int(id_ % 5 == 0)) for id_ in range(300)], LABELS)
+    around = [(2000, 0), (0, 20_000), (1023, 20_000), (20_000, 0), (600_000, 7)]
+    texts = [f"{'w1 ' * before}{abuse}{' w2' * after}" for before, after in around]
+    rows += enumerate(["w1 " * 20_000, *texts], 300)
+    scores = score_toxicity(frame(spark, rows), labels)
+    clean, *toxic = scores.where("doc_id >= 300").orderBy("doc_id").collect()
+    assert clean.score < 0.05 and clean.evidence == []
+    assert min(row.score for row in toxic) >= 0.7
+    assert [row[1:] for row in toxic] == [toxic[0][1:]] * len(around)
+
+
 def test_the_bound_on_indicators_leaves_whole_examples_out(spark):
     documents = frame(spark, [(id_, "good text" if id_ % 2 else "B@D") for id_ in range(30)])
     labels = frame(spark, [(id_, id_ % 2) for id_ in range(30)], LABELS)
