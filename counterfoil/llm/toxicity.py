@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from counterfoil.llm.block_max import BlockMaxIndex, SparseRows
 from counterfoil.llm.frames import Save, texts_of, workspace
 from counterfoil.llm.hashing import ngram_hashes, span_hashes, word_spans
-from counterfoil.llm.ragged import Ragged, changes, find, portions, ranges
+from counterfoil.llm.ragged import Ragged, changes, find, groups, portions, ranges, whole_groups
 from counterfoil.llm.training import Calibration, labelled_sample
 from counterfoil.sources.files import materialize
 
@@ -30,6 +30,9 @@ _OTHER_SEPARATORS = r"[^\pL\pM\pN\x00-\x7F]"
 # Calibration sees each example's vote from a vocabulary and an index fitted without its fold.
 _FOLDS = 5
 
+# An example is a copy of another from this Jaccard similarity of their word pairs.
+_COPY_SIMILARITY = 0.8
+
 # A cue has this share of toxic examples, and chance alone may pass about so many words.
 _CUE_PRECISION = 0.85
 _CHANCE_CUES = 8
@@ -175,13 +178,15 @@ def _valid(texts: DataFrame) -> DataFrame:
 
 
 def _distinct_examples(sample: DataFrame) -> DataFrame:
-    """Keep one example per label and min-hash, lest all words of a much-copied text be cues."""
-    signed = _valid(sample).mapInArrow(
-        _list_words, "doc_id long, text string, label int, signature long, words array<long>"
-    )
-    copies = Window.partitionBy("signature", "label").orderBy("doc_id", "text")
-    first = signed.withColumn("place", F.row_number().over(copies)).where("place = 1")
-    return first.withColumn("fold", F.pmod("signature", F.lit(_FOLDS)).cast("int"))
+    """Drop near copies within a label, lest all words of a much-copied text be cues.
+
+    A min-hash only brings candidates together. All their word pairs decide.
+    """
+    columns = "doc_id long, text string, label int, signature long"
+    signed = _valid(sample).distinct().mapInArrow(_sign, columns).repartition("signature", "label")
+    signed = signed.sortWithinPartitions("signature", "label", "doc_id", "text")
+    kept = signed.mapInArrow(_drop_copies, f"{columns}, words array<long>")
+    return kept.withColumn("fold", F.pmod("signature", F.lit(_FOLDS)).cast("int"))
 
 
 def _vocabularies(examples: DataFrame, max_cues: int, save: Save) -> list[np.ndarray]:
@@ -235,15 +240,43 @@ def _words(column: pa.Array) -> Ragged:
     return starts.with_values(span_hashes(texts.values, starts.values, lengths))
 
 
-def _list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in portions(batches, "text"):
-        words = _words(batch["text"])
-        pairs = ngram_hashes(words, 2)
+        pairs = ngram_hashes(_words(batch["text"]), 2)
         signatures = np.zeros(len(batch), np.uint64)
         np.maximum.at(signatures, pairs.owners, pairs.values)
+        yield batch.append_column("signature", pa.array(signatures.view(np.int64)))
+
+
+def _list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in portions(batches, "text"):
+        words = _words(batch["text"])
         distinct = words.with_values(words.values.view(np.int64)).distinct()
-        signed = batch.append_column("signature", pa.array(signatures.view(np.int64)))
-        yield signed.append_column("words", distinct.to_lists())
+        listed = batch.append_column("words", distinct.to_lists())
+        yield listed.append_column("pairs", ngram_hashes(words, 2).distinct().to_lists())
+
+
+def _drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in whole_groups(_list_words(batches), "signature", "label"):
+        alike = groups([batch], "signature", "label")
+        kept = [_originals(Ragged.of_lists(group["pairs"])) for group in alike]
+        yield batch.drop_columns("pairs").filter(np.concatenate(kept))
+
+
+def _originals(pairs: Ragged) -> np.ndarray:
+    """Mark the sets of word pairs that are not a copy of an earlier marked one."""
+    kept, sizes = np.ones(len(pairs), bool), pairs.lengths
+    if len(pairs) == 1:
+        return kept
+    order = np.argsort(pairs.values)
+    values, owners = pairs.values[order], pairs.owners[order]
+    for row, own in enumerate(pairs):
+        if kept[row]:
+            first, end = (np.searchsorted(values, own, side) for side in ("left", "right"))
+            shared = np.bincount(owners[ranges(first, end - first)], minlength=len(pairs))
+            differs = shared < _COPY_SIMILARITY * (len(own) + sizes - shared)
+            kept[row + 1 :] &= differs[row + 1 :]
+    return kept
 
 
 def _count_cues(batches: Iterator[pa.RecordBatch], cues: np.ndarray) -> Iterator[pa.RecordBatch]:

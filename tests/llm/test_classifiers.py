@@ -104,6 +104,20 @@ def test_no_length_of_text_hides_a_toxic_passage(spark):
     assert [row[1:] for row in toxic] == [toxic[0][1:]] * len(around)
 
 
+def test_examples_that_share_a_phrase_all_vote_but_copies_do_not(spark):
+    rng = random.Random(13)
+    # The insults are made up for the test.
+    phrase = f"gronk blerg snarf {prose(rng, 40, 300)}"
+    toxic = [f"{phrase} {prose(rng, 40, 300)}" for _ in range(30)]
+    copies = [text.upper() for text in toxic] + [f"{text} {phrase}" for text in toxic[-3:]]
+    texts = [*toxic, *copies, *(prose(rng, 80, 300) for _ in range(200))]
+    labels = [(id_, int(id_ < len(toxic + copies))) for id_ in range(len(texts))]
+    documents = frame(spark, list(enumerate(texts)))
+    scores = score_toxicity(documents, frame(spark, labels, LABELS), neighbours=100)
+    voters = sorted(near.doc_id for near in scores.where("doc_id = 0").first().evidence)
+    assert len(voters) == len(toxic) and voters == list(range(len(toxic)))
+
+
 def test_the_bound_on_indicators_leaves_whole_examples_out(spark):
     documents = frame(spark, [(id_, "good text" if id_ % 2 else "B@D") for id_ in range(30)])
     labels = frame(spark, [(id_, id_ % 2) for id_ in range(30)], LABELS)
