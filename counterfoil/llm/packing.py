@@ -2,11 +2,13 @@
 
 Each partition is packed by best-fit decreasing. Dual feasible functions give a lower bound on its
 number of sequences; a partition that meets the bound is optimal and final. The others hand the
-pieces of their unfilled sequences to a common pool, which is packed and certified in turn.
+pieces of their unfilled sequences to a common pool, which is packed and certified in turn. Pools
+that still have a gap deal those sequences out anew, for as long as that saves any.
 """
 
 import math
 from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +24,12 @@ _ADDED = ("sequence_id", "offset", "gap")
 # The rounding functions of Fekete and Schepers (2001) are tried up to this order.
 _HIGHEST_ORDER = 20
 
+# Pools are merged in pairs this often, which bounds their size. Later exchanges deal them anew.
+_PAIRINGS = 3
+
 
 def pack(
-    pieces: DataFrame, capacity: int, part_pieces: int = 2**15, exchanges: int = 3
+    pieces: DataFrame, capacity: int, part_pieces: int = 2**15, exchanges: int | None = None
 ) -> DataFrame:
     """Place every row in a sequence of at most `capacity`, by its `length`.
 
@@ -34,9 +39,9 @@ def pack(
     the capacity raises a `ValueError`.
 
     Args:
-        part_pieces: About how many pieces a partition holds.
-        exchanges: How often partitions with a gap are pooled in pairs. A pool never holds more
-            pieces than `2 ** exchanges` partitions.
+        part_pieces: About how many pieces a partition holds. A pool holds up to eight times that.
+        exchanges: The most exchanges between partitions with a gap. By default they go on until no
+            gap is left, all unfilled sequences have met in one pool, or a new deal saves none.
     """
     rows = pieces.drop(*_ADDED).select(
         F.monotonically_increasing_id().alias("key"),
@@ -58,15 +63,24 @@ def pack(
             own_part("key", F.lit(n_parts)).alias("part"),
             F.col("key").alias("sequence_id"),
         )
-        settled = []
-        for left in reversed(range(min(exchanges, (n_parts - 1).bit_length()) + 1)):
+        settled, n_pooled = [], n_rows
+        for done in count():
             parts = pool.groupBy("part")
             packed = save(parts.applyInArrow(lambda part: _repack(part, capacity), _PLACED))
-            goes_on = F.expr("gap > 0 AND free > 0") & F.lit(left > 0)
-            settled.append(packed.where(~goes_on))
-            pool = packed.where(goes_on).withColumn("part", F.expr("part DIV 2"))
-            if pool.isEmpty():
+            goes_on, is_first = F.expr("gap > 0 AND free > 0"), F.col("offset") == 0
+            tallies = map(F.count_if, (is_first, goes_on & is_first, goes_on))
+            n_sequences, n_open, n_open_pieces = packed.agg(*tallies).first()
+            in_vain = done > _PAIRINGS and n_sequences == n_pooled
+            if not n_open or n_parts == 1 or in_vain or done == exchanges:
+                settled.append(packed)
                 break
+            if done < _PAIRINGS:
+                n_parts, part = math.ceil(n_parts / 2), F.expr("part DIV 2")
+            else:
+                n_parts = math.ceil(n_open_pieces / (part_pieces * 2**_PAIRINGS))
+                part = F.pmod(F.xxhash64("sequence_id", F.lit(done)), F.lit(n_parts))
+            settled.append(packed.where(~goes_on))
+            pool, n_pooled = packed.where(goes_on).withColumn("part", part), n_open
         places = materialize(reduce(DataFrame.union, settled).select("key", *_ADDED), "places")
     return rows.join(places, "key").select("row.*", *_ADDED)
 

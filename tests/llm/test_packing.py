@@ -81,6 +81,16 @@ def test_exchanges_between_partitions_save_sequences(spark):
     assert count_sequences(pooled, 100) < count_sequences(alone, 100)
 
 
+def test_exchanges_go_on_while_they_save_sequences(spark):
+    rng = random.Random(6)
+    rows = [(id_, rng.randint(20, 55)) for id_ in range(600)]
+    pieces = frame(spark, rows, "id long, length long")
+    paired = pack(pieces, 100, part_pieces=6, exchanges=3).collect()
+    dealt = pack(pieces, 100, part_pieces=6).collect()
+    assert sorted((row.id, row.length) for row in dealt) == rows
+    assert count_sequences(dealt, 100) < count_sequences(paired, 100)
+
+
 def test_empty_tables_and_pieces_that_cannot_fit(spark):
     assert pack(frame(spark, [], "length long"), 10).collect() == []
     with pytest.raises(ValueError, match="3 pieces"):
