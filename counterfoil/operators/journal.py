@@ -11,6 +11,7 @@ from counterfoil.functions.expressions import named
 from counterfoil.functions.periods import month_label, period_end, period_start
 from counterfoil.operators.events import IS_WITHDRAWN, financial_events
 from counterfoil.operators.joins import dimension_join
+from counterfoil.operators.partitioning import task_count
 from counterfoil.operators.postings import POSTING_SCOPE, post
 from counterfoil.operators.totals import daily_totals, regroup
 from counterfoil.rules import DEFAULT_RULES, JournalRules
@@ -34,7 +35,7 @@ def build_journals_by_period(
         f" {period_end('recognised_date', period)}"
         for period in dict.fromkeys(periods)
     ]
-    dated = all_postings(billing, rules).selectExpr(
+    dated = all_postings(billing, rules, journals=len(spans)).selectExpr(
         "*", f"stack({len(spans)}, {', '.join(spans)}) AS (period_type, start_date, end_date)"
     )
     return roll_up(dated, billing.cities, by=("period_type",))
@@ -47,6 +48,7 @@ def build_past_journals(
 
     A record counts from the first run after it arrived up to the last run before it was withdrawn.
     Events are totalled per such span of runs, and only those totals are repeated for each run.
+    Each run has tasks of its own, so more runs don't make a task larger.
     """
     days = [f"DATE '{day}'" for day in sorted(set(run_dates))]
 
@@ -69,16 +71,31 @@ def build_past_journals(
         revenue_recognitions=recognitions.where("first_run < end_run"),
         credit_notes=notes.where("first_run < end_run"),
     )
-    per_span = _totals_by_scope(seen, rules, by=span)
     runs = f"slice(array({', '.join(days)}), first_run + 1, end_run - first_run)"
-    run = ("run_date",)
-    per_run = regroup(per_span.selectExpr("*", f"explode({runs}) AS run_date"), by=run)
-    return roll_up(_in_period(post(per_run, rules, run), rules.period), billing.cities, by=run)
+    tasks = _tasks_per_journal(billing)
+    task = f"(first_run + runs_on) * {tasks} + pmod(hash({', '.join(POSTING_SCOPE)}), {tasks})"
+    repeated = (
+        _billing_totals(seen, rules, by=span)
+        .selectExpr("*", f"posexplode({runs}) AS (runs_on, run_date)")
+        .selectExpr("*", f"{task} AS task")
+        .repartitionById(len(days) * tasks, "task")
+    )
+    # Run and scope decide the task, so it splits no group. As a key it spares further shuffles.
+    run = ("run_date", "task")
+    postings = post(regroup(repeated, by=run), rules, run)
+    return roll_up(_in_period(postings, rules.period), billing.cities, by=run).drop("task")
+
 
+def all_postings(
+    billing: Billing, rules: JournalRules = DEFAULT_RULES, journals: int = 1
+) -> DataFrame:
+    """The daily postings of charges, credit notes, B2B mirrors and deferrals.
 
-def all_postings(billing: Billing, rules: JournalRules = DEFAULT_RULES) -> DataFrame:
-    """The daily postings of charges, credit notes, B2B mirrors and deferrals."""
-    return post(_totals_by_scope(billing, rules), rules)
+    The totals are shuffled by scope so that their many postings need not be, into enough tasks for
+    the number of `journals` that will be rolled up from them.
+    """
+    tasks = journals * _tasks_per_journal(billing)
+    return post(_billing_totals(billing, rules).repartition(tasks, *POSTING_SCOPE), rules)
 
 
 def roll_up(postings: DataFrame, cities: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -107,13 +124,13 @@ def with_city_name(rows: DataFrame, cities: DataFrame) -> DataFrame:
     return dimension_join(rows, names, ("city_id",))
 
 
-def _totals_by_scope(billing: Billing, rules: JournalRules, by: Sequence[str] = ()) -> DataFrame:
-    """Daily totals, shuffled now so that their many postings need not be.
+def _billing_totals(billing: Billing, rules: JournalRules, by: Sequence[str] = ()) -> DataFrame:
+    """Daily totals. However many records a scope has, it has only a few totals per day."""
+    return daily_totals(financial_events(billing, rules, weighted=True, carry=by), by)
 
-    However many records a scope has, it has only a few totals per day.
-    """
-    events = financial_events(billing, rules, weighted=True, carry=by)
-    return daily_totals(events, by).repartition(*POSTING_SCOPE)
+
+def _tasks_per_journal(billing: Billing) -> int:
+    return task_count(billing.revenue_recognitions, billing.billing_lines, billing.credit_notes)
 
 
 def _in_period(postings: DataFrame, period: str) -> DataFrame:

@@ -23,6 +23,13 @@ _SALTS_PER_PARTITION = 4
 _MOST_BROADCAST_BYTES = 4 * 2**20
 _MOST_BROADCAST_ROWS = 500_000
 
+_FEWEST_BYTES_PER_TASK = 2**20
+_MOST_BYTES_PER_TASK = 16 * 2**20
+# A size can be a wild estimate, so only the session's shuffle partitions can raise this limit.
+_MOST_TASKS = 10_000
+
+_UNKNOWN_SIZE = 2**63 - 1
+
 
 def key_of(*columns: str, where: str = "true") -> Column:
     """A key for `hot_keys`, from SQL expressions, that only the rows meeting `where` have."""
@@ -37,7 +44,7 @@ def hot_keys(rows: DataFrame, *keys: Column) -> list[HotKeys]:
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     size = _input_bytes(rows)
-    size_is_known = size < 2**63 - 1
+    size_is_known = size < _UNKNOWN_SIZE
     share = _SAMPLE_BYTES_PER_PARTITION * partitions / max(size, 1) if size_is_known else 1.0
     names = [f"key{number}" for number in range(len(keys))]
     sample = rows.select(*keys).toDF(*names).sample(min(share, 1.0), seed=0)
@@ -72,6 +79,22 @@ def clustered_if_even(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     return rows if any(hot_keys(rows, key_of(*on))) else rows.repartition(*on)
 
 
+def task_count(*inputs: DataFrame) -> int:
+    """How many tasks a step needs so that each stands for a small, fixed share of the inputs.
+
+    This is for rows that multiply after their shuffle. Adaptive execution sees only the shuffled
+    bytes, and would merge partitions into tasks that need a hundred times as much memory.
+    """
+    spark = inputs[0].sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = sum(map(_input_bytes, inputs))
+    if size >= _UNKNOWN_SIZE:
+        return partitions
+    for_cores = min(size // _FEWEST_BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
+    for_memory = min(math.ceil(size / _MOST_BYTES_PER_TASK), max(partitions, _MOST_TASKS))
+    return max(for_cores, for_memory, 1)
+
+
 def _input_bytes(rows: DataFrame) -> int:
     """The size of the files that the rows come from. Reading it runs no job."""
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()

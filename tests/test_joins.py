@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from counterfoil.operators.joins import balanced_join, dimension_join
-from counterfoil.operators.partitioning import clustered_if_even, hot_keys, key_of
+from counterfoil.operators.partitioning import clustered_if_even, hot_keys, key_of, task_count
 from tests.support import as_if_large, bag, plan_of, settings
 
 KEY = ("kind", "number")
@@ -92,3 +92,13 @@ def test_a_dimension_is_broadcast_only_while_it_is_small(spark, left):
 def test_rows_are_clustered_by_key_only_if_no_key_is_hot(spark, left):
     assert "Exchange" in plan_of(clustered_if_even(keyed(spark, 3000, "id", "id"), KEY))
     assert "Exchange" not in plan_of(clustered_if_even(left, KEY))
+
+
+def test_tasks_grow_with_the_inputs_as_far_as_their_size_can_be_trusted(spark):
+    large = spark.range(2**31)
+    assert task_count(spark.range(0)) == task_count(spark.range(100)) == 1
+    assert (task_count(large), task_count(large, large)) == (1024, 2048)
+    assert task_count(spark.range(2**55)) == 10_000
+    with settings(spark, {"spark.sql.shuffle.partitions": "30000"}):
+        assert task_count(spark.range(2**55)) == 30_000
+        assert task_count(large, spark.createDataFrame([(1,)], "id int")) == 30_000

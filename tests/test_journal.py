@@ -3,16 +3,25 @@
 import json
 from collections import Counter
 from datetime import date, datetime
+from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from counterfoil.functions.periods import PERIODS
-from counterfoil.operators.journal import build_journal, build_journals_by_period, in_reading_order
+from counterfoil.operators import partitioning
+from counterfoil.operators.journal import (
+    build_journal,
+    build_journals_by_period,
+    build_past_journals,
+    in_reading_order,
+)
 from counterfoil.queries.journal import journal_weekly
 from counterfoil.rules import JournalRules
-from tests.support import amount, bag, billing_of
+from tests.support import amount, bag, billing_of, plan_of
 
 DAY = date(2025, 3, 5)
+RUN_DATES = [date(2025, month, 1) for month in (4, 7, 10)]
 RENTED, SOLD = 1, 2
 
 
@@ -170,3 +179,35 @@ def test_the_journal_is_delivered_in_reading_order(spark, sample_dir):
     order = ("city_name", "start_date", "cycle_type", "vertical")
     keys = [[(row[name] is None, row[name]) for name in order] for row in rows]
     assert keys == sorted(keys)
+
+
+def test_each_past_journal_is_rolled_up_by_tasks_of_its_own(spark):
+    late = charge(id=2, created_at=datetime(2025, 5, 1))
+    withdrawn = charge(id=3, state="CANCELLED", updated_at=datetime(2025, 8, 1))
+    journals = build_past_journals(shop(spark, charge(), late, withdrawn), RUN_DATES)
+    after_last_shuffle = plan_of(journals).partition("Exchange")[0]
+    assert "posexplode" in after_last_shuffle
+    rows = journals.withColumn("partition", F.spark_partition_id()).collect()
+    owed = sorted((row.run_date, row.dr) for row in rows if row.code_number == "3004010")
+    assert owed == list(zip(RUN_DATES, (23600, 35400, 23600)))
+    shares = {(row.partition, row.run_date) for row in rows}
+    assert len({partition for partition, _ in shares}) == len(shares) == len(RUN_DATES)
+
+
+@pytest.mark.parametrize(
+    ("build", "journals"),
+    [
+        (build_journal, 1),
+        (partial(build_journals_by_period, periods=PERIODS), len(PERIODS)),
+        (partial(build_past_journals, run_dates=RUN_DATES), len(RUN_DATES)),
+    ],
+    ids=["weekly", "by_period", "past"],
+)
+def test_no_task_holds_much_of_the_journals_of_large_billing(spark, monkeypatch, build, journals):
+    cities, legs = 2000, 4
+    billing = shop(spark, *(charge(id=city, city_id=city) for city in range(cities)))
+    real_size = partitioning._input_bytes
+    monkeypatch.setattr(partitioning, "_input_bytes", lambda rows: 1000 * real_size(rows))
+    per_task = bag(build(billing), F.spark_partition_id())
+    assert per_task.total() == journals * cities * legs
+    assert max(per_task.values()) < cities * legs / 8
